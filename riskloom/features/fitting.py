@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -14,11 +15,13 @@ from riskloom.operators.groups import GroupStatistics
 from riskloom.operators.lookup import Lookup, attach
 from riskloom.schema import ROW_KEY
 from riskloom.session import in_parallel
-from riskloom.storage import checkpoint, read_json, store, write_json
+from riskloom.storage import read_json, store, write_json
 
 # With more columns than this passing by the encoders, these work on a narrow copy that is joined back once.
 _MAX_CARRIED_COLUMNS = 50
 
+LookupsOfLayer = Callable[[int, DataFrame], Sequence[Lookup]]
+
 
 def build_features(rows: DataFrame, features: Sequence[Feature], row_key: Sequence[str] = ROW_KEY) -> DataFrame:
     """Fit the descriptors on the rows and return, for each row, its key and the features.
@@ -42,7 +45,7 @@ def fit_features(rows: DataFrame, features: Sequence[Feature], row_key: Sequence
         fitted.append([replace(lookup, hot_keys=None) for lookup in lookups])
         return lookups
 
-    formulas.evaluate(rows, row_key, fit_layer)
+    formulas.through_layers(rows, row_key, fit_layer)
     return FittedFeatures(features, fitted)
 
 
@@ -64,8 +67,8 @@ class FittedFeatures:
         in_parallel(spark, lambda identity: tables[identity].write.parquet(f"{path}/{folders[identity]}"), tables)
 
         def described(lookup: Lookup) -> dict[str, object]:
-            table = folders[id(lookup.table)]
-            return {"key": lookup.key, "table": table, "columns": lookup.columns, "broadcast": lookup.broadcast}
+            facts = {name: getattr(lookup, name) for name in ("key", "part", "columns", "method")}
+            return facts | {"table": folders[id(lookup.table)]}
 
         layers = [[described(lookup) for lookup in layer] for layer in self.lookups]
         write_json(spark, f"{path}/encoders.json", {"features": _outline(self.features), "layers": layers})
@@ -83,21 +86,22 @@ class FittedFeatures:
 
 
 def _outline(features: Sequence[Feature]) -> list[str]:
-    """One readable line per descriptor."""
+    """One readable line per descriptor, with the settings of its encoders, that is the same in every process."""
 
     def name(operator: Operator) -> str:
-        return getattr(operator, "__name__", type(operator).__name__)
+        return getattr(operator, "__name__", None) or re.sub(r" at 0x\w+", "", repr(operator))
 
     return [" -> ".join([", ".join(f.sources), *map(name, f.operators), ", ".join(f.into)]) for f in features]
 
 
 @dataclass(frozen=True, eq=False)
 class _Value:
-    """A column name or expression, how many layers of encoders it rests on, and the input columns it reads."""
+    """A column name or expression, with the layers of encoders, input columns and statistics that it rests on."""
 
     expression: str | Column
     depth: int
     sources: frozenset[str]
+    statistics: frozenset[str] = frozenset()
 
     def column(self) -> Column:
         return F.col(self.expression) if isinstance(self.expression, str) else self.expression
@@ -105,47 +109,49 @@ class _Value:
 
 @dataclass
 class _Layer:
-    """Encoders that do not depend on each other, and so are fitted together, with the names of their inputs."""
+    """Encoders that do not depend on each other, and so are fitted together, with the inputs they are first to use."""
 
     groups: GroupStatistics
-    inputs: dict[_Value, str] = field(default_factory=dict)
+    inputs: dict[str, Column] = field(default_factory=dict)
 
 
 class _Formulas:
     """Descriptors as Column expressions over the input columns and the statistics that their encoders asked for."""
 
-    def __init__(self, features: Iterable[Feature], columns: Iterable[str]) -> None:
+    def __init__(self, features: Sequence[Feature], columns: Iterable[str]) -> None:
         self.layers: list[_Layer] = []
         self.encoder_sources: set[str] = set()
+        self._encoder_statistics: set[str] = set()
         self._output_sources: set[str] = set()
         self._outputs: dict[str, str | Column] = {}
+        self._input_names: dict[_Value, str] = {}
         self._applied: dict[tuple[int, tuple[_Value, ...]], tuple[_Value, ...]] = {}
         self._visible = {name: _Value(name, 0, frozenset([name])) for name in columns}
         for feature in features:
             self._add(feature)
 
-    def evaluate(
-        self, rows: DataFrame, row_key: Sequence[str], lookups_for: Callable[[int, DataFrame], Sequence[Lookup]]
-    ) -> DataFrame:
-        """Attach the lookups of one layer after the other, then select the outputs."""
+    def evaluate(self, rows: DataFrame, row_key: Sequence[str], lookups_for: LookupsOfLayer) -> DataFrame:
+        """Attach all lookups and select the outputs."""
         narrow_columns = [name for name in rows.columns if name in self.encoder_sources and name not in row_key]
         join_back = bool(self.layers) and len(self._output_sources - self.encoder_sources) > _MAX_CARRIED_COLUMNS
         working = store(rows.select(*row_key, *narrow_columns)) if join_back else rows
-
-        for depth, layer in enumerate(self.layers):
-            working = working.withColumns({name: value.column() for value, name in layer.inputs.items()})
-            lookups = lookups_for(depth, working)
-            working = attach(working, lookups, row_key)
-            if layer is not self.layers[-1] and not all(lookup.broadcast for lookup in lookups):
-                # Each scan of the next layer would otherwise repeat these shuffles.
-                working = checkpoint(self._without_unused(working, rows, row_key))
-
+        working = attach(*self.through_layers(working, row_key, lookups_for), row_key)
         if join_back:
             working = rows.join(working.drop(*narrow_columns).hint("merge"), list(row_key))
         return working.select(*row_key, *self._outputs.values())
 
-    def _without_unused(self, working: DataFrame, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        return working.drop(*set(rows.columns).difference(row_key, self.encoder_sources, self._output_sources))
+    def through_layers(
+        self, rows: DataFrame, row_key: Sequence[str], lookups_for: LookupsOfLayer
+    ) -> tuple[DataFrame, list[Lookup]]:
+        """Get each layer's lookups, attaching only those that a later layer reads. Returns the rows and the others."""
+        remaining = []
+        for depth, layer in enumerate(self.layers):
+            rows = rows.withColumns(layer.inputs)
+            needed_now = []
+            for lookup in lookups_for(depth, rows):
+                (remaining if self._encoder_statistics.isdisjoint(lookup.columns.values()) else needed_now).append(lookup)
+            rows = attach(rows, needed_now, row_key)
+        return rows, remaining
 
     def _add(self, feature: Feature) -> None:
         if unknown := [name for name in feature.sources if name not in self._visible]:
@@ -174,18 +180,28 @@ class _Formulas:
     def _apply(self, operator: Operator, values: tuple[_Value, ...]) -> tuple[_Value, ...]:
         depth = max((value.depth for value in values), default=0)
         sources = frozenset().union(*(value.sources for value in values))
+        statistics = frozenset().union(*(value.statistics for value in values))
         if isinstance(operator, Encoder):
             if depth == len(self.layers):
                 self.layers.append(_Layer(GroupStatistics(f"_statistic_{depth}")))
-            layer = self.layers[depth]
-            names = [layer.inputs.setdefault(value, f"_input_{depth}_{len(layer.inputs)}") for value in values]
             self.encoder_sources |= sources.union(operator.also_reads())
-            results, depth = as_tuple(operator.encode(layer.groups, *names)), depth + 1
+            self._encoder_statistics |= statistics
+            groups = self.layers[depth].groups
+            earlier_requests = len(groups.requested)
+            results = as_tuple(operator.encode(groups, *[self._input_name(value) for value in values]))
+            depth, statistics = depth + 1, frozenset(groups.requested[earlier_requests:])
         else:
             results = as_tuple(operator(*[value.column() for value in values]))
         if not all(isinstance(result, Column) for result in results):
             raise TypeError(f"{operator!r} must return Columns")
-        return tuple(_Value(result, depth, sources) for result in results)
+        return tuple(_Value(result, depth, sources, statistics) for result in results)
+
+    def _input_name(self, value: _Value) -> str:
+        """The column that holds the value, added at the first layer that can compute it."""
+        if value not in self._input_names:
+            self._input_names[value] = f"_input_{len(self._input_names)}"
+            self.layers[value.depth].inputs[self._input_names[value]] = value.column()
+        return self._input_names[value]
 
     @staticmethod
     def _output(name: str, value: _Value, categorical: bool) -> str | Column:

@@ -12,7 +12,7 @@ from riskloom.operators.frames import small_table, union_all
 from riskloom.schema import INTEGER_TYPES, NUMERIC_TYPES, quoted
 
 # A value stands in the slot of its type; the other two are null.
-SLOTS = ("whole", "real", "text")
+SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
 NUMBER = "coalesce(real, double(whole))"
 
 # Spark stops generating fused code beyond 100 columns, and sorts the input of a sketch beyond 128 groups per task.
@@ -66,9 +66,10 @@ def _slot_of(kind: str) -> str:
 
 
 def _scan(rows: DataFrame, names: Sequence[str], numbers: Sequence[int], slot: str) -> DataFrame:
-    types = dict(zip(SLOTS, ("bigint", "double", "string"), strict=True))
-    values = ", ".join(f"cast({quoted(name)} AS {types[slot]})" for name in names)
-    slots = [f"cast({'value' if other == slot else 'NULL'} AS {kind}) AS {other}" for other, kind in types.items()]
+    values = ", ".join(f"cast({quoted(name)} AS {SLOTS[slot]})" for name in names)
+    # Adding 0 turns -0.0 into 0.0, which a sketch would count as another value.
+    value = "value + 0" if slot == "real" else "value"
+    slots = [f"cast({value if other == slot else 'NULL'} AS {kind}) AS {other}" for other, kind in SLOTS.items()]
     return (
         rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
         .where("value IS NOT NULL")

@@ -7,23 +7,34 @@ aggregation, and keys that need the same statistics share one scan and one shuff
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookup import KEY, KEY_ROWS, Lookup, entry_bytes, hot_keys, measured_lookup
+from riskloom.operators.lookup import (
+    KEY,
+    KEY_ROWS,
+    MAX_LITERAL_ENTRIES,
+    PART,
+    Lookup,
+    Method,
+    entry_bytes,
+    hot_keys,
+    key_text,
+    measured_lookup,
+)
 from riskloom.operators.running import numbered
-from riskloom.schema import quoted
+from riskloom.schema import NUMERIC_TYPES, quoted
 from riskloom.session import broadcast_limit, in_parallel
 from riskloom.storage import checkpoint_measured, store
 
 Keys = tuple[str, ...]
 
 # Keys with different statistics still share a scan as long as it computes no more than this many.
-_MAX_MIXED_STATISTICS = 8
+_MAX_MIXED_STATISTICS = 4
 
 
 @dataclass(frozen=True)
@@ -39,10 +50,12 @@ class GroupStatistics:
     """Collects the statistics that are wanted for one table.
 
     Each request returns a Column that can be selected once the lookups of `fit` are attached to the rows. Keys are
-    column names; no keys mean the whole table. Null is a key like any other.
+    column names; no keys mean the whole table. Null is a key like any other. `requested` lists the column of every
+    request so far.
     """
 
     def __init__(self, prefix: str = "_statistic") -> None:
+        self.requested: list[str] = []
         self._prefix = prefix
         self._names: dict[Hashable, str] = {}
         self._aggregates: dict[Keys, dict[_Statistic, str]] = {}
@@ -66,7 +79,7 @@ class GroupStatistics:
     def rank(self, keys: Sequence[str], expression: str) -> Column:
         """The place of the row's group, from 0, in the order of an SQL aggregate.
 
-        A group takes no place, and gets null, if that aggregate is null or all its keys are.
+        A group takes no place, and gets null, if that aggregate is null or its only key is.
         """
         return self._request(self._aggregates, keys, _Statistic(expression, F.expr(expression), ranked=True))
 
@@ -90,7 +103,8 @@ class GroupStatistics:
         return [lookup for lookups in fitted for lookup in lookups]
 
     def _name(self, request: Hashable) -> str:
-        return self._names.setdefault(request, f"{self._prefix}_{len(self._names)}")
+        self.requested.append(self._names.setdefault(request, f"{self._prefix}_{len(self._names)}"))
+        return self.requested[-1]
 
     def _request(self, wanted: dict[Keys, dict[_Statistic, str]], keys: Sequence[str], statistic: _Statistic) -> Column:
         name = self._name((tuple(keys), statistic))
@@ -108,15 +122,14 @@ class _Summary:
     names: Mapping[str, str]
 
     def fit(self, rows: DataFrame) -> list[Lookup]:
-        (key,) = _uniform_keys(rows, [self.keys])
-        groups = rows.groupBy(F.expr(key).alias("key"), F.col(quoted(self.column)).alias("value"))
-        table = self.function(groups.agg(F.count("*").alias("n_rows"))).select(F.col("key").alias(KEY), *self.names)
-        return [measured_lookup(key if self.keys else None, table, self.names)]
+        values = rows.selectExpr(f"{key_text(rows.schema, self.keys)} AS key", f"{quoted(self.column)} AS value")
+        table = self.function(values.groupBy("key", "value").agg(F.count("*").alias("n_rows")))
+        return [measured_lookup(self.keys, table.withColumnRenamed("key", KEY), self.names)]
 
 
 @dataclass
 class _SharedScan:
-    """Several keys whose statistics are computed by one aggregation, in which each row appears once per key."""
+    """Several keys whose statistics are computed by one aggregation, in which each key is a numbered part."""
 
     wanted: dict[Keys, dict[_Statistic, str]]
 
@@ -130,43 +143,64 @@ class _SharedScan:
         return own == statistics or len(own | statistics) <= _MAX_MIXED_STATISTICS
 
     def fit(self, rows: DataFrame) -> list[Lookup]:
-        keys = _uniform_keys(rows, list(self.wanted))
+        parts = range(len(self.wanted))
         columns = {statistic: f"value_{place}" for place, statistic in enumerate(self.statistics())}
-        each_key = F.expr(f"explode(array({', '.join(keys)}))" if len(keys) > 1 else keys[0])
-        aggregates = [statistic.expression.alias(name) for statistic, name in columns.items()]
-        table = rows.withColumn(KEY, each_key).groupBy(KEY).agg(F.count("*").alias(KEY_ROWS), *aggregates)
-
-        table = table.withColumns({"_part": F.col(KEY)["part"], "_bytes": F.expr(entry_bytes(table.schema))})
-        sizes = ", ".join(f"coalesce(sum(if(_part = {part}, _bytes, 0)), 0)" for part in range(len(keys)))
-        stored, measures = checkpoint_measured(
-            table, entries="count(1)", rows=f"coalesce(sum({KEY_ROWS}), 0) div {len(keys)}", sizes=f"array({sizes})"
-        )
+        stored, measures = self._aggregated(rows, columns)
 
         table = stored
         for statistic, name in columns.items():
             if statistic.ranked:
-                table = _as_places(table, name, measures["entries"])
-
-        small = _smallest_within(measures["sizes"], broadcast_limit(rows.sparkSession))
-        if len(keys) > 1 and len(small) < len(keys):
-            # The parts are now read one by one, and each should touch only its own files.
-            table = stored = store(table, partition_by=["_part"])
-        # All small parts are joined against one table, which Spark then broadcasts only once.
-        shared = table.where(F.col("_part").isin(small))
+                table = _as_places(table, name, sum(measures["entries"]))
+        are_numbers = all(kind in NUMERIC_TYPES for name, kind in table.dtypes if name in columns.values())
+        methods = self._methods(measures["entries"], measures["sizes"], broadcast_limit(rows.sparkSession), are_numbers)
+        if len(parts) > 1 and "shuffle" in methods:
+            # Large parts are read one by one, and each should touch only its own files.
+            table = stored = store(table, partition_by=[PART])
+        tables = {
+            method: table.where(F.col(PART).isin([part for part in parts if methods[part] == method]))
+            for method in set(methods)
+        }
 
         lookups = []
-        for part, (key_columns, names) in enumerate(self.wanted.items()):
+        for part, (keys, names), method in zip(parts, self.wanted.items(), methods, strict=True):
             renamed = {columns[statistic]: name for statistic, name in names.items()}
-            own = f"_part = {part}"
-            if not key_columns:
-                lookups.append(Lookup(None, table.where(own), renamed, True))
-            elif part in small:
-                lookups.append(Lookup(keys[part], shared, renamed, True))
-            else:
-                hot = hot_keys(stored.where(own), measures["rows"])
-                lookups.append(Lookup(keys[part], table.where(own), renamed, False, hot))
+            hot = hot_keys(stored.where(F.col(PART) == part), measures["rows"]) if method == "shuffle" else None
+            lookups.append(Lookup(keys, tables[method], part, renamed, method, hot))
         return lookups
 
+    def _aggregated(self, rows: DataFrame, columns: Mapping[_Statistic, str]) -> tuple[DataFrame, dict[str, Any]]:
+        """The stored statistics, with the number of input `rows` and each part's `entries` and `sizes` in bytes."""
+        keys = [key_text(rows.schema, key_columns) for key_columns in self.wanted]
+        table = (
+            rows.selectExpr("*", f"posexplode(array({', '.join(keys)})) AS ({PART}, {KEY})")
+            .groupBy(PART, KEY)
+            .agg(F.count("*").alias(KEY_ROWS), *[wanted.expression.alias(name) for wanted, name in columns.items()])
+        )
+
+        def per_part(amount: str) -> str:
+            sums = [f"coalesce(sum(if({PART} = {part}, {amount}, 0)), 0)" for part in range(len(keys))]
+            return f"array({', '.join(sums)})"
+
+        stored, measures = checkpoint_measured(
+            table.selectExpr("*", f"{entry_bytes(table.schema)} AS _bytes"),
+            rows=f"coalesce(sum({KEY_ROWS}), 0) div {len(keys)}",
+            entries=per_part("1"),
+            sizes=per_part("_bytes"),
+        )
+        return stored.drop("_bytes"), measures
+
+    def _methods(self, entries: Sequence[int], sizes: Sequence[int], budget: int, are_numbers: bool) -> list[Method]:
+        """How to join each part. The smallest ones avoid a shuffle, as far as they fit into the budget together."""
+        methods: list[Method] = ["shuffle"] * len(sizes)
+        keys = list(self.wanted)
+        for part in sorted(range(len(sizes)), key=sizes.__getitem__):
+            budget -= sizes[part]
+            if not keys[part] or (budget >= 0 and are_numbers and entries[part] <= MAX_LITERAL_ENTRIES):
+                methods[part] = "literal"
+            elif budget >= 0:
+                methods[part] = "broadcast"
+        return methods
+
 
 def _shared_scans(wanted: Mapping[Keys, dict[_Statistic, str]]) -> list[_SharedScan]:
     scans: list[_SharedScan] = []
@@ -178,41 +212,8 @@ def _shared_scans(wanted: Mapping[Keys, dict[_Statistic, str]]) -> list[_SharedS
     return scans
 
 
-def _uniform_keys(rows: DataFrame, key_sets: Sequence[Keys]) -> list[str]:
-    """SQL for each key as a struct of one common type: its number as `part`, and its columns in slots of their type."""
-    types = dict(rows.dtypes)
-    filled_slots = []
-    for keys in key_sets:
-        used: Counter[str] = Counter()
-        filled = {}
-        for name in keys:
-            filled[types[name], used[types[name]]] = quoted(name)
-            used[types[name]] += 1
-        filled_slots.append(filled)
-
-    slots = sorted({slot for filled in filled_slots for slot in filled})
-    structs = []
-    for part, filled in enumerate(filled_slots):
-        values = [filled.get(slot, f"cast(NULL AS {slot[0]})") for slot in slots]
-        fields = [f"'part', {part}", *[f"'slot{place}', {value}" for place, value in enumerate(values)]]
-        structs.append(f"named_struct({', '.join(fields)})")
-    return structs
-
-
 def _as_places(table: DataFrame, name: str, entries: int) -> DataFrame:
     """Replace a column by each entry's place in its order, within each part of the table."""
-    slots = [slot for slot in table.schema[KEY].dataType.names if slot != "part"]
-    has_key = " OR ".join(f"{KEY}.{slot} IS NOT NULL" for slot in slots)
-    takes_place = F.expr(f"{name} IS NOT NULL AND ({has_key})")
-    placed = numbered(table, ["_part"], [~takes_place, name, KEY], "_place", entries)
+    takes_place = F.col(name).isNotNull() & (F.col(KEY) != "")
+    placed = numbered(table, [PART], [~takes_place, name, KEY], "_place", entries)
     return placed.withColumn(name, F.when(takes_place, F.col("_place"))).drop("_place")
-
-
-def _smallest_within(sizes: Sequence[int], budget: int) -> list[int]:
-    """The places of as many sizes as fit into the budget together."""
-    chosen = []
-    for place in sorted(range(len(sizes)), key=sizes.__getitem__):
-        budget -= sizes[place]
-        if budget >= 0:
-            chosen.append(place)
-    return chosen

@@ -1,7 +1,8 @@
 """Joining a table with one row per key onto a table with many.
 
-A lookup is broadcast only after its size has been measured. Beyond `spark.riskloom.broadcastBytes` both sides are
-shuffled, and the rows of every hot key are dealt over several tasks that each get a copy of its lookup row.
+How a lookup is joined follows from its measured size. A handful of entries become a literal map. A table within
+`spark.riskloom.broadcastBytes` is broadcast. Beyond that both sides are shuffled, and the rows of every hot key are
+dealt over several tasks that each get a copy of its entry.
 """
 
 from __future__ import annotations
@@ -9,62 +10,91 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StructType
 
 from riskloom.schema import quoted
 from riskloom.session import broadcast_limit, shuffle_width
 from riskloom.storage import checkpoint_measured
 
+PART = "_part"
 KEY = "_key"
 KEY_ROWS = "_key_rows"
 
+# Spark searches a map from its start, which beats a join only while the map is short.
+MAX_LITERAL_ENTRIES = 24
+
 _HASH_ENTRY_BYTES = 48
 
+Method = Literal["literal", "broadcast", "shuffle"]
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per `_key`, and how to join it.
+    """The entries of one `_part` of a stored table, one per `_key`, and how to join them.
+
+    key:      the columns of the rows whose `key_text` is looked up.
+    columns:  the name to give to each column that is taken from the table.
+    hot_keys: the result of `hot_keys` for the rows about to be joined, if known. Otherwise they are counted.
 
-    key:       SQL over the rows that yields their `_key`; None if the table's only row applies to all of them.
-    columns:   the name to give to each column that is taken from the table.
-    broadcast: whether the table was measured to be small.
-    hot_keys:  the result of `hot_keys` for the rows about to be joined, if known. Otherwise they are counted.
+    Lookups that are not shuffled may share a table, which is then collected or broadcast only once.
     """
 
-    key: str | None
+    key: Sequence[str]
     table: DataFrame
+    part: int
     columns: Mapping[str, str]
-    broadcast: bool
+    method: Method
     hot_keys: DataFrame | None = None
 
-    def entries(self) -> DataFrame:
-        """The key and the wanted columns under their new names."""
-        return self.table.selectExpr(KEY, *[f"{quoted(old)} AS {quoted(new)}" for old, new in self.columns.items()])
+    def renamed(self) -> list[str]:
+        """SQL that selects the wanted columns under their new names."""
+        return [f"{quoted(old)} AS {quoted(new)}" for old, new in self.columns.items()]
 
 
-def entry_bytes(schema: StructType) -> str:
-    """SQL for the bytes that one row takes in a broadcast hash table."""
+def key_text(schema: StructType, columns: Sequence[str], prefix: str = "") -> str:
+    """SQL that writes the columns as one text, which is equal for two rows exactly if all columns are, nulls too.
 
-    def sizes(fields: StructType, prefix: str) -> list[str]:
-        terms = [str(8 * (len(fields) + 1))]
-        for field in fields:
-            path = prefix + quoted(field.name)
-            if isinstance(field.dataType, StructType):
-                terms += sizes(field.dataType, f"{path}.")
-            elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
-                terms.append(f"coalesce(octet_length(cast({path} AS string)), 0)")
-        return terms
+    Keys of any shape then have one type, and Spark hashes and sorts a text much faster than nested structs.
+    Whole numbers are written by value, whatever their type. A single null column gives just the prefix.
+    """
+    columns = list(dict.fromkeys(columns))
+
+    def leaves(path: str, kind: DataType) -> list[tuple[str, DataType]]:
+        if not isinstance(kind, StructType):
+            return [(path, kind)]
+        return [leaf for field in kind for leaf in leaves(f"{path}.{quoted(field.name)}", field.dataType)]
+
+    def written(path: str, kind: DataType) -> str:
+        text = f"string({path})"
+        if isinstance(kind, (DoubleType, FloatType)):
+            text = f"if(rint({path}) = {path} AND abs({path}) < 9e18, string(bigint({path})), {text})"
+        if path == quoted(columns[-1]):
+            return text
+        # Its length keeps a text that holds the separator from running into the next piece.
+        delimited = text if isinstance(kind, NumericType) else f"concat(octet_length({text}), ':', {text})"
+        return f"coalesce({delimited}, '')"
 
-    return " + ".join([f"{_HASH_ENTRY_BYTES}L", *sizes(schema, "")])
+    pieces = [written(*leaf) for name in columns for leaf in leaves(quoted(name), schema[name].dataType)]
+    return f"concat_ws('|', {', '.join([repr(prefix), *pieces])})"
 
 
-def measured_lookup(key: str | None, table: DataFrame, columns: Mapping[str, str]) -> Lookup:
-    """Store a table that is keyed by `_key`, and decide by its size how it will be joined."""
+def entry_bytes(schema: StructType) -> str:
+    """SQL for the bytes that one row takes in a broadcast hash table."""
+    varying = [field.name for field in schema if not isinstance(field.dataType, (NumericType, BooleanType))]
+    lengths = [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in varying]
+    return " + ".join([f"{_HASH_ENTRY_BYTES + 8 * len(schema)}L", *lengths])
+
+
+def measured_lookup(key: Sequence[str], table: DataFrame, columns: Mapping[str, str]) -> Lookup:
+    """Store a table that has one row per `_key`, and decide by its size how it will be joined."""
+    table = table.select(F.lit(0).alias(PART), KEY, *columns)
     stored, measures = checkpoint_measured(table, size=f"coalesce(sum({entry_bytes(table.schema)}), 0)")
-    return Lookup(key, stored, columns, measures["size"] <= broadcast_limit(table.sparkSession))
+    is_small = measures["size"] <= broadcast_limit(table.sparkSession)
+    return Lookup(key, stored, 0, columns, "literal" if not key else "broadcast" if is_small else "shuffle")
 
 
 def hot_keys(key_sizes: DataFrame, total_rows: int) -> DataFrame:
@@ -82,30 +112,43 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str])
     `spread_by` names columns that differ between the rows of a key. Hashing them, rather than drawing random salts,
     sends a row to the same task again when lost work is repeated.
     """
-    shuffled: dict[str, list[Lookup]] = defaultdict(list)
+    # Every join copies the row, so the lookups that widen it most come last.
+    lookups = sorted(lookups, key=lambda lookup: len(lookup.columns))
+    joined = _with_literals(rows, [lookup for lookup in lookups if lookup.method == "literal"])
+    shuffled: dict[tuple[str, ...], list[Lookup]] = defaultdict(list)
     for lookup in lookups:
-        if lookup.key is not None and not lookup.broadcast:
-            shuffled[lookup.key].append(lookup)
-
-    # Shuffles come first, while the rows are at their narrowest.
-    joined = rows
-    for key, same_key in shuffled.items():
+        if lookup.method == "broadcast":
+            entries = lookup.table.selectExpr(f"concat({PART}, {KEY}) AS {KEY}", *lookup.renamed())
+            matches = F.expr(f"{key_text(rows.schema, lookup.key, str(lookup.part))} = {KEY}")
+            joined = joined.join(F.broadcast(entries), matches, "left").drop(KEY)
+        elif lookup.method == "shuffle":
+            shuffled[tuple(lookup.key)].append(lookup)
+
+    for columns, same_key in shuffled.items():
+        key = key_text(rows.schema, columns)
         known = [lookup.hot_keys for lookup in same_key if lookup.hot_keys is not None]
         joined = _salted_join(joined, key, same_key, known[0] if known else _count_hot_keys(rows, key), spread_by)
-    for lookup in lookups:
-        if lookup.key is None:
-            joined = _with_constants(joined, lookup)
-        elif lookup.broadcast:
-            joined = joined.join(F.broadcast(lookup.entries()), F.expr(f"{lookup.key} = {KEY}"), "left").drop(KEY)
     return joined
 
 
 def join_per_key(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join a table that has one row per value of the column `key`, null being a value like any other."""
-    wrapped = f"named_struct('value', {quoted(key)})"
     columns = {name: name for name in table.columns if name != key}
-    lookup = measured_lookup(wrapped, table.select(F.expr(wrapped).alias(KEY), *columns), columns)
-    return attach(rows, [lookup], spread_by)
+    keyed = table.withColumn(KEY, F.expr(key_text(table.schema, [key])))
+    return attach(rows, [measured_lookup([key], keyed, columns)], spread_by)
+
+
+def _with_literals(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    tables = {id(lookup.table): lookup.table for lookup in lookups}
+    collected: dict[int, list[Row]] = {identity: table.collect() for identity, table in tables.items()}
+    added: dict[str, Column] = {}
+    for lookup in lookups:
+        entries = [entry for entry in collected[id(lookup.table)] if entry[PART] == lookup.part]
+        key = F.expr(key_text(rows.schema, lookup.key))
+        for old, new in lookup.columns.items():
+            by_key = F.create_map(*[F.lit(entry[name]) for entry in entries for name in (KEY, old)])
+            added[new] = (by_key[key] if entries else F.lit(None)).cast(lookup.table.schema[old].dataType)
+    return rows.withColumns(added) if added else rows
 
 
 def _count_hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -122,15 +165,8 @@ def _salted_join(
     rows = rows.withColumn(KEY, F.expr(key)).join(F.broadcast(hot), KEY, "left")
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_salts")
     for lookup in lookups:
-        copies = lookup.entries().join(F.broadcast(hot), KEY, "left")
+        entries = lookup.table.where(F.col(PART) == lookup.part).selectExpr(KEY, *lookup.renamed())
+        copies = entries.join(F.broadcast(hot), KEY, "left")
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
         rows = rows.join(copies.hint("merge"), [KEY, "_salt"], "left")
     return rows.drop(KEY, "_salt")
-
-
-def _with_constants(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    entries = lookup.entries().drop(KEY)
-    values = entries.first() or [None] * len(entries.columns)
-    return rows.withColumns(
-        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(entries.schema, values, strict=True)}
-    )
