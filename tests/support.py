@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import combinations
 from typing import Any
 
 import duckdb
@@ -62,9 +63,30 @@ def _agrees(actual: Any, expected: Any) -> bool:
     return False
 
 
-def records(frame: pd.DataFrame) -> list[dict[str, Any]]:
-    """The rows of a pandas frame, with None for NaN."""
-    return frame.astype(object).where(frame.notna(), None).to_dict("records")
+def pearson(left: Sequence[float], right: Sequence[float]) -> tuple[int, float | None]:
+    """The number of places where neither is NaN, and the correlation over them if both vary there."""
+    left, right = np.asarray(left), np.asarray(right)
+    both = ~np.isnan(left + right)
+    left, right = left[both], right[both]
+    if len(left) < 2 or np.ptp(left) == 0 or np.ptp(right) == 0:
+        return len(left), None
+    left, right = left - left.mean(), right - right.mean()
+    return len(left), float(left @ right / math.sqrt((left @ left) * (right @ right)))
+
+
+def greedy_drops(
+    strengths: Mapping[tuple[int, int], float], items: Sequence[int], steps: int
+) -> list[tuple[int, int, float]]:
+    """Search the whole matrix for its strongest pair and drop that pair's later item, step after step."""
+    matrix = np.full((max(items) + 1,) * 2, -np.inf)
+    for a, b in combinations(items, 2):
+        matrix[a, b] = round(strengths[a, b], 9)
+    drops = []
+    for _ in range(min(steps, len(items) - 1)):
+        a, b = np.unravel_index(matrix.argmax(), matrix.shape)
+        drops.append((int(a), int(b), float(matrix[a, b])))
+        matrix[b, :] = matrix[:, b] = -np.inf
+    return drops
 
 
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
