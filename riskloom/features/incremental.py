@@ -1,6 +1,6 @@
 """Stored encoders that take in new transactions without reading earlier ones again.
 
-Both functions are safe to repeat: a step that has been applied changes nothing.
+Both updates are safe to repeat: a step that has been applied changes nothing.
 """
 
 from __future__ import annotations
@@ -18,29 +18,33 @@ from riskloom.sources.steps import StepTable
 
 CLIENT_STATS_SOURCES = (*CLIENT_SOURCES, AMOUNT, "p_emaildomain")
 
+_ENTRY = ["column_name", "text_value"]
 
-def extend_dictionary(
-    dictionary: StepTable, step: str, rows: DataFrame, columns: Sequence[str], added_in: int | None = None
-) -> None:
-    """Give the next free codes to the values of the text columns that are not stored yet, by their smallest id.
+
+def first_ids(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per `column_name` and non-null `text_value` of some text columns, and per group of `by`, the `first_id`."""
+    cells = rows.unpivot([ID, *by], list(columns), *_ENTRY).dropna(subset=_ENTRY)
+    return cells.groupBy(*by, *_ENTRY).agg(F.min(ID).alias("first_id"))
+
+
+def extend_dictionary(dictionary: StepTable, step: str, values: DataFrame, added_in: int | None = None) -> None:
+    """Give the next free codes to those values of `first_ids` that are not stored yet, in order of their first id.
 
     A step appends only its new entries, so a code that a model already uses is never written again.
     """
     finished = dictionary.steps()
     if step in finished:
         return
-    entry = ["column_name", "text_value"]
-    values = rows.unpivot(ID, list(columns), *entry).dropna().groupBy(*entry).agg(F.min(ID).alias("first_id"))
     if finished:
         stored = dictionary.read()
         # One row per text column.
         taken = F.broadcast(stored.groupBy("column_name").agg(F.count("*").alias("taken")))
-        values = values.join(stored, entry, "left_anti").join(taken, "column_name", "left")
+        values = values.join(stored, _ENTRY, "left_anti").join(taken, "column_name", "left")
     else:
         values = values.withColumn("taken", F.lit(0))
     placed = numbered(values, ["column_name"], ["first_id"], "place")
     code = F.zeroifnull("taken") + F.col("place")
-    dictionary.write(step, placed.select(*entry, code.alias("code"), F.lit(added_in).cast("int").alias("added_in")))
+    dictionary.write(step, placed.select(*_ENTRY, code.alias("code"), F.lit(added_in).cast("int").alias("added_in")))
 
 
 def merge_client_stats(state: StepTable, step: str, transactions: DataFrame) -> None:

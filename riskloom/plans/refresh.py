@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.incremental import (
     CLIENT_STATS_SOURCES,
     extend_dictionary,
+    first_ids,
     merge_client_stats,
     stored_client_stats,
 )
@@ -16,19 +17,20 @@ from riskloom.plans.encoding import LONG_TAIL_COLUMNS
 from riskloom.schema import SECONDS, TEST, TRAIN
 from riskloom.sources.steps import StepTable
 from riskloom.sources.tables import read_merged_split, read_table
-from riskloom.storage import new_folder
+from riskloom.storage import checkpoint, new_folder
 
 
 def label_dictionary_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store train's label codes, then add each test month's new values without changing any code."""
     dictionary = StepTable(spark, f"{output_dir or new_folder(spark, 'dictionary')}/dictionary")
     train = read_merged_split(spark, data_dir, TRAIN, *LONG_TAIL_COLUMNS)
-    extend_dictionary(dictionary, TRAIN, train, LONG_TAIL_COLUMNS)
+    extend_dictionary(dictionary, TRAIN, first_ids(train, LONG_TAIL_COLUMNS))
 
+    # Identity records carry no time, so they are joined once for all months rather than once for each.
     test = read_merged_split(spark, data_dir, TEST, SECONDS, *LONG_TAIL_COLUMNS)
-    for month in _test_months(spark, data_dir):
-        rows = test.where(in_month(F.col(SECONDS), month))
-        extend_dictionary(dictionary, f"month-{month}", rows, LONG_TAIL_COLUMNS, added_in=month)
+    values = checkpoint(first_ids(test.withColumn("month", month_index(F.col(SECONDS))), LONG_TAIL_COLUMNS, ["month"]))
+    for month in _months(values, F.col("month")):
+        extend_dictionary(dictionary, f"month-{month}", values.where(F.col("month") == month), added_in=month)
     return dictionary.read()
 
 
@@ -38,11 +40,10 @@ def client_stats_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     merge_client_stats(state, TRAIN, read_table(spark, data_dir, "train_transaction", *CLIENT_STATS_SOURCES))
 
     test = read_table(spark, data_dir, "test_transaction", *CLIENT_STATS_SOURCES)
-    for month in _test_months(spark, data_dir):
+    for month in _months(test, month_index(F.col(SECONDS))):
         merge_client_stats(state, f"month-{month}", test.where(in_month(F.col(SECONDS), month)))
     return stored_client_stats(state)
 
 
-def _test_months(spark: SparkSession, data_dir: str) -> list[int]:
-    months = read_table(spark, data_dir, "test_transaction", SECONDS).select(month_index(F.col(SECONDS))).distinct()
-    return sorted(month for (month,) in months.collect())
+def _months(rows: DataFrame, month: Column) -> list[int]:
+    return sorted(index for (index,) in rows.select(month).distinct().collect())

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over the stored tables until these are used up."""
+"""The streaming jobs, run over the stored tables until these are used up.
+
+Run a job again on the same `output_dir` to resume it.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +14,12 @@ from riskloom.functions.keys import combine
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.ensemble import FoldModels
 from riskloom.models.inputs import ModelInput
-from riskloom.operators.folds import with_shuffled_folds
-from riskloom.plans.training import FILL_MARKER, SHUFFLED_FILLED, SHUFFLED_FOLDS, TRIAL_TREES
-from riskloom.schema import AMOUNT, DELIVERED_LINE, ID, LABEL, SECONDS, SPLIT, TRAIN, TRANSACTION, numeric_columns
+from riskloom.plans.training import FILL_MARKER, SHUFFLED_FILLED, TRIAL_TREES, shuffled_fold_assign
+from riskloom.schema import AMOUNT, ID, LABEL, SECONDS, SPLIT, TRAIN, TRANSACTION, numeric_columns
 from riskloom.sources.tables import read_table
 from riskloom.storage import new_folder
 from riskloom.streaming.counts import RunningCounts
-from riskloom.streaming.feeds import drain, replay_in_arrival_order, replay_in_batches, stream_folder, stream_table
+from riskloom.streaming.feeds import drain, replay_in_arrival_order, replay_in_batches, stream_table
 from riskloom.streaming.identity_merge import IdentityMerge
 from riskloom.streaming.monitoring import DailyFillMonitor
 from riskloom.streaming.serving import StreamEncoder, StreamScorer
@@ -37,12 +39,12 @@ STREAM_FEATURES = (
 def stream_identity_merge(
     spark: SparkSession, data_dir: str, deliveries: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay both feeds in order of arrival, and give each transaction line the identity line nearest in reach."""
+    """Replay both feeds in order of arrival, and give each transaction line its first identity line within a day."""
     folder = output_dir or new_folder(spark, "stream")
-    feeds = {f"{folder}/inbox/{name}": read_table(spark, data_dir, name) for name in ("transaction_lines", "identity_lines")}
+    feeds = [read_table(spark, data_dir, name) for name in ("transaction_lines", "identity_lines")]
     merge = IdentityMerge(spark, folder)
-    for _ in replay_in_arrival_order(feeds, deliveries):
-        drain(merge.writer(*[stream_folder(spark, inbox, DELIVERED_LINE) for inbox in feeds]))
+    for arrived in replay_in_arrival_order(feeds, f"{folder}/inbox", deliveries):
+        drain(merge.writer(*arrived))
     merge.flush()
     return merge.merged()
 
@@ -82,11 +84,11 @@ def stream_score(
 ) -> DataFrame:
     """Train and save fold models on the raw numeric columns, then score delivered lines with the saved models."""
     folder = output_dir or new_folder(spark, "stream")
-    inputs = ModelInput(numeric_columns(TRANSACTION, ID, LABEL, SECONDS), FILL_MARKER)
-    labelled = read_table(spark, data_dir, "train_transaction", LABEL, *inputs.features).where(F.col(LABEL).isNotNull())
-    rows = with_shuffled_folds(labelled, SHUFFLED_FOLDS)
-    trained = cross_validate(rows, SHUFFLED_FOLDS, inputs, SHUFFLED_FILLED.limited_to(max_trees))
-    trained.models.save(spark, f"{folder}/models")
+    if not FoldModels.is_saved(spark, f"{folder}/models"):
+        inputs = ModelInput(numeric_columns(TRANSACTION, ID, LABEL, SECONDS), FILL_MARKER)
+        train, folds = read_table(spark, data_dir, "train_transaction"), shuffled_fold_assign(spark, data_dir)
+        trained = cross_validate(train, folds, inputs, SHUFFLED_FILLED.limited_to(max_trees))
+        trained.models.save(spark, f"{folder}/models")
 
     scorer = StreamScorer(spark, folder, FoldModels.load(spark, f"{folder}/models"))
     drain(*scorer.writers(stream_table(spark, data_dir, "transaction_lines")))

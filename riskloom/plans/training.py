@@ -95,9 +95,8 @@ def train_month_filled(
     """Train deep trees on the client features as plain numbers in month folds, and write the submission."""
     output_dir = output_dir or new_folder(spark, "training")
     table = _client_table(spark, data_dir, output_dir)
-    inputs = ModelInput(table.features, table.missing)
-    rows = _month_folds(table.labelled, GROUP_FOLDS)
-    trained = cross_validate(rows, GROUP_FOLDS, inputs, BY_MONTH_FILLED.limited_to(max_trees))
+    folds, inputs = _month_folds(table.labelled, GROUP_FOLDS), ModelInput(table.features, table.missing)
+    trained = cross_validate(table.labelled, folds, inputs, BY_MONTH_FILLED.limited_to(max_trees))
     return deliver(trained, table.test, output_dir)
 
 
@@ -156,9 +155,8 @@ def _run_shuffled(
     spark: SparkSession, data_dir: str, max_trees: int | None, output_dir: str
 ) -> tuple[FeatureTable, CrossValidation]:
     table = write_feature_table(feature_sets.features_device_pairs(spark, data_dir), f"{output_dir}/features")
-    rows = with_shuffled_folds(table.labelled, SHUFFLED_FOLDS)
-    inputs = _with_categories(table, SHUFFLED)
-    return table, cross_validate(rows, SHUFFLED_FOLDS, inputs, SHUFFLED.limited_to(max_trees))
+    folds, inputs = with_shuffled_folds(table.labelled.select(ID), SHUFFLED_FOLDS), _with_categories(table, SHUFFLED)
+    return table, cross_validate(table.labelled, folds, inputs, SHUFFLED.limited_to(max_trees))
 
 
 def _run_shuffled_filled(
@@ -166,15 +164,14 @@ def _run_shuffled_filled(
 ) -> tuple[FeatureTable, CrossValidation]:
     features = feature_sets.features_freq_target(spark, data_dir)
     table = write_feature_table(features, f"{output_dir}/features", FILL_MARKER)
-    rows = with_shuffled_folds(table.labelled, SHUFFLED_FOLDS)
+    folds = with_shuffled_folds(table.labelled.select(ID), SHUFFLED_FOLDS)
     inputs = ModelInput(table.features, table.missing)
-    return table, cross_validate(rows, SHUFFLED_FOLDS, inputs, SHUFFLED_FILLED.limited_to(max_trees))
+    return table, cross_validate(table.labelled, folds, inputs, SHUFFLED_FILLED.limited_to(max_trees))
 
 
 def _run_by_month(
     spark: SparkSession, data_dir: str, max_trees: int | None, output_dir: str, trace_training: bool = False
 ) -> tuple[FeatureTable, CrossValidation]:
     table = _client_table(spark, data_dir, output_dir)
-    rows = _month_folds(table.labelled, GROUP_FOLDS)
-    inputs = _with_categories(table, BY_MONTH)
-    return table, cross_validate(rows, GROUP_FOLDS, inputs, BY_MONTH.limited_to(max_trees), trace_training)
+    folds, inputs = _month_folds(table.labelled, GROUP_FOLDS), _with_categories(table, BY_MONTH)
+    return table, cross_validate(table.labelled, folds, inputs, BY_MONTH.limited_to(max_trees), trace_training)

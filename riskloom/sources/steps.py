@@ -24,18 +24,18 @@ class StepTable:
 
     def steps(self) -> list[str]:
         """The finished steps in the order in which they were written."""
-        return list(self._folders())
+        return list(self.folders())
 
     def write(self, step: str, rows: DataFrame) -> None:
         """Store the rows of a step, unless that step has finished before."""
-        finished = self._folders()
+        finished = self.folders()
         if step not in finished:
             folder = f"{self.path}/{len(finished):08d}.{step}.{uuid.uuid4().hex}"
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def read(self, steps: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given steps, by default of all."""
-        finished = self._folders()
+        finished = self.folders()
         if not finished:
             raise FileNotFoundError(f"no step has been written to {self.path}")
         return self.spark.read.parquet(*[finished[step] for step in (finished if steps is None else steps)])
@@ -44,6 +44,7 @@ class StepTable:
         """The rows of the last step."""
         return self.read(self.steps()[-1:])
 
-    def _folders(self) -> dict[str, str]:
+    def folders(self) -> dict[str, str]:
+        """The folder of each finished step, which is named `SEQUENCE.STEP.ATTEMPT`."""
         folders = [marker.rpartition("/")[0] for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
         return {folder.rpartition("/")[2].partition(".")[2].rpartition(".")[0]: folder for folder in folders}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.operators.frames import union_all
-from riskloom.schema import ID, ddl
-from riskloom.session import in_parallel
+from riskloom.schema import DELIVERED_LINE, ID, ddl
+from riskloom.sources.steps import StepTable
 from riskloom.sources.tables import table_path, table_schema
-from riskloom.storage import store
+from riskloom.storage import exists, read_json, write_json
 
 # A backlog is worked off in batches of at most this many bytes of input files.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -31,24 +31,34 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
-def replay_in_batches(rows: DataFrame, path: str, batches: int) -> DataFrame:
-    """Copy a table to a new folder and stream it from there in about that many batches, even if it was one file."""
-    copy = store(rows.withColumn("_slice", F.pmod(F.xxhash64(ID), F.lit(batches))), path, ["_slice"])
-    files_per_batch = max(len(copy.inputFiles()) // batches, 1)
-    reader = rows.sparkSession.readStream.schema(copy.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).drop("_slice")
+def replay_in_batches(rows: DataFrame, inbox: str, batches: int) -> DataFrame:
+    """Copy a table to a folder, unless that has been done, and stream it from there in about that many batches."""
+    copy = StepTable(rows.sparkSession, inbox)
+    # A batch takes whole files, so a table of too few is divided further.
+    copy.write("all", rows.repartition(batches, ID) if len(rows.inputFiles()) < batches else rows)
+    files_per_batch = max(len(copy.read().inputFiles()) // batches, 1)
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(copy.folders()["all"])
 
 
-def replay_in_arrival_order(lines_by_folder: Mapping[str, DataFrame], deliveries: int) -> Iterator[int]:
-    """Append tables of lines to their folders in slices of `received_at`, pausing after each delivery."""
-    spark = next(iter(lines_by_folder.values())).sparkSession
+def replay_in_arrival_order(feeds: Sequence[DataFrame], inbox: str, deliveries: int) -> Iterator[list[DataFrame]]:
+    """Deliver tables of lines to a folder in slices of `received_at`, and yield their streams after each delivery.
+
+    A replay that is started again on the same folder delivers no slice twice.
+    """
+    spark = feeds[0].sparkSession
     moment = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01', received_at)")
-    moments = union_all(lines.select(moment.alias("moment")) for lines in lines_by_folder.values())
-    cuts = moments.approxQuantile("moment", [part / deliveries for part in range(1, deliveries)], 0.01)
-    for delivery, (start, end) in enumerate(pairwise([float("-inf"), *cuts, float("inf")])):
-        slices = [(lines.where((start < moment) & (moment <= end)), path) for path, lines in lines_by_folder.items()]
-        in_parallel(spark, lambda item: item[0].write.mode("append").parquet(item[1]), slices)
-        yield delivery
+    if not exists(spark, f"{inbox}/cuts.json"):
+        moments = union_all(lines.select(moment.alias("moment")) for lines in feeds)
+        shares = [part / deliveries for part in range(1, deliveries)]
+        write_json(spark, f"{inbox}/cuts.json", moments.approxQuantile("moment", shares, 0.01))
+    cuts = [float("-inf"), *read_json(spark, f"{inbox}/cuts.json"), float("inf")]
+
+    copies = [StepTable(spark, f"{inbox}/feed-{number}") for number in range(len(feeds))]
+    for delivery, (start, end) in enumerate(pairwise(cuts)):
+        for copy, lines in zip(copies, feeds, strict=True):
+            copy.write(f"delivery-{delivery}", lines.where((start < moment) & (moment <= end)))
+        yield [stream_folder(spark, f"{copy.path}/*", DELIVERED_LINE) for copy in copies]
 
 
 def appending_to(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:

@@ -124,18 +124,19 @@ def test_a_gain_after_patience_has_run_out_comes_too_late():
 
 
 def test_out_of_fold_scores_have_not_seen_their_own_label(payments):
-    unlearnable = with_shuffled_folds(payments.withColumn(LABEL, F.pmod(F.hash(ID, F.lit(4)), F.lit(2))), 3)
+    unlearnable = payments.withColumn(LABEL, F.pmod(F.hash(ID, F.lit(4)), F.lit(2)))
     memorising = replace(QUICK, max_depth=10, min_rows_per_leaf=1, max_trees=3)
-    scores = cross_validate(unlearnable, 3, INPUTS, memorising).train_scores().toPandas()
+    scores = cross_validate(unlearnable, with_shuffled_folds(payments, 3), INPUTS, memorising).train_scores().toPandas()
     in_fold = [row.fold_scores[(row.fold + 1) % 3] for row in scores.itertuples()]
     assert pairwise_auc(scores[LABEL], in_fold) > 0.75
     assert pairwise_auc(scores[LABEL], scores.score) < 0.58
 
 
 def test_one_split_separates_scattered_categories(spark, payments, tmp_path):
-    rows = with_shuffled_folds(payments.withColumn(LABEL, F.col(ID) % 2), 2)
+    rows = payments.withColumn(LABEL, F.col(ID) % 2)
     inputs = ModelInput(["shop", "noise"], categories=common_categories(rows, ["shop"], bins=32, min_rows=5))
-    trained = cross_validate(rows, 2, inputs, replace(QUICK, max_depth=1, max_trees=2, patience=1))
+    stumps = replace(QUICK, max_depth=1, max_trees=2, patience=1)
+    trained = cross_validate(rows, with_shuffled_folds(rows, 2), inputs, stumps)
     assert [curve.best_auc for curve in trained.curves] == [1.0, 1.0]
 
     trained.models.save(spark, str(tmp_path))
@@ -150,6 +151,6 @@ def test_one_split_separates_scattered_categories(spark, payments, tmp_path):
 
 def test_the_seed_repeats_a_model_however_the_rows_are_divided(payments):
     def scores(rows):
-        return sorted(cross_validate(with_shuffled_folds(rows, 2), 2, INPUTS, QUICK).train_scores().collect())
+        return sorted(cross_validate(rows, with_shuffled_folds(rows, 2), INPUTS, QUICK).train_scores().collect())
 
     assert scores(payments) == scores(payments.repartition(5))
