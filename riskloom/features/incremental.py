@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.keys import CLIENT_SOURCES, client_uid
-from riskloom.operators.frames import union_all
+from riskloom.operators.frames import small_table, union_all
 from riskloom.operators.running import numbered
 from riskloom.schema import AMOUNT, ID
 from riskloom.sources.steps import StepTable
@@ -19,6 +19,10 @@ from riskloom.sources.steps import StepTable
 CLIENT_STATS_SOURCES = (*CLIENT_SOURCES, AMOUNT, "p_emaildomain")
 
 _ENTRY = ["column_name", "text_value"]
+_DICTIONARY = "column_name string, text_value string, code bigint, added_in int"
+
+# `n` counts the amounts, and `squares` sums their squared distances from `mean`.
+_CLIENT_STATE = "uid string, domain string, n_rows bigint, n bigint, mean double, squares double"
 
 
 def first_ids(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +40,7 @@ def extend_dictionary(dictionary: StepTable, step: str, values: DataFrame, added
     if step in finished:
         return
     if finished:
-        stored = dictionary.read()
+        stored = dictionary.read(schema=_DICTIONARY)
         # One row per text column.
         taken = F.broadcast(stored.groupBy("column_name").agg(F.count("*").alias("taken")))
         values = values.join(stored, _ENTRY, "left_anti").join(taken, "column_name", "left")
@@ -56,24 +60,17 @@ def merge_client_stats(state: StepTable, step: str, transactions: DataFrame) ->
     finished = state.steps()
     if step in finished:
         return
-    rows = transactions.select(
-        client_uid(*map(F.col, CLIENT_SOURCES)).alias("uid"), AMOUNT, F.col("p_emaildomain").alias("domain")
-    )
-    varies = F.min(AMOUNT) < F.max(AMOUNT)
-    moments = rows.groupBy("uid").agg(
-        F.count("*").alias("n_rows"),
-        F.count(AMOUNT).alias("n"),
-        F.when(varies, F.avg(AMOUNT)).otherwise(F.min(AMOUNT)).alias("mean"),
-        F.when(varies, F.var_pop(AMOUNT) * F.count(AMOUNT)).otherwise(0.0).alias("squares"),
-    )
-    update = union_all([moments, rows.select("uid", "domain").dropna().distinct()])
-    state.write(step, _merged(state.latest(), update) if finished else update)
+    uid = client_uid(*map(F.col, CLIENT_SOURCES)).alias("uid")
+    entries = F.expr(f"stack(2, true, {AMOUNT}, NULL, false, NULL, p_emaildomain) AS (is_payment, amount, domain)")
+    added = transactions.select(uid, AMOUNT, "p_emaildomain").select("uid", entries)
+    stored = state.latest(_CLIENT_STATE) if finished else small_table(state.spark, [], _CLIENT_STATE)
+    state.write(step, _pooled(stored, added.where("is_payment OR domain IS NOT NULL")))
 
 
 def stored_client_stats(state: StepTable) -> DataFrame:
     """Per client: its transactions, the mean and deviation of their amounts, and its distinct mail domains."""
     return (
-        state.latest()
+        state.latest(_CLIENT_STATE)
         .groupBy("uid")
         .agg(
             F.max("n_rows").alias("n_rows"),
@@ -84,17 +81,31 @@ def stored_client_stats(state: StepTable) -> DataFrame:
     )
 
 
-def _merged(stored: DataFrame, update: DataFrame) -> DataFrame:
-    """Pool the moments of two states. A key has at most two rows, so their extremes are the two sides."""
-    gap, n = F.max("mean") - F.min("mean"), F.sum("n")
-    between = F.when(gap > 0, gap * gap * F.min("n") * F.max("n") / n)
+def _pooled(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The new state, from one shuffle. Moments are pooled as in Chan, Golub and LeVeque (1979).
+
+    Equal amounts are recognised by their extremes, so that their deviation stays exactly 0.
+    """
+    sides = [
+        "coalesce(max(n_rows), 0) + count_if(is_payment) AS n_rows",
+        "coalesce(max(n), 0) AS old_n",
+        "max(mean) AS old_mean",
+        "coalesce(max(squares), 0) AS old_squares",
+        "count(amount) AS new_n",
+        "if(min(amount) < max(amount), avg(amount), min(amount)) AS new_mean",
+        "if(min(amount) < max(amount), var_pop(amount) * count(amount), 0) AS new_squares",
+    ]
+    gap, new_share = "(new_mean - old_mean)", "try_divide(new_n, old_n + new_n)"
     return (
-        stored.unionByName(update)
+        union_all([stored, added])
         .groupBy("uid", "domain")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            n.alias("n"),
-            F.when(gap > 0, F.sum(F.col("n") * F.col("mean")) / n).otherwise(F.min("mean")).alias("mean"),
-            (F.sum("squares") + F.zeroifnull(between)).alias("squares"),
+        .agg(*map(F.expr, sides))
+        .selectExpr(
+            "uid",
+            "domain",
+            "n_rows",
+            "old_n + new_n AS n",
+            f"coalesce(old_mean + {gap} * {new_share}, old_mean, new_mean) AS mean",
+            f"old_squares + new_squares + coalesce({gap} * {gap} * old_n * {new_share}, 0) AS squares",
         )
     )

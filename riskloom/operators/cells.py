@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import small_table, union_all
+from riskloom.operators.frames import small_table
 from riskloom.schema import INTEGER_TYPES, NUMERIC_TYPES, quoted
 
 # A value stands in the slot of its type; the other two are null.
@@ -46,32 +47,37 @@ def cells_of(tables: Mapping[str, DataFrame] | Iterable[tuple[str, DataFrame]])
     DataFrame before passing it in.
     """
     catalog: list[tuple[int, str, str, str]] = []
-    scans = []
+    scans: dict[str, list[DataFrame]] = {slot: [] for slot in SLOTS}
     for table_name, rows in tables.items() if isinstance(tables, Mapping) else tables:
-        by_slot: dict[str, dict[str, int]] = {slot: {} for slot in SLOTS}
-        for name, kind in rows.dtypes:
-            by_slot[_slot_of(kind)][name] = len(catalog)
-            catalog.append((len(catalog), table_name, name, kind))
-        for slot, numbers in by_slot.items():
-            names = list(numbers)
-            for start in range(0, len(names), _COLUMNS_PER_SCAN):
-                part = names[start : start + _COLUMNS_PER_SCAN]
-                scans.append(_scan(rows, part, [numbers[name] for name in part], slot))
+        types = dict(rows.dtypes)
+        numbers = {name: number for number, name in enumerate(types, start=len(catalog))}
+        catalog += [(numbers[name], table_name, name, kind) for name, kind in types.items()]
+        for slot in SLOTS:
+            for names in scan_groups([name for name, kind in types.items() if _slot_of(kind) == slot]):
+                scans[slot].append(_scan(rows, {name: numbers[name] for name in names}, SLOTS[slot]))
+
+    values = reduce(DataFrame.union, [_in_slot(scans[slot], slot) for slot in SLOTS if scans[slot]])
     layout = "column_no int, table_name string, column_name string, data_type string"
-    return Cells(union_all(scans), small_table(scans[0].sparkSession, catalog, layout))
+    return Cells(values, small_table(values.sparkSession, catalog, layout))
+
+
+def scan_groups(columns: Sequence[str]) -> list[Sequence[str]]:
+    """The columns in groups that are narrow enough for Spark to scan and aggregate at full speed."""
+    return [columns[start : start + _COLUMNS_PER_SCAN] for start in range(0, len(columns), _COLUMNS_PER_SCAN)]
 
 
 def _slot_of(kind: str) -> str:
     return "whole" if kind in INTEGER_TYPES else "real" if kind in NUMERIC_TYPES else "text"
 
 
-def _scan(rows: DataFrame, names: Sequence[str], numbers: Sequence[int], slot: str) -> DataFrame:
-    values = ", ".join(f"cast({quoted(name)} AS {SLOTS[slot]})" for name in names)
+def _scan(rows: DataFrame, numbers: Mapping[str, int], kind: str) -> DataFrame:
+    values = ", ".join(f"cast({quoted(name)} AS {kind})" for name in numbers)
+    column_no = f"array({', '.join(map(str, numbers.values()))})[place] AS column_no"
+    return rows.selectExpr(f"posexplode(array({values})) AS (place, value)").selectExpr(column_no, "value")
+
+
+def _in_slot(scans: Sequence[DataFrame], slot: str) -> DataFrame:
     # Adding 0 turns -0.0 into 0.0, which a sketch would count as another value.
     value = "value + 0" if slot == "real" else "value"
     slots = [f"cast({value if other == slot else 'NULL'} AS {kind}) AS {other}" for other, kind in SLOTS.items()]
-    return (
-        rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
-        .where("value IS NOT NULL")
-        .selectExpr(f"array({', '.join(map(str, numbers))})[place] AS column_no", *slots)
-    )
+    return reduce(DataFrame.union, scans).where("value IS NOT NULL").selectExpr("column_no", *slots)

@@ -59,29 +59,27 @@ class GroupStatistics:
         self._prefix = prefix
         self._names: dict[Hashable, str] = {}
         self._aggregates: dict[Keys, dict[_Statistic, str]] = {}
-        self._distinct_counts: dict[Keys, dict[_Statistic, str]] = {}
+        self._distinct_counts: dict[Keys, _DistinctCounts] = {}
         self._summaries: dict[Hashable, _Summary] = {}
 
     def aggregate(self, keys: Sequence[str], expression: str | Column) -> Column:
         """An aggregate of the row's group, given as SQL or as a Column."""
         if isinstance(expression, str):
-            return self._request(self._aggregates, keys, _Statistic(expression, F.expr(expression)))
-        return self._request(self._aggregates, keys, _Statistic(id(expression), expression))
+            return self._request(keys, _Statistic(expression, F.expr(expression)))
+        return self._request(keys, _Statistic(id(expression), expression))
 
     def distinct_count(self, keys: Sequence[str], column: str) -> Column:
-        """The exact number of distinct non-null values in the row's group.
-
-        Spark copies each row once per distinct count, so these are computed apart from other aggregates.
-        """
-        sql = f"count(DISTINCT {quoted(column)})"
-        return self._request(self._distinct_counts, keys, _Statistic(sql, F.expr(sql)))
+        """The exact number of distinct non-null values in the row's group."""
+        counts = self._distinct_counts.setdefault(tuple(keys), _DistinctCounts(tuple(keys)))
+        counts.names[column] = self._name((counts.keys, "distinct", column))
+        return F.col(counts.names[column])
 
     def rank(self, keys: Sequence[str], expression: str) -> Column:
         """The place of the row's group, from 0, in the order of an SQL aggregate.
 
         A group takes no place, and gets null, if that aggregate is null or its only key is.
         """
-        return self._request(self._aggregates, keys, _Statistic(expression, F.expr(expression), ranked=True))
+        return self._request(keys, _Statistic(expression, F.expr(expression), ranked=True))
 
     def summarize(
         self, keys: Sequence[str], column: str, function: Callable[[DataFrame], DataFrame], results: Sequence[str]
@@ -98,7 +96,7 @@ class GroupStatistics:
 
     def fit(self, rows: DataFrame) -> list[Lookup]:
         """Compute and store everything that was requested."""
-        scans = [*_shared_scans(self._aggregates), *_shared_scans(self._distinct_counts), *self._summaries.values()]
+        scans = [*_shared_scans(self._aggregates), *self._distinct_counts.values(), *self._summaries.values()]
         fitted = in_parallel(rows.sparkSession, lambda scan: scan.fit(rows), scans)
         return [lookup for lookups in fitted for lookup in lookups]
 
@@ -106,12 +104,45 @@ class GroupStatistics:
         self.requested.append(self._names.setdefault(request, f"{self._prefix}_{len(self._names)}"))
         return self.requested[-1]
 
-    def _request(self, wanted: dict[Keys, dict[_Statistic, str]], keys: Sequence[str], statistic: _Statistic) -> Column:
+    def _request(self, keys: Sequence[str], statistic: _Statistic) -> Column:
         name = self._name((tuple(keys), statistic))
-        wanted.setdefault(tuple(keys), {})[statistic] = name
+        self._aggregates.setdefault(tuple(keys), {})[statistic] = name
         return F.col(name)
 
 
+@dataclass
+class _DistinctCounts:
+    """The distinct counts of several columns per group.
+
+    For each `count(DISTINCT ...)` Spark would shuffle a copy of the row as wide as all counted columns together.
+    Stacking the columns first leaves one field per data type.
+    """
+
+    keys: Keys
+    names: dict[str, str] = field(default_factory=dict)
+
+    def fit(self, rows: DataFrame) -> list[Lookup]:
+        types = {column: rows.schema[column].dataType for column in self.names}
+        slots = {kind: f"value_{place}" for place, kind in enumerate(dict.fromkeys(types.values()))}
+        cells = [
+            ", ".join([str(place), *[quoted(column) if kind == slot else "NULL" for slot in slots]])
+            for place, (column, kind) in enumerate(types.items())
+        ]
+        stacked = rows.selectExpr(f"{key_text(rows.schema, self.keys)} AS {KEY}", *map(quoted, types)).selectExpr(
+            KEY, f"stack({len(cells)}, {', '.join(cells)}) AS (place, {', '.join(slots.values())})"
+        )
+        is_filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
+        counts = {f"count_{place}": f"count_if(place = {place} AND ({is_filled}))" for place in range(len(cells))}
+        # The first column's nulls stay, so that a group without any value still gets its zeros.
+        table = (
+            stacked.where(f"place = 0 OR {is_filled}")
+            .distinct()
+            .groupBy(KEY)
+            .agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
+        )
+        return [measured_lookup(self.keys, table, dict(zip(counts, self.names.values(), strict=True)))]
+
+
 @dataclass
 class _Summary:
     """A function of one column's value counts per group."""

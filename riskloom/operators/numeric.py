@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.cells import cells_of
+from riskloom.functions.means import added_up
+from riskloom.operators.cells import cells_of, scan_groups
 from riskloom.schema import INTEGER_TYPES, numeric_columns, quoted
+from riskloom.session import in_parallel
 
 _INTEGER_BITS = dict(zip(INTEGER_TYPES, (8, 16, 32, 64), strict=True))
 _LARGEST_FLOAT = 3.4028234663852886e38
@@ -72,16 +75,23 @@ def packed(columns: Sequence[str], missing: float | None = None) -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
+def null_count(columns: Sequence[str]) -> Column:
+    """How many of the columns are null."""
+    return F.expr(added_up([f"int({quoted(name)} IS NULL)" for name in columns])).cast("int")
+
+
 def _nearest_float(value: str) -> str:
     return f"float(if(abs({value}) > {_LARGEST_FLOAT}, sign({value}) * {_LARGEST_FLOAT}, {value}))"
 
 
 def _per_column(rows: DataFrame, columns: Sequence[str], aggregate: str) -> dict[str, object]:
-    """One SQL aggregate of each column, all from one pass."""
-    if not columns:
-        return {}
-    found = rows.selectExpr(*[aggregate.format(quoted(name)) for name in columns]).first()
-    return dict(zip(columns, found, strict=True))
+    """One SQL aggregate of each column. A few narrow scans side by side are several times faster than one wide one."""
+
+    def scan(names: Sequence[str]) -> Sequence[object]:
+        return rows.selectExpr(*[aggregate.format(quoted(name)) for name in names]).first()
+
+    found = in_parallel(rows.sparkSession, scan, scan_groups(columns))
+    return dict(zip(columns, chain.from_iterable(found), strict=True))
 
 
 def _replaced(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

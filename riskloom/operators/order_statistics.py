@@ -10,20 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookup import join_per_key
 from riskloom.operators.running import running_sums
-from riskloom.storage import checkpoint_counted
 
 
 def values_at(counts: DataFrame, positions: Callable[[Column], Sequence[Column]]) -> DataFrame:
     """Per key, the array `picked` of the values at `positions(group size)`, from 0, ascending with nulls last."""
-    counts, stored_rows = checkpoint_counted(counts)
-    order = [F.col("value").asc_nulls_last()]
-    placed = running_sums(counts, ["key"], order, {"end": F.col("n_rows")}, stored_rows)
-    sizes = counts.groupBy("key").agg(F.sum("n_rows").alias("size"))
-    start, end = F.col("end") - F.col("n_rows"), F.col("end")
+    order, n_rows = [F.col("value").asc_nulls_last()], F.col("n_rows")
+    placed = running_sums(counts, ["key"], order, {"end": n_rows}, totals={"size": n_rows})
+    start, end = F.col("end") - n_rows, F.col("end")
     picks = [F.max(F.when((start <= place) & (place < end), F.col("value"))) for place in positions(F.col("size"))]
-    return join_per_key(placed, sizes, "key", ["value"]).groupBy("key").agg(F.array(*picks).alias("picked"))
+    return placed.groupBy("key").agg(F.array(*picks).alias("picked"))
 
 
 def equal_count_thresholds(counts: DataFrame, buckets: int) -> DataFrame:

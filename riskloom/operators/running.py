@@ -1,13 +1,14 @@
 """Running aggregates over ordered groups of any size.
 
 A window sorts a whole group in one task. Here a table beyond `spark.riskloom.rowsPerTask` is cut into sorted ranges
-instead: each range runs its own window, and then adds what the earlier ranges of its group carry over.
+instead: each range runs its own window, and then adds what the other ranges of its group carry over.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,19 +19,40 @@ from riskloom.storage import checkpoint, checkpoint_counted
 Order = Sequence[Column | str]
 
 
+class _Accumulation(NamedTuple):
+    """An aggregate of `value` up to the row, or over its whole group. `merge` joins a range's own and carried part."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    whole_group: bool = False
+
+
 def running_sums(
-    rows: DataFrame, by: Sequence[str], order: Order, sums: Mapping[str, Column], stored_rows: int | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    sums: Mapping[str, Column],
+    stored_rows: int | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add, under each name of `sums`, the sum of its expression over the group's rows up to and including this one.
 
-    `order` must be unique within a group. Pass `stored_rows` if the rows are already stored and counted.
+    `totals` are summed over the whole group. `order` must be unique within a group. Pass `stored_rows` if the rows are
+    already stored and counted.
     """
-    return _accumulate(rows, by, order, sums, F.sum, lambda own, carried: own + F.zeroifnull(carried), stored_rows)
+    wanted = {
+        name: _Accumulation(value, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
+        for name, value in sums.items()
+    }
+    for name, value in (totals or {}).items():
+        wanted[name] = _Accumulation(value, F.sum, lambda own, overall: F.coalesce(overall, own), whole_group=True)
+    return _accumulate(rows, by, order, wanted, stored_rows)
 
 
 def running_minimum(rows: DataFrame, by: Sequence[str], order: Order, name: str, value: Column) -> DataFrame:
     """Add the smallest non-null `value` among the group's rows up to and including this one."""
-    return _accumulate(rows, by, order, {name: value}, F.min, F.least, None)
+    return _accumulate(rows, by, order, {name: _Accumulation(value, F.min, F.least)}, None)
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str, stored_rows: int | None = None) -> DataFrame:
@@ -40,46 +62,51 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str, stored
 
 
 def _accumulate(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    values: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
-    merge: Callable[[Column, Column], Column],
-    stored_rows: int | None,
+    rows: DataFrame, by: Sequence[str], order: Order, wanted: Mapping[str, _Accumulation], stored_rows: int | None
 ) -> DataFrame:
     spark = rows.sparkSession
     if stored_rows is None:
         rows, stored_rows = checkpoint_counted(rows)
 
-    def so_far(value: Column, *partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def within(one: _Accumulation, *partition: str) -> Column:
+        end = Window.unboundedFollowing if one.whole_group else Window.currentRow
+        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return one.aggregate(one.value).over(window)
 
     ranges_needed = math.ceil(stored_rows / rows_per_task(spark))
     if ranges_needed <= 1:
-        return rows.withColumns({name: so_far(value, *by) for name, value in values.items()})
+        return rows.withColumns({name: within(one, *by) for name, one in wanted.items()})
 
     # Range bounds come from a sample. The checkpoint pins them, so both readers below see the same ranges.
     ranged = rows.repartitionByRange(max(ranges_needed, shuffle_width(spark)), *by, *order)
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-    piece = F.struct("_range", *by)
+    carried = _carried(ranged, by, wanted)
+    merged = {name: one.merge(within(one, "_range", *by), F.col("_carried")[name]) for name, one in wanted.items()}
+    return (
+        ranged.join(F.broadcast(carried), F.struct("_range", *by) == F.col("_piece"), "left")
+        .withColumns(merged)
+        .drop("_range", *carried.columns)
+    )
+
 
-    # Only the first group of a range can have begun earlier, so there is at most one carried row per range.
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+def _carried(ranged: DataFrame, by: Sequence[str], wanted: Mapping[str, _Accumulation]) -> DataFrame:
+    """What each `_piece` of a divided group needs from the others.
+
+    Only the first and the last group of a range can be divided, so there are at most two rows per range.
+    """
+    group = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    needed = [
+        one.aggregate(F.col(name)).over(group if one.whole_group else earlier).alias(name)
+        for name, one in wanted.items()
+    ]
+    return (
         ranged.groupBy("_range", *by)
-        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        .agg(*[one.aggregate(one.value).alias(name) for name, one in wanted.items()])
         .select(
-            piece.alias("_piece"),
-            F.struct(*[aggregate(F.col(name)).over(earlier).alias(name) for name in values]).alias("_carried"),
-            F.count("*").over(earlier).alias("_earlier"),
+            F.struct("_range", *by).alias("_piece"),
+            F.struct(*needed).alias("_carried"),
+            F.count("*").over(group).alias("_pieces"),
         )
-        .where(F.col("_earlier") > 0)
-    )
-    merged = {name: merge(so_far(value, "_range", *by), F.col("_carried")[name]) for name, value in values.items()}
-    return (
-        ranged.join(F.broadcast(carried), piece == F.col("_piece"), "left")
-        .withColumns(merged)
-        .drop("_range", *carried.columns)
+        .where(F.col("_pieces") > 1)
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.keys import CLIENT_SOURCES, opening_day
 from riskloom.operators import profile, sketches
 from riskloom.operators.cells import cells_of
-from riskloom.operators.pairwise import name_at, null_blocks, pair_statistics
+from riskloom.operators.null_patterns import null_blocks
+from riskloom.operators.pairwise import name_at, pair_statistics
 from riskloom.operators.pruning import prune_columns
 from riskloom.schema import (
     AMOUNT,

@@ -9,7 +9,7 @@ from riskloom.features import EqualCountBucket, Feature, LumpRare, build_feature
 from riskloom.functions import amounts, clock, devices
 from riskloom.functions.missing import label_or_placeholder
 from riskloom.operators.frames import stack_splits
-from riskloom.operators.numeric import packed
+from riskloom.operators.numeric import null_count, packed
 from riskloom.schema import AMOUNT, ID, LABEL, MERGED, ROW_KEY, SECONDS, SPLIT, SPLITS, numeric_columns
 from riskloom.sources.tables import read_merged, read_transactions, table_path, with_identity
 from riskloom.storage import new_folder, store, write_json
@@ -97,7 +97,7 @@ def model_matrix_fill(
         *ROW_KEY,
         label_or_placeholder(F.col(SPLIT), F.col(LABEL)).alias("label"),
         packed(names, missing).alias("features"),
-        (len(names) - F.size(F.array_compact(packed(names)))).alias("n_missing"),
+        null_count(names).alias("n_missing"),
     )
     stored = store(matrix, f"{output_dir}/matrix", [SPLIT])
     write_json(spark, f"{output_dir}/feature_names.json", names)

@@ -22,6 +22,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    # Tree training shuffles objects rather than rows.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # One feature table needs more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression is slow for tables of several hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -33,16 +33,17 @@ class StepTable:
             folder = f"{self.path}/{len(finished):08d}.{step}.{uuid.uuid4().hex}"
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def read(self, steps: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given steps, by default of all."""
+    def read(self, steps: Iterable[str] | None = None, schema: str | None = None) -> DataFrame:
+        """The rows of the given steps, by default of all. Naming their `schema` saves the job that looks it up."""
         finished = self.folders()
         if not finished:
             raise FileNotFoundError(f"no step has been written to {self.path}")
-        return self.spark.read.parquet(*[finished[step] for step in (finished if steps is None else steps)])
+        folders = [finished[step] for step in (finished if steps is None else steps)]
+        return self.spark.read.load(folders, "parquet", schema)
 
-    def latest(self) -> DataFrame:
+    def latest(self, schema: str | None = None) -> DataFrame:
         """The rows of the last step."""
-        return self.read(self.steps()[-1:])
+        return self.read(self.steps()[-1:], schema)
 
     def folders(self) -> dict[str, str]:
         """The folder of each finished step, which is named `SEQUENCE.STEP.ATTEMPT`."""

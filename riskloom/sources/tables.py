@@ -10,6 +10,9 @@ from riskloom.schema import ID, IDENTITY, ROW_KEY, SPLIT, SPLITS, TABLES, TRANSA
 
 _KINDS = ("transaction", "identity")
 
+# Beyond this many columns Spark generates no fused code, and every step copies the whole row.
+_WIDE_COLUMNS = 100
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -54,10 +57,14 @@ def read_merged_split(spark: SparkSession, data_dir: str, split: str, *columns:
 def with_identity(transactions: DataFrame, identities: DataFrame) -> DataFrame:
     """Each transaction with the columns of its identity record, null if it has none, and `had_id` to say which.
 
-    The key is unique on both sides, so the join cannot be skewed.
+    The key is unique on both sides, so the join cannot be skewed. Wide rows are always joined by a shuffle, which
+    shares the costly steps after it among all tasks even if the table is a single file.
     """
     key = [name for name in ROW_KEY if name in transactions.columns]
-    joined = transactions.join(identities.select("*", F.lit(True).alias("_found")), key, "left")
+    records = identities.selectExpr("*", "true AS _found")
+    if len(transactions.columns) > _WIDE_COLUMNS:
+        records = records.hint("merge")
+    joined = transactions.join(records, key, "left")
     return joined.select("*", F.col("_found").isNotNull().alias("had_id")).drop("_found")
 
 

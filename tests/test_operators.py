@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.frames import small_table, stack_splits
 from riskloom.operators.metrics import roc_auc
+from riskloom.operators.null_patterns import null_blocks
 from riskloom.operators.numeric import narrow_types, narrowing_report, shift_to_zero
-from riskloom.operators.pairwise import null_blocks, pair_statistics
+from riskloom.operators.pairwise import pair_statistics
 from riskloom.operators.running import running_minimum, running_sums
 from riskloom.plans import profiling
 from riskloom.schema import PROCESSOR_COLUMNS
@@ -25,14 +26,14 @@ def test_running_aggregates_continue_across_ranges(spark):
     draw = random.Random(1)
     rows = [(draw.choice([None, "hot", "hot", f"g{place % 9}"]), place, draw.randrange(999)) for place in range(300)]
     table = small_table(spark, rows, "name string, place int, value bigint")
-    summed = running_sums(table, ["name"], ["place"], {"total": F.col("value")})
+    summed = running_sums(table, ["name"], ["place"], {"total": F.col("value")}, totals={"all": F.col("value")})
     result = running_minimum(summed, ["name"], [F.desc("place")], "least", F.col("value"))
 
     expected = []
     for name in {name for name, _, _ in rows}:
         places, values = zip(*[(place, value) for own, place, value in rows if own == name], strict=True)
         for rank, total in enumerate(accumulate(values)):
-            expected.append({"place": places[rank], "total": total, "least": min(values[rank:])})
+            expected.append({"place": places[rank], "total": total, "all": sum(values), "least": min(values[rank:])})
     assert_same_rows(result, expected, ["place"])
 
 
