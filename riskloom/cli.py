@@ -18,15 +18,15 @@ from riskloom.session import build_session
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `riskloom.plans` that takes a session and a data folder, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
+    """Every public function of `riskloom.plans` that takes a session first, by name."""
+    names = [f"{plans.__name__}.{info.name}" for info in pkgutil.iter_modules(plans.__path__)]
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     }
 
 
@@ -61,7 +61,7 @@ def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=available, metavar="JOB")
-    run.add_argument("data_dir", help="the folder that holds the input tables")
+    run.add_argument("data_dir", help="the folder that holds the job's input")
     run.add_argument("--result", help="a new folder for the result as Parquet; without it the first rows are shown")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job argument")

@@ -2,17 +2,12 @@
 
 _AUC = r"('0.' || nullif(regexp_extract(file_name, '\.([0-9]+)\.csv$', 1), ''))::DOUBLE"
 
-_MODELS_AND_SCORES = f"""
+MODELS_AND_SCORES = f"""
     WITH models AS (
         SELECT file_name, auc, (row_number() OVER (ORDER BY auc DESC, file_name) - 1)::INT AS model_no
         FROM (SELECT DISTINCT file_name, {_AUC} AS auc FROM prediction_rows) WHERE auc IS NOT NULL),
     scores AS (SELECT file_name, transactionid, avg(isfraud) AS score FROM prediction_rows GROUP BY ALL)"""
 
-FILE_CATALOG = f"""{_MODELS_AND_SCORES}
-    SELECT file_name, auc, model_no, count(*) AS n_rows, count(DISTINCT transactionid) AS n_ids,
-        min(isfraud) AS min_score, max(isfraud) AS max_score, avg(isfraud) AS mean_score
-    FROM prediction_rows LEFT JOIN models USING (file_name) GROUP BY ALL"""
-
 _FAULT_COUNTS = """
     SELECT file_name,
         (SELECT count(*) FROM sample_submission) - count(DISTINCT transactionid) FILTER (asked) AS n_missing_ids,
@@ -30,11 +25,11 @@ SUBMISSION_FAULTS = f"""
     SELECT *, n_missing_ids + n_unknown_ids + n_repeated_ids + n_null_scores + n_out_of_range = 0 AS is_valid
     FROM ({_FAULT_COUNTS})"""
 
-SCALED_SCORES = f"""{_MODELS_AND_SCORES}
+SCALED_SCORES = f"""{MODELS_AND_SCORES}
     SELECT *, (score - min(score) OVER file) / nullif(max(score) OVER file - min(score) OVER file, 0) AS scaled
     FROM scores WINDOW file AS (PARTITION BY file_name)"""
 
-SCORE_MATRIX = f"""{_MODELS_AND_SCORES},
+SCORE_MATRIX = f"""{MODELS_AND_SCORES},
     by_model AS (
         SELECT transactionid, map(list(model_no::BIGINT), list(score)) AS found, count(score)::INT AS n_scores,
             avg(score) AS mean_score, (SELECT count(*) FROM models) AS n_models
@@ -42,7 +37,7 @@ SCORE_MATRIX = f"""{_MODELS_AND_SCORES},
     SELECT transactionid, list_transform(range(n_models), lambda number: found[number]) AS scores, n_scores, mean_score
     FROM by_model"""
 
-_CORRELATIONS = f"""{_MODELS_AND_SCORES},
+_CORRELATIONS = f"""{MODELS_AND_SCORES},
     shared AS (
         SELECT a.file_name AS file_a, b.file_name AS file_b, count(*) AS n_ids,
             covar_samp(a.score, b.score) AS covariance,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from riskloom.schema import TABLES
+
 
 def listed(template: str, items: Iterable[object], separator: str = ", ") -> str:
     """The template filled in for each item; a tuple supplies several arguments."""
@@ -104,3 +106,9 @@ def all_cells(table: str, layout: Mapping[str, str], *keep: str) -> str:
     return f"""(SELECT {listed("{}, ", keep, "")}unnest({list(layout)}) AS column_name,
         unnest({list(layout.values())}) AS data_type, unnest([{numbers}]::DOUBLE[]) AS number_value,
         unnest([{texts}]::VARCHAR[]) AS text_value FROM {table})"""
+
+
+def cells_of_tables(*tables: str) -> str:
+    """`all_cells` of several input tables, told apart by `table_name`."""
+    selects = [f"SELECT '{name}' AS table_name, * FROM {all_cells(name, TABLES[name])}" for name in tables]
+    return f"({' UNION ALL '.join(selects)})"

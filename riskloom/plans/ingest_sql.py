@@ -1,7 +1,7 @@
 """What the jobs of `ingest` return, in DuckDB SQL."""
 
 from riskloom import schema
-from riskloom.plans.common_sql import MERGED, all_cells, checked_lines, listed, parsed_lines
+from riskloom.plans.common_sql import MERGED, cells_of_tables, checked_lines, listed, parsed_lines
 
 PARSED_TRANSACTION_LINES = f"SELECT * FROM {parsed_lines('transaction_lines', schema.TRANSACTION)}"
 PARSED_IDENTITY_LINES = f"SELECT * FROM {parsed_lines('identity_lines', schema.IDENTITY)}"
@@ -43,12 +43,6 @@ KEY_INTEGRITY = listed(
     " UNION ALL ",
 )
 
-
-def _cells_of(*tables: str) -> str:
-    selects = [f"SELECT '{name}' AS table_name, * FROM {all_cells(name, schema.TABLES[name])}" for name in tables]
-    return f"({' UNION ALL '.join(selects)})"
-
-
 _RAW_TABLES = ("train_transaction", "test_transaction", "train_identity", "test_identity")
 
 NARROWEST_TYPES = f"""
@@ -62,7 +56,7 @@ NARROWEST_TYPES = f"""
         count(*) FILTER (loss > 0) AS n_changed, coalesce(max(loss), 0) AS max_error
     FROM (
         SELECT *, CASE WHEN data_type = 'double' THEN abs(number_value - number_value::FLOAT::DOUBLE) END AS loss
-        FROM {_cells_of(*_RAW_TABLES)} WHERE data_type <> 'string' AND column_name <> 'transactionid')
+        FROM {cells_of_tables(*_RAW_TABLES)} WHERE data_type <> 'string' AND column_name <> 'transactionid')
     GROUP BY table_name, column_name, data_type"""
 
 MERGED_IN_NARROW_TYPES = f"""
@@ -70,11 +64,3 @@ MERGED_IN_NARROW_TYPES = f"""
         CASE WHEN split = 'train' THEN isfraud ELSE 0 END AS isfraud,
         {listed("{0}::FLOAT AS {0}", [name for name, kind in schema.MERGED.items() if kind == "double"])})
     FROM {MERGED}"""
-
-LOADED_COLUMNS = f"""
-    SELECT table_name, column_name, count(*) AS n_rows,
-        count(number_value) + count(nullif(text_value, '')) AS n_filled,
-        count(DISTINCT number_value) + count(DISTINCT nullif(text_value, '')) AS n_distinct,
-        min(number_value) AS min_number, max(number_value) AS max_number
-    FROM {_cells_of(*_RAW_TABLES, "sample_submission")}
-    GROUP BY table_name, column_name"""

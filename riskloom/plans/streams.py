@@ -14,7 +14,8 @@ from riskloom.functions.keys import combine
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.ensemble import FoldModels
 from riskloom.models.inputs import ModelInput
-from riskloom.plans.training import FILL_MARKER, SHUFFLED_FILLED, TRIAL_TREES, shuffled_fold_assign
+from riskloom.plans.feature_sets import FILL_MARKER
+from riskloom.plans.training import SHUFFLED_FILLED, TRIAL_TREES, shuffled_fold_assign
 from riskloom.schema import AMOUNT, ID, LABEL, SECONDS, SPLIT, TRAIN, TRANSACTION, numeric_columns
 from riskloom.sources.tables import read_table
 from riskloom.storage import new_folder
@@ -87,7 +88,7 @@ def stream_score(
     if not FoldModels.is_saved(spark, f"{folder}/models"):
         inputs = ModelInput(numeric_columns(TRANSACTION, ID, LABEL, SECONDS), FILL_MARKER)
         train, folds = read_table(spark, data_dir, "train_transaction"), shuffled_fold_assign(spark, data_dir)
-        trained = cross_validate(train, folds, inputs, SHUFFLED_FILLED.limited_to(max_trees))
+        trained = cross_validate(train, folds, inputs, SHUFFLED_FILLED.boosting.limited_to(max_trees))
         trained.models.save(spark, f"{folder}/models")
 
     scorer = StreamScorer(spark, folder, FoldModels.load(spark, f"{folder}/models"))

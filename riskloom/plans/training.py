@@ -1,40 +1,100 @@
 """Folds, the four standard training runs, and what can be learned from their models.
 
-`max_trees` lowers a run's number of trees. It defaults to a quick trial; None trains the full model.
+A run first builds and stores its feature table, unless `data_dir` is a folder to which a job of `feature_sets` has
+already written one. `max_trees` lowers its number of trees: the default is a quick trial, and None is the full model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.recipes import CLIENT_MISSING, MONTH
+from riskloom.features.recipes import MONTH
 from riskloom.functions.clock import month_index
 from riskloom.models.boosting import Boosting
 from riskloom.models.cross_validation import CrossValidation, cross_validate, deliver, write_fold_predictions
 from riskloom.models.ensemble import FoldModels
 from riskloom.models.inputs import ModelInput, common_categories
 from riskloom.operators.folds import FOLD, with_group_folds, with_shuffled_folds
+from riskloom.operators.frames import require_columns
 from riskloom.plans import feature_sets
 from riskloom.schema import ID, LABEL, SECONDS
 from riskloom.sources.csv_files import write_csv
-from riskloom.sources.feature_tables import FeatureTable, read_feature_table, write_feature_table
+from riskloom.sources.feature_tables import FeatureTable, has_feature_table, read_feature_table
 from riskloom.sources.tables import read_table
 from riskloom.storage import new_folder, store
 
 TRIAL_TREES = 15
 SHUFFLED_FOLDS = 3
 GROUP_FOLDS = 6
-FILL_MARKER = -999
+
+
+def _shuffled_folds(rows: DataFrame) -> DataFrame:
+    return with_shuffled_folds(rows.select(ID), SHUFFLED_FOLDS)
+
+
+def _month_folds(rows: DataFrame, n_folds: int = GROUP_FOLDS) -> DataFrame:
+    require_columns(rows, [MONTH], "the table to fold by month")
+    return with_group_folds(rows.select(ID, MONTH).dropna(), MONTH, n_folds)
+
+
+@dataclass(frozen=True)
+class Run:
+    """A training run: the job that makes its feature table, how its rows are folded, and how its trees are grown.
+
+    Without `use_categories` all features are plain numbers, and null becomes the marker that the table names.
+    """
+
+    make_features: Callable[[SparkSession, str, str], DataFrame]
+    make_folds: Callable[[DataFrame], DataFrame]
+    boosting: Boosting
+    use_categories: bool = False
+
+    def train(
+        self, spark: SparkSession, data_dir: str, max_trees: int | None, output_dir: str, trace_training: bool = False
+    ) -> tuple[FeatureTable, CrossValidation]:
+        """The stored feature table, and one model per fold of its labelled rows."""
+        if has_feature_table(spark, data_dir):
+            table = read_feature_table(spark, data_dir)
+        else:
+            self.make_features(spark, data_dir, output_dir)
+            table = read_feature_table(spark, output_dir)
+        folds, boosting = self.make_folds(table.labelled), self.boosting.limited_to(max_trees)
+        return table, cross_validate(table.labelled, folds, self._inputs(table), boosting, trace_training)
+
+    def _inputs(self, table: FeatureTable) -> ModelInput:
+        if not self.use_categories:
+            return ModelInput(table.features, table.missing)
+        bins, min_rows = self.boosting.bins, self.boosting.min_rows_per_leaf
+        categories = common_categories(table.labelled, table.categorical, bins, min_rows)
+        return ModelInput(table.features, categories=categories)
+
 
 # The settings of the four runs.
-SHUFFLED = Boosting(
-    learning_rate=0.05, max_trees=1000, max_depth=8, row_share=0.95, feature_share=0.6, min_rows_per_leaf=41
+SHUFFLED = Run(
+    feature_sets.features_device_pairs,
+    _shuffled_folds,
+    Boosting(learning_rate=0.05, max_trees=1000, max_depth=8, row_share=0.95, feature_share=0.6, min_rows_per_leaf=41),
+    use_categories=True,
+)
+SHUFFLED_FILLED = Run(
+    feature_sets.features_freq_target,
+    _shuffled_folds,
+    Boosting(learning_rate=0.048, max_trees=1000, max_depth=9, row_share=0.85, feature_share=0.85),
 )
-SHUFFLED_FILLED = Boosting(learning_rate=0.048, max_trees=1000, max_depth=9, row_share=0.85, feature_share=0.85)
-BY_MONTH = Boosting(learning_rate=0.01, max_trees=10_000, max_depth=8, row_share=0.7, feature_share=0.7, patience=100)
-BY_MONTH_FILLED = Boosting(
-    learning_rate=0.02, max_trees=5000, max_depth=12, row_share=0.8, feature_share=0.4, patience=200
+BY_MONTH = Run(
+    feature_sets.features_client_groups,
+    _month_folds,
+    Boosting(learning_rate=0.01, max_trees=10_000, max_depth=8, row_share=0.7, feature_share=0.7, patience=100),
+    use_categories=True,
+)
+BY_MONTH_FILLED = Run(
+    feature_sets.features_client_groups,
+    _month_folds,
+    Boosting(learning_rate=0.02, max_trees=5000, max_depth=12, row_share=0.8, feature_share=0.4, patience=200),
 )
 
 
@@ -45,8 +105,7 @@ def shuffled_fold_assign(spark: SparkSession, data_dir: str, n_folds: int = SHUF
 
 def month_fold_assign(spark: SparkSession, data_dir: str, n_folds: int = GROUP_FOLDS) -> DataFrame:
     """The labelled train rows that have a time, in balanced folds that never divide a month."""
-    rows = _labelled(spark, data_dir, SECONDS).withColumn(MONTH, month_index(F.col(SECONDS)))
-    return _month_folds(rows, n_folds).select(ID, MONTH, FOLD)
+    return _month_folds(_labelled(spark, data_dir, SECONDS).withColumn(MONTH, month_index(F.col(SECONDS))), n_folds)
 
 
 def card_fold_assign(spark: SparkSession, data_dir: str, n_folds: int = GROUP_FOLDS) -> DataFrame:
@@ -59,7 +118,7 @@ def train_shuffled_folds(
 ) -> DataFrame:
     """Train on the device features with categories in shuffled folds; save models, importances and the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = _run_shuffled(spark, data_dir, max_trees, output_dir)
+    table, trained = SHUFFLED.train(spark, data_dir, max_trees, output_dir)
     trained.models.save(spark, f"{output_dir}/models")
     write_csv(trained.models.importances(spark).drop("fold_splits").coalesce(1), f"{output_dir}/importances")
     return deliver(trained, table.test, output_dir)
@@ -70,7 +129,7 @@ def train_shuffled_filled(
 ) -> DataFrame:
     """Train on the frequency features as plain numbers in shuffled folds, and write the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = _run_shuffled_filled(spark, data_dir, max_trees, output_dir)
+    table, trained = SHUFFLED_FILLED.train(spark, data_dir, max_trees, output_dir)
     return deliver(trained, table.test, output_dir)
 
 
@@ -83,7 +142,7 @@ def train_month_folds(
 ) -> DataFrame:
     """Train on the client features with categories in month folds, stopping early, and write the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = _run_by_month(spark, data_dir, max_trees, output_dir)
+    table, trained = BY_MONTH.train(spark, data_dir, max_trees, output_dir)
     if save_models:
         trained.models.save(spark, f"{output_dir}/models")
     return deliver(trained, table.test, output_dir)
@@ -94,9 +153,7 @@ def train_month_filled(
 ) -> DataFrame:
     """Train deep trees on the client features as plain numbers in month folds, and write the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table = _client_table(spark, data_dir, output_dir)
-    folds, inputs = _month_folds(table.labelled, GROUP_FOLDS), ModelInput(table.features, table.missing)
-    trained = cross_validate(table.labelled, folds, inputs, BY_MONTH_FILLED.limited_to(max_trees))
+    table, trained = BY_MONTH_FILLED.train(spark, data_dir, max_trees, output_dir)
     return deliver(trained, table.test, output_dir)
 
 
@@ -104,13 +161,13 @@ def feature_importance_top(
     spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES, top: int = 50
 ) -> DataFrame:
     """The features on which the models of `train_shuffled_folds` split most often."""
-    _, trained = _run_shuffled(spark, data_dir, max_trees, new_folder(spark, "training"))
+    _, trained = SHUFFLED.train(spark, data_dir, max_trees, new_folder(spark, "training"))
     return trained.models.importances(spark, top)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES) -> DataFrame:
-    """Per fold of `train_month_folds`, the training and validation AUC after each round, and the best round."""
-    _, trained = _run_by_month(spark, data_dir, max_trees, new_folder(spark, "training"), trace_training=True)
+    """Per fold of `train_month_folds`, the training and validation AUC after each tree, and the best number of them."""
+    _, trained = BY_MONTH.train(spark, data_dir, max_trees, new_folder(spark, "training"), trace_training=True)
     return trained.curve_report()
 
 
@@ -119,10 +176,10 @@ def score_saved_models(
 ) -> DataFrame:
     """Save the models of `train_shuffled_filled`, score test from the files, and show that saving changed nothing."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = _run_shuffled_filled(spark, data_dir, max_trees, output_dir)
+    table, trained = SHUFFLED_FILLED.train(spark, data_dir, max_trees, output_dir)
     trained.models.save(spark, f"{output_dir}/models")
     before = trained.models.score(table.test, [ID]).select(ID, F.col("score").alias("score_before_save"))
-    return score_stored_features(spark, f"{output_dir}/features", f"{output_dir}/models", output_dir).join(before, ID)
+    return score_stored_features(spark, table.path, f"{output_dir}/models", output_dir).join(before, ID)
 
 
 def score_stored_features(spark: SparkSession, features_dir: str, models_dir: str, output_dir: str) -> DataFrame:
@@ -135,43 +192,3 @@ def score_stored_features(spark: SparkSession, features_dir: str, models_dir: st
 
 def _labelled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "train_transaction", LABEL, *columns).where(F.col(LABEL).isNotNull())
-
-
-def _month_folds(rows: DataFrame, n_folds: int) -> DataFrame:
-    return with_group_folds(rows.where(F.col(MONTH).isNotNull()), MONTH, n_folds)
-
-
-def _with_categories(table: FeatureTable, boosting: Boosting) -> ModelInput:
-    categories = common_categories(table.labelled, table.categorical, boosting.bins, boosting.min_rows_per_leaf)
-    return ModelInput(table.features, categories=categories)
-
-
-def _client_table(spark: SparkSession, data_dir: str, output_dir: str) -> FeatureTable:
-    features = feature_sets.features_client_groups(spark, data_dir)
-    return write_feature_table(features, f"{output_dir}/features", CLIENT_MISSING, not_features=[MONTH])
-
-
-def _run_shuffled(
-    spark: SparkSession, data_dir: str, max_trees: int | None, output_dir: str
-) -> tuple[FeatureTable, CrossValidation]:
-    table = write_feature_table(feature_sets.features_device_pairs(spark, data_dir), f"{output_dir}/features")
-    folds, inputs = with_shuffled_folds(table.labelled.select(ID), SHUFFLED_FOLDS), _with_categories(table, SHUFFLED)
-    return table, cross_validate(table.labelled, folds, inputs, SHUFFLED.limited_to(max_trees))
-
-
-def _run_shuffled_filled(
-    spark: SparkSession, data_dir: str, max_trees: int | None, output_dir: str
-) -> tuple[FeatureTable, CrossValidation]:
-    features = feature_sets.features_freq_target(spark, data_dir)
-    table = write_feature_table(features, f"{output_dir}/features", FILL_MARKER)
-    folds = with_shuffled_folds(table.labelled.select(ID), SHUFFLED_FOLDS)
-    inputs = ModelInput(table.features, table.missing)
-    return table, cross_validate(table.labelled, folds, inputs, SHUFFLED_FILLED.limited_to(max_trees))
-
-
-def _run_by_month(
-    spark: SparkSession, data_dir: str, max_trees: int | None, output_dir: str, trace_training: bool = False
-) -> tuple[FeatureTable, CrossValidation]:
-    table = _client_table(spark, data_dir, output_dir)
-    folds, inputs = _month_folds(table.labelled, GROUP_FOLDS), _with_categories(table, BY_MONTH)
-    return table, cross_validate(table.labelled, folds, inputs, BY_MONTH.limited_to(max_trees), trace_training)

@@ -39,7 +39,6 @@ CASES = [
     (ingest.key_integrity_check, ingest_sql.KEY_INTEGRITY, ["table_name"]),
     (ingest.narrow_types_report, ingest_sql.NARROWEST_TYPES, ["table_name", "column_name"]),
     (ingest.merge_narrow_tables, ingest_sql.MERGED_IN_NARROW_TYPES, ROW_KEY),
-    (ingest.bulk_load_tables, ingest_sql.LOADED_COLUMNS, ["table_name", "column_name"]),
     (profiling.table_profile, profiling_sql.COLUMN_PROFILE, ["split", "column_name"]),
     (profiling.profile_top_values, profiling_sql.TOP_VALUES, ["split", "column_name", "place"]),
     (profiling.nonnull_ratio, profiling_sql.FILLED_RATIOS, ["condition_name"]),
@@ -80,7 +79,6 @@ CASES = [
     (refresh.label_dictionary_extend, refresh_sql.EXTENDED_DICTIONARY, ["column_name", "text_value"]),
     (refresh.client_stats_refresh, refresh_sql.CLIENT_TOTALS, ["uid"]),
     (training.month_fold_assign, training_sql.MONTH_FOLDS, [ID]),
-    (blending.prediction_catalog, blending_sql.FILE_CATALOG, ["file_name"]),
     (blending.submission_check, blending_sql.SUBMISSION_FAULTS, ["file_name"]),
     (blending.prediction_minmax_scale, blending_sql.SCALED_SCORES, ["file_name", ID]),
     (blending.prediction_matrix, blending_sql.SCORE_MATRIX, [ID]),

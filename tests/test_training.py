@@ -16,7 +16,7 @@ from riskloom.models.cross_validation import cross_validate
 from riskloom.models.ensemble import FoldModels
 from riskloom.models.inputs import ModelInput, common_categories
 from riskloom.operators.folds import with_shuffled_folds
-from riskloom.plans import training
+from riskloom.plans import feature_sets, training
 from riskloom.plans.training_sql import MONTH_FOLDS
 from riskloom.schema import ID, LABEL
 from tests.support import pairwise_auc, query
@@ -91,8 +91,10 @@ def test_curves_cover_the_month_folds(spark, sample_dir):
     assert np.mean([curve.best_auc for curve in curves]) >= 0.8
 
 
-def test_saving_changes_no_score(spark, sample_dir, tmp_path):
-    scores = training.score_saved_models(spark, sample_dir, output_dir=str(tmp_path)).toPandas()
+def test_saving_changes_no_score_and_a_stored_feature_table_is_not_built_again(spark, sample_dir, tmp_path):
+    feature_sets.features_freq_target(spark, sample_dir, f"{tmp_path}/stored")
+    scores = training.score_saved_models(spark, f"{tmp_path}/stored", output_dir=str(tmp_path)).toPandas()
+    assert not (tmp_path / "features").exists()
     assert len(scores) == len(query(sample_dir, f"SELECT {ID} FROM test_transaction"))
     assert (scores.score == scores.score_before_save).all() and scores.score.nunique() > 1
     assert read_parts(tmp_path / "fold_predictions").shape == (len(scores), 3)
