@@ -15,7 +15,7 @@ from riskloom.operators.groups import GroupStatistics
 from riskloom.operators.lookup import Lookup, attach
 from riskloom.schema import ROW_KEY
 from riskloom.session import in_parallel
-from riskloom.storage import read_json, store, write_json
+from riskloom.storage import checkpoint, exists, read_json, write_json
 
 # With more columns than this passing by the encoders, these work on a narrow copy that is joined back once.
 _MAX_CARRIED_COLUMNS = 50
@@ -73,6 +73,11 @@ class FittedFeatures:
         layers = [[described(lookup) for lookup in layer] for layer in self.lookups]
         write_json(spark, f"{path}/encoders.json", {"features": _outline(self.features), "layers": layers})
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether `save` has finished at the path."""
+        return exists(spark, f"{path}/encoders.json")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[Feature]) -> FittedFeatures:
         """Read what `save` wrote. Operators are code, so the descriptors are given again and must be the same."""
@@ -134,7 +139,7 @@ class _Formulas:
         """Attach all lookups and select the outputs."""
         narrow_columns = [name for name in rows.columns if name in self.encoder_sources and name not in row_key]
         join_back = bool(self.layers) and len(self._output_sources - self.encoder_sources) > _MAX_CARRIED_COLUMNS
-        working = store(rows.select(*row_key, *narrow_columns)) if join_back else rows
+        working = checkpoint(rows.select(*row_key, *narrow_columns)) if join_back else rows
         working = attach(*self.through_layers(working, row_key, lookups_for), row_key)
         if join_back:
             working = rows.join(working.drop(*narrow_columns).hint("merge"), list(row_key))
@@ -149,7 +154,10 @@ class _Formulas:
             rows = rows.withColumns(layer.inputs)
             needed_now = []
             for lookup in lookups_for(depth, rows):
-                (remaining if self._encoder_statistics.isdisjoint(lookup.columns.values()) else needed_now).append(lookup)
+                if self._encoder_statistics.isdisjoint(lookup.columns.values()):
+                    remaining.append(lookup)
+                else:
+                    needed_now.append(lookup)
             rows = attach(rows, needed_now, row_key)
         return rows, remaining
 

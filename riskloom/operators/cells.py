@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 from riskloom.operators.frames import small_table
 from riskloom.schema import INTEGER_TYPES, NUMERIC_TYPES, quoted
 
-# A value stands in the slot of its type; the other two are null.
-SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
+# Cells are kept apart by the kind of their value, so that each kind is aggregated in its own type.
+KINDS = {"whole": "bigint", "real": "double", "text": "string"}
+
+# In `Cells.counts`, the value of a numeric column.
 NUMBER = "coalesce(real, double(whole))"
 
 # Spark stops generating fused code beyond 100 columns, and sorts the input of a sketch beyond 128 groups per task.
@@ -24,13 +28,31 @@ _COLUMNS_PER_SCAN = 64
 class Cells:
     """The filled cells of some tables.
 
-    values:  `column_no` and the three slots, one row per non-null cell.
+    by_kind: for each kind that occurs, `column_no` and `value`, one row per non-null cell.
     catalog: `column_no`, `table_name`, `column_name` and `data_type`, one row per column, also if it has no value.
     """
 
-    values: DataFrame
+    by_kind: Mapping[str, DataFrame]
     catalog: DataFrame
 
+    def each_kind(self, function: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """The results of a function of the cells of one kind and that kind's name, for all kinds together."""
+        return reduce(DataFrame.union, [function(cells, kind) for kind, cells in self.by_kind.items()])
+
+    def numbers(self) -> DataFrame:
+        """The numeric cells, with their `value` as a double."""
+        numeric = [cells for kind, cells in self.by_kind.items() if kind != "text"]
+        return reduce(DataFrame.union, [cells.selectExpr("column_no", "double(value) AS value") for cells in numeric])
+
+    def counts(self) -> DataFrame:
+        """Per `column_no` and value its `n_rows`. The value stands in the column of its kind; the others are null."""
+
+        def count(cells: DataFrame, own: str) -> DataFrame:
+            slots = [f"cast({'value' if kind == own else 'NULL'} AS {KINDS[kind]}) AS {kind}" for kind in KINDS]
+            return cells.groupBy("column_no", "value").count().selectExpr("column_no", *slots, "count AS n_rows")
+
+        return self.each_kind(count)
+
     def named(self, per_column: DataFrame) -> DataFrame:
         """Rows that carry a `column_no`, with that column's names and type."""
         return per_column.join(F.broadcast(self.catalog), "column_no")
@@ -47,37 +69,30 @@ def cells_of(tables: Mapping[str, DataFrame] | Iterable[tuple[str, DataFrame]])
     DataFrame before passing it in.
     """
     catalog: list[tuple[int, str, str, str]] = []
-    scans: dict[str, list[DataFrame]] = {slot: [] for slot in SLOTS}
+    scans: dict[str, list[DataFrame]] = defaultdict(list)
     for table_name, rows in tables.items() if isinstance(tables, Mapping) else tables:
         types = dict(rows.dtypes)
         numbers = {name: number for number, name in enumerate(types, start=len(catalog))}
-        catalog += [(numbers[name], table_name, name, kind) for name, kind in types.items()]
-        for slot in SLOTS:
-            for names in scan_groups([name for name, kind in types.items() if _slot_of(kind) == slot]):
-                scans[slot].append(_scan(rows, {name: numbers[name] for name in names}, SLOTS[slot]))
+        catalog += [(numbers[name], table_name, name, types[name]) for name in types]
+        for kind in KINDS:
+            for names in batched([name for name in types if _kind_of(types[name]) == kind], _COLUMNS_PER_SCAN):
+                scans[kind].append(_scan(rows, {name: numbers[name] for name in names}, kind))
 
-    values = reduce(DataFrame.union, [_in_slot(scans[slot], slot) for slot in SLOTS if scans[slot]])
+    by_kind = {kind: reduce(DataFrame.union, parts) for kind, parts in scans.items()}
     layout = "column_no int, table_name string, column_name string, data_type string"
-    return Cells(values, small_table(values.sparkSession, catalog, layout))
-
-
-def scan_groups(columns: Sequence[str]) -> list[Sequence[str]]:
-    """The columns in groups that are narrow enough for Spark to scan and aggregate at full speed."""
-    return [columns[start : start + _COLUMNS_PER_SCAN] for start in range(0, len(columns), _COLUMNS_PER_SCAN)]
+    return Cells(by_kind, small_table(next(iter(by_kind.values())).sparkSession, catalog, layout))
 
 
-def _slot_of(kind: str) -> str:
-    return "whole" if kind in INTEGER_TYPES else "real" if kind in NUMERIC_TYPES else "text"
+def _kind_of(data_type: str) -> str:
+    return "whole" if data_type in INTEGER_TYPES else "real" if data_type in NUMERIC_TYPES else "text"
 
 
 def _scan(rows: DataFrame, numbers: Mapping[str, int], kind: str) -> DataFrame:
-    values = ", ".join(f"cast({quoted(name)} AS {kind})" for name in numbers)
-    column_no = f"array({', '.join(map(str, numbers.values()))})[place] AS column_no"
-    return rows.selectExpr(f"posexplode(array({values})) AS (place, value)").selectExpr(column_no, "value")
-
-
-def _in_slot(scans: Sequence[DataFrame], slot: str) -> DataFrame:
+    values = ", ".join(f"cast({quoted(name)} AS {KINDS[kind]})" for name in numbers)
     # Adding 0 turns -0.0 into 0.0, which a sketch would count as another value.
-    value = "value + 0" if slot == "real" else "value"
-    slots = [f"cast({value if other == slot else 'NULL'} AS {kind}) AS {other}" for other, kind in SLOTS.items()]
-    return reduce(DataFrame.union, scans).where("value IS NOT NULL").selectExpr("column_no", *slots)
+    value = "value + 0 AS value" if kind == "real" else "value"
+    return (
+        rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
+        .where("value IS NOT NULL")
+        .selectExpr(f"array({', '.join(map(str, numbers.values()))})[place] AS column_no", value)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -34,6 +35,15 @@ def stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     return union_all(rows.select(F.lit(split).alias(SPLIT), "*") for split, rows in ((TRAIN, train), (TEST, test)))
 
 
+def with_code_break(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a point at which Spark starts a new generated function.
+
+    Spark fuses neighbouring steps into one function, but the JVM only interprets one of more than 8,000 bytes.
+    Observing the rows keeps the steps on both sides apart, and costs neither a shuffle nor their partitioning.
+    """
+    return rows.observe(f"rows-{uuid.uuid4().hex}", F.expr("count(1) AS n_rows"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow gives Spark its exact size and needs no Python worker."""
     layout = StructType.fromDDL(schema)

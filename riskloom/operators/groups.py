@@ -133,12 +133,14 @@ class _DistinctCounts:
         )
         is_filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
         counts = {f"count_{place}": f"count_if(place = {place} AND ({is_filled}))" for place in range(len(cells))}
-        # The first column's nulls stay, so that a group without any value still gets its zeros.
+        # The first column's nulls stay, so that its cells count the rows, and a group without values gets its zeros.
+        figures = counts | {KEY_ROWS: "sum(if(place = 0, count, 0))"}
         table = (
             stacked.where(f"place = 0 OR {is_filled}")
-            .distinct()
+            .groupBy(*stacked.columns)
+            .count()
             .groupBy(KEY)
-            .agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
+            .agg(*[F.expr(f"{figure} AS {name}") for name, figure in figures.items()])
         )
         return [measured_lookup(self.keys, table, dict(zip(counts, self.names.values(), strict=True)))]
 
@@ -201,9 +203,10 @@ class _SharedScan:
 
     def _aggregated(self, rows: DataFrame, columns: Mapping[_Statistic, str]) -> tuple[DataFrame, dict[str, Any]]:
         """The stored statistics, with the number of input `rows` and each part's `entries` and `sizes` in bytes."""
-        keys = [key_text(rows.schema, key_columns) for key_columns in self.wanted]
+        keys = {f"{KEY}_{part}": key_text(rows.schema, key_columns) for part, key_columns in enumerate(self.wanted)}
         table = (
-            rows.selectExpr("*", f"posexplode(array({', '.join(keys)})) AS ({PART}, {KEY})")
+            rows.selectExpr("*", *[f"{key} AS {name}" for name, key in keys.items()])
+            .selectExpr("*", f"posexplode(array({', '.join(keys)})) AS ({PART}, {KEY})")
             .groupBy(PART, KEY)
             .agg(F.count("*").alias(KEY_ROWS), *[wanted.expression.alias(name) for wanted, name in columns.items()])
         )

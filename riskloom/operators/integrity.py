@@ -15,8 +15,12 @@ def key_report(rows: DataFrame, key: Sequence[str], parent: DataFrame, link: str
 
     `link` must be part of the key.
     """
-    content = F.struct(*[name for name in rows.columns if name not in key])
-    per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), (F.min(content) != F.max(content)).alias("differs"))
+    others = [name for name in rows.columns if name not in key]
+    # Spark has to sort the rows for the extremes of a struct, but not for those of a plain number.
+    content = F.col(others[0]) if len(others) == 1 else F.struct(*others)
+    is_partly_null = F.count(content).between(1, F.count("*") - 1)
+    differs = is_partly_null | (F.min(content) != F.max(content))
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), differs.alias("differs"))
     tallies = {
         "n_rows": F.sum("copies"),
         "n_keys": F.count("copies"),

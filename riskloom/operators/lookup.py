@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StructType
 
+from riskloom.operators.frames import with_code_break
 from riskloom.schema import quoted
 from riskloom.session import broadcast_limit, shuffle_width
 from riskloom.storage import checkpoint_measured
@@ -29,6 +30,9 @@ MAX_LITERAL_ENTRIES = 24
 
 _HASH_ENTRY_BYTES = 48
 
+# How much generated code a lookup and each of its columns take, and how much one function may hold, roughly in bytes.
+_CODE_PER_LOOKUP, _CODE_PER_COLUMN, _CODE_PER_FUNCTION = 350, 120, 5700
+
 Method = Literal["literal", "broadcast", "shuffle"]
 
 
@@ -71,7 +75,7 @@ def key_text(schema: StructType, columns: Sequence[str], prefix: str = "") -> st
     def written(path: str, kind: DataType) -> str:
         text = f"string({path})"
         if isinstance(kind, (DoubleType, FloatType)):
-            text = f"if(rint({path}) = {path} AND abs({path}) < 9e18, string(bigint({path})), {text})"
+            text = f"if(floor({path}) = {path}, string(floor({path})), {text})"
         if path == quoted(columns[-1]):
             return text
         # Its length keeps a text that holds the separator from running into the next piece.
@@ -90,11 +94,18 @@ def entry_bytes(schema: StructType) -> str:
 
 
 def measured_lookup(key: Sequence[str], table: DataFrame, columns: Mapping[str, str]) -> Lookup:
-    """Store a table that has one row per `_key`, and decide by its size how it will be joined."""
-    table = table.select(F.lit(0).alias(PART), KEY, *columns)
-    stored, measures = checkpoint_measured(table, size=f"coalesce(sum({entry_bytes(table.schema)}), 0)")
-    is_small = measures["size"] <= broadcast_limit(table.sparkSession)
-    return Lookup(key, stored, 0, columns, "literal" if not key else "broadcast" if is_small else "shuffle")
+    """Store a table that has one row per `_key`, and decide by its size how it will be joined.
+
+    If it says in `_key_rows` how many of the rows to be joined have each key, these need not be counted again.
+    """
+    is_counted = KEY_ROWS in table.columns
+    table = table.select(F.lit(0).alias(PART), KEY, *columns, KEY_ROWS if is_counted else F.lit(0).alias(KEY_ROWS))
+    stored, measures = checkpoint_measured(
+        table, size=f"coalesce(sum({entry_bytes(table.schema)}), 0)", rows=f"coalesce(sum({KEY_ROWS}), 0)"
+    )
+    if not key or measures["size"] <= broadcast_limit(table.sparkSession):
+        return Lookup(key, stored, 0, columns, "broadcast" if key else "literal")
+    return Lookup(key, stored, 0, columns, "shuffle", hot_keys(stored, measures["rows"]) if is_counted else None)
 
 
 def hot_keys(key_sizes: DataFrame, total_rows: int) -> DataFrame:
@@ -114,16 +125,20 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str])
     """
     # Every join copies the row, so the lookups that widen it most come last.
     lookups = sorted(lookups, key=lambda lookup: len(lookup.columns))
-    joined = _with_literals(rows, [lookup for lookup in lookups if lookup.method == "literal"])
+    literal, broadcast = ([one for one in lookups if one.method == method] for method in ("literal", "broadcast"))
+    tables = {id(lookup.table): lookup.table for lookup in literal}
+    collected = {identity: table.collect() for identity, table in tables.items()}
+
+    joined = rows
+    for place, fused in enumerate(_per_function(literal + broadcast)):
+        joined = with_code_break(joined) if place else joined
+        joined = _with_literals(joined, [lookup for lookup in fused if lookup.method == "literal"], collected)
+        joined = _with_broadcasts(joined, [lookup for lookup in fused if lookup.method == "broadcast"])
+
     shuffled: dict[tuple[str, ...], list[Lookup]] = defaultdict(list)
     for lookup in lookups:
-        if lookup.method == "broadcast":
-            entries = lookup.table.selectExpr(f"concat({PART}, {KEY}) AS {KEY}", *lookup.renamed())
-            matches = F.expr(f"{key_text(rows.schema, lookup.key, str(lookup.part))} = {KEY}")
-            joined = joined.join(F.broadcast(entries), matches, "left").drop(KEY)
-        elif lookup.method == "shuffle":
+        if lookup.method == "shuffle":
             shuffled[tuple(lookup.key)].append(lookup)
-
     for columns, same_key in shuffled.items():
         key = key_text(rows.schema, columns)
         known = [lookup.hot_keys for lookup in same_key if lookup.hot_keys is not None]
@@ -133,14 +148,26 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str])
 
 def join_per_key(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join a table that has one row per value of the column `key`, null being a value like any other."""
-    columns = {name: name for name in table.columns if name != key}
+    columns = {name: name for name in table.columns if name not in (key, KEY_ROWS)}
     keyed = table.withColumn(KEY, F.expr(key_text(table.schema, [key])))
     return attach(rows, [measured_lookup([key], keyed, columns)], spread_by)
 
 
-def _with_literals(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    tables = {id(lookup.table): lookup.table for lookup in lookups}
-    collected: dict[int, list[Row]] = {identity: table.collect() for identity, table in tables.items()}
+def _per_function(lookups: Sequence[Lookup]) -> list[list[Lookup]]:
+    """The lookups in runs that Spark may fuse into one function each."""
+    runs: list[list[Lookup]] = []
+    room = 0
+    for lookup in lookups:
+        size = _CODE_PER_LOOKUP + _CODE_PER_COLUMN * len(lookup.columns)
+        if size > room:
+            runs.append([])
+            room = _CODE_PER_FUNCTION
+        runs[-1].append(lookup)
+        room -= size
+    return runs
+
+
+def _with_literals(rows: DataFrame, lookups: Sequence[Lookup], collected: Mapping[int, Sequence[Row]]) -> DataFrame:
     added: dict[str, Column] = {}
     for lookup in lookups:
         entries = [entry for entry in collected[id(lookup.table)] if entry[PART] == lookup.part]
@@ -151,6 +178,16 @@ def _with_literals(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows.withColumns(added) if added else rows
 
 
+def _with_broadcasts(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    # One projection for all keys lets Spark share their pieces, which keeps its code small enough to be compiled.
+    keys = {f"{KEY}_{place}": key_text(rows.schema, one.key, str(one.part)) for place, one in enumerate(lookups)}
+    joined = rows.selectExpr("*", *[f"{key} AS {name}" for name, key in keys.items()]) if keys else rows
+    for name, lookup in zip(keys, lookups, strict=True):
+        entries = lookup.table.selectExpr(f"concat({PART}, {KEY}) AS {KEY}", *lookup.renamed())
+        joined = joined.join(F.broadcast(entries), F.expr(f"{name} = {KEY}"), "left").drop(name, KEY)
+    return joined
+
+
 def _count_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     sizes = rows.groupBy(F.expr(key).alias(KEY)).agg(F.count("*").alias(KEY_ROWS))
     sizes, measures = checkpoint_measured(sizes, total=f"coalesce(sum({KEY_ROWS}), 0)")

@@ -3,57 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
+from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.means import added_up
-from riskloom.operators.cells import cells_of, scan_groups
+from riskloom.operators.frames import small_table
 from riskloom.schema import INTEGER_TYPES, numeric_columns, quoted
 from riskloom.session import in_parallel
 
-_INTEGER_BITS = dict(zip(INTEGER_TYPES, (8, 16, 32, 64), strict=True))
+_INTEGER_LIMITS = dict(zip(INTEGER_TYPES, (2**7, 2**15, 2**31, 2**63), strict=True))
 _LARGEST_FLOAT = 3.4028234663852886e38
 
+# With no more input columns and results than this, a scan stays one function that is small enough to be compiled.
+_FIELDS_PER_SCAN = 90
+
+_EXTREMES = ("min({0})", "max({0})")
+_NARROWING_REPORT = (
+    "table_name string, column_name string, old_type string, new_type string, min_number double, max_number double,"
+    " n_changed bigint, max_error double"
+)
+
 
 def narrowing_report(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Per table and numeric column outside `keep`: the narrowest type for it, its extremes, and what would be lost."""
-    cells = cells_of({name: rows.select(numeric_columns(dict(rows.dtypes), *keep)) for name, rows in tables.items()})
-    error = F.expr(f"abs(real - double({_nearest_float('real')}))")
-    found = cells.values.groupBy("column_no").agg(
-        F.min("whole").alias("min_whole"),
-        F.max("whole").alias("max_whole"),
-        F.min("real").alias("min_real"),
-        F.max("real").alias("max_real"),
-        F.count_if(error > 0).alias("n_changed"),
-        F.max(error).alias("max_error"),
-    )
-    low, high = F.zeroifnull("min_whole"), F.zeroifnull("max_whole")
-    fitting = [
-        F.when((low >= -(2 ** (bits - 1))) & (high <= 2 ** (bits - 1) - 1), kind) for kind, bits in _INTEGER_BITS.items()
-    ]
-    return cells.for_every_column(found).select(
-        "table_name",
-        "column_name",
-        F.col("data_type").alias("old_type"),
-        F.when(F.col("data_type").isin(*INTEGER_TYPES), F.coalesce(*fitting)).otherwise("float").alias("new_type"),
-        F.coalesce("min_real", F.col("min_whole").cast("double")).alias("min_number"),
-        F.coalesce("max_real", F.col("max_whole").cast("double")).alias("max_number"),
-        F.zeroifnull("n_changed").alias("n_changed"),
-        F.zeroifnull("max_error").alias("max_error"),
-    )
+    error = f"abs({{0}} - {_nearest_float('{0}')})"
+    losses = [f"count_if({error} > 0)", f"coalesce(max({error}), 0)"]
+    report = []
+    for table_name, rows in tables.items():
+        types = dict(rows.dtypes)
+        for name, (low, high) in _per_column(rows, _integers(types, keep), _EXTREMES).items():
+            extremes = [None if value is None else float(value) for value in (low, high)]
+            report.append((table_name, name, types[name], _narrowest_integer(low, high), *extremes, 0, 0.0))
+        reals = numeric_columns(types, *keep, *_integers(types, keep))
+        for name, figures in _per_column(rows, reals, [*_EXTREMES, *losses]).items():
+            report.append((table_name, name, types[name], "float", *figures))
+    return small_table(next(iter(tables.values())).sparkSession, report, _NARROWING_REPORT)
 
 
 def narrow_types(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The table with integers in the narrowest type that holds them and doubles as floats, apart from `keep`."""
     types = {name: kind for name, kind in rows.dtypes if name not in keep}
     narrowed = {name: _nearest_float(quoted(name)) for name, kind in types.items() if kind == "double"}
-    integers = [name for name, kind in types.items() if kind in INTEGER_TYPES]
-    for name, extremes in _per_column(rows, integers, "array(coalesce(min({0}), 0), coalesce(max({0}), 0))").items():
-        needed = 1 + max((~value if value < 0 else value).bit_length() for value in extremes)
-        kind = next(kind for kind, bits in _INTEGER_BITS.items() if bits >= needed)
-        narrowed[name] = f"cast({quoted(name)} AS {kind})"
+    for name, extremes in _per_column(rows, _integers(types, keep), _EXTREMES).items():
+        narrowed[name] = f"cast({quoted(name)} AS {_narrowest_integer(*extremes)})"
     return _replaced(rows, narrowed)
 
 
@@ -62,7 +56,7 @@ def shift_to_zero(rows: DataFrame, columns: Sequence[str], missing: int) -> Data
     types = dict(rows.dtypes)
     shifted = {
         name: f"coalesce({quoted(name)} - cast('{lowest or 0!r}' AS {types[name]}), {missing})"
-        for name, lowest in _per_column(rows, columns, "min({0})").items()
+        for name, (lowest,) in _per_column(rows, columns, ["min({0})"]).items()
     }
     return _replaced(rows, shifted)
 
@@ -71,8 +65,8 @@ def packed(columns: Sequence[str], missing: float | None = None) -> Column:
     """The columns as one array of doubles, with null replaced by `missing` if that is given."""
     values = [f"double({quoted(name)})" for name in columns]
     if missing is not None:
-        values = [f"coalesce({value}, {float(missing)!r}D)" for value in values]
-    return F.expr(f"array({', '.join(values)})")
+        values = [f"coalesce({value}, double('{float(missing)!r}'))" for value in values]
+    return F.expr(f"cast(array({', '.join(values)}) AS array<double>)")
 
 
 def null_count(columns: Sequence[str]) -> Column:
@@ -80,17 +74,25 @@ def null_count(columns: Sequence[str]) -> Column:
     return F.expr(added_up([f"int({quoted(name)} IS NULL)" for name in columns])).cast("int")
 
 
+def _integers(types: Mapping[str, str], excluded: Sequence[str]) -> list[str]:
+    return [name for name, kind in types.items() if kind in INTEGER_TYPES and name not in excluded]
+
+
+def _narrowest_integer(low: int | None, high: int | None) -> str:
+    return next(kind for kind, limit in _INTEGER_LIMITS.items() if -limit <= (low or 0) and (high or 0) < limit)
+
+
 def _nearest_float(value: str) -> str:
     return f"float(if(abs({value}) > {_LARGEST_FLOAT}, sign({value}) * {_LARGEST_FLOAT}, {value}))"
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], aggregate: str) -> dict[str, object]:
-    """One SQL aggregate of each column. A few narrow scans side by side are several times faster than one wide one."""
+def _per_column(rows: DataFrame, columns: Sequence[str], aggregates: Sequence[str]) -> dict[str, Row]:
+    """Some SQL aggregates of each column. Narrow scans side by side are several times faster than one wide scan."""
 
-    def scan(names: Sequence[str]) -> Sequence[object]:
-        return rows.selectExpr(*[aggregate.format(quoted(name)) for name in names]).first()
+    def scan(names: Sequence[str]) -> Row:
+        return rows.selectExpr(*[f"struct({', '.join(aggregates)})".format(quoted(name)) for name in names]).first()
 
-    found = in_parallel(rows.sparkSession, scan, scan_groups(columns))
+    found = in_parallel(rows.sparkSession, scan, batched(columns, _FIELDS_PER_SCAN // (1 + len(aggregates))))
     return dict(zip(columns, chain.from_iterable(found), strict=True))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.cells import NUMBER, SLOTS, Cells
+from riskloom.operators.cells import KINDS, NUMBER, Cells
 from riskloom.schema import TEST, TRAIN
 
 
@@ -19,7 +19,7 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 def column_profile(cells: Cells, row_counts: Mapping[str, int]) -> DataFrame:
     """Per column: its type, its filled, null and distinct values, and its extremes. `row_counts` is per table."""
     found = (
-        _cell_counts(cells)
+        cells.counts()
         .groupBy("column_no")
         .agg(
             F.sum("n_rows").alias("filled"),
@@ -49,8 +49,8 @@ def top_values(cells: Cells, places: int = 5) -> DataFrame:
 
     Spark applies the limit on `place` before the shuffle too, so a column of unique values never meets in one task.
     """
-    place = F.row_number().over(Window.partitionBy("column_no").orderBy(F.desc("n_rows"), *SLOTS))
-    leading = _cell_counts(cells).withColumn("place", place).where(F.col("place") <= places)
+    place = F.row_number().over(Window.partitionBy("column_no").orderBy(F.desc("n_rows"), *KINDS))
+    leading = cells.counts().withColumn("place", place).where(F.col("place") <= places)
     return cells.named(leading).selectExpr(
         "table_name", "column_name", "place", f"{NUMBER} AS number_value", "text AS text_value", "n_rows"
     )
@@ -72,17 +72,17 @@ def moments(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
 
 def distribution_summary(cells: Cells) -> DataFrame:
     """The `moments` of each numeric column."""
-    found = moments(cells.values.selectExpr("column_no", f"{NUMBER} AS number"), ["column_no"], F.col("number"))
+    found = moments(cells.numbers(), ["column_no"], F.col("value"))
     return cells.for_every_column(found).fillna({"n_filled": 0}).drop("column_no", "data_type")
 
 
 def split_overlap(cells: Cells) -> DataFrame:
-    """Per column of the tables 'train' and 'test': the values they share, and the test rows that train cannot explain."""
+    """Per column of the tables 'train' and 'test': their shared values, and the test rows with an unseen one."""
 
     def rows_in(split: str) -> Column:
         return F.sum(F.when(F.col("table_name") == split, F.col("n_rows")).otherwise(0)).alias(split)
 
-    per_value = cells.named(_cell_counts(cells)).groupBy("column_name", *SLOTS).agg(rows_in(TRAIN), rows_in(TEST))
+    per_value = cells.named(cells.counts()).groupBy("column_name", *KINDS).agg(rows_in(TRAIN), rows_in(TEST))
     in_train, in_test = F.col(TRAIN) > 0, F.col(TEST) > 0
     unseen_rows = F.sum(F.when(in_train, 0).otherwise(F.col(TEST)))
     counts = {
@@ -112,7 +112,3 @@ def filled_ratios(rows: DataFrame, column: str, conditions: Mapping[str, Column]
     ]
     found = rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
     return found.withColumn("ratio", F.try_divide(filled, "total"))
-
-
-def _cell_counts(cells: Cells) -> DataFrame:
-    return cells.values.groupBy("column_no", *SLOTS).agg(F.count("*").alias("n_rows"))

@@ -38,8 +38,8 @@ def running_sums(
 ) -> DataFrame:
     """Add, under each name of `sums`, the sum of its expression over the group's rows up to and including this one.
 
-    `totals` are summed over the whole group. `order` must be unique within a group. Pass `stored_rows` if the rows are
-    already stored and counted.
+    `totals` are summed over the whole group. `order` must be unique within a group. If the rows come from a stored
+    table, pass its size as `stored_rows` to save storing them again.
     """
     wanted = {
         name: _Accumulation(value, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
@@ -50,9 +50,11 @@ def running_sums(
     return _accumulate(rows, by, order, wanted, stored_rows)
 
 
-def running_minimum(rows: DataFrame, by: Sequence[str], order: Order, name: str, value: Column) -> DataFrame:
+def running_minimum(
+    rows: DataFrame, by: Sequence[str], order: Order, name: str, value: Column, stored_rows: int | None = None
+) -> DataFrame:
     """Add the smallest non-null `value` among the group's rows up to and including this one."""
-    return _accumulate(rows, by, order, {name: _Accumulation(value, F.min, F.least)}, None)
+    return _accumulate(rows, by, order, {name: _Accumulation(value, F.min, F.least)}, stored_rows)
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str, stored_rows: int | None = None) -> DataFrame:

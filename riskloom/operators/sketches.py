@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.cells import NUMBER, SLOTS, Cells
+from riskloom.operators.cells import Cells
+from riskloom.operators.frames import with_code_break
 from riskloom.schema import TEST, TRAIN
 from riskloom.storage import checkpoint
 
@@ -28,8 +29,9 @@ def distinct_estimate(value: Column) -> Column:
 
 def distinct_per_split(cells: Cells) -> DataFrame:
     """Per column of the tables 'train' and 'test': about how many distinct values each has, and both together."""
-    sketches = cells.values.groupBy("column_no").agg(
-        F.count("*").alias("filled"), F.hll_sketch_agg(F.xxhash64(*SLOTS), _REGISTER_BITS).alias("sketch")
+    hashes = cells.each_kind(lambda values, _: values.selectExpr("column_no", "xxhash64(value) AS hash"))
+    sketches = hashes.groupBy("column_no").agg(
+        F.count("*").alias("filled"), F.hll_sketch_agg("hash", _REGISTER_BITS).alias("sketch")
     )
 
     def estimate(*splits: str) -> Column:
@@ -48,17 +50,21 @@ def distinct_per_split(cells: Cells) -> DataFrame:
     )
 
 
-def bucket_thresholds(cells: Cells, buckets: int = 8, rank_error: float = 0.0005) -> DataFrame:
-    """Per numeric column with a value, the values that cut it into equal buckets, each within `rank_error` of its rank."""
-    shares = [cut / buckets for cut in range(1, buckets)]
-    found = cells.values.groupBy("column_no").agg(
-        F.count("*").alias("n_filled"),
-        F.percentile_approx(F.expr(NUMBER), shares, math.ceil(1 / rank_error)).alias("thresholds"),
+def bucket_thresholds(cells: Cells, buckets: int = 8, rank_error: float = 0.001) -> DataFrame:
+    """Per numeric column with a value, the values that cut it into equal buckets, to within `rank_error` of its rows.
+
+    A KLL sketch (Karnin, Lang and Liberty, 2016) of size k misses a rank by over 3 / k in one case of a hundred. The
+    chance falls like a normal tail, so with k = 8 / rank_error it is negligible.
+    """
+    sketches = (
+        cells.numbers()
+        .groupBy("column_no")
+        .agg(F.count("*").alias("n_filled"), F.kll_sketch_agg_double("value", math.ceil(8 / rank_error)).alias("kll"))
     )
-    return (
-        cells.named(found)
-        .select("*", F.posexplode("thresholds").alias("place", "threshold"))
-        .selectExpr("table_name", "column_name", "place + 1 AS threshold_no", "n_filled", "threshold")
+    shares = ", ".join(f"{cut / buckets!r}D" for cut in range(1, buckets))
+    thresholds = f"posexplode(kll_sketch_get_quantile_double(kll, array({shares}))) AS (place, threshold)"
+    return cells.named(sketches.selectExpr("column_no", "n_filled", thresholds)).selectExpr(
+        "table_name", "column_name", "place + 1 AS threshold_no", "n_filled", "threshold"
     )
 
 
@@ -69,16 +75,19 @@ def dominant_values(cells: Cells, n_rows: int, min_share: float = 0.01) -> DataF
     that is under a quarter of `min_share`, so a cut at three quarters of it meets both bounds.
     """
     listed, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    sketches = cells.values.groupBy("column_no").agg(
-        *[F.expr(f"approx_top_k({slot}, {listed}, {tracked}) FILTER (WHERE {slot} IS NOT NULL) AS {slot}") for slot in SLOTS]
-    )
-    shown = {"whole": "double(top.item), string(NULL)", "real": "top.item, string(NULL)", "text": "double(NULL), top.item"}
-    entry = "struct<number_value: double, text_value: string, n_estimate: bigint>"
-    lists = [f"transform({slot}, top -> cast(struct({shown[slot]}, top.count) AS {entry}))" for slot in SLOTS]
-    found = sketches.selectExpr("column_no", f"inline(concat({', '.join(lists)}))")
+
+    def frequent(values: DataFrame, kind: str) -> DataFrame:
+        number, text = ("NULL", "item") if kind == "text" else ("item", "NULL")
+        tops = values.groupBy("column_no").agg(F.expr(f"approx_top_k(value, {listed}, {tracked}) AS top"))
+        return tops.selectExpr("column_no", "inline(top)").selectExpr(
+            "column_no", f"double({number}) AS number_value", f"string({text}) AS text_value", "count AS n_estimate"
+        )
+
+    found = cells.each_kind(frequent).where(F.col("n_estimate") >= 0.75 * min_share * n_rows)
     order = Window.partitionBy("column_no").orderBy(F.desc("n_estimate"), "number_value", "text_value")
-    found = found.where(F.col("n_estimate") >= 0.75 * min_share * n_rows).withColumn("place", F.row_number().over(order))
-    return cells.named(found).select("table_name", "column_name", "place", "number_value", "text_value", "n_estimate")
+    return cells.named(found.withColumn("place", F.row_number().over(order))).select(
+        "table_name", "column_name", "place", "number_value", "text_value", "n_estimate"
+    )
 
 
 def with_estimated_counts(
@@ -103,6 +112,7 @@ def with_estimated_counts(
     touched = hashed.selectExpr(f"explode(array({', '.join(counters.values())})) AS _counter")
     sketch = checkpoint(touched.groupBy("_counter").count())
 
+    hashed = with_code_break(hashed)
     for name, counter in counters.items():
         entries = F.broadcast(sketch.withColumnRenamed("count", name))
         hashed = hashed.join(entries, F.expr(f"{counter} = _counter"), "left").drop("_counter")

@@ -27,6 +27,11 @@ _SESSION_DEFAULTS = {
     # One feature table needs more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember a key per line, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression is slow for tables of several hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,6 +43,15 @@ def test_hot_keys_are_spread_over_many_tasks(spark, skewed):
         assert counted.where(F.col("n") == N_ROWS // 3 + 1).count() == N_ROWS // 3 + 1
 
 
+@pytest.mark.parametrize(("statistic", "of_hot_card"), [("nunique", 100), ("median", 49.5)])
+def test_statistics_over_all_values_of_a_hot_key_are_spread_too(spark, skewed, statistic, of_hot_card):
+    with configured(spark, NO_HELP_FROM_SPARK):
+        rows = skewed.withColumn("card", F.expr("if(transactionid = 7, -1, card)"))
+        found = build_features(rows, [Feature("card"), Feature(("amount", "card"), GroupStat(statistic), "result")])
+        assert largest_partition(found) < N_ROWS / 10
+        assert found.where("card = 7").groupBy("result").count().collect() == [(of_hot_card, N_ROWS // 3)]
+
+
 def test_keys_that_are_hot_only_in_later_data_are_spread_too(spark, skewed):
     with configured(spark, NO_HELP_FROM_SPARK):
         fitted = fit_features(skewed.where("card > 7"), [Feature("card", Frequency())])
@@ -58,8 +67,9 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, skewed):
 
 def test_rows_are_shuffled_once_per_key_however_many_statistics_it_has(spark, skewed):
     names = ["mean", "std", "min", "max", "sum", "nunique"]
+    features = [Feature(("amount", "card"), GroupStat(name), name) for name in names]
     with configured(spark, NO_HELP_FROM_SPARK):
-        plan = executed_plan(build_features(skewed, [Feature(("amount", "card"), GroupStat(name), name) for name in names]))
+        plan = executed_plan(build_features(skewed, features))
     # The rows, the plain aggregates and the distinct counts.
     assert plan.count("Exchange hashpartitioning") == 3
 
@@ -80,6 +90,13 @@ def test_wide_rows_bypass_the_encoders(spark, skewed):
     assert wide_side.count("Exchange") == 1 and "_salt" not in wide_side
 
 
+@pytest.mark.parametrize("job", [encoding.label_encode, encoding.pair_frequency, encoding.approx_pair_frequency])
+def test_long_chains_of_lookups_stay_small_enough_to_be_compiled(spark, awkward_dir, capsys, job):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job(spark, awkward_dir).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_top_values_are_limited_before_they_are_shuffled(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", executed_plan(profiling.profile_top_values(spark, awkward_dir)))
 
