@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features import Feature, Frequency, GroupStat, LabelCode, TargetMean, fit_features
+from riskloom.features import Feature, FittedFeatures, Frequency, GroupStat, LabelCode, TargetMean, fit_features
 from riskloom.functions.clock import hour_of_day
 from riskloom.functions.keys import combine
 from riskloom.models.cross_validation import cross_validate
@@ -72,10 +72,14 @@ def stream_value_counts(
 
 
 def stream_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit encoders and card statistics on train, then turn test into features as it streams in."""
+    """Fit and save encoders and card statistics on train, then turn test into features as it streams in."""
+    folder = output_dir or new_folder(spark, "stream")
     sources = {name for feature in STREAM_FEATURES for name in feature.sources}
-    train = read_table(spark, data_dir, "train_transaction", LABEL, *sources).withColumn(SPLIT, F.lit(TRAIN))
-    encoder = StreamEncoder(spark, output_dir or new_folder(spark, "stream"), fit_features(train, STREAM_FEATURES))
+    if not FittedFeatures.is_saved(spark, f"{folder}/encoders"):
+        train = read_table(spark, data_dir, "train_transaction", LABEL, *sources).withColumn(SPLIT, F.lit(TRAIN))
+        fit_features(train, STREAM_FEATURES).save(spark, f"{folder}/encoders")
+
+    encoder = StreamEncoder(spark, folder, FittedFeatures.load(spark, f"{folder}/encoders", STREAM_FEATURES))
     drain(encoder.writer(stream_table(spark, data_dir, "test_transaction", *sources)))
     return encoder.features()
 
@@ -92,5 +96,5 @@ def stream_score(
         trained.models.save(spark, f"{folder}/models")
 
     scorer = StreamScorer(spark, folder, FoldModels.load(spark, f"{folder}/models"))
-    drain(*scorer.writers(stream_table(spark, data_dir, "transaction_lines")))
+    drain(scorer.writer(stream_table(spark, data_dir, "transaction_lines")))
     return scorer.scores()

@@ -22,8 +22,8 @@ def read_csv(spark: SparkSession, path: str, layout: Mapping[str, str], multilin
 
     `multiline` allows line breaks inside quoted text, at the price that Spark cannot split a file between tasks.
     """
-    reader = spark.read.schema(ddl(layout)).options(**DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
-    return reader.csv(path).selectExpr(
+    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+    return reader.csv(path, ddl(layout)).selectExpr(
         *[
             f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if kind == "double" else quoted(name)
             for name, kind in layout.items()

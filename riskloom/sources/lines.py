@@ -42,14 +42,25 @@ def with_status(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return lines.where("line_no > 1").withColumn("status", _status(layout))
 
 
-def parse_lines(lines: DataFrame, layout: Mapping[str, str], columns: Sequence[str] | None = None) -> DataFrame:
-    """The lines after each file's header with their `status` and typed columns, which are null unless it is 'ok'."""
-    return _typed(with_status(lines, layout), F.when(F.col("status") == "ok", _fields()), layout, columns)
+def parse_lines(
+    lines: DataFrame, layout: Mapping[str, str], columns: Sequence[str] | None = None, keep_broken: bool = False
+) -> DataFrame:
+    """The lines after each file's header with their `status` and typed columns, which are null unless it is 'ok'.
+
+    With `keep_broken`, the other lines keep their `raw_line`.
+    """
+    is_ok = F.col("status") == "ok"
+    cut = with_status(lines, layout).withColumns(
+        {"_fields": F.when(is_ok, _fields()), "raw_line": F.when(~is_ok, F.col("raw_line"))}
+    )
+    return _typed(cut if keep_broken else cut.drop("raw_line"), layout, columns)
 
 
 def good_lines(lines: DataFrame, layout: Mapping[str, str], columns: Sequence[str] | None = None) -> DataFrame:
     """Only the 'ok' lines, with their typed columns."""
-    return _typed(with_status(lines, layout).where("status = 'ok'").drop("status"), _fields(), layout, columns)
+    needed = max(map(list(layout).index, columns or layout)) + 1
+    good = with_status(lines, layout).where("status = 'ok'")
+    return _typed(good.withColumn("_fields", _fields(needed)).drop("status", "raw_line"), layout, columns)
 
 
 def without_copies(lines: DataFrame, copies_within: str | None = None) -> DataFrame:
@@ -62,8 +73,8 @@ def without_copies(lines: DataFrame, copies_within: str | None = None) -> DataFr
         return lines.distinct()
     if copies_within is None:
         return lines.dropDuplicates(list(LINE_KEY))
-    timed = lines.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", copies_within)
-    return timed.dropDuplicatesWithinWatermark(list(LINE_KEY)).drop("_arrival")
+    timed = lines.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    return timed.withWatermark("_arrival", copies_within).dropDuplicatesWithinWatermark(list(LINE_KEY)).drop("_arrival")
 
 
 def audit_files(feeds: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
@@ -129,8 +140,8 @@ def _has_overflow(kinds: Sequence[str]) -> Column:
     return F.coalesce(F.array_contains(verdicts, True), F.lit(False))
 
 
-def _fields() -> Column:
-    """The fields of a well-shaped line, without their quotes."""
+def _fields(needed: int | None = None) -> Column:
+    """The fields of a well-shaped line, without their quotes. Those after the first `needed` may be left uncut."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -138,14 +149,15 @@ def _fields() -> Column:
 
     line = F.col("raw_line")
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))
+    plain = F.split(line, ",", -1 if needed is None else needed + 1)
+    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(plain)
 
 
-def _typed(lines: DataFrame, fields: Column, layout: Mapping[str, str], columns: Sequence[str] | None) -> DataFrame:
-    kept = [name for name in lines.columns if name != "raw_line"]
+def _typed(lines: DataFrame, layout: Mapping[str, str], columns: Sequence[str] | None) -> DataFrame:
+    """Replace the array `_fields` by one column each."""
     typed = [
         f"cast(nullif(_fields[{place}], '') AS {kind}) AS {quoted(name)}"
         for place, (name, kind) in enumerate(layout.items())
         if columns is None or name in columns
     ]
-    return lines.select(*kept, fields.alias("_fields")).selectExpr(*kept, *typed)
+    return lines.selectExpr("* EXCEPT (_fields)", *typed)

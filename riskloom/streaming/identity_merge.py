@@ -84,8 +84,10 @@ class IdentityMerge:
         # Copies share their time of arrival, so they always meet here while the first still waits.
         lines, seen = checkpoint_measured(
             union_all(parts).distinct(),
+            n_lines="count(1)",
             **{side: f"max(if({side} IS NULL, NULL, {_MICROSECONDS}))" for side in ("transaction", "identity")},
         )
+        n_lines = seen.pop("n_lines")
 
         def has_waited(duration: timedelta) -> Column:
             if None in seen.values():
@@ -94,10 +96,10 @@ class IdentityMerge:
 
         is_identity = F.col("identity").isNotNull()
         is_due = F.lit(True) if batch is None else has_waited(self.wait)
-        self._merged.write(step, self._with_partners(lines.where(is_identity | is_due)))
+        self._merged.write(step, self._with_partners(lines.where(is_identity | is_due), n_lines))
         self._waiting.write(step, lines.where(~F.when(is_identity, has_waited(2 * self.wait)).otherwise(is_due)))
 
-    def _with_partners(self, lines: DataFrame) -> DataFrame:
+    def _with_partners(self, lines: DataFrame, n_lines: int) -> DataFrame:
         """For each transaction line, the first identity line of its id from `wait` before it to `wait` after it.
 
         Going back in time through an id's lines, with each transaction placed at the start of its span, the earliest
@@ -107,7 +109,7 @@ class IdentityMerge:
         placed_at = F.when(is_transaction, arrival - self.wait).otherwise(arrival)
         order = [placed_at.desc(), is_transaction, *LINE_KEY]
         candidate = F.when(~is_transaction, F.struct(*ARRIVAL_ORDER, "identity"))
-        found = running_minimum(lines, [ID], order, "candidate", candidate).where(is_transaction)
+        found = running_minimum(lines, [ID], order, "candidate", candidate, n_lines).where(is_transaction)
 
         partner = F.when(F.col("candidate.received_at") <= arrival + self.wait, F.col("candidate"))
         return found.withColumn("partner", partner).select(

@@ -10,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.features import FittedFeatures
 from riskloom.models.ensemble import FoldModels
+from riskloom.operators.frames import with_code_break
 from riskloom.schema import DELIVERED_LINE, ID, LABEL, TRANSACTION, ddl
-from riskloom.sources.lines import LINE_KEY, good_lines, with_status, without_copies
+from riskloom.sources.lines import LINE_KEY, parse_lines, without_copies
 from riskloom.sources.steps import StepTable
 from riskloom.streaming.feeds import appending_to
 
+_VERDICT = DELIVERED_LINE | {ID: "bigint", "label": "bigint", "score": "double", "status": "string"}
+
 
 @dataclass(frozen=True)
 class StreamEncoder:
@@ -44,29 +47,32 @@ class StreamEncoder:
 
 @dataclass(frozen=True)
 class StreamScorer:
-    """Scores good transaction lines and sets broken ones aside. See `without_copies` for `copies_within`."""
+    """Scores good transaction lines and sets broken ones aside. See `without_copies` for `copies_within`.
+
+    Both go to one table that is divided by `status`, so each line is read once and a batch lands as a whole.
+    """
 
     spark: SparkSession
     folder: str
     models: FoldModels
     copies_within: str | None = None
 
-    def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
-        """The writers of the scores and of the quarantine."""
-        good = good_lines(lines, TRANSACTION, [ID, LABEL, *self.models.inputs.features])
-        # Copies are dropped after scoring, when a row is a few numbers and cheap to shuffle.
-        scores = without_copies(self.models.score(good, [*LINE_KEY, "received_at", ID, LABEL]), self.copies_within)
-        broken = without_copies(with_status(lines, TRANSACTION).where("status != 'ok'"), self.copies_within)
-        return [
-            appending_to(scores.select(*LINE_KEY, ID, F.col(LABEL).alias("label"), "score"), self.folder, "scores"),
-            appending_to(broken, self.folder, "quarantine"),
-        ]
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        """A writer that appends the verdict on each line."""
+        parsed = parse_lines(lines, TRANSACTION, [ID, LABEL, *self.models.inputs.features], keep_broken=True)
+        scored = self.models.score(with_code_break(parsed), [*DELIVERED_LINE, "status", ID, LABEL])
+        verdicts = scored.withColumns({"label": F.col(LABEL), "score": F.expr("if(status = 'ok', score, NULL)")})
+        # Copies are dropped after scoring, when a good line is a few numbers and cheap to shuffle.
+        verdicts = without_copies(verdicts.select(*_VERDICT), self.copies_within)
+        return appending_to(verdicts, self.folder, "lines").partitionBy("status")
 
     def scores(self) -> DataFrame:
         """One row per good line so far."""
-        layout = {"file_name": "string", "line_no": "bigint", ID: "bigint", "label": "bigint", "score": "double"}
-        return self.spark.read.schema(ddl(layout)).parquet(f"{self.folder}/scores")
+        return self._verdicts().where("status = 'ok'").select(*LINE_KEY, ID, "label", "score")
 
     def quarantine(self) -> DataFrame:
         """One row per broken line so far, as it was delivered, with its `status`."""
-        return self.spark.read.schema(ddl(DELIVERED_LINE | {"status": "string"})).parquet(f"{self.folder}/quarantine")
+        return self._verdicts().where("status != 'ok'").select(*DELIVERED_LINE, "status")
+
+    def _verdicts(self) -> DataFrame:
+        return self.spark.read.schema(ddl(_VERDICT)).parquet(f"{self.folder}/lines")

@@ -128,7 +128,7 @@ def test_streamed_scores_rank_new_fraud_and_do_not_depend_on_batches(spark, samp
     table = pq.read_table(f"{sample_dir}/transaction_lines.parquet")
     for inbox in deliveries(tmp_path / "inbox", pa.concat_tables([table, table.slice(0, 100)]), 2):
         delivered = stream_folder(spark, inbox, DELIVERED_LINE)
-        drain_with_a_crash(tmp_path / "job", lambda delivered=delivered: scorer.writers(delivered))
+        drain_with_a_crash(tmp_path / "job", lambda delivered=delivered: [scorer.writer(delivered)])
     assert sorted(scorer.scores().collect()) == sorted(at_once.collect())
     broken = lines[lines.status != "ok"][[*LINE_KEY, "status"]]
     assert sorted(scorer.quarantine().select(*broken).collect()) == sorted(broken.itertuples(index=False, name=None))
