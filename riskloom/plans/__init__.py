@@ -1,4 +1,4 @@
-"""Ready-made jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
+"""Ready-made jobs. Each takes a session and the folder of its input, and returns its result as a DataFrame.
 
 Jobs that also write files take `output_dir`. Without it they use a new folder below `spark.checkpoint.dir`.
 

@@ -56,12 +56,14 @@ MEAN_CORRELATIONS = f"""{_CORRELATIONS}
     SELECT *, coalesce(place <= 6, false) AS chosen
     FROM (
         SELECT file_name, model_no, avg(correlation) AS mean_correlation,
-            CASE WHEN count(correlation) > 0 THEN row_number() OVER (ORDER BY avg(correlation), model_no)::INT END AS place
+            CASE WHEN count(correlation) > 0
+                THEN row_number() OVER (ORDER BY avg(correlation), model_no)::INT END AS place
         FROM models JOIN correlations ON file_name = file_a GROUP BY file_name, model_no)"""
 
 RUN_AUCS = """
     SELECT run_name, count(*) AS n_rows,
-        (sum(middle_rank * isfraud) - sum(isfraud) * (sum(isfraud) + 1) / 2) / nullif(sum(isfraud) * sum(1 - isfraud), 0)
+        (sum(middle_rank * isfraud) - sum(isfraud) * (sum(isfraud) + 1) / 2)
+        / nullif(sum(isfraud) * sum(1 - isfraud), 0)
             AS auc
     FROM (
         SELECT *, rank() OVER (PARTITION BY run_name ORDER BY score)

@@ -44,7 +44,8 @@ CLIENT_UID = listed(
 AMOUNT_RANK = (
     "CASE WHEN transactionamt IS NULL THEN 0 ELSE "
     + listed(
-        "({} * count(*) OVER (PARTITION BY split) // 8 < rank() OVER (PARTITION BY split ORDER BY transactionamt) - 1)::INT",
+        "({} * count(*) OVER (PARTITION BY split) // 8"
+        " < rank() OVER (PARTITION BY split ORDER BY transactionamt) - 1)::INT",
         range(1, 8),
         " + ",
     )
@@ -74,7 +75,8 @@ def checked_lines(table: str, layout: Mapping[str, str]) -> str:
         " AND coalesce(isfinite(try_cast({0} AS DOUBLE)), false))"
     )
     faults = [
-        f"len(list_filter(list_select(fields, {[place for place, own in enumerate(layout.values(), 1) if own == kind]}),"
+        "len(list_filter("
+        f"list_select(fields, {[place for place, own in enumerate(layout.values(), 1) if own == kind]}),"
         f" lambda f: f <> '' AND NOT {test.format('f')})) > 0"
         for kind, test in (("bigint", is_integer), ("double", is_decimal))
     ]

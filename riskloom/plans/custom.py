@@ -64,6 +64,9 @@ def _median_and_spread(counts: DataFrame) -> DataFrame:
     return median(distances).select("key.*", F.col("result").alias("spread"))
 
 
+MEDIAN_AND_SPREAD = GroupSummary(_median_and_spread, ("median", "spread"))
+
+
 def descriptor_features(
     spark: SparkSession, data_dir: str, features: Sequence[Feature] = EXAMPLE_DESCRIPTORS
 ) -> DataFrame:
@@ -82,8 +85,15 @@ def custom_fitted_encoder(spark: SparkSession, data_dir: str, encoder: Encoder |
     return build_features(rows, features)
 
 
-def custom_group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with the exact median amount of its card, and the median distance from that."""
-    summary = GroupSummary(_median_and_spread, ("median", "spread"))
-    features = [Feature((AMOUNT, "card1"), summary, ("amount_median", "amount_mad"))]
+def custom_group_aggregate(
+    spark: SparkSession,
+    data_dir: str,
+    aggregate: str | Encoder = MEDIAN_AND_SPREAD,
+    into: str | Sequence[str] = ("amount_median", "amount_mad"),
+) -> DataFrame:
+    """Each transaction with an aggregate of its card's amounts: by default the median and the median distance from it.
+
+    `aggregate` is the name of a `GroupStat`, or an encoder that holds the caller's own code.
+    """
+    features = [Feature((AMOUNT, "card1"), GroupStat(aggregate) if isinstance(aggregate, str) else aggregate, into)]
     return build_features(read_transactions(spark, data_dir, AMOUNT, "card1"), features)

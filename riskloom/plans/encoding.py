@@ -85,10 +85,11 @@ def pair_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_month_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rates of card, mail domain and client that never use the labels of a train row's own month."""
+    keys = ("card1", "p_emaildomain", "client")
     features = [
         Feature(SECONDS, month_index, "month", flag="back"),
         Feature(CLIENT_SOURCES, client_key, "client", flag="back"),
-        *[Feature((key, "month"), OutOfFoldTargetMean(), f"{key}_target") for key in ("card1", "p_emaildomain", "client")],
+        *[Feature((key, "month"), OutOfFoldTargetMean(), f"{key}_target") for key in keys],
     ]
     return build_features(read_transactions(spark, data_dir, LABEL, *CLIENT_SOURCES, "p_emaildomain"), features)
 
@@ -96,7 +97,9 @@ def out_of_month_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_encoders_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit code, frequency and fraud rate on train and save them; then encode test from the saved files."""
     encoders = {"code": LabelCode(), "count": Frequency(), "target": TargetMean()}
-    features = [Feature(name, encoder, f"{name}_{kind}") for name in SAVED_COLUMNS for kind, encoder in encoders.items()]
+    features = [
+        Feature(name, encoder, f"{name}_{kind}") for name in SAVED_COLUMNS for kind, encoder in encoders.items()
+    ]
     path = f"{output_dir or new_folder(spark, 'encoders')}/encoders"
     fit_features(read_merged_split(spark, data_dir, TRAIN, LABEL, *SAVED_COLUMNS), features).save(spark, path)
 

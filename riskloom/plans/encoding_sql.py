@@ -25,7 +25,8 @@ CARD_KEY_CODES = f"""
         dense_rank() OVER (ORDER BY client_seen) - 1 AS client_code
     FROM (
         SELECT split, transactionid, {FIRST_SEEN.format("card1, addr1")} AS pair_seen,
-            {FIRST_SEEN.format("card1, addr1, p_emaildomain")} AS triple_seen, {FIRST_SEEN.format(CLIENT)} AS client_seen
+            {FIRST_SEEN.format("card1, addr1, p_emaildomain")} AS triple_seen,
+            {FIRST_SEEN.format(CLIENT)} AS client_seen
         FROM {TRANSACTIONS})"""
 
 _FREQUENCIES = listed(

@@ -31,7 +31,9 @@ _DELTAS = ["transactionamt", "d4", "d9", "d10", "d15"]
 CLIENT_MOMENT_COLUMNS = ", ".join(
     [
         "count(*) OVER client AS uid_fe",
-        listed("avg(coalesce({0}, -1)) OVER client AS {0}_uid_mean", _DELTAS + [f"c{n}" for n in range(1, 15) if n != 3]),
+        listed(
+            "avg(coalesce({0}, -1)) OVER client AS {0}_uid_mean", _DELTAS + [f"c{n}" for n in range(1, 15) if n != 3]
+        ),
         listed("coalesce(stddev_samp(coalesce({0}, -1)) OVER client, -1) AS {0}_uid_std", [*_DELTAS, "c14"]),
     ]
 )

@@ -106,7 +106,8 @@ def v_prune_correlated(spark: SparkSession, data_dir: str, keep: int = 120, outp
 
 def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every merged column, per split and for both together."""
-    return sketches.distinct_per_split(cells_of((split, rows.drop(LABEL)) for split, rows in merged_parts(spark, data_dir)))
+    parts = [(split, rows.drop(LABEL)) for split, rows in merged_parts(spark, data_dir)]
+    return sketches.distinct_per_split(cells_of(parts))
 
 
 def approx_rank_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

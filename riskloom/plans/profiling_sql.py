@@ -16,7 +16,8 @@ COLUMN_PROFILE = f"""
 
 TOP_VALUES = f"""
     SELECT split, column_name,
-        row_number() OVER (PARTITION BY split, column_name ORDER BY count(*) DESC, number_value, text_value)::INT AS place,
+        row_number() OVER (
+            PARTITION BY split, column_name ORDER BY count(*) DESC, number_value, text_value)::INT AS place,
         number_value, text_value, count(*) AS n_rows
     FROM {MERGED_CELLS}
     WHERE column_name <> 'transactionid' AND (number_value IS NOT NULL OR text_value IS NOT NULL)

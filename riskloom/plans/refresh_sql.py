@@ -11,7 +11,8 @@ EXTENDED_DICTIONARY = f"""
         ON p_emaildomain, r_emaildomain, id_30, id_31, id_33, deviceinfo INTO NAME column_name VALUE text_value),
     first_seen AS (
         SELECT * FROM seen
-        QUALIFY row_number() OVER (PARTITION BY column_name, text_value ORDER BY added_in NULLS FIRST, transactionid) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY column_name, text_value ORDER BY added_in NULLS FIRST, transactionid) = 1)
     SELECT column_name, text_value,
         row_number() OVER (PARTITION BY column_name ORDER BY added_in NULLS FIRST, transactionid) - 1 AS code, added_in
     FROM first_seen"""

@@ -76,7 +76,8 @@ CODE_OF = {
 
 FIXED_CODES = f"SELECT split, transactionid, {listed('{1} AS {0}', CODE_OF.items())} FROM {MERGED}"
 
-AMOUNT_BUCKETS = f"SELECT split, transactionid, transactionamt, {AMOUNT_RANK} AS transactionamt_rank FROM {TRANSACTIONS}"
+AMOUNT_BUCKETS = f"""
+    SELECT split, transactionid, transactionamt, {AMOUNT_RANK} AS transactionamt_rank FROM {TRANSACTIONS}"""
 
 _NUMBERS = schema.numeric_columns(schema.MERGED, "transactionid", "isfraud", "transactiondt")
 SHIFTED_COLUMNS = listed(

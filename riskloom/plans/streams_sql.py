@@ -12,7 +12,8 @@ LINES_WITH_IDENTITY = f"""
     FROM {_GOOD_TRANSACTIONS} t
     LEFT JOIN {_GOOD_IDENTITIES} i ON t.transactionid = i.transactionid
         AND i.received_at BETWEEN t.received_at - INTERVAL 24 HOURS AND t.received_at + INTERVAL 24 HOURS
-    QUALIFY row_number() OVER (PARTITION BY t.file_name, t.line_no ORDER BY i.received_at, i.file_name, i.line_no) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY t.file_name, t.line_no ORDER BY i.received_at, i.file_name, i.line_no) = 1"""
 
 DAILY_FILLING = f"""
     SELECT payment_date, count(*) FILTER (late) AS n_late, count(*) FILTER (NOT late) AS total,

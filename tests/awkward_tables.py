@@ -1,4 +1,4 @@
-"""Small tables in the input layout, full of corner cases. All content, the broken lines too, is made up for the tests."""
+"""Small input tables, full of corner cases. All content, the broken lines too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -16,7 +16,12 @@ from riskloom.schema import IDENTITY, PROCESSOR_COLUMNS, TABLES, TRANSACTION
 DAY = 86400
 FIRST_ID = 2**33
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 _ANY_TEXT = [None, None, "", " ", "nan", "a_b", "x,y", 'say "hi"', "back\\slash", "é", "é", "～", "\U0001f4f1"]
 _FLAGS = ["T", "F", "T", "F", "t", "F ", "Found", "NotFound", "New", "Unknown"]
@@ -34,6 +39,7 @@ _TEXTS = {
     "devicetype": ["desktop", "mobile"],
     "deviceinfo": ["SM-Q1 Build/Q7", "LG-L7:Q6", "rv:11.0", "moto q", "/Q7", "a/b/c", "Slate/SM", "long, " * 600],
 }
+_ODD_NUMBERS = ("inf", "1,250.0", "1e999", "1.25E2", "1d")
 _NUMBERS = {
     "transactionamt": [None, 0.0, -2.25, 0.0005, 12.95, 12.95, 107.95, 0.1, 0.1, 31.937, 12345678.5, 2e7, 2**-44],
     "card1": [None, 7, 7, 7, 7, 8, 9, 10, 11, 40000, -3, 12],
@@ -42,7 +48,9 @@ _NUMBERS = {
 }
 
 
-def write_table(folder: Path, name: str, rows: Sequence[Mapping[str, Any]], layout: Mapping[str, str] | None = None) -> None:
+def write_table(
+    folder: Path, name: str, rows: Sequence[Mapping[str, Any]], layout: Mapping[str, str] | None = None
+) -> None:
     """Write rows as one Parquet file; a column that a row does not name is null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in (layout or TABLES[name]).items()})
     folder.mkdir(parents=True, exist_ok=True)
@@ -141,10 +149,12 @@ def _lines(draw: random.Random, layout: Mapping[str, str]) -> list[dict[str, Any
             record["transactiondt"] = draw.choice([None, *[hours * 3600 for hours in range(243 * 24, 252 * 24, 12)]])
             good = csv_line(layout, record)
             broken = ["", header, good + ",", good.partition(",")[2], good + '"', "#" + good, "9" * 20 + good]
-            odd_numbers = [csv_line(layout, record | {number: text}) for text in ("inf", "1,250.0", "1e999", "1.25E2", "1d")]
+            odd_numbers = [csv_line(layout, record | {number: text}) for text in _ODD_NUMBERS]
             texts.append(good if draw.random() < 0.75 else draw.choice(broken + odd_numbers))
         for line_no, text in enumerate(texts, start=1):
             arrival = datetime(2018, 8, 1) + timedelta(hours=12 * draw.randrange(18), seconds=draw.choice([0, 0, 1]))
-            rows.append({"file_name": f"file{file_no}.csv", "line_no": line_no, "received_at": arrival, "raw_line": text})
+            rows.append(
+                {"file_name": f"file{file_no}.csv", "line_no": line_no, "received_at": arrival, "raw_line": text}
+            )
     without_last_header = [row for row in rows if (row["file_name"], row["line_no"]) != ("file4.csv", 1)]
     return without_last_header + without_last_header[::9]

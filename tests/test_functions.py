@@ -42,7 +42,8 @@ def test_cents_agree_between_amounts(apply):
 
 
 def test_printed_precision_ignores_exponents(apply):
-    found = apply(amounts.printed_precision, "double", 2e7, 12345678.5, 12.95, 0.0005, -1.25e-7, 0.1 + 0.2, 2**-44, None)
+    values = (2e7, 12345678.5, 12.95, 0.0005, -1.25e-7, 0.1 + 0.2, 2**-44, None)
+    found = apply(amounts.printed_precision, "double", *values)
     assert found == [1, 1, 2, 4, 9, 17, 29, None]
 
 
@@ -84,7 +85,8 @@ def test_far_apart_is_zero_for_missing_values(apply):
 
 def test_unlisted_or_unmatched_text_gives_null(apply):
     assert apply(text.mapped({"T": 1}), "string", "T", "t", None) == [1, None, None]
-    assert apply(text.captured(r"M([0-9]*)", "int"), "string", "M2b", "M", "xM1", "M" + "9" * 12) == [2, None, None, None]
+    number = text.captured(r"M([0-9]*)", "int")
+    assert apply(number, "string", "M2b", "M", "xM1", "M" + "9" * 12) == [2, None, None, None]
     assert apply(text.captured(r"M([0-9]*)"), "string", "M2b", "M", "xM1") == ["2", "", None]
 
 

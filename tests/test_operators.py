@@ -95,7 +95,8 @@ def test_processor_correlations_and_their_pruning(spark, data_dir, tmp_path):
     assert_same_rows(profiling.v_prune_correlated(spark, data_dir, output_dir=str(tmp_path)), verdicts, ["column_name"])
 
     written = spark.read.parquet(f"{tmp_path}/train_transaction.parquet")
-    assert [name for name in written.columns if name in names] == [row["column_name"] for row in verdicts if row["kept"]]
+    kept = [row["column_name"] for row in verdicts if row["kept"]]
+    assert [name for name in written.columns if name in names] == kept
     assert written.count() == values.shape[1]
 
 

@@ -90,7 +90,8 @@ def test_pair_counts_are_upper_bounds_and_nearly_always_tight(spark, data_dir):
 
 def test_bounds_hold_when_the_sketches_overflow(spark):
     n_rows = 600_000
-    rows = spark.range(n_rows).selectExpr("id", "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 60 = 1 THEN -2 ELSE id END AS value")
+    value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 60 = 1 THEN -2 ELSE id END AS value"
+    rows = spark.range(n_rows).selectExpr("id", value)
     n_values = n_rows - n_rows // 3 - n_rows // 60 + 2
 
     cells = cells_of({"train": rows.select("value")})

@@ -21,7 +21,8 @@ from riskloom.storage import new_folder, shared_folder, store
 from tests.awkward_tables import write_table
 
 LAYOUT = {ID: "bigint", "amount": "double", "note": "string"}
-TEXTS = [" padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#hash", "é\U0001f4f1", "x" * 50_000]
+TEXTS = [" padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#hash"]
+TEXTS += ["é\U0001f4f1", "x" * 50_000]
 NUMBERS = [0.1 + 0.2, -0.0, 1e-300, 12345678.0, 1.7976931348623157e308, None, 1.0, 2.0, 3.0, 4.0]
 ROWS = [(2**40 + place, number, text) for place, (number, text) in enumerate(zip(NUMBERS, TEXTS, strict=True))]
 
@@ -72,15 +73,16 @@ def test_credentials_stay_out_of_logs():
 
 
 def test_line_statuses(spark):
+    nulls = [None] * len(LAYOUT)
     # The broken lines are made up for the test.
     expected = {
         '1,2.5,"a,""b""\\"': ("ok", 1, 2.5, 'a,"b"\\'),
         '"+7","1.25E2",""': ("ok", 7, 125.0, None),
         "9223372036854775807,, 1e999 ": ("ok", 2**63 - 1, None, " 1e999 "),
         '1,.5,"' + 'x,""' * 20_000 + '"': ("ok", 1, 0.5, 'x,"' * 20_000),
-        **dict.fromkeys(["", "1,2", "1,2,a,b", '1,"2,a', '1,2,"a"b'], ("bad_shape", None, None, None)),
-        **dict.fromkeys([",2,a", "id,amount,note", "9223372036854775808,2,a", "1.0,2,a"], ("bad_key", None, None, None)),
-        **dict.fromkeys(["1,inf,a", "1,NaN,a", "1,1e999,a", "1,2d,a", '1,"1,2",a'], ("bad_number", None, None, None)),
+        **dict.fromkeys(["", "1,2", "1,2,a,b", '1,"2,a', '1,2,"a"b'], ("bad_shape", *nulls)),
+        **dict.fromkeys([",2,a", "id,amount,note", "9223372036854775808,2,a", "1.0,2,a"], ("bad_key", *nulls)),
+        **dict.fromkeys(["1,inf,a", "1,NaN,a", "1,1e999,a", "1,2d,a", '1,"1,2",a'], ("bad_number", *nulls)),
     }
     texts = ["the header", *expected]
     lines = small_table(spark, [("f", number, None, text) for number, text in enumerate(texts, 1)], ddl(DELIVERED_LINE))
@@ -93,7 +95,8 @@ def test_prediction_files_are_named_by_their_paths(spark, tmp_path):
     write_prediction_folder(small_table(spark, rows, ddl(TABLES["prediction_rows"])), f"{tmp_path}/a folder")
     (tmp_path / "a folder" / "by hand.7.csv").write_text("TransactionID,isFraud\n9,0.25\n")
     assert (tmp_path / "a folder" / "plain.91.csv").exists()
-    assert sorted(read_prediction_folder(spark, f"{tmp_path}/a folder").collect()) == [*rows, (9, 0.25, "by hand.7.csv")]
+    found = read_prediction_folder(spark, f"{tmp_path}/a folder").collect()
+    assert sorted(found) == [*rows, (9, 0.25, "by hand.7.csv")]
 
 
 def test_a_step_lands_once_and_only_when_it_is_complete(spark, tmp_path):
@@ -128,6 +131,7 @@ def test_model_matrix_is_written_by_split_and_needs_every_feature(spark, awkward
     lacking = Path(tmp_path, "lacking")
     for name in ("train_transaction", "train_identity", "test_identity"):
         write_table(lacking, name, [])
-    write_table(lacking, "test_transaction", [], {n: kind for n, kind in TABLES["test_transaction"].items() if n != "v7"})
+    without_v7 = {name: kind for name, kind in TABLES["test_transaction"].items() if name != "v7"}
+    write_table(lacking, "test_transaction", [], without_v7)
     with pytest.raises(ValueError, match="test lacks the columns v7"):
         model_matrix_fill(spark, str(lacking))

@@ -50,7 +50,9 @@ def read_parts(folder: Path) -> pd.DataFrame:
         (training.train_month_filled, training.month_fold_assign, False),
     ],
 )
-def test_run_predicts_held_out_rows_and_writes_its_submission(spark, sample_dir, tmp_path, job, assign_folds, saves_models):
+def test_run_predicts_held_out_rows_and_writes_its_submission(
+    spark, sample_dir, tmp_path, job, assign_folds, saves_models
+):
     scores = job(spark, sample_dir, output_dir=str(tmp_path)).toPandas().set_index(ID).sort_index()
     train, test = (scores[scores.split == split] for split in ("train", "test"))
     folds = assign_folds(spark, sample_dir).toPandas().set_index(ID).fold
