@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = job(build_session(options.master), options.data_dir, **settings)
+    result = job(build_session(options.master, dict(options.conf)), options.data_dir, **settings)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -65,14 +65,20 @@ def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     run.add_argument("--result", help="a new folder for the result as Parquet; without it the first rows are shown")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job argument")
+    run.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     return parser
 
 
-def _setting(text: str) -> tuple[str, Any]:
-    """NAME=VALUE, where the value is read as JSON if it is that, and as text otherwise."""
+def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _setting(text: str) -> tuple[str, Any]:
+    """NAME=VALUE, where the value is read as JSON if it is that, and as text otherwise."""
+    name, value = _pair(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

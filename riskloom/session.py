@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.riskloom.broadcastBytes"
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_ACTIONS = 8
 
 _SESSION_DEFAULTS = {
@@ -40,7 +41,10 @@ _SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for this library. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("riskloom").config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -55,7 +59,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

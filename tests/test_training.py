@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.models import cross_validation
 from riskloom.models.boosting import HELD_OUT, AucCurve, Boosting, first_trees, fit_boosted, split_counts
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.ensemble import FoldModels
@@ -19,7 +20,7 @@ from riskloom.operators.folds import with_shuffled_folds
 from riskloom.plans import feature_sets, training
 from riskloom.plans.training_sql import MONTH_FOLDS
 from riskloom.schema import ID, LABEL
-from tests.support import pairwise_auc, query
+from tests.support import configured, pairwise_auc, query
 
 QUICK = Boosting(learning_rate=0.3, max_trees=6, max_depth=3, row_share=0.8, feature_share=1, min_rows_per_leaf=5)
 INPUTS = ModelInput(["signal", "noise", "shop"])
@@ -158,3 +159,15 @@ def test_the_seed_repeats_a_model_however_the_rows_are_divided(payments):
         return sorted(cross_validate(rows, with_shuffled_folds(rows, 2), INPUTS, QUICK).train_scores().collect())
 
     assert scores(payments) == scores(payments.repartition(5))
+
+
+@pytest.mark.parametrize(("values_per_partition", "partitions"), [(10**6, 1), (100, 3)])
+def test_the_size_of_the_data_sets_the_partitions_that_trees_learn_from(
+    spark, awkward_dir, monkeypatch, values_per_partition, partitions
+):
+    monkeypatch.setattr(cross_validation, "_MAX_VALUES_PER_PARTITION", values_per_partition)
+    rows = spark.read.parquet(f"{awkward_dir}/train_transaction.parquet")
+    with configured(spark, {"spark.sql.shuffle.partitions": "200", "spark.sql.maxSinglePartitionBytes": "1"}):
+        folds = training.shuffled_fold_assign(spark, awkward_dir)
+        trained = cross_validate(rows, folds, ModelInput(["c1"]), replace(QUICK, max_trees=1))
+    assert trained.vectors.rdd.getNumPartitions() == partitions
