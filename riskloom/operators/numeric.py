@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,18 +28,9 @@ _NARROWING_REPORT = (
 
 def narrowing_report(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Per table and numeric column outside `keep`: the narrowest type for it, its extremes, and what would be lost."""
-    error = f"abs({{0}} - {_nearest_float('{0}')})"
-    losses = [f"count_if({error} > 0)", f"coalesce(max({error}), 0)"]
-    report = []
-    for table_name, rows in tables.items():
-        types = dict(rows.dtypes)
-        for name, (low, high) in _per_column(rows, _integers(types, keep), _EXTREMES).items():
-            extremes = [None if value is None else float(value) for value in (low, high)]
-            report.append((table_name, name, types[name], _narrowest_integer(low, high), *extremes, 0, 0.0))
-        reals = numeric_columns(types, *keep, *_integers(types, keep))
-        for name, figures in _per_column(rows, reals, [*_EXTREMES, *losses]).items():
-            report.append((table_name, name, types[name], "float", *figures))
-    return small_table(next(iter(tables.values())).sparkSession, report, _NARROWING_REPORT)
+    spark = next(iter(tables.values())).sparkSession
+    found = in_parallel(spark, lambda name: [(name, *line) for line in _narrowing_of(tables[name], keep)], tables)
+    return small_table(spark, chain.from_iterable(found), _NARROWING_REPORT)
 
 
 def narrow_types(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -74,6 +65,20 @@ def null_count(columns: Sequence[str]) -> Column:
     return F.expr(added_up([f"int({quoted(name)} IS NULL)" for name in columns])).cast("int")
 
 
+def _narrowing_of(rows: DataFrame, keep: Sequence[str]) -> Iterator[tuple]:
+    """The lines of `narrowing_report` for one table, without its name."""
+    types = dict(rows.dtypes)
+    integers = _integers(types, keep)
+    for name, extremes in _per_column(rows, integers, _EXTREMES).items():
+        low, high = (None if value is None else float(value) for value in extremes)
+        yield name, types[name], _narrowest_integer(*extremes), low, high, 0, 0.0
+
+    error = f"abs({{0}} - {_nearest_float('{0}')})"
+    aggregates = [*_EXTREMES, f"count_if({error} > 0)", f"coalesce(max({error}), 0)"]
+    for name, figures in _per_column(rows, numeric_columns(types, *keep, *integers), aggregates).items():
+        yield name, types[name], "float", *figures
+
+
 def _integers(types: Mapping[str, str], excluded: Sequence[str]) -> list[str]:
     return [name for name, kind in types.items() if kind in INTEGER_TYPES and name not in excluded]
 

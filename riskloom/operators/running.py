@@ -80,12 +80,14 @@ def _accumulate(
         return rows.withColumns({name: within(one, *by) for name, one in wanted.items()})
 
     # Range bounds come from a sample. The checkpoint pins them, so both readers below see the same ranges.
-    ranged = rows.repartitionByRange(max(ranges_needed, shuffle_width(spark)), *by, *order)
-    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    n_ranges = max(ranges_needed, shuffle_width(spark))
+    ranged = checkpoint(rows.repartitionByRange(n_ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
     carried = _carried(ranged, by, wanted)
     merged = {name: one.merge(within(one, "_range", *by), F.col("_carried")[name]) for name, one in wanted.items()}
+    # Left to itself, the window would hash the ranges and put several into one task.
     return (
-        ranged.join(F.broadcast(carried), F.struct("_range", *by) == F.col("_piece"), "left")
+        ranged.repartitionById(n_ranges, "_range")
+        .join(F.broadcast(carried), F.struct("_range", *by) == F.col("_piece"), "left")
         .withColumns(merged)
         .drop("_range", *carried.columns)
     )

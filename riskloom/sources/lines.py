@@ -10,9 +10,10 @@ ok
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,13 @@ def without_copies(lines: DataFrame, copies_within: str | None = None) -> DataFr
     """
     if not lines.isStreaming:
         return lines.distinct()
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(list(LINE_KEY)).to_pandas().duplicated()))
+
+    # A stream does not drop copies before its shuffle, so a line that is repeated very often would swamp one task.
+    lines = lines.mapInArrow(first_of_each, lines.schema)
     if copies_within is None:
         return lines.dropDuplicates(list(LINE_KEY))
     timed = lines.withColumn("_arrival", F.col("received_at").cast("timestamp"))

@@ -62,7 +62,8 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, skewed):
     with configured(spark, NO_HELP_FROM_SPARK):
         placed = numbered(skewed, ["split"], ["transactionid"], "place")
         assert placed.where("place != transactionid").count() == 0
-        assert largest_partition(placed.where("place >= 0")) < N_ROWS / 4
+        assert largest_partition(placed.where("place >= 0")) < N_ROWS / 16
+        assert "hashpartitioning(_range" not in executed_plan(placed).split("BroadcastExchange")[0]
 
 
 def test_rows_are_shuffled_once_per_key_however_many_statistics_it_has(spark, skewed):

@@ -15,10 +15,10 @@ from riskloom.models.ensemble import FoldModels
 from riskloom.plans import streams, streams_sql
 from riskloom.plans.ingest_sql import PARSED_TRANSACTION_LINES
 from riskloom.schema import DELIVERED_LINE, ID, IDENTITY, TABLES, TRANSACTION
-from riskloom.sources.lines import LINE_KEY
+from riskloom.sources.lines import LINE_KEY, without_copies
 from riskloom.sources.tables import read_transactions
 from riskloom.streaming.counts import RunningCounts
-from riskloom.streaming.feeds import drain, stream_folder
+from riskloom.streaming.feeds import appending_to, drain, stream_folder
 from riskloom.streaming.identity_merge import IdentityMerge
 from riskloom.streaming.monitoring import DailyFillMonitor
 from riskloom.streaming.serving import StreamEncoder, StreamScorer
@@ -97,6 +97,16 @@ def test_daily_figures_ignore_arrival_order_and_late_copies(spark, awkward_dir,
     assert_matches_sql(monitor.days(), awkward_dir, streams_sql.DAILY_FILLING, ["payment_date"])
 
 
+def test_copies_of_a_line_are_thinned_out_before_they_meet_in_one_task(spark, tmp_path):
+    line = {"file_name": "f", "line_no": 2, "received_at": datetime(2018, 8, 1), "raw_line": "x"}
+    inbox = next(deliveries(tmp_path / "inbox", pa.Table.from_pylist([line] * 50_000), 1))
+    writer = appending_to(without_copies(stream_folder(spark, inbox, DELIVERED_LINE)), str(tmp_path), "lines")
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert [row.asDict() for row in spark.read.parquet(f"{tmp_path}/lines").collect()] == [line]
+    assert stream.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_counts_survive_restarts_and_folding(spark, awkward_dir, tmp_path):
     counts = RunningCounts(spark, str(tmp_path / "job"), streams.COUNTED_COLUMNS, fold_every=2)
     for inbox in deliveries(tmp_path / "inbox", pq.read_table(f"{awkward_dir}/test_transaction.parquet"), 5):
