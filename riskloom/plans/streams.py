@@ -66,8 +66,8 @@ def stream_value_counts(
     folder = output_dir or new_folder(spark, "stream")
     counts = RunningCounts(spark, folder, COUNTED_COLUMNS)
     counts.start_from(read_table(spark, data_dir, "train_transaction", *COUNTED_COLUMNS))
-    test = read_table(spark, data_dir, "test_transaction", *COUNTED_COLUMNS)
-    drain(counts.writer(replay_in_batches(test, f"{folder}/inbox", batches)))
+    test = replay_in_batches(spark, data_dir, "test_transaction", COUNTED_COLUMNS, batches, f"{folder}/inbox")
+    drain(counts.writer(test))
     return counts.counts()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.operators.frames import union_all
 from riskloom.schema import DELIVERED_LINE, ID, ddl
 from riskloom.sources.steps import StepTable
-from riskloom.sources.tables import table_path, table_schema
+from riskloom.sources.tables import read_table, table_path, table_schema
 from riskloom.storage import exists, read_json, write_json
 
 # A backlog is worked off in batches of at most this many bytes of input files.
@@ -27,18 +27,23 @@ def stream_folder(spark: SparkSession, path: str, layout: Mapping[str, str]) ->
 def stream_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """A table of a data folder as a stream, read where it lies. If columns are named, only the id and those."""
     reader = spark.readStream.schema(table_schema(name, *columns)).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    # The file source accepts a single file only if it is named by a pattern.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return reader.parquet(_table_pattern(data_dir, name))
 
 
-def replay_in_batches(rows: DataFrame, inbox: str, batches: int) -> DataFrame:
-    """Copy a table to a folder, unless that has been done, and stream it from there in about that many batches."""
-    copy = StepTable(rows.sparkSession, inbox)
-    # A batch takes whole files, so a table of too few is divided further.
-    copy.write("all", rows.repartition(batches, ID) if len(rows.inputFiles()) < batches else rows)
-    files_per_batch = max(len(copy.read().inputFiles()) // batches, 1)
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(copy.folders()["all"])
+def replay_in_batches(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int, inbox: str
+) -> DataFrame:
+    """A table as a stream of about that many batches.
+
+    A batch takes whole files, so a table of too few is first divided into the folder `inbox`, unless that was done.
+    """
+    rows, path = read_table(spark, data_dir, name, *columns), _table_pattern(data_dir, name)
+    if len(rows.inputFiles()) < batches:
+        divided = StepTable(spark, inbox)
+        divided.write("all", rows.repartition(batches, ID))
+        path = divided.folders()["all"]
+    files_per_batch = max(len(rows.inputFiles()) // batches, 1)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def replay_in_arrival_order(feeds: Sequence[DataFrame], inbox: str, deliveries: int) -> Iterator[list[DataFrame]]:
@@ -77,3 +82,8 @@ def drain(*writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _table_pattern(data_dir: str, name: str) -> str:
+    """A table's path as a pattern, since the file source accepts a single file in no other form."""
+    return table_path(data_dir, "{" + name + "}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -116,6 +117,15 @@ def test_counts_survive_restarts_and_folding(spark, awkward_dir, tmp_path):
     assert_matches_sql(counts.counts(), awkward_dir, streams_sql.VALUE_COUNTS, ["column_name", "text_value"])
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/train_transaction.parquet", tmp_path)
+    list(deliveries(tmp_path / "test_transaction.parquet", pq.read_table(f"{awkward_dir}/test_transaction.parquet"), 6))
+    counts = streams.stream_value_counts(spark, str(tmp_path), batches=3, output_dir=f"{tmp_path}/job")
+    assert_matches_sql(counts, awkward_dir, streams_sql.VALUE_COUNTS, ["column_name", "text_value"])
+    assert len(list(tmp_path.glob("job/checkpoints/counts/commits/[0-9]*"))) == 3
+    assert not (tmp_path / "job" / "inbox").exists()
+
+
 def test_features_are_appended_once(spark, awkward_dir, tmp_path):
     fitted = fit_features(read_transactions(spark, awkward_dir).where("split = 'train'"), streams.STREAM_FEATURES)
     encoder = StreamEncoder(spark, str(tmp_path / "job"), fitted)
