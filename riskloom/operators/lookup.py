@@ -44,7 +44,8 @@ class Lookup:
     columns:  the name to give to each column that is taken from the table.
     hot_keys: the result of `hot_keys` for the rows about to be joined, if known. Otherwise they are counted.
 
-    Lookups that are not shuffled may share a table, which is then collected or broadcast only once.
+    Lookups that are not shuffled may share a table, which is then collected or broadcast only once. A literal lookup
+    has no key or at most `MAX_LITERAL_ENTRIES` entries.
     """
 
     key: Sequence[str]

@@ -95,3 +95,8 @@ CASES = [
 @pytest.mark.parametrize(("job", "sql", "key"), CASES, ids=[job.__name__ for job, _, _ in CASES])
 def test_job_returns_what_its_sql_states(spark, data_dir, job, sql, key):
     assert_matches_sql(job(spark, data_dir), data_dir, sql, key)
+
+
+def test_a_group_aggregate_can_be_given_by_name(spark, awkward_dir):
+    medians = custom.custom_group_aggregate(spark, awkward_dir, "median", "amount_median")
+    assert_matches_sql(medians, awkward_dir, f"SELECT * EXCLUDE (amount_mad) FROM ({custom_sql.CARD_MEDIANS})", ROW_KEY)

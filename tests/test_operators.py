@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import small_table, stack_splits
+from riskloom.operators.integrity import key_report
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.null_patterns import null_blocks
 from riskloom.operators.numeric import narrow_types, narrowing_report, shift_to_zero
@@ -111,6 +112,19 @@ def test_equal_null_counts_do_not_make_a_block(spark):
     assert {row.block_size for row in null_blocks(rows.where("false"), list("abcd")).collect()} == {4}
 
 
+def test_a_null_conflicts_with_a_value_but_not_with_another_null(spark):
+    scores = [(1, None), (1, 0.5), (2, None), (2, None), (3, 0.5), (3, 0.5), (4, 0.1), (4, 0.2), (9, None)]
+    report = key_report(small_table(spark, scores, "id bigint, score double"), ["id"], spark.range(6), "id").first()
+    assert report.asDict() == {
+        "n_rows": 9,
+        "n_keys": 5,
+        "n_repeated_keys": 4,
+        "n_conflicting_keys": 2,
+        "n_orphan_ids": 1,
+        "n_uncovered_ids": 2,
+    }
+
+
 def test_narrowing_respects_the_limits_of_each_type(spark):
     layout = "id bigint, tiny bigint, small bigint, large bigint, empty bigint, huge double"
     rows = small_table(spark, [(1, -128, 128, 2**31, None, 1e300), (2, 127, 0, 0, None, None)], layout)

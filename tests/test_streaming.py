@@ -23,7 +23,7 @@ from riskloom.streaming.feeds import appending_to, drain, stream_folder
 from riskloom.streaming.identity_merge import IdentityMerge
 from riskloom.streaming.monitoring import DailyFillMonitor
 from riskloom.streaming.serving import StreamEncoder, StreamScorer
-from tests.awkward_tables import csv_line
+from tests.awkward_tables import csv_line, write_table
 from tests.support import assert_matches_sql, pairwise_auc, query
 
 
@@ -135,6 +135,15 @@ def test_features_are_appended_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(encoder.features(), awkward_dir, streams_sql.TEST_FEATURES_FROM_TRAIN, [ID])
 
 
+def test_a_resumed_stream_keeps_the_encoders_that_it_started_with(spark, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/train_transaction.parquet", tmp_path)
+    test = pq.read_table(f"{awkward_dir}/test_transaction.parquet")
+    for _ in deliveries(tmp_path / "test_transaction.parquet", test, 2):
+        features = streams.stream_encode(spark, str(tmp_path), f"{tmp_path}/job")
+        write_table(tmp_path, "train_transaction", [])
+    assert_matches_sql(features, awkward_dir, streams_sql.TEST_FEATURES_FROM_TRAIN, [ID])
+
+
 def test_streamed_scores_rank_new_fraud_and_do_not_depend_on_batches(spark, sample_dir, tmp_path):
     at_once = streams.stream_score(spark, sample_dir, output_dir=str(tmp_path / "first"))
     lines = query(sample_dir, f"SELECT file_name, line_no, received_at, status FROM ({PARSED_TRANSACTION_LINES})")
