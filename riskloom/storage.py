@@ -1,12 +1,14 @@
 """Intermediate results and small files in storage that every executor can reach.
 
 Everything that a job keeps between its steps lies below `spark.checkpoint.dir`, so it outlives any executor.
-Nothing here overwrites or deletes.
+Nothing here overwrites a file, or deletes one outside the temporary folder that it may have made itself.
 """
 
 from __future__ import annotations
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session falls back on a temporary one."""
+    """The session's checkpoint folder. A single-machine session that names none gets one that lasts for the run."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -88,6 +91,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
