@@ -40,6 +40,12 @@ def one_per_id(rows: DataFrame, id_column: str, *preference: Column | str) -> Da
     return placed.where(F.col("place") == 1).select("row.*")
 
 
+def seeded_sample(rows: DataFrame, size: int, n_rows: int, seed: int = SEED) -> DataFrame:
+    """At most `size` different rows of about `n_rows`, chosen by their hashes. Only about twice as many are shuffled."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**53)) / 2**53
+    return rows.where(draw * n_rows < 2 * size + 100).distinct().orderBy(draw).limit(size)
+
+
 class SeededOrder:
     """The rows of each group in a random order that follows from the seed and the `identity` columns alone.
 

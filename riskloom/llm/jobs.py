@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.knn import is_finite_vector, top_k_neighbours
 from riskloom.llm.language import identify_languages, learn_languages
+from riskloom.llm.main_text import extract_main_text, learn_content_model
 from riskloom.llm.mixing import Source, Weights, mix_sources, word_count
 from riskloom.llm.packing import cut_pieces, pack_pieces
 from riskloom.llm.secret_scan import LITERAL, SHAPES, scan_secrets
@@ -78,6 +79,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without menus, adverts, comments and the like."""
+    pages = read_corpus(spark, data_dir, "pages", "page_id", "url", "html")
+    extracted = extract_main_text(pages, learn_content_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. A third is `held_out` from learning, so accuracy can be measured."""
     documents = read_corpus(spark, data_dir, "documents", "doc_id", "text", "lang")
@@ -121,7 +129,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
     """The documents in shards of equal row counts, with equal texts together as far as there is room."""
     documents = read_corpus(spark, data_dir, "documents", "doc_id", "text").selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 8L AS size", "crc32(text) AS text_crc32", "unhex(md5(text)) AS digest"
+        "doc_id", "coalesce(octet_length(text), 0) + 8L AS size", "coalesce(crc32(text), 0) AS text_crc32", "unhex(md5(text)) AS digest"
     )
     documents = store(documents)
     sharded = assign_shards(documents.drop("digest"), equal_value_links(documents, "doc_id", F.col("digest")), n_shards)

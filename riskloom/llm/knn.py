@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.grouping import SEED
+from riskloom.llm.grouping import seeded_sample
 from riskloom.operators.frames import small_table
 from riskloom.storage import store
 
@@ -184,9 +184,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 def _choose_pivots(data: DataFrame, n_data: int, n_pivots: int, sphere: _Sphere) -> np.ndarray:
     """The centres that a few k-means steps find in a seeded sample."""
-    wanted = _SAMPLED_PER_PIVOT * n_pivots
-    draw = F.pmod(F.xxhash64(F.lit(SEED), "id"), F.lit(n_data))
-    sample = data.where(draw < 2 * wanted + 100).orderBy(draw, "id").limit(wanted).select("vector").toArrow()
+    sample = seeded_sample(data, _SAMPLED_PER_PIVOT * n_pivots, n_data).toArrow()
     points = sphere.lift(sample["vector"].combine_chunks(), np.zeros(len(sample), bool))
     pivots = points[:n_pivots]
     for _ in range(_LLOYD_STEPS):

@@ -31,8 +31,9 @@ KINDS = (*SHAPES, LITERAL)
 
 _SHORTEST_VALUE = 6
 
+_ANY_SENSITIVE_WORD = "|".join(map("(?-i:[^A-Za-z]*)".join, SENSITIVE_WORDS))
 # Every finding needs one of these, and Arrow rules them out for a whole batch much faster than Python could.
-_ANY_SIGN = rf"(?is:(?:{'|'.join(map('[^a-z]*'.join, SENSITIVE_WORDS))})[^\n]*[:=>])|#define|AKIA|[0-9a-f]{{24}}"
+_ANY_SIGN = rf"(?i:{_ANY_SENSITIVE_WORD}).*[:=>]|#define|AKIA|[0-9a-f]{{24}}"
 
 _FINDINGS = pa.list_(
     pa.struct(
@@ -64,7 +65,7 @@ def scan_secrets(rows: DataFrame, text_column: str = "text", min_score: float =
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(texts: pa.Array) -> pa.Array:
         found: list[list[tuple]] = [[]] * len(texts)
-        suspects = np.flatnonzero(_may_hold_secrets(texts))
+        suspects = np.flatnonzero(may_hold_secrets(texts))
         for place, text in zip(suspects, decoded(texts.take(suspects)), strict=True):
             found[place] = [tuple(finding) for finding in find_secrets(text, min_score)]
         return pa.array(found, _FINDINGS)
@@ -77,7 +78,7 @@ def masked(text: Column, min_score: float = MIN_SCORE, mask: str = MASK) -> Colu
 
     @F.arrow_udf("string")
     def mask_all(texts: pa.Array) -> pa.Array:
-        is_suspect = _may_hold_secrets(texts)
+        is_suspect = may_hold_secrets(texts)
         cleaned = [mask_secrets(one, min_score, mask) for one in decoded(texts.filter(is_suspect))]
         return pc.replace_with_mask(texts, is_suspect, pa.array(cleaned, texts.type))
 
@@ -112,5 +113,6 @@ def mask_secrets(text: str, min_score: float = MIN_SCORE, mask: str = MASK) -> s
     return "".join([*pieces, text[position:]])
 
 
-def _may_hold_secrets(texts: pa.Array) -> pa.Array:
+def may_hold_secrets(texts: pa.Array) -> pa.Array:
+    """A quick look that is true for every text with a finding, and false for most others."""
     return pc.match_substring_regex(texts, _ANY_SIGN).fill_null(False)
