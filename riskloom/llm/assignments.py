@@ -53,7 +53,7 @@ _TERM = re.compile(
       [bfru@]{0,2}(?P<quote>"{3}|'{3}|`)(?P<long>(?s:.){0,8192}?)(?P=quote)
     | [bfru@]{0,2}"(?P<double>(?:[^"\\\n]|\\.)*+)"
     | [bfru@]{0,2}'(?P<single>(?:[^'\\\n]|\\.)*+)'
-    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&<>()\[\]{}])++)(?![(\[])
+    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&<>()\[\]{}])++)(?P<call>[(\[])?
     """,
     re.VERBOSE,
 )
@@ -139,7 +139,7 @@ def _assignments(text: str) -> Iterator[tuple[str, list[re.Match[str]]]]:
 
 
 def _evaluate(terms: list[re.Match[str]], bound: dict[str, int], constants: list[_Constant]) -> _Constant:
-    """Join the terms, putting in the constants that they name. Unknown names add nothing."""
+    """Join the terms, putting in the constants that they name. Unknown names and calls add nothing."""
     pieces: list[str] = []
     spans: list[tuple[int, int]] = []
     sources: list[int] = []
@@ -155,6 +155,8 @@ def _evaluate(terms: list[re.Match[str]], bound: dict[str, int], constants: list
             sources.append(bound[name])
 
     for term in terms:
+        if term["call"]:
+            continue
         if term["bare"] and (term["bare"].lstrip("$") in bound or _IDENTIFIER.fullmatch(term["bare"])):
             add_constant(term["bare"].lstrip("$"))
             continue
