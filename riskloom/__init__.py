@@ -1,3 +1,3 @@
-"""Feature engineering, out-of-fold scoring and blending for card fraud data on Apache Spark."""
+"""Feature engineering, out-of-fold scoring and blending for card payment risk on Apache Spark."""
 
 __version__ = "0.1.0"

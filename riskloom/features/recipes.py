@@ -171,7 +171,7 @@ def device_pairs(merged: DataFrame) -> DataFrame:
 
 
 def freq_target(merged: DataFrame) -> DataFrame:
-    """All columns, with the product replaced by its fraud rate and free text by its frequency."""
+    """All columns, with the product replaced by its label rate and free text by its frequency."""
     features = [
         _LABEL,
         Feature(AMOUNT, amounts.log_amount, "transactionamt_log"),

@@ -54,7 +54,7 @@ AMOUNT_RANK = (
 
 # Templates for `listed`.
 FREQUENCY = "CASE WHEN {0} IS NOT NULL THEN count(*) OVER (PARTITION BY {0}) END"
-FRAUD_RATE = "CASE WHEN {0} IS NOT NULL THEN avg(isfraud) OVER (PARTITION BY {0}) END"
+TARGET_MEAN = "CASE WHEN {0} IS NOT NULL THEN avg(isfraud) OVER (PARTITION BY {0}) END"
 FIRST_SEEN = "min((split = 'test')::HUGEINT * 18446744073709551616 + transactionid) OVER (PARTITION BY {0})"
 
 

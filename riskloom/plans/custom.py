@@ -39,8 +39,8 @@ EXAMPLE_DESCRIPTORS = (
 
 
 @dataclass(frozen=True)
-class ShrunkFraudRate(Encoder):
-    """A value's fraud rate in train, as if it had `prior_rows` more rows at the overall rate."""
+class ShrunkLabelRate(Encoder):
+    """A value's label rate in train, as if it had `prior_rows` more rows at the overall rate."""
 
     prior_rows: float = 20
 
@@ -48,10 +48,10 @@ class ShrunkFraudRate(Encoder):
         return [LABEL]
 
     def encode(self, groups: GroupStatistics, value: str) -> Column:
-        frauds = F.zeroifnull(groups.aggregate([value], f"sum({train_label()})"))
+        positives = F.zeroifnull(groups.aggregate([value], f"sum({train_label()})"))
         labelled = F.zeroifnull(groups.aggregate([value], f"count({train_label()})"))
         overall = groups.aggregate([], f"avg({train_label()})")
-        return F.when(F.col(value).isNotNull(), (frauds + self.prior_rows * overall) / (labelled + self.prior_rows))
+        return F.when(F.col(value).isNotNull(), (positives + self.prior_rows * overall) / (labelled + self.prior_rows))
 
 
 def _median_and_spread(counts: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def descriptor_features(
 
 
 def custom_fitted_encoder(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
-    """Card, mail domain and card with region under the caller's encoder; by default a shrunk fraud rate."""
-    encoder = encoder or ShrunkFraudRate()
+    """Card, mail domain and card with region under the caller's encoder; by default a shrunk label rate."""
+    encoder = encoder or ShrunkLabelRate()
     features = [
         *each(["card1", "p_emaildomain"], encoder, "{}_rate"),
         Feature(("card1", "addr1"), [combine, encoder], "card1_addr1_rate"),

@@ -20,7 +20,7 @@ DESCRIBED_FEATURES = f"""
 
 _SHRUNK = """(coalesce(sum(isfraud) OVER (PARTITION BY {0}), 0) + 20 * avg(isfraud) OVER ())
     / (count(isfraud) OVER (PARTITION BY {0}) + 20)"""
-SHRUNK_FRAUD_RATES = f"""
+SHRUNK_TARGET_MEANS = f"""
     SELECT split, transactionid,
         CASE WHEN card1 IS NOT NULL THEN {_SHRUNK.format("card1")} END AS card1_rate,
         CASE WHEN p_emaildomain IS NOT NULL THEN {_SHRUNK.format("p_emaildomain")} END AS p_emaildomain_rate,

@@ -1,4 +1,4 @@
-"""Turning categories into numbers: by code, by frequency and by fraud rate."""
+"""Turning categories into numbers: by code, by frequency and by label rate."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def rare_value_lump(spark: SparkSession, data_dir: str, min_rows: int = 200) ->
 
 
 def target_mean_encode(spark: SparkSession, data_dir: str, columns: Sequence[str] = TARGET_COLUMNS) -> DataFrame:
-    """Categories as their fraud rate in train, for both splits."""
+    """Categories as their label rate in train, for both splits."""
     return build_features(read_merged(spark, data_dir, LABEL, *columns), each(columns, TargetMean(), "{}_target"))
 
 
@@ -78,13 +78,13 @@ def approx_pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For ten pairs of columns, the fraud rate in train of each transaction's combination of values."""
+    """For ten pairs of columns, the label rate in train of each transaction's combination of values."""
     rows = read_merged(spark, data_dir, LABEL, *_PAIR_COLUMNS)
     return build_features(rows, recipes.pair_features(TargetMean(), "target"))
 
 
 def out_of_month_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud rates of card, mail domain and client that never use the labels of a train row's own month."""
+    """Label rates of card, mail domain and client that never use the labels of a train row's own month."""
     keys = ("card1", "p_emaildomain", "client")
     features = [
         Feature(SECONDS, month_index, "month", flag="back"),
@@ -95,7 +95,7 @@ def out_of_month_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_encoders_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit code, frequency and fraud rate on train and save them; then encode test from the saved files."""
+    """Fit code, frequency and label rate on train and save them; then encode test from the saved files."""
     encoders = {"code": LabelCode(), "count": Frequency(), "target": TargetMean()}
     features = [
         Feature(name, encoder, f"{name}_{kind}") for name in SAVED_COLUMNS for kind, encoder in encoders.items()

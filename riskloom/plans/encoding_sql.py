@@ -4,7 +4,7 @@ from riskloom.features.recipes import COLUMN_PAIRS
 from riskloom.plans.common_sql import (
     CLIENT,
     FIRST_SEEN,
-    FRAUD_RATE,
+    TARGET_MEAN,
     FREQUENCY,
     MERGED,
     MONTH,
@@ -42,19 +42,19 @@ _LUMPED = listed(
 )
 LUMPED_VALUES = f"SELECT split, transactionid, {_LUMPED} FROM {MERGED}"
 
-_RATES = listed(FRAUD_RATE + " AS {0}_target", ["productcd", "card1", "addr1", "p_emaildomain", "deviceinfo"])
-FRAUD_RATES = f"SELECT split, transactionid, {_RATES} FROM {MERGED}"
+_RATES = listed(TARGET_MEAN + " AS {0}_target", ["productcd", "card1", "addr1", "p_emaildomain", "deviceinfo"])
+TARGET_MEANS = f"SELECT split, transactionid, {_RATES} FROM {MERGED}"
 
 PAIR_FREQUENCIES = f"""
     SELECT split, transactionid, {listed("count(*) OVER (PARTITION BY {0}, {1}) AS {0}__{1}_count", COLUMN_PAIRS)}
     FROM {MERGED}"""
 
-PAIR_FRAUD_RATES = f"""
+PAIR_TARGET_MEANS = f"""
     SELECT split, transactionid, {listed("avg(isfraud) OVER (PARTITION BY {0}, {1}) AS {0}__{1}_target", COLUMN_PAIRS)}
     FROM {MERGED}"""
 
 _OTHER_MONTHS = f"ORDER BY split, {MONTH} RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
-OUT_OF_MONTH_FRAUD_RATES = f"""
+OUT_OF_MONTH_TARGET_MEANS = f"""
     SELECT split, transactionid,
         CASE WHEN card1 IS NOT NULL THEN avg(isfraud) OVER (PARTITION BY card1 {_OTHER_MONTHS}) END AS card1_target,
         CASE WHEN p_emaildomain IS NOT NULL THEN avg(isfraud) OVER (PARTITION BY p_emaildomain {_OTHER_MONTHS}) END

@@ -5,7 +5,7 @@ from riskloom.plans.common_sql import (
     AMOUNT_RANK,
     CLIENT,
     FRACTION,
-    FRAUD_RATE,
+    TARGET_MEAN,
     FREQUENCY,
     HOUR,
     LOG_AMOUNT,
@@ -56,7 +56,7 @@ FREQUENCY_AND_TARGET_FEATURES = f"""
     SELECT {_KEY_AND_LABEL}, {LOG_AMOUNT} AS transactionamt_log,
         trunc({FRACTION} * 1000)::INT AS transactionamt_decimal,
         {HOUR} AS transactiondt_hour, {WEEKDAY} AS transactiondt_day_week,
-        {FRAUD_RATE.format("productcd")} AS productcd,
+        {TARGET_MEAN.format("productcd")} AS productcd,
         {_fixed_codes([name for name in CODE_OF if name not in ("productcd", "card4", "card6")])},
         {", ".join(_MEASUREMENTS)}, {listed(_AS_CODE, _MAIL)},
         {listed(_AS_FREQUENCY, ["card4", "card6", "id_30", "id_31", "id_33", "deviceinfo"])}

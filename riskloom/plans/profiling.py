@@ -34,8 +34,8 @@ CODE_COLUMNS = ("card1", "card2", "card3", "card5", "addr1", "addr2")
 # Row conditions, as SQL, under which the filling of a column is measured by default.
 FILL_CONDITIONS = {
     "all": "true",
-    "fraud": "isfraud = 1",
-    "not_fraud": "isfraud = 0",
+    "label_1": "isfraud = 1",
+    "label_0": "isfraud = 0",
     "product_w": "productcd = 'W'",
     "with_d8": "d8 IS NOT NULL",
     "large": "transactionamt >= 500",

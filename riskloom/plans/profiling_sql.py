@@ -29,8 +29,8 @@ FILLED_RATIOS = listed(
     FROM train_transaction WHERE {1}""",
     [
         ("all", "true"),
-        ("fraud", "isfraud = 1"),
-        ("not_fraud", "isfraud = 0"),
+        ("label_1", "isfraud = 1"),
+        ("label_0", "isfraud = 0"),
         ("product_w", "productcd = 'W'"),
         ("with_d8", "d8 IS NOT NULL"),
         ("large", "transactionamt >= 500"),

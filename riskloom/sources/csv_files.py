@@ -37,5 +37,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_submission(scores: DataFrame, path: str, score: str = "score") -> None:
-    """Write one fraud probability per transaction under the header `transactionid,isfraud`."""
+    """Write one probability per transaction under the header `transactionid,isfraud`."""
     write_csv(scores.select(ID, F.col(score).alias(LABEL)), path)

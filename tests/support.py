@@ -90,7 +90,7 @@ def greedy_drops(
 
 
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
-    """ROC AUC by its definition: comparing every fraud with every other row."""
+    """ROC AUC by its definition: comparing every positive row with every other row."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
     return float(((gaps > 0) + 0.5 * (gaps == 0)).mean()) if gaps.size else None

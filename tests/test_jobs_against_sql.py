@@ -58,10 +58,10 @@ CASES = [
     (encoding.card_key_labels, encoding_sql.CARD_KEY_CODES, ROW_KEY),
     (encoding.frequency_encode, encoding_sql.VALUE_FREQUENCIES, ROW_KEY),
     (encoding.rare_value_lump, encoding_sql.LUMPED_VALUES, ROW_KEY),
-    (encoding.target_mean_encode, encoding_sql.FRAUD_RATES, ROW_KEY),
+    (encoding.target_mean_encode, encoding_sql.TARGET_MEANS, ROW_KEY),
     (encoding.pair_frequency, encoding_sql.PAIR_FREQUENCIES, ROW_KEY),
-    (encoding.pair_target_mean, encoding_sql.PAIR_FRAUD_RATES, ROW_KEY),
-    (encoding.out_of_month_target_mean, encoding_sql.OUT_OF_MONTH_FRAUD_RATES, ROW_KEY),
+    (encoding.pair_target_mean, encoding_sql.PAIR_TARGET_MEANS, ROW_KEY),
+    (encoding.out_of_month_target_mean, encoding_sql.OUT_OF_MONTH_TARGET_MEANS, ROW_KEY),
     (encoding.saved_encoders_apply, encoding_sql.TEST_ENCODED_BY_TRAIN, [ID]),
     (group_statistics.client_ids, group_statistics_sql.CLIENT_IDS, ROW_KEY),
     (group_statistics.card_key_stats, group_statistics_sql.CARD_KEY_MOMENTS, ROW_KEY),
@@ -70,7 +70,7 @@ CASES = [
     (group_statistics.group_standardize, group_statistics_sql.STANDARDIZED_AMOUNTS, ROW_KEY),
     (group_statistics.group_self_frequency, group_statistics_sql.FREQUENCIES_WITHIN_CARD, ROW_KEY),
     (custom.descriptor_features, custom_sql.DESCRIBED_FEATURES, ROW_KEY),
-    (custom.custom_fitted_encoder, custom_sql.SHRUNK_FRAUD_RATES, ROW_KEY),
+    (custom.custom_fitted_encoder, custom_sql.SHRUNK_TARGET_MEANS, ROW_KEY),
     (custom.custom_group_aggregate, custom_sql.CARD_MEDIANS, ROW_KEY),
     (feature_sets.features_device_pairs, feature_sets_sql.DEVICE_AND_PAIR_FEATURES, ROW_KEY),
     (feature_sets.features_freq_target, feature_sets_sql.FREQUENCY_AND_TARGET_FEATURES, ROW_KEY),

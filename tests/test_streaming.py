@@ -144,7 +144,7 @@ def test_a_resumed_stream_keeps_the_encoders_that_it_started_with(spark, awkward
     assert_matches_sql(features, awkward_dir, streams_sql.TEST_FEATURES_FROM_TRAIN, [ID])
 
 
-def test_streamed_scores_rank_new_fraud_and_do_not_depend_on_batches(spark, sample_dir, tmp_path):
+def test_streamed_scores_rank_new_payments_and_do_not_depend_on_batches(spark, sample_dir, tmp_path):
     at_once = streams.stream_score(spark, sample_dir, output_dir=str(tmp_path / "first"))
     lines = query(sample_dir, f"SELECT file_name, line_no, received_at, status FROM ({PARSED_TRANSACTION_LINES})")
     scores = at_once.toPandas().merge(lines[lines.status == "ok"], "outer", list(LINE_KEY), validate="1:1")

@@ -28,7 +28,7 @@ INPUTS = ModelInput(["signal", "noise", "shop"])
 
 @pytest.fixture(scope="module")
 def payments(spark):
-    """Fraud follows `signal`, with a fifth of the labels flipped."""
+    """The label follows `signal`, with a fifth of the labels flipped."""
     return spark.range(900, numPartitions=2).selectExpr(
         f"id AS {ID}",
         "nullif(pmod(hash(id, 1), 100), 0) AS signal",
