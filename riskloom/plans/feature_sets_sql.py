@@ -81,8 +81,8 @@ CARD_GROUP_FEATURES = f"""
 _COMBINED = ["card1_addr1", "card1_addr1_p_emaildomain"]
 _CODED = ["productcd", *_MAIL, *_MATCHES, *_FLAGS, "id_31", "deviceinfo", *_COMBINED]
 _SHIFTED = f"""(
-    SELECT *, {MONTH} AS dt_m, {FRACTION}::FLOAT AS cents, card1 || '_' || addr1 AS card1_addr1,
-        card1 || '_' || addr1 || coalesce('_' || p_emaildomain, '') AS card1_addr1_p_emaildomain
+    SELECT *, {MONTH} AS dt_m, {FRACTION}::FLOAT AS cents, struct_pack(card1, addr1) AS card1_addr1,
+        struct_pack(card1, addr1, p_emaildomain) AS card1_addr1_p_emaildomain
     FROM (SELECT * REPLACE ({SHIFTED_COLUMNS}) FROM {MERGED}))"""
 CLIENT_GROUP_FEATURES = f"""
     SELECT {_KEY_AND_LABEL}, {_STABLE}, dt_m, cents, card1, card2, card3, addr1, addr2, {listed(_AS_CODE, _CODED)},
