@@ -1,42 +1,50 @@
 """Folds, the four standard training runs, and what can be learned from their models.
 
 A run first builds and stores its feature table, unless `data_dir` is a folder to which a job of `feature_sets` has
-already written one. `max_trees` lowers its number of trees: the default is a quick trial, and None is the full model.
+already written one. It grows its recipe's trees unless the caller says otherwise:
+
+max_trees  lowers the number of trees, for a quick trial.
+settings   a `Boosting`, a mapping of some of its fields, or the path of a JSON file with such a mapping.
+n_folds    the number of folds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from statistics import fmean
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.recipes import MONTH
 from riskloom.functions.clock import month_index
-from riskloom.models.boosting import Boosting
+from riskloom.models.boosting import AucCurve, Boosting
 from riskloom.models.cross_validation import CrossValidation, cross_validate, deliver, write_fold_predictions
 from riskloom.models.ensemble import FoldModels
-from riskloom.models.inputs import ModelInput, common_categories
-from riskloom.operators.folds import FOLD, with_group_folds, with_shuffled_folds
-from riskloom.operators.frames import require_columns
+from riskloom.models.inputs import ModelInput, small_domains
+from riskloom.operators.folds import FOLD, PLACED_PER_FOLD, with_group_folds, with_shuffled_folds
+from riskloom.operators.frames import require_columns, small_table
 from riskloom.plans import feature_sets
 from riskloom.schema import ID, LABEL, SECONDS
+from riskloom.session import in_parallel
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.feature_tables import FeatureTable, has_feature_table, read_feature_table
 from riskloom.sources.tables import read_table
-from riskloom.storage import new_folder, store
+from riskloom.storage import new_folder, read_json, store, write_json
+
+Settings = Boosting | Mapping[str, Any] | str
 
-TRIAL_TREES = 15
 SHUFFLED_FOLDS = 3
 GROUP_FOLDS = 6
 
 
-def _shuffled_folds(rows: DataFrame) -> DataFrame:
-    return with_shuffled_folds(rows.select(ID), SHUFFLED_FOLDS)
+def _shuffled_folds(rows: DataFrame, n_folds: int) -> DataFrame:
+    return with_shuffled_folds(rows.select(ID), n_folds)
 
 
-def _month_folds(rows: DataFrame, n_folds: int = GROUP_FOLDS) -> DataFrame:
+def _month_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     require_columns(rows, [MONTH], "the table to fold by month")
     return with_group_folds(rows.select(ID, MONTH).dropna(), MONTH, n_folds)
 
@@ -49,27 +57,38 @@ class Run:
     """
 
     make_features: Callable[[SparkSession, str, str], DataFrame]
-    make_folds: Callable[[DataFrame], DataFrame]
+    make_folds: Callable[[DataFrame, int], DataFrame]
+    n_folds: int
     boosting: Boosting
     use_categories: bool = False
 
+    def adjusted(
+        self, spark: SparkSession, max_trees: int | None, settings: Settings | None = None, n_folds: int | None = None
+    ) -> Run:
+        """The run with the caller's changes."""
+        changes = read_json(spark, settings) if isinstance(settings, str) else settings or {}
+        boosting = changes if isinstance(changes, Boosting) else replace(self.boosting, **changes)
+        return replace(self, boosting=boosting.limited_to(max_trees), n_folds=n_folds or self.n_folds)
+
+    def feature_table(self, spark: SparkSession, data_dir: str, output_dir: str) -> FeatureTable:
+        """The feature table that `data_dir` holds, or else one that is built from it and stored in `output_dir`."""
+        if has_feature_table(spark, data_dir):
+            return read_feature_table(spark, data_dir)
+        self.make_features(spark, data_dir, output_dir)
+        return read_feature_table(spark, output_dir)
+
     def train(
-        self, spark: SparkSession, data_dir: str, max_trees: int | None, output_dir: str, trace_training: bool = False
+        self, spark: SparkSession, data_dir: str, output_dir: str, trace_training: bool = False
     ) -> tuple[FeatureTable, CrossValidation]:
         """The stored feature table, and one model per fold of its labelled rows."""
-        if has_feature_table(spark, data_dir):
-            table = read_feature_table(spark, data_dir)
-        else:
-            self.make_features(spark, data_dir, output_dir)
-            table = read_feature_table(spark, output_dir)
-        folds, boosting = self.make_folds(table.labelled), self.boosting.limited_to(max_trees)
-        return table, cross_validate(table.labelled, folds, self._inputs(table), boosting, trace_training)
+        table = self.feature_table(spark, data_dir, output_dir)
+        folds = self.make_folds(table.labelled, self.n_folds)
+        return table, cross_validate(table.labelled, folds, self._inputs(table), self.boosting, trace_training)
 
     def _inputs(self, table: FeatureTable) -> ModelInput:
         if not self.use_categories:
             return ModelInput(table.features, table.missing)
-        bins, min_rows = self.boosting.bins, self.boosting.min_rows_per_leaf
-        categories = common_categories(table.labelled, table.categorical, bins, min_rows)
+        categories = small_domains(table.labelled, table.categorical, self.boosting.bins)
         return ModelInput(table.features, categories=categories)
 
 
@@ -77,25 +96,42 @@ class Run:
 SHUFFLED = Run(
     feature_sets.features_device_pairs,
     _shuffled_folds,
-    Boosting(learning_rate=0.05, max_trees=1000, max_depth=8, row_share=0.95, feature_share=0.6, min_rows_per_leaf=41),
+    SHUFFLED_FOLDS,
+    Boosting(0.05, max_trees=1000, max_depth=8, row_share=0.95, feature_share=0.6, min_rows_per_leaf=41, bins=63),
     use_categories=True,
 )
 SHUFFLED_FILLED = Run(
     feature_sets.features_freq_target,
     _shuffled_folds,
-    Boosting(learning_rate=0.048, max_trees=1000, max_depth=9, row_share=0.85, feature_share=0.85),
+    SHUFFLED_FOLDS,
+    Boosting(0.048, max_trees=1000, max_depth=9, row_share=0.85, feature_share=0.85, bins=256),
 )
 BY_MONTH = Run(
     feature_sets.features_client_groups,
     _month_folds,
-    Boosting(learning_rate=0.01, max_trees=10_000, max_depth=8, row_share=0.7, feature_share=0.7, patience=100),
+    GROUP_FOLDS,
+    Boosting(0.01, max_trees=10_000, max_depth=8, row_share=0.7, feature_share=0.7, patience=100, bins=255),
     use_categories=True,
 )
 BY_MONTH_FILLED = Run(
     feature_sets.features_client_groups,
     _month_folds,
-    Boosting(learning_rate=0.02, max_trees=5000, max_depth=12, row_share=0.8, feature_share=0.4, patience=200),
+    GROUP_FOLDS,
+    Boosting(0.02, max_trees=5000, max_depth=12, row_share=0.8, feature_share=0.4, patience=200, bins=256),
 )
+RUNS = {
+    "shuffled_folds": SHUFFLED,
+    "shuffled_filled": SHUFFLED_FILLED,
+    "month_folds": BY_MONTH,
+    "month_filled": BY_MONTH_FILLED,
+}
+
+# The settings that a search compares unless it is given others.
+CANDIDATES = {
+    "shallow": Boosting(0.2, max_trees=60, max_depth=3, bins=255),
+    "medium": Boosting(0.1, max_trees=40, max_depth=6, bins=255),
+    "deep": Boosting(0.05, max_trees=30, max_depth=9, bins=63),
+}
 
 
 def shuffled_fold_assign(spark: SparkSession, data_dir: str, n_folds: int = SHUFFLED_FOLDS) -> DataFrame:
@@ -108,75 +144,153 @@ def month_fold_assign(spark: SparkSession, data_dir: str, n_folds: int = GROUP_F
     return _month_folds(_labelled(spark, data_dir, SECONDS).withColumn(MONTH, month_index(F.col(SECONDS))), n_folds)
 
 
-def card_fold_assign(spark: SparkSession, data_dir: str, n_folds: int = GROUP_FOLDS) -> DataFrame:
+def card_fold_assign(
+    spark: SparkSession, data_dir: str, n_folds: int = GROUP_FOLDS, placed_per_fold: int = PLACED_PER_FOLD
+) -> DataFrame:
     """The labelled train rows in balanced folds that never divide a card."""
-    return with_group_folds(_labelled(spark, data_dir, "card1"), "card1", n_folds).select(ID, "card1", FOLD)
+    folded = with_group_folds(_labelled(spark, data_dir, "card1"), "card1", n_folds, placed_per_fold=placed_per_fold)
+    return folded.select(ID, "card1", FOLD)
 
 
 def train_shuffled_folds(
-    spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train on the device features with categories in shuffled folds; save models, importances and the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = SHUFFLED.train(spark, data_dir, max_trees, output_dir)
+    table, trained = SHUFFLED.adjusted(spark, max_trees, settings, n_folds).train(spark, data_dir, output_dir)
     trained.models.save(spark, f"{output_dir}/models")
     write_csv(trained.models.importances(spark).drop("fold_splits").coalesce(1), f"{output_dir}/importances")
     return deliver(trained, table.test, output_dir)
 
 
 def train_shuffled_filled(
-    spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train on the frequency features as plain numbers in shuffled folds, and write the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = SHUFFLED_FILLED.train(spark, data_dir, max_trees, output_dir)
+    table, trained = SHUFFLED_FILLED.adjusted(spark, max_trees, settings, n_folds).train(spark, data_dir, output_dir)
     return deliver(trained, table.test, output_dir)
 
 
 def train_month_folds(
     spark: SparkSession,
     data_dir: str,
-    max_trees: int | None = TRIAL_TREES,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
     save_models: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train on the client features with categories in month folds, stopping early, and write the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = BY_MONTH.train(spark, data_dir, max_trees, output_dir)
+    table, trained = BY_MONTH.adjusted(spark, max_trees, settings, n_folds).train(spark, data_dir, output_dir)
     if save_models:
         trained.models.save(spark, f"{output_dir}/models")
     return deliver(trained, table.test, output_dir)
 
 
 def train_month_filled(
-    spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train deep trees on the client features as plain numbers in month folds, and write the submission."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = BY_MONTH_FILLED.train(spark, data_dir, max_trees, output_dir)
+    table, trained = BY_MONTH_FILLED.adjusted(spark, max_trees, settings, n_folds).train(spark, data_dir, output_dir)
     return deliver(trained, table.test, output_dir)
 
 
 def feature_importance_top(
-    spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES, top: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
+    top: int = 50,
 ) -> DataFrame:
     """The features on which the models of `train_shuffled_folds` split most often."""
-    _, trained = SHUFFLED.train(spark, data_dir, max_trees, new_folder(spark, "training"))
+    chosen = SHUFFLED.adjusted(spark, max_trees, settings, n_folds)
+    _, trained = chosen.train(spark, data_dir, new_folder(spark, "training"))
     return trained.models.importances(spark, top)
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES) -> DataFrame:
-    """Per fold of `train_month_folds`, the training and validation AUC after each tree, and the best number of them."""
-    _, trained = BY_MONTH.train(spark, data_dir, max_trees, new_folder(spark, "training"), trace_training=True)
+def early_stopping_curve(
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
+    run: str = "month_folds",
+) -> DataFrame:
+    """Per fold of one of the `RUNS`, the training and validation AUC after each tree, and the best number of them."""
+    chosen = RUNS[run].adjusted(spark, max_trees, settings, n_folds)
+    _, trained = chosen.train(spark, data_dir, new_folder(spark, "training"), trace_training=True)
     return trained.curve_report()
 
 
+def learner_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Mapping[str, Boosting | Mapping[str, Any]] | None = None,
+    n_folds: int = 5,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Cross-validate named learner settings on the same shuffled folds, trace their AUC by round, and rank them.
+
+    The features are the card groups, unless `data_dir` holds a feature table. A candidate's `mean_auc` is that of its
+    last round on the held-out rows. The winner is saved as `best_settings.json`, which any run takes as `settings`.
+    """
+    output_dir = output_dir or new_folder(spark, "search")
+    runs = {}
+    for name, settings in (candidates or CANDIDATES).items():
+        boosting = settings if isinstance(settings, Boosting) else Boosting(**settings)
+        runs[name] = Run(feature_sets.features_card_groups, _shuffled_folds, n_folds, boosting)
+    features_dir = next(iter(runs.values())).feature_table(spark, data_dir, output_dir).path
+
+    def trace(run: Run) -> Sequence[AucCurve]:
+        return run.train(spark, features_dir, output_dir, trace_training=True)[1].curves
+
+    curves = dict(zip(runs, in_parallel(spark, trace, runs.values()), strict=True))
+    last_aucs = {name: [one.valid_auc[-1] for one in curves[name] if one.valid_auc[-1] is not None] for name in runs}
+    mean_auc = {name: fmean(aucs) for name, aucs in last_aucs.items() if aucs}
+    ranking = sorted(runs, key=lambda name: (-mean_auc.get(name, -1), name))
+    write_json(spark, f"{output_dir}/best_settings.json", asdict(runs[ranking[0]].boosting))
+    return small_table(
+        spark,
+        [
+            (name, fold, curve.n_train, curve.n_valid, curve.train_auc, curve.valid_auc, mean_auc.get(name), place)
+            for place, name in enumerate(ranking, start=1)
+            for fold, curve in enumerate(curves[name])
+        ],
+        "candidate string, fold int, n_train bigint, n_valid bigint, train_auc array<double>, valid_auc array<double>,"
+        " mean_auc double, place int",
+    )
+
+
 def score_saved_models(
-    spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Save the models of `train_shuffled_filled`, score test from the files, and show that saving changed nothing."""
     output_dir = output_dir or new_folder(spark, "training")
-    table, trained = SHUFFLED_FILLED.train(spark, data_dir, max_trees, output_dir)
+    table, trained = SHUFFLED_FILLED.adjusted(spark, max_trees, settings, n_folds).train(spark, data_dir, output_dir)
     trained.models.save(spark, f"{output_dir}/models")
     before = trained.models.score(table.test, [ID]).select(ID, F.col("score").alias("score_before_save"))
     return score_stored_features(spark, table.path, f"{output_dir}/models", output_dir).join(before, ID)

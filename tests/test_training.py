@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,11 +13,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.models import boosting as boosting_module
 from riskloom.models import cross_validation
-from riskloom.models.boosting import HELD_OUT, AucCurve, Boosting, first_trees, fit_boosted, split_counts
+from riskloom.models.boosting import HELD_OUT, AucCurve, Boosting, fit_boosted, refit_sizes, some_trees, split_counts
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.ensemble import FoldModels
-from riskloom.models.inputs import ModelInput, common_categories
+from riskloom.models.inputs import ModelInput, small_domains
 from riskloom.operators.folds import with_shuffled_folds
 from riskloom.plans import feature_sets, training
 from riskloom.plans.training_sql import MONTH_FOLDS
@@ -24,10 +27,15 @@ from tests.support import configured, pairwise_auc, query
 
 QUICK = Boosting(learning_rate=0.3, max_trees=6, max_depth=3, row_share=0.8, feature_share=1, min_rows_per_leaf=5)
 INPUTS = ModelInput(["signal", "noise", "shop"])
+FEW_TREES = 15
 
 
 @pytest.fixture(scope="module")
 def payments(spark):
+    return made_up_payments(spark)
+
+
+def made_up_payments(spark):
     """The label follows `signal`, with a fifth of the labels flipped."""
     return spark.range(900, numPartitions=2).selectExpr(
         f"id AS {ID}",
@@ -54,7 +62,7 @@ def read_parts(folder: Path) -> pd.DataFrame:
 def test_run_predicts_held_out_rows_and_writes_its_submission(
     spark, sample_dir, tmp_path, job, assign_folds, saves_models
 ):
-    scores = job(spark, sample_dir, output_dir=str(tmp_path)).toPandas().set_index(ID).sort_index()
+    scores = job(spark, sample_dir, FEW_TREES, output_dir=str(tmp_path)).toPandas().set_index(ID).sort_index()
     train, test = (scores[scores.split == split] for split in ("train", "test"))
     folds = assign_folds(spark, sample_dir).toPandas().set_index(ID).fold
     assert train.fold.to_dict() == folds.to_dict() and train.fold_scores.isna().all()
@@ -76,7 +84,7 @@ def test_run_predicts_held_out_rows_and_writes_its_submission(
 
 
 def test_importances_are_ranked_split_counts(spark, sample_dir):
-    top = training.feature_importance_top(spark, sample_dir).orderBy("place").collect()
+    top = training.feature_importance_top(spark, sample_dir, FEW_TREES).orderBy("place").collect()
     assert [row.place for row in top] == list(range(1, 51))
     assert top == sorted(top, key=lambda row: (-row.importance, row.feature))
     assert len({row.feature for row in top} - {"split", ID, LABEL}) == 50
@@ -85,7 +93,7 @@ def test_importances_are_ranked_split_counts(spark, sample_dir):
 
 
 def test_curves_cover_the_month_folds(spark, sample_dir):
-    curves = training.early_stopping_curve(spark, sample_dir).orderBy("fold").collect()
+    curves = training.early_stopping_curve(spark, sample_dir, FEW_TREES).orderBy("fold").collect()
     sizes = query(sample_dir, MONTH_FOLDS).fold.value_counts().sort_index()
     assert [(curve.n_valid, curve.n_train) for curve in curves] == [(size, sizes.sum() - size) for size in sizes]
     for curve in curves:
@@ -96,14 +104,16 @@ def test_curves_cover_the_month_folds(spark, sample_dir):
 
 def test_saving_changes_no_score_and_a_stored_feature_table_is_not_built_again(spark, sample_dir, tmp_path):
     feature_sets.features_freq_target(spark, sample_dir, f"{tmp_path}/stored")
-    scores = training.score_saved_models(spark, f"{tmp_path}/stored", output_dir=str(tmp_path)).toPandas()
+    scores = training.score_saved_models(spark, f"{tmp_path}/stored", FEW_TREES, output_dir=str(tmp_path)).toPandas()
     assert not (tmp_path / "features").exists()
     assert len(scores) == len(query(sample_dir, f"SELECT {ID} FROM test_transaction"))
     assert (scores.score == scores.score_before_save).all() and scores.score.nunique() > 1
     assert read_parts(tmp_path / "fold_predictions").shape == (len(scores), 3)
 
 
-def test_early_stopping_equals_checking_after_every_tree(spark, payments):
+def test_early_stopping_equals_checking_after_every_tree(spark, payments, monkeypatch):
+    monkeypatch.setattr(boosting_module, "ROUNDS_PER_BLOCK", 2)
+    monkeypatch.setattr(boosting_module, "refit_sizes", lambda _: [1, 2, 24])
     rows = payments.select(LABEL, (F.col(ID) % 3 == 0).alias(HELD_OUT), INPUTS.vector())
     boosting = replace(QUICK, max_trees=24, patience=2)
     model, curve = fit_boosted(rows, boosting, trace_training=True)
@@ -111,14 +121,14 @@ def test_early_stopping_equals_checking_after_every_tree(spark, payments):
     unstopped = boosting.learner(boosting.max_trees).fit(rows.where(~F.col(HELD_OUT)))
     valid, train = [], []
     while not valid or len(valid) - (np.argmax(valid) + 1) < boosting.patience:
-        shorter = FoldModels(INPUTS, [first_trees(spark, unstopped, len(valid) + 1)])
+        shorter = FoldModels(INPUTS, [some_trees(spark, unstopped, range(len(valid) + 1))])
         scores = shorter.score_vectors(rows).select(HELD_OUT, LABEL, "score").toPandas()
         for aucs, side in ((valid, scores[scores[HELD_OUT]]), (train, scores[~scores[HELD_OUT]])):
             aucs.append(pairwise_auc(side[LABEL], side.score))
     assert len(valid) < boosting.max_trees
     assert (curve.valid_auc, curve.train_auc) == (pytest.approx(valid), pytest.approx(train))
     assert model.getNumTrees == curve.best_round == np.argmax(valid) + 1
-    assert sum(split_counts(model).values()) == (model.totalNumNodes - model.getNumTrees) // 2
+    assert sum(split_counts(spark, model).values()) == (model.totalNumNodes - model.getNumTrees) // 2
 
 
 def test_a_gain_after_patience_has_run_out_comes_too_late():
@@ -139,7 +149,7 @@ def test_out_of_fold_scores_have_not_seen_their_own_label(payments):
 
 def test_one_split_separates_scattered_categories(spark, payments, tmp_path):
     rows = payments.withColumn(LABEL, F.col(ID) % 2)
-    inputs = ModelInput(["shop", "noise"], categories=common_categories(rows, ["shop"], bins=32, min_rows=5))
+    inputs = ModelInput(["shop", "noise"], categories=small_domains(rows, ["shop"], bins=32))
     stumps = replace(QUICK, max_depth=1, max_trees=2, patience=1)
     trained = cross_validate(rows, with_shuffled_folds(rows, 2), inputs, stumps)
     assert [curve.best_auc for curve in trained.curves] == [1.0, 1.0]
@@ -154,11 +164,60 @@ def test_one_split_separates_scattered_categories(spark, payments, tmp_path):
         loaded.score(unseen.drop("noise"), [ID])
 
 
-def test_the_seed_repeats_a_model_however_the_rows_are_divided(payments):
-    def scores(rows):
-        return sorted(cross_validate(rows, with_shuffled_folds(rows, 2), INPUTS, QUICK).train_scores().collect())
-
-    assert scores(payments) == scores(payments.repartition(5))
+def test_a_signal_in_the_rarest_values_is_learned_from_small_and_large_domains(spark):
+    # Half of the rows share 30 values and are never positive. The label shows only among the many rare values.
+    rows = spark.range(6000).selectExpr(
+        f"id AS {ID}",
+        "if(id < 3000, id % 30, 30 + id % 200) AS small",
+        "if(id < 3000, id % 30, 1000 * (1 + id % 2) + id % 600) AS large",
+        f"bigint(id >= 3000 AND id % 2 = 1) AS {LABEL}",
+    )
+    categories = small_domains(rows, ["small", "large"], bins=255)
+    assert categories == {"small": list(range(230))}
+    for feature in ("small", "large"):
+        inputs, one_tree = ModelInput([feature], categories=categories), replace(QUICK, max_trees=1)
+        trained = cross_validate(rows, with_shuffled_folds(rows, 2), inputs, one_tree, trace_training=True)
+        assert min(curve.best_auc for curve in trained.curves) > 0.98
+
+
+def scores_from_three_partitions(payments) -> list[float]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cross_validation, "_MIN_VALUES_PER_PARTITION", 900)
+        trained = cross_validate(payments, with_shuffled_folds(payments, 2), INPUTS, replace(QUICK, max_trees=2))
+    assert trained.vectors.rdd.getNumPartitions() == 3
+    return [row.score for row in sorted(trained.train_scores().collect())]
+
+
+def test_the_seed_repeats_a_model_whatever_the_cores_and_however_the_rows_are_divided(payments):
+    script = (
+        "from riskloom.session import build_session; from tests import test_training as t;"
+        "print(t.scores_from_three_partitions(t.made_up_payments(build_session('local[1]'))))"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], timeout=600)
+    assert scores_from_three_partitions(payments.repartition(5)) == pytest.approx(json.loads(printed.splitlines()[-1]))
+
+
+def test_a_run_keeps_its_recipe_unless_the_caller_changes_it(spark):
+    recipes = [run.adjusted(spark, None).boosting for run in training.RUNS.values()]
+    assert [(one.max_trees, one.bins) for one in recipes] == [(1000, 63), (1000, 256), (10_000, 255), (5000, 256)]
+    assert list(map(refit_sizes, recipes)) == [[1000], [1000], [156, 625, 2500, 10_000], [312, 1250, 5000]]
+    changed = training.SHUFFLED.adjusted(spark, 7, {"learning_rate": 0.3}, n_folds=4)
+    assert (changed.boosting, changed.n_folds) == (replace(recipes[0], max_trees=7, learning_rate=0.3), 4)
+
+
+def test_a_search_ranks_the_callers_settings_and_hands_on_the_best(spark, sample_dir, tmp_path):
+    better = Boosting(0.2, max_trees=4, max_depth=5, bins=32)
+    candidates = {"a_stump": {"learning_rate": 0.1, "max_trees": 1, "max_depth": 1}, "better": better}
+    found = sorted(training.learner_settings_search(spark, sample_dir, candidates, 2, str(tmp_path)).collect())
+    assert [(row.candidate, row.fold, len(row.train_auc), len(row.valid_auc), row.place) for row in found] == [
+        ("a_stump", 0, 1, 1, 2),
+        ("a_stump", 1, 1, 1, 2),
+        ("better", 0, 4, 4, 1),
+        ("better", 1, 4, 4, 1),
+    ]
+    assert found[0].n_valid == found[1].n_train == found[2].n_valid and found[0].n_valid - found[0].n_train in (0, 1)
+    assert 0.8 <= found[2].mean_auc == pytest.approx((found[2].valid_auc[-1] + found[3].valid_auc[-1]) / 2)
+    assert training.BY_MONTH.adjusted(spark, None, f"{tmp_path}/best_settings.json").boosting == better
 
 
 @pytest.mark.parametrize(("values_per_partition", "partitions"), [(10**6, 1), (100, 3)])
