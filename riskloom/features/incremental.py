@@ -7,23 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.keys import CLIENT_SOURCES, client_uid
-from riskloom.operators.frames import small_table, union_all
 from riskloom.operators.running import numbered
 from riskloom.schema import AMOUNT, ID
-from riskloom.sources.steps import StepTable
+from riskloom.sources.steps import MergeableTable, StepTable
 
 CLIENT_STATS_SOURCES = (*CLIENT_SOURCES, AMOUNT, "p_emaildomain")
 
 _ENTRY = ["column_name", "text_value"]
 _DICTIONARY = "column_name string, text_value string, code bigint, added_in int"
 
-# `n` counts the amounts, and `squares` sums their squared distances from `mean`.
-_CLIENT_STATE = "uid string, domain string, n_rows bigint, n bigint, mean double, squares double"
-
 
 def first_ids(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per `column_name` and non-null `text_value` of some text columns, and per group of `by`, the `first_id`."""
@@ -51,61 +47,55 @@ def extend_dictionary(dictionary: StepTable, step: str, values: DataFrame, added
     dictionary.write(step, placed.select(*_ENTRY, code.alias("code"), F.lit(added_in).cast("int").alias("added_in")))
 
 
-def merge_client_stats(state: StepTable, step: str, transactions: DataFrame) -> None:
-    """Update the stored clients with new transactions, and insert the clients that are new.
+def client_state(table: StepTable, fold_every: int) -> MergeableTable:
+    """Stored client statistics: a row of moments per client, where `domain` is null, and a row per mail domain it used.
 
-    The state has one row of moments per client, where `domain` is null, and one row per mail domain it has used.
     Keeping domains as rows lets the distinct count stay exact however many a client has.
     """
-    finished = state.steps()
-    if step in finished:
-        return
+    return MergeableTable(table, _pooled, fold_every)
+
+
+def merge_client_stats(state: MergeableTable, step: str, transactions: DataFrame) -> None:
+    """Take new transactions into the statistics. Only their own clients are shuffled and written.
+
+    `n` counts the amounts, and `squares` sums their squared distances from `mean`. Equal amounts are recognised by
+    their extremes, so that their deviation stays exactly 0.
+    """
     uid = client_uid(*map(F.col, CLIENT_SOURCES)).alias("uid")
     entries = F.expr(f"stack(2, true, {AMOUNT}, NULL, false, NULL, p_emaildomain) AS (is_payment, amount, domain)")
     added = transactions.select(uid, AMOUNT, "p_emaildomain").select("uid", entries)
-    stored = state.latest(_CLIENT_STATE) if finished else small_table(state.spark, [], _CLIENT_STATE)
-    state.write(step, _pooled(stored, added.where("is_payment OR domain IS NOT NULL")))
+    moments = """struct(
+        count(amount) AS n,
+        if(min(amount) < max(amount), avg(amount), min(amount)) AS mean,
+        if(min(amount) < max(amount), var_pop(amount) * count(amount), 0) AS squares)"""
+    per_client = added.where("is_payment OR domain IS NOT NULL").groupBy("uid", "domain")
+    state.add(step, per_client.agg(F.count_if("is_payment").alias("n_rows"), F.expr(moments).alias("amounts")))
 
 
-def stored_client_stats(state: StepTable) -> DataFrame:
+def stored_client_stats(state: MergeableTable) -> DataFrame:
     """Per client: its transactions, the mean and deviation of their amounts, and its distinct mail domains."""
     return (
-        state.latest(_CLIENT_STATE)
+        _pooled(state.pieces())
         .groupBy("uid")
         .agg(
             F.max("n_rows").alias("n_rows"),
-            F.max("mean").alias("amount_mean"),
-            F.max(F.expr("if(n > 1, sqrt(squares / (n - 1)), NULL)")).alias("amount_std"),
+            F.max("amounts.mean").alias("amount_mean"),
+            F.max(F.expr("if(amounts.n > 1, sqrt(amounts.squares / (amounts.n - 1)), NULL)")).alias("amount_std"),
             F.count("domain").alias("n_domains"),
         )
     )
 
 
-def _pooled(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The new state, from one shuffle. Moments are pooled as in Chan, Golub and LeVeque (1979).
+def _pooled(pieces: DataFrame) -> DataFrame:
+    """One row per client and domain. The moments of its few pieces are pooled as in Chan, Golub and LeVeque (1979)."""
 
-    Equal amounts are recognised by their extremes, so that their deviation stays exactly 0.
-    """
-    sides = [
-        "coalesce(max(n_rows), 0) + count_if(is_payment) AS n_rows",
-        "coalesce(max(n), 0) AS old_n",
-        "max(mean) AS old_mean",
-        "coalesce(max(squares), 0) AS old_squares",
-        "count(amount) AS new_n",
-        "if(min(amount) < max(amount), avg(amount), min(amount)) AS new_mean",
-        "if(min(amount) < max(amount), var_pop(amount) * count(amount), 0) AS new_squares",
-    ]
-    gap, new_share = "(new_mean - old_mean)", "try_divide(new_n, old_n + new_n)"
-    return (
-        union_all([stored, added])
-        .groupBy("uid", "domain")
-        .agg(*map(F.expr, sides))
-        .selectExpr(
-            "uid",
-            "domain",
-            "n_rows",
-            "old_n + new_n AS n",
-            f"coalesce(old_mean + {gap} * {new_share}, old_mean, new_mean) AS mean",
-            f"old_squares + new_squares + coalesce({gap} * {gap} * old_n * {new_share}, 0) AS squares",
+    def pool(old: Column, new: Column) -> Column:
+        gap, new_share = new["mean"] - old["mean"], F.try_divide(new["n"], old["n"] + new["n"])
+        return F.struct(
+            (old["n"] + new["n"]).alias("n"),
+            F.coalesce(old["mean"] + gap * new_share, old["mean"], new["mean"]).alias("mean"),
+            (old["squares"] + new["squares"] + F.zeroifnull(gap * gap * old["n"] * new_share)).alias("squares"),
         )
-    )
+
+    amounts = F.aggregate(F.collect_list("amounts"), F.expr("struct(0L n, double(NULL) mean, 0D squares)"), pool)
+    return pieces.groupBy("uid", "domain").agg(F.sum("n_rows").alias("n_rows"), amounts.alias("amounts"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.incremental import (
     CLIENT_STATS_SOURCES,
+    client_state,
     extend_dictionary,
     first_ids,
     merge_client_stats,
@@ -34,9 +35,11 @@ def label_dictionary_extend(spark: SparkSession, data_dir: str, output_dir: str
     return dictionary.read()
 
 
-def client_stats_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def client_stats_refresh(
+    spark: SparkSession, data_dir: str, fold_every: int = 12, output_dir: str | None = None
+) -> DataFrame:
     """Store train's client statistics, then merge in each test month using only the stored table and that month."""
-    state = StepTable(spark, f"{output_dir or new_folder(spark, 'clients')}/clients")
+    state = client_state(StepTable(spark, f"{output_dir or new_folder(spark, 'clients')}/clients"), fold_every)
     merge_client_stats(state, TRAIN, read_table(spark, data_dir, "train_transaction", *CLIENT_STATS_SOURCES))
 
     test = read_table(spark, data_dir, "test_transaction", *CLIENT_STATS_SOURCES)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.storage import matching_paths
 
+_TOTAL = "-total"
+
 
 @dataclass(frozen=True)
 class StepTable:
@@ -49,3 +51,34 @@ class StepTable:
         """The folder of each finished step, which is named `SEQUENCE.STEP.ATTEMPT`."""
         folders = [marker.rpartition("/")[0] for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
         return {folder.rpartition("/")[2].partition(".")[2].rpartition(".")[0]: folder for folder in folders}
+
+
+@dataclass(frozen=True)
+class MergeableTable:
+    """Aggregates that grow step by step. `merge` turns any pieces of them into one row per key.
+
+    A step stores only its own aggregates, so its cost does not grow with the table. Every `fold_every` steps the
+    merged total is stored instead, which bounds the pieces that a reader has to merge.
+    """
+
+    table: StepTable
+    merge: Callable[[DataFrame], DataFrame]
+    fold_every: int
+
+    def add(self, step: str, aggregates: DataFrame) -> None:
+        """Take in the aggregates of a step, unless that step has finished before."""
+        finished = self.table.steps()
+        if step in finished or step + _TOTAL in finished:
+            return
+        if len(_since_last_total(finished)) < self.fold_every:
+            self.table.write(step, aggregates)
+        else:
+            self.table.write(step + _TOTAL, self.merge(aggregates.unionByName(self.pieces())))
+
+    def pieces(self) -> DataFrame:
+        """The last total and what has been added since: at most `fold_every` rows per key."""
+        return self.table.read(_since_last_total(self.table.steps()))
+
+
+def _since_last_total(steps: list[str]) -> list[str]:
+    return steps[max((place for place, step in enumerate(steps) if step.endswith(_TOTAL)), default=0) :]

@@ -9,19 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.sources.steps import StepTable
-
-_TOTAL = "total"
-_ADDITION = "addition"
+from riskloom.sources.steps import MergeableTable, StepTable
 
 
 @dataclass(frozen=True)
 class RunningCounts:
-    """How often each value of some columns has occurred.
-
-    A batch stores only its own counts, so its cost does not grow with the table. Every `fold_every` batches it stores
-    the totals instead, which keeps the number of pieces that a reader adds up small.
-    """
+    """How often each value of some columns has occurred. A batch stores only its own counts; see `MergeableTable`."""
 
     spark: SparkSession
     folder: str
@@ -30,7 +23,7 @@ class RunningCounts:
 
     def start_from(self, history: DataFrame) -> None:
         """Count the transactions from before the stream, unless that has been done."""
-        self._table.write(f"history-{_TOTAL}", self._counts(history, streamed=False))
+        self._table.add("history", self._counts(history, streamed=False))
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         """A writer that adds each batch to the stored counts."""
@@ -39,28 +32,17 @@ class RunningCounts:
 
     def counts(self) -> DataFrame:
         """Per column and non-null value: its rows, those of them that were streamed, and its share of all rows."""
-        pieces = self._table.read(self._current_steps())
+        pieces = self._table.pieces()
         # Null is counted like a value, so the counts of any one column add up to all rows.
         all_rows = pieces.where(F.col("column_name") == self.columns[0]).agg(F.sum("n_rows")).scalar()
         return _added_up(pieces.dropna()).withColumn("share", F.col("n_rows") / all_rows)
 
     @property
-    def _table(self) -> StepTable:
-        return StepTable(self.spark, f"{self.folder}/counts")
-
-    def _current_steps(self) -> list[str]:
-        steps = self._table.steps()
-        return steps[max((place for place, step in enumerate(steps) if step.endswith(_TOTAL)), default=0) :]
+    def _table(self) -> MergeableTable:
+        return MergeableTable(StepTable(self.spark, f"{self.folder}/counts"), _added_up, self.fold_every)
 
     def _add(self, batch: DataFrame, number: int) -> None:
-        current = self._current_steps()
-        if any(step.startswith(f"batch-{number}-") for step in current):
-            return
-        counts = self._counts(batch, streamed=True)
-        if len(current) < self.fold_every:
-            self._table.write(f"batch-{number}-{_ADDITION}", counts)
-        else:
-            self._table.write(f"batch-{number}-{_TOTAL}", _added_up(counts.unionByName(self._table.read(current))))
+        self._table.add(f"batch-{number}", self._counts(batch, streamed=True))
 
     def _counts(self, rows: DataFrame, streamed: bool) -> DataFrame:
         as_text = rows.select(*[F.col(name).cast("string") for name in self.columns])

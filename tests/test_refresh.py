@@ -10,7 +10,7 @@ import pytest
 
 from riskloom.plans import refresh, refresh_sql
 from tests.awkward_tables import DAY, write_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, query
 
 NOVEMBER_2018 = 336 * DAY
 
@@ -36,3 +36,13 @@ def test_a_later_run_continues_without_the_earlier_transactions(spark, awkward_d
     stored = sorted((tmp_path / "state").rglob("*"))
     assert_matches_sql(job(spark, awkward_dir, output_dir=state), awkward_dir, sql, key)
     assert sorted((tmp_path / "state").rglob("*")) == stored
+
+
+def test_a_month_writes_only_its_own_clients_until_the_pieces_are_folded(spark, awkward_dir, tmp_path):
+    refresh.client_stats_refresh(spark, awkward_dir, output_dir=f"{tmp_path}/pieces")
+    months = [pq.read_table(folder)["n_rows"] for folder in tmp_path.glob("pieces/clients/*.month-*")]
+    assert sum(pc.sum(n_rows).as_py() for n_rows in months) == len(query(awkward_dir, "FROM test_transaction"))
+
+    folded = refresh.client_stats_refresh(spark, awkward_dir, fold_every=2, output_dir=f"{tmp_path}/folded")
+    assert list(tmp_path.glob("folded/clients/*-total.*"))
+    assert_matches_sql(folded, awkward_dir, refresh_sql.CLIENT_TOTALS, ["uid"])
