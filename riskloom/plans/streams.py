@@ -1,6 +1,6 @@
 """The streaming jobs, run over the stored tables until these are used up.
 
-Run a job again on the same `output_dir` to resume it.
+The tables are streamed where they lie. Run a job again on the same `output_dir` to take in the files added since.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from riskloom.models.cross_validation import cross_validate
 from riskloom.models.ensemble import FoldModels
 from riskloom.models.inputs import ModelInput
 from riskloom.plans.feature_sets import FILL_MARKER
-from riskloom.plans.training import SHUFFLED_FILLED, TRIAL_TREES, shuffled_fold_assign
+from riskloom.plans.training import SHUFFLED_FILLED, Settings, shuffled_fold_assign
 from riskloom.schema import AMOUNT, ID, LABEL, SECONDS, SPLIT, TRAIN, TRANSACTION, numeric_columns
 from riskloom.sources.tables import read_table
 from riskloom.storage import new_folder
 from riskloom.streaming.counts import RunningCounts
-from riskloom.streaming.feeds import drain, replay_in_arrival_order, replay_in_batches, stream_table
+from riskloom.streaming.feeds import MAX_BATCH_BYTES, drain, stream_table
 from riskloom.streaming.identity_merge import IdentityMerge
 from riskloom.streaming.monitoring import DailyFillMonitor
 from riskloom.streaming.serving import StreamEncoder, StreamScorer
@@ -38,14 +38,12 @@ STREAM_FEATURES = (
 
 
 def stream_identity_merge(
-    spark: SparkSession, data_dir: str, deliveries: int = 3, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, batch_bytes: int = MAX_BATCH_BYTES, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay both feeds in order of arrival, and give each transaction line its first identity line within a day."""
+    """Follow both feeds of delivered lines, and give each transaction line its first identity line within a day."""
     folder = output_dir or new_folder(spark, "stream")
-    feeds = [read_table(spark, data_dir, name) for name in ("transaction_lines", "identity_lines")]
-    merge = IdentityMerge(spark, folder)
-    for arrived in replay_in_arrival_order(feeds, f"{folder}/inbox", deliveries):
-        drain(merge.writer(*arrived))
+    merge, feeds = IdentityMerge(spark, folder), ("transaction_lines", "identity_lines")
+    drain(merge.writer(*(stream_table(spark, data_dir, name, batch_bytes=batch_bytes) for name in feeds)))
     merge.flush()
     return merge.merged()
 
@@ -60,14 +58,19 @@ def stream_daily_nonnull(
 
 
 def stream_value_counts(
-    spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    transactions: DataFrame | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Count the values of six columns in train, then keep the counts current while test streams in."""
+    """Count six columns' values in train, and keep the counts current while test, or `transactions`, stream in."""
     folder = output_dir or new_folder(spark, "stream")
     counts = RunningCounts(spark, folder, COUNTED_COLUMNS)
     counts.start_from(read_table(spark, data_dir, "train_transaction", *COUNTED_COLUMNS))
-    test = replay_in_batches(spark, data_dir, "test_transaction", COUNTED_COLUMNS, batches, f"{folder}/inbox")
-    drain(counts.writer(test))
+    if transactions is None:
+        transactions = stream_table(spark, data_dir, "test_transaction", *COUNTED_COLUMNS, batch_bytes=batch_bytes)
+    drain(counts.writer(transactions))
     return counts.counts()
 
 
@@ -85,14 +88,20 @@ def stream_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def stream_score(
-    spark: SparkSession, data_dir: str, max_trees: int | None = TRIAL_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_trees: int | None = None,
+    settings: Settings | None = None,
+    n_folds: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train and save fold models on the raw numeric columns, then score delivered lines with the saved models."""
     folder = output_dir or new_folder(spark, "stream")
     if not FoldModels.is_saved(spark, f"{folder}/models"):
         inputs = ModelInput(numeric_columns(TRANSACTION, ID, LABEL, SECONDS), FILL_MARKER)
-        train, folds = read_table(spark, data_dir, "train_transaction"), shuffled_fold_assign(spark, data_dir)
-        trained = cross_validate(train, folds, inputs, SHUFFLED_FILLED.boosting.limited_to(max_trees))
+        run = SHUFFLED_FILLED.adjusted(spark, max_trees, settings, n_folds)
+        folds = shuffled_fold_assign(spark, data_dir, run.n_folds)
+        trained = cross_validate(read_table(spark, data_dir, "train_transaction"), folds, inputs, run.boosting)
         trained.models.save(spark, f"{folder}/models")
 
     scorer = StreamScorer(spark, folder, FoldModels.load(spark, f"{folder}/models"))

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.operators.frames import union_all
-from riskloom.schema import DELIVERED_LINE, ID, ddl
-from riskloom.sources.steps import StepTable
-from riskloom.sources.tables import read_table, table_path, table_schema
-from riskloom.storage import exists, read_json, write_json
+from riskloom.schema import ddl
+from riskloom.sources.tables import table_path, table_schema
 
 # A backlog is worked off in batches of at most this many bytes of input files.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -24,46 +19,16 @@ def stream_folder(spark: SparkSession, path: str, layout: Mapping[str, str]) ->
     return spark.readStream.schema(ddl(layout)).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """A table of a data folder as a stream, read where it lies. If columns are named, only the id and those."""
-    reader = spark.readStream.schema(table_schema(name, *columns)).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(_table_pattern(data_dir, name))
-
-
-def replay_in_batches(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int, inbox: str
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *columns: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """A table as a stream of about that many batches.
-
-    A batch takes whole files, so a table of too few is first divided into the folder `inbox`, unless that was done.
-    """
-    rows, path = read_table(spark, data_dir, name, *columns), _table_pattern(data_dir, name)
-    if len(rows.inputFiles()) < batches:
-        divided = StepTable(spark, inbox)
-        divided.write("all", rows.repartition(batches, ID))
-        path = divided.folders()["all"]
-    files_per_batch = max(len(rows.inputFiles()) // batches, 1)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def replay_in_arrival_order(feeds: Sequence[DataFrame], inbox: str, deliveries: int) -> Iterator[list[DataFrame]]:
-    """Deliver tables of lines to a folder in slices of `received_at`, and yield their streams after each delivery.
+    """A table of a data folder as a stream, read where it lies. If columns are named, only the id and those.
 
-    A replay that is started again on the same folder delivers no slice twice.
+    A batch takes whole files, the oldest first and at least one. The checkpoint remembers which have been read.
     """
-    spark = feeds[0].sparkSession
-    moment = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01', received_at)")
-    if not exists(spark, f"{inbox}/cuts.json"):
-        moments = union_all(lines.select(moment.alias("moment")) for lines in feeds)
-        shares = [part / deliveries for part in range(1, deliveries)]
-        write_json(spark, f"{inbox}/cuts.json", moments.approxQuantile("moment", shares, 0.01))
-    cuts = [float("-inf"), *read_json(spark, f"{inbox}/cuts.json"), float("inf")]
-
-    copies = [StepTable(spark, f"{inbox}/feed-{number}") for number in range(len(feeds))]
-    for delivery, (start, end) in enumerate(pairwise(cuts)):
-        for copy, lines in zip(copies, feeds, strict=True):
-            copy.write(f"delivery-{delivery}", lines.where((start < moment) & (moment <= end)))
-        yield [stream_folder(spark, f"{copy.path}/*", DELIVERED_LINE) for copy in copies]
+    reader = spark.readStream.schema(table_schema(name, *columns)).option("maxBytesPerTrigger", batch_bytes)
+    # By default, Spark passes over a new file whose time stamp is a week older than the newest.
+    return reader.option("maxFileAge", "36500d").parquet(_table_pattern(data_dir, name))
 
 
 def appending_to(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:

@@ -3,15 +3,18 @@
 Spark's own join of two streams does not fit: it emits every pair of lines of an id where only the first partner is
 wanted, it keeps an id's lines in one task, and it cannot release its last rows when the feeds end. Here the lines that
 still wait lie in a table, and each batch settles those whose time is up with an as-of join that forms no pairs.
+
+Lines that no longer wait are moved to an archive, which is read only if a line comes out of order. Its id is then
+settled again, so the result never depends on how lines fall into batches or runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,9 +23,13 @@ from riskloom.operators.running import running_minimum
 from riskloom.schema import AMOUNT, ID, IDENTITY, TRANSACTION
 from riskloom.sources.lines import ARRIVAL_ORDER, LINE_KEY, good_lines
 from riskloom.sources.steps import StepTable
-from riskloom.storage import checkpoint_measured
+from riskloom.storage import checkpoint_counted, checkpoint_measured
 
 _MICROSECONDS = "timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', received_at)"
+_MICROSECOND = timedelta(microseconds=1)
+_NEVER = -(2**62)
+_SIDES = ("transaction", "identity")
+_CORRECTING = "-correcting"
 
 
 @dataclass(frozen=True)
@@ -30,14 +37,15 @@ class IdentityMerge:
     """The merge whose tables lie in `folder`.
 
     wait:     how far apart a transaction line and its partner may have been received.
-    disorder: how far a line may lag behind the latest of its feed. A transaction that lags more is still merged, but
-              its partner may have been forgotten.
+    disorder: how far a line usually lags behind the latest of its feed. One that lags more costs a scan of the archive.
+    silence:  how far one feed may fall behind the other before the merge goes on without it.
     """
 
     spark: SparkSession
     folder: str
     wait: timedelta = timedelta(hours=24)
     disorder: timedelta = timedelta(0)
+    silence: timedelta = timedelta(days=7)
     transaction_columns: Sequence[str] = (AMOUNT,)
     identity_columns: Sequence[str] = ("id_31", "devicetype", "deviceinfo")
 
@@ -55,51 +63,61 @@ class IdentityMerge:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/merged")
 
     def flush(self) -> None:
-        """Settle the transactions that still wait. Call it once both feeds have ended and the stream has stopped."""
-        if steps := self._waiting.steps():
-            self._settle(f"flush-{len(steps)}", None)
+        """Store the waiting transactions with their partners so far. They keep waiting, in case the feeds go on."""
+        for step in self._table("waiting").steps()[-1:]:
+            self._table("provisional").write(step, self._with_partners(self.waiting(), None))
 
     def merged(self) -> DataFrame:
-        """One row per settled transaction line, with the values of its partner."""
-        return self._merged.read()
+        """One row per settled transaction line, with the values of its partner. After `flush`, the waiting ones too."""
+        settled, provisional = self._table("merged"), self._table("provisional")
+        rows = settled.read()
+        if any(step.endswith(_CORRECTING) for step in settled.steps()):
+            rows = rows.groupBy(*LINE_KEY).agg(F.max_by(F.struct("*"), "step_no").alias("last")).select("last.*")
+        is_flushed = provisional.steps()[-1:] == self._table("waiting").steps()[-1:]
+        return rows.drop("step_no").unionByName(provisional.latest()) if is_flushed else rows.drop("step_no")
 
     def waiting(self) -> DataFrame:
         """The lines that are still remembered."""
-        return self._waiting.latest()
-
-    @property
-    def _merged(self) -> StepTable:
-        return StepTable(self.spark, f"{self.folder}/merged")
+        return self._table("waiting").latest()
 
-    @property
-    def _waiting(self) -> StepTable:
-        return StepTable(self.spark, f"{self.folder}/waiting")
+    def _table(self, name: str) -> StepTable:
+        return StepTable(self.spark, f"{self.folder}/{name}")
 
-    def _settle(self, step: str, batch: DataFrame | None) -> None:
-        """Merge what is due and store what has to wait. The second write finishes the step, so both can be repeated."""
-        finished = self._waiting.steps()
+    def _settle(self, step: str, batch: DataFrame) -> None:
+        """Merge what is due and store what has to wait. The last write finishes the step, so all can be repeated."""
+        finished = self._table("waiting").steps()
         if step in finished:
             return
-        parts = [*([self.waiting()] if finished else []), *([] if batch is None else [batch])]
-        # Copies share their time of arrival, so they always meet here while the first still waits.
+        parts = [batch.withColumn("is_new", F.lit(True)), *([self.waiting()] if finished else [])]
         lines, seen = checkpoint_measured(
-            union_all(parts).distinct(),
+            union_all(parts).groupBy(*batch.columns).agg(F.expr("count(is_new) = count(1) AS is_new")),
             n_lines="count(1)",
-            **{side: f"max(if({side} IS NULL, NULL, {_MICROSECONDS}))" for side in ("transaction", "identity")},
+            earliest_new=f"min(if(is_new, {_MICROSECONDS}, NULL))",
+            **{side: f"max(if({side} IS NULL, NULL, {_MICROSECONDS}))" for side in _SIDES},
+            **{f"old_{side}": f"max(if({side} IS NULL OR is_new, NULL, {_MICROSECONDS}))" for side in _SIDES},
         )
-        n_lines = seen.pop("n_lines")
-
-        def has_waited(duration: timedelta) -> Column:
-            if None in seen.values():
-                return F.lit(False)
-            return F.expr(_MICROSECONDS) < min(seen.values()) - (duration + self.disorder) // timedelta(microseconds=1)
-
-        is_identity = F.col("identity").isNotNull()
-        is_due = F.lit(True) if batch is None else has_waited(self.wait)
-        self._merged.write(step, self._with_partners(lines.where(is_identity | is_due), n_lines))
-        self._waiting.write(step, lines.where(~F.when(is_identity, has_waited(2 * self.wait)).otherwise(is_due)))
-
-    def _with_partners(self, lines: DataFrame, n_lines: int) -> DataFrame:
+        n_lines, arrival = seen["n_lines"], F.expr(_MICROSECONDS)
+        before, now = (self._complete_until(seen[prefix + side] for side in _SIDES) for prefix in ("old_", ""))
+        late_ids, lines = lines.where(F.col("is_new") & (arrival < before)).select(ID), lines.drop("is_new")
+        is_correcting = seen["earliest_new"] is not None and seen["earliest_new"] < before
+        if is_correcting:
+            recalled = self._table("archive").read().join(late_ids.distinct(), ID, "left_semi")
+            lines, n_lines = checkpoint_counted(lines.unionByName(recalled).distinct())
+
+        wait, is_identity = self.wait // _MICROSECOND, F.col("identity").isNotNull()
+        is_over = arrival + F.when(is_identity, 2 * wait).otherwise(wait) < now
+        settled = self._with_partners(lines.where(is_identity | is_over), n_lines)
+        settled = settled.withColumn("step_no", F.lit(len(finished)))
+        self._table("merged").write(step + _CORRECTING if is_correcting else step, settled)
+        self._table("archive").write(step, lines.where(is_over))
+        self._table("waiting").write(step, lines.where(~is_over))
+
+    def _complete_until(self, latest_of_feeds: Iterable[int | None]) -> int:
+        """The moment, in microseconds, before which no more lines are expected."""
+        slower, faster = sorted(_NEVER if latest is None else latest for latest in latest_of_feeds)
+        return max(slower, faster - self.silence // _MICROSECOND) - self.disorder // _MICROSECOND
+
+    def _with_partners(self, lines: DataFrame, n_lines: int | None) -> DataFrame:
         """For each transaction line, the first identity line of its id from `wait` before it to `wait` after it.
 
         Going back in time through an id's lines, with each transaction placed at the start of its span, the earliest

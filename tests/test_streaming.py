@@ -119,11 +119,50 @@ def test_counts_survive_restarts_and_folding(spark, awkward_dir, tmp_path):
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
     shutil.copy(f"{awkward_dir}/train_transaction.parquet", tmp_path)
-    list(deliveries(tmp_path / "test_transaction.parquet", pq.read_table(f"{awkward_dir}/test_transaction.parquet"), 6))
-    counts = streams.stream_value_counts(spark, str(tmp_path), batches=3, output_dir=f"{tmp_path}/job")
+    list(deliveries(tmp_path / "test_transaction.parquet", pq.read_table(f"{awkward_dir}/test_transaction.parquet"), 3))
+    counts = streams.stream_value_counts(spark, str(tmp_path), batch_bytes=1, output_dir=f"{tmp_path}/job")
     assert_matches_sql(counts, awkward_dir, streams_sql.VALUE_COUNTS, ["column_name", "text_value"])
     assert len(list(tmp_path.glob("job/checkpoints/counts/commits/[0-9]*"))) == 3
-    assert not (tmp_path / "job" / "inbox").exists()
+    assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["checkpoints", "counts"]
+
+
+def test_the_counting_job_takes_in_each_file_that_is_added_between_runs(spark, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/train_transaction.parquet", tmp_path)
+    test = pq.read_table(f"{awkward_dir}/test_transaction.parquet")
+    for inbox in deliveries(tmp_path / "test_transaction.parquet", test, 4):
+        counts = streams.stream_value_counts(spark, str(tmp_path), output_dir=f"{tmp_path}/job")
+        streamed = sum(row.n_streamed for row in counts.where("column_name = 'card1'").collect())
+        assert streamed == len(pq.read_table(inbox)["card1"].drop_null())
+    assert_matches_sql(counts, awkward_dir, streams_sql.VALUE_COUNTS, ["column_name", "text_value"])
+
+
+@pytest.mark.parametrize("order", ["received_at", "line_no"])
+def test_the_merging_job_equals_a_fresh_run_however_files_are_added(spark, awkward_dir, tmp_path, order):
+    names = ["transaction_lines.parquet", "identity_lines.parquet"]
+    feeds = [deliveries(tmp_path / name, pq.read_table(f"{awkward_dir}/{name}").sort_by(order), 4) for name in names]
+    so_far = shutil.copytree(awkward_dir, tmp_path / "so_far")
+    for inboxes in zip(*feeds, strict=True):
+        for name, inbox in zip(names, inboxes, strict=True):
+            pq.write_table(pq.read_table(inbox), so_far / name)
+        merged = streams.stream_identity_merge(spark, str(tmp_path), output_dir=f"{tmp_path}/job")
+        assert_matches_sql(merged, str(so_far), streams_sql.LINES_WITH_IDENTITY, LINE_KEY)
+
+
+def test_a_silent_feed_neither_stalls_the_merge_nor_loses_its_partners(spark, awkward_dir, tmp_path):
+    folders = [tmp_path / name for name in ("transaction_lines", "identity_lines")]
+    for folder in folders:
+        folder.mkdir()
+    sources = [stream_folder(spark, str(folder), DELIVERED_LINE) for folder in folders]
+    merge = IdentityMerge(spark, str(tmp_path / "job"), silence=timedelta(hours=1))
+    shutil.copy(f"{awkward_dir}/transaction_lines.parquet", folders[0])
+    drain(merge.writer(*sources))
+    arrivals = [row.received_at for row in merge.waiting().collect()]
+    assert merge.merged().count() > 0 and max(arrivals) - min(arrivals) <= timedelta(hours=25)
+
+    shutil.copy(f"{awkward_dir}/identity_lines.parquet", folders[1])
+    drain_with_a_crash(tmp_path / "job", lambda: [merge.writer(*sources)])
+    merge.flush()
+    assert_matches_sql(merge.merged(), awkward_dir, streams_sql.LINES_WITH_IDENTITY, LINE_KEY)
 
 
 def test_features_are_appended_once(spark, awkward_dir, tmp_path):
@@ -145,7 +184,7 @@ def test_a_resumed_stream_keeps_the_encoders_that_it_started_with(spark, awkward
 
 
 def test_streamed_scores_rank_new_payments_and_do_not_depend_on_batches(spark, sample_dir, tmp_path):
-    at_once = streams.stream_score(spark, sample_dir, output_dir=str(tmp_path / "first"))
+    at_once = streams.stream_score(spark, sample_dir, max_trees=15, output_dir=str(tmp_path / "first"))
     lines = query(sample_dir, f"SELECT file_name, line_no, received_at, status FROM ({PARSED_TRANSACTION_LINES})")
     scores = at_once.toPandas().merge(lines[lines.status == "ok"], "outer", list(LINE_KEY), validate="1:1")
     assert scores.score.between(0, 1).all() and scores.status.notna().all()
