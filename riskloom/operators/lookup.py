@@ -2,7 +2,7 @@
 
 How a lookup is joined follows from its measured size. A handful of entries become a literal map. A table within
 `spark.riskloom.broadcastBytes` is broadcast. Beyond that both sides are shuffled, and the rows of every hot key are
-dealt over several tasks that each get a copy of its entry.
+dealt over several tasks that each get a copy of its entry. However many keys there are, rows are shuffled at most twice.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StructType
 
-from riskloom.operators.frames import with_code_break
+from riskloom.operators.frames import union_all, with_code_break
 from riskloom.schema import quoted
 from riskloom.session import broadcast_limit, shuffle_width
 from riskloom.storage import checkpoint_measured
@@ -121,7 +121,7 @@ def hot_keys(key_sizes: DataFrame, total_rows: int) -> DataFrame:
 def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
     """Add the columns of all lookups to the rows, null where a key is absent. No row is lost or repeated.
 
-    `spread_by` names columns that differ between the rows of a key. Hashing them, rather than drawing random salts,
+    `spread_by` names the columns that tell the rows apart. Hashing them, rather than drawing random salts,
     sends a row to the same task again when lost work is repeated.
     """
     # Every join copies the row, so the lookups that widen it most come last.
@@ -140,6 +140,8 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str])
     for lookup in lookups:
         if lookup.method == "shuffle":
             shuffled[tuple(lookup.key)].append(lookup)
+    if len(shuffled) > 2:
+        return _stacked_join(joined, [lookup for lookup in lookups if lookup.method == "shuffle"], spread_by)
     for columns, same_key in shuffled.items():
         key = key_text(rows.schema, columns)
         known = [lookup.hot_keys for lookup in same_key if lookup.hot_keys is not None]
@@ -195,6 +197,35 @@ def _count_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return hot_keys(sizes, measures["total"])
 
 
+def _stacked_join(rows: DataFrame, lookups: Sequence[Lookup], row_key: Sequence[str]) -> DataFrame:
+    """Join lookups of many keys at once: one narrow row per lookup goes through a single join, and is regrouped.
+
+    Only the first of those carries the row's own columns.
+    """
+    slots = {f"_slot_{number}": (str(number), lookup) for number, lookup in enumerate(lookups)}
+    keys = ", ".join(key_text(rows.schema, lookup.key, prefix) for prefix, lookup in slots.values())
+    per_lookup = F.expr(f"posexplode(array({keys})) AS (_place, _slot)")
+    stacked = rows.select(F.struct(*row_key).alias("_id"), F.struct("*").alias("_row"), per_lookup)
+    stacked = stacked.withColumn("_row", F.expr("if(_place = 0, _row, NULL)"))
+
+    def prefixed(table: DataFrame, prefix: str, value: str) -> DataFrame:
+        return table.selectExpr(f"concat('{prefix}', {KEY}) AS {KEY}", value)
+
+    entries = union_all(
+        prefixed(one.table.where(F.col(PART) == one.part), prefix, f"struct({', '.join(one.renamed())}) AS {slot}")
+        for slot, (prefix, one) in slots.items()
+    )
+    if all(lookup.hot_keys is not None for lookup in lookups):
+        hot = union_all(prefixed(lookup.hot_keys, prefix, "_salts") for prefix, lookup in slots.values())
+    else:
+        hot = _count_hot_keys(stacked, "_slot")
+    combined = Lookup(["_slot"], entries.withColumn(PART, F.lit(0)), 0, {slot: slot for slot in slots}, "shuffle")
+    found = _salted_join(stacked, "_slot", [combined], hot, ["_id"])
+    # The pieces of a row lie in different tasks, so there is nothing to combine before the shuffle.
+    pieces = [F.first(name, ignorenulls=True).alias(name) for name in ("_row", *slots)]
+    return found.repartition("_id").groupBy("_id").agg(*pieces).select("_row.*", *[f"{slot}.*" for slot in slots])
+
+
 def _salted_join(
     rows: DataFrame, key: str, lookups: Sequence[Lookup], hot: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -75,6 +75,17 @@ def test_rows_are_shuffled_once_per_key_however_many_statistics_it_has(spark, sk
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_rows_are_shuffled_twice_however_many_keys_they_look_up(spark, skewed):
+    for n_keys in (3, 10):
+        keys = {f"key{number}": F.col("card") + number for number in range(n_keys)}
+        with configured(spark, NO_HELP_FROM_SPARK):
+            counted = build_features(skewed.where("transactionid < 900").withColumns(keys), each(keys, Frequency()))
+            plan = executed_plan(counted)
+        # The rows before and after the join, and the entries of all lookups.
+        assert (plan.count("Exchange hashpartitioning"), plan.count("SortMergeJoin")) == (3, 1) and "_salt" in plan
+        assert {tuple(row[2:]) for row in counted.collect()} == {(n,) * n_keys for n in (None, 1, 301)}
+
+
 def test_small_lookups_share_one_broadcast_and_need_no_shuffle(skewed):
     columns = {f"key{size}": F.col("transactionid") % size for size in (2, 100, 200, 300)}
     plan = executed_plan(build_features(skewed.withColumns(columns), each(columns, Frequency())))
