@@ -1,4 +1,4 @@
-"""The Spark session, the library's two size settings, and running independent Spark actions side by side."""
+"""The Spark session, the library's size settings, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = "spark.riskloom.broadcastBytes"
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
+MAX_MODELS = "spark.riskloom.maxModels"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_ACTIONS = 8
@@ -57,6 +58,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def max_models(spark: SparkSession) -> int:
+    """The most models that are blended at once. Each becomes a column, and each pair of them a collected row."""
+    return int(spark.conf.get(MAX_MODELS, "2000"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)

@@ -103,6 +103,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def folder_entries(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The name of each entry of a folder, and whether it is a folder itself."""
+    file_system, location = _locate(spark, path)
+    return {status.getPath().getName(): status.isDirectory() for status in file_system.listStatus(location)}
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is still free."""
     (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
