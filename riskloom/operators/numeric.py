@@ -38,7 +38,7 @@ def narrow_types(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     types = {name: kind for name, kind in rows.dtypes if name not in keep}
     narrowed = {name: _nearest_float(quoted(name)) for name, kind in types.items() if kind == "double"}
     for name, extremes in _per_column(rows, _integers(types, keep), _EXTREMES).items():
-        narrowed[name] = f"cast({quoted(name)} AS {_narrowest_integer(*extremes)})"
+        narrowed[name] = f"cast({quoted(name)} AS {narrowest_integer(*extremes)})"
     return _replaced(rows, narrowed)
 
 
@@ -71,7 +71,7 @@ def _narrowing_of(rows: DataFrame, keep: Sequence[str]) -> Iterator[tuple]:
     integers = _integers(types, keep)
     for name, extremes in _per_column(rows, integers, _EXTREMES).items():
         low, high = (None if value is None else float(value) for value in extremes)
-        yield name, types[name], _narrowest_integer(*extremes), low, high, 0, 0.0
+        yield name, types[name], narrowest_integer(*extremes), low, high, 0, 0.0
 
     error = f"abs({{0}} - {_nearest_float('{0}')})"
     aggregates = [*_EXTREMES, f"count_if({error} > 0)", f"coalesce(max({error}), 0)"]
@@ -83,7 +83,8 @@ def _integers(types: Mapping[str, str], excluded: Sequence[str]) -> list[str]:
     return [name for name, kind in types.items() if kind in INTEGER_TYPES and name not in excluded]
 
 
-def _narrowest_integer(low: int | None, high: int | None) -> str:
+def narrowest_integer(low: int | None, high: int | None) -> str:
+    """The first integer type that holds both extremes."""
     return next(kind for kind, limit in _INTEGER_LIMITS.items() if -limit <= (low or 0) and (high or 0) < limit)
 
 

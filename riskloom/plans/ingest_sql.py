@@ -64,3 +64,14 @@ MERGED_IN_NARROW_TYPES = f"""
         CASE WHEN split = 'train' THEN isfraud ELSE 0 END AS isfraud,
         {listed("{0}::FLOAT AS {0}", [name for name, kind in schema.MERGED.items() if kind == "double"])})
     FROM {MERGED}"""
+
+TEXT_CATEGORIES = f"""
+    SELECT *, row_number() OVER (same_column ORDER BY text_value) - 1 AS code,
+        CASE WHEN count(*) OVER same_column <= 128 THEN 'tinyint'
+             WHEN count(*) OVER same_column <= 32768 THEN 'smallint'
+             WHEN count(*) OVER same_column <= 2147483648 THEN 'int'
+             ELSE 'bigint' END AS code_type
+    FROM (
+        SELECT table_name, column_name, text_value, count(*) AS n_rows
+        FROM {cells_of_tables(*_RAW_TABLES)} WHERE text_value IS NOT NULL GROUP BY ALL)
+    WINDOW same_column AS (PARTITION BY table_name, column_name)"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import stack_splits
-from riskloom.schema import ID, IDENTITY, ROW_KEY, SPLIT, SPLITS, TABLES, TRANSACTION, ddl
+from riskloom.schema import ID, IDENTITY, LABEL, MERGED, ROW_KEY, SPLIT, SPLITS, TABLES, TRAIN, TRANSACTION, ddl
+from riskloom.storage import exists
 
 _KINDS = ("transaction", "identity")
 
@@ -48,6 +49,20 @@ def read_merged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return with_identity(read_transactions(spark, data_dir, *columns), identities)
 
 
+def merged_path(data_dir: str) -> str:
+    """Where the merged table lies in a folder, if it has been stored there."""
+    return f"{data_dir}/merged"
+
+
+def stored_or_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `read_merged`, without a join if the folder holds the stored table. Narrowed types are widened."""
+    if not exists(spark, f"{merged_path(data_dir)}/_SUCCESS"):
+        return read_merged(spark, data_dir)
+    values = {name: name for name in MERGED} | {LABEL: f"if({SPLIT} = '{TRAIN}', {LABEL}, NULL)"}
+    widened = [f"cast({value} AS {MERGED[name]}) AS {name}" for name, value in values.items()]
+    return spark.read.parquet(merged_path(data_dir)).selectExpr(SPLIT, *widened, "had_id")
+
+
 def read_merged_split(spark: SparkSession, data_dir: str, split: str, *columns: str) -> DataFrame:
     """One split of `read_merged`, without touching the files of the other."""
     transactions, identities = (read_table(spark, data_dir, f"{split}_{kind}", *columns) for kind in _KINDS)

@@ -39,6 +39,7 @@ CASES = [
     (ingest.key_integrity_check, ingest_sql.KEY_INTEGRITY, ["table_name"]),
     (ingest.narrow_types_report, ingest_sql.NARROWEST_TYPES, ["table_name", "column_name"]),
     (ingest.merge_narrow_tables, ingest_sql.MERGED_IN_NARROW_TYPES, ROW_KEY),
+    (ingest.narrow_text_categories, ingest_sql.TEXT_CATEGORIES, ["table_name", "column_name", "code"]),
     (profiling.table_profile, profiling_sql.COLUMN_PROFILE, ["split", "column_name"]),
     (profiling.profile_top_values, profiling_sql.TOP_VALUES, ["split", "column_name", "place"]),
     (profiling.nonnull_ratio, profiling_sql.FILLED_RATIOS, ["condition_name"]),
