@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +37,8 @@ def salted_join(
 def one_per_id(rows: DataFrame, id_column: str, *preference: Column | str) -> DataFrame:
     """Of the rows that share an id, the first in the given order. Rows without an id are left out."""
     place = F.row_number().over(Window.partitionBy(id_column).orderBy(*preference))
-    placed = rows.where(F.col(id_column).isNotNull()).select(F.struct("*").alias("row"), place.alias("place"))
-    return placed.where(F.col("place") == 1).select("row.*")
+    unused = f"_place_{uuid.uuid4().hex}"
+    return rows.where(F.col(id_column).isNotNull()).withColumn(unused, place).where(F.col(unused) == 1).drop(unused)
 
 
 def seeded_sample(rows: DataFrame, size: int, n_rows: int, seed: int = SEED) -> DataFrame:
