@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,20 @@ from pyspark.sql import DataFrame
 from riskloom import plans
 from riskloom.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `riskloom.plans` that takes a session first, by name."""
+
+def jobs() -> Jobs:
+    """The jobs of `riskloom.plans`, by name."""
     names = [f"{plans.__name__}.{info.name}" for info in pkgutil.iter_modules(plans.__path__)]
+    return jobs_of(map(importlib.import_module, names))
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """Every public function of the modules that takes a session first, by name."""
     return {
         name: function
-        for module in map(importlib.import_module, names)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -30,9 +38,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Carry out one command."""
-    available = jobs()
+    available = available or jobs()
     parser = _parser(available)
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -55,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(available: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")

@@ -39,7 +39,7 @@ def code_usage(coded: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each entry of the dictionary with the `n_rows` that have its code, and the `code_type` of its column."""
     names = [name for (name,) in dictionary.select("column_name").distinct().collect()]
     types = dict(coded.dtypes)
-    cells = F.array(*[F.struct(F.lit(name), F.col(name).cast("bigint").alias("code"), F.lit(types[name])) for name in names])
+    cells = F.array(*[F.struct(F.lit(name), F.expr(f"bigint({quoted(name)})"), F.lit(types[name])) for name in names])
     cells = coded.select(F.inline(cells.cast("array<struct<column_name: string, code: bigint, code_type: string>>")))
     counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("n_rows"))
     used = dictionary.join(counts, ["column_name", "code"])
@@ -55,7 +55,8 @@ def _translated(
 ) -> DataFrame:
     """Replace the dictionary's `known` side by its `wanted` side in each column of `types`."""
     part = F.array_position(F.lit(list(types)), F.col("column_name")).alias(PART)
-    entries = dictionary.select(part, F.expr(key_text(dictionary.schema, [known])).alias(KEY), wanted).where(f"{PART} > 0")
+    key = F.expr(key_text(dictionary.schema, [known])).alias(KEY)
+    entries = dictionary.select(part, key, wanted).where(F.col(PART) > 0)
     entries, measures = checkpoint_measured(entries, size=f"coalesce(sum({entry_bytes(entries.schema)}), 0)")
     method = "broadcast" if measures["size"] <= broadcast_limit(rows.sparkSession) else "shuffle"
     parts = {name: number for number, name in enumerate(types, start=1)}

@@ -2,7 +2,7 @@
 
 How a lookup is joined follows from its measured size. A handful of entries become a literal map. A table within
 `spark.riskloom.broadcastBytes` is broadcast. Beyond that both sides are shuffled, and the rows of every hot key are
-dealt over several tasks that each get a copy of its entry. However many keys there are, rows are shuffled at most twice.
+dealt over several tasks that each get a copy of its entry. For any number of keys, rows are shuffled at most twice.
 """
 
 from __future__ import annotations
