@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.jobs import cycling_weights, packing_layout, read_corpus
+from riskloom.llm.jobs import END_OF_DOCUMENT, cycling_weights
 from riskloom.llm.language import language_of, learn_languages
 from riskloom.llm.mixing import mix_sources, mixed_rows, word_count
+from riskloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from riskloom.llm.secret_scan import masked
 from riskloom.llm.simhash import drop_near_duplicates
+from riskloom.llm.tables import read_corpus
 from riskloom.storage import new_folder, store
 
 # Text in a learned language matches about six symbols at a time, and text in an unknown script just one.
 MIN_MATCH_LENGTH = 1.5
 
+PADDING_ID = 0
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, null texts among them, or that no language of the corpus explains.
@@ -55,8 +59,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of every row, repeated ones too, their places in sequences of 2048 tokens. Null text is empty."""
-    return packing_layout(docs)
+    """Pack the tokens of every row, repeated ones too, into padded sequences of 2048. Null text is empty."""
+    pieces = cut_pieces(docs, END_OF_DOCUMENT, id_bytes=2)
+    return assemble_sequences(pack_pieces(pieces), PADDING_ID)
 
 
 STAGES = [

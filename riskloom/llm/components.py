@@ -44,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, n_edges = checkpoint_counted(links.select(larger, smaller).where("node > neighbour").distinct())
     while True:
         both_ways = edges.union(edges.select("neighbour", "node"))
-        nodes, totals = checkpoint_measured(_neighbourhoods(both_ways), unsettled="count_if(lowest < node AND degree > 1)")
+        neither_centre_nor_leaf = "count_if(lowest < node AND degree > 1)"
+        nodes, totals = checkpoint_measured(_neighbourhoods(both_ways), unsettled=neither_centre_nor_leaf)
         if not totals["unsettled"]:
             return edges.withColumnRenamed("neighbour", "component")
 

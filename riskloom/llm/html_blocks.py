@@ -199,5 +199,6 @@ def _meaning(attributes: str) -> tuple[int | None, int, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     words = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')} {values.get('itemprop', '')}")
     hints = sum({_HINT_OF_WORD.get(word.lower(), 0) for word in words})
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return _KIND_OF_TAG.get(_TAG_OF_ROLE.get(values.get("role"))), hints, bool(is_hidden)
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
+    return _KIND_OF_TAG.get(_TAG_OF_ROLE.get(values.get("role"))), hints, is_hidden

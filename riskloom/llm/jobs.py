@@ -19,9 +19,9 @@ from riskloom.llm.packing import cut_pieces, pack_pieces
 from riskloom.llm.secret_scan import LITERAL, SHAPES, scan_secrets
 from riskloom.llm.sharding import assign_shards, equal_value_links
 from riskloom.llm.simhash import near_duplicate_groups
+from riskloom.llm.tables import read_corpus
 from riskloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from riskloom.sources.tables import table_path
-from riskloom.storage import store, stored_bytes
+from riskloom.storage import store
 
 END_OF_DOCUMENT = 1
 
@@ -42,20 +42,11 @@ FALLBACK_RULES = (
     UrlRule(BLOCK, "*", "*/wp-login.php", priority=-1),
 )
 
-# Spark gives a task at least this much of a file.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-
-
-def read_corpus(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Columns of a table. One that is too small to be split is dealt over all cores, as each row takes much work."""
-    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
-    rows = spark.read.parquet(path).select(*columns or "*")
-    return rows.repartition(cores) if stored_bytes(spark, path) < cores * _LEAST_SPLIT_BYTES else rows
-
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
     """For every hundredth embedding, the others with the highest inner product, in whole steps of 1/1024."""
-    finite = read_corpus(spark, data_dir, "embeddings", "vec_id", "embedding").where(is_finite_vector(F.col("embedding")))
+    embeddings = read_corpus(spark, data_dir, "embeddings", "vec_id", "embedding")
+    finite = embeddings.where(is_finite_vector(F.col("embedding")))
     vectors = finite.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
     return top_k_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
@@ -129,19 +120,17 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
     """The documents in shards of equal row counts, with equal texts together as far as there is room."""
     documents = read_corpus(spark, data_dir, "documents", "doc_id", "text").selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 8L AS size", "coalesce(crc32(text), 0) AS text_crc32", "unhex(md5(text)) AS digest"
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 8L AS size",
+        "coalesce(crc32(text), 0) AS text_crc32",
+        "unhex(md5(text)) AS digest",
     )
     documents = store(documents)
     sharded = assign_shards(documents.drop("digest"), equal_value_links(documents, "doc_id", F.col("digest")), n_shards)
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
-
-
-def packing_layout(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, END_OF_DOCUMENT, tokenizer_path)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return sharded.selectExpr("* EXCEPT (shard, slot)", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """The layout of all documents in sequences of 2048 tokens."""
-    return packing_layout(read_corpus(spark, data_dir, "documents", "doc_id", "text"), tokenizer_path)
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(read_corpus(spark, data_dir, "documents", "doc_id", "text"), END_OF_DOCUMENT, tokenizer_path)
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))

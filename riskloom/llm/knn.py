@@ -134,10 +134,10 @@ def replicate(located: DataFrame, routes: Routes) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def groups_of(is_query: pa.Array, cells: pa.Array, distances: pa.Array) -> pa.Array:
-        cell, asks = cells.to_numpy(), is_query.to_numpy(zero_copy_only=False)
+        asks, cell, distance = (column.to_numpy(zero_copy_only=False) for column in (is_query, cells, distances))
         is_needed = np.zeros((len(cell), routes.reach.shape[1]), bool)
         for group, reach in enumerate(routes.reach.T):
-            is_needed[:, group] = np.where(asks, routes.group_of_cell[cell] == group, distances.to_numpy() >= reach[cell])
+            is_needed[:, group] = np.where(asks, routes.group_of_cell[cell] == group, distance >= reach[cell])
         offsets = np.concatenate([[0], np.cumsum(is_needed.sum(axis=1))])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), is_needed.nonzero()[1].copy())
 
@@ -148,12 +148,12 @@ def replicate(located: DataFrame, routes: Routes) -> DataFrame:
     sizes = enumerate(zip(routes.query_blocks.tolist(), routes.data_blocks.tolist(), strict=True))
     schema = "group bigint, query_blocks bigint, data_blocks bigint"
     layout = small_table(located.sparkSession, [(group, *counts) for group, counts in sizes], schema)
-    routed = located.select("is_query", "id", "vector", F.explode(groups_of("is_query", "cell", "distance")).alias("group"))
     return (
-        routed.join(F.broadcast(layout), "group")
+        located.withColumn("group", F.explode(groups_of("is_query", "cell", "distance")))
+        .join(F.broadcast(layout), "group")
         .withColumn("query_block", blocks(F.col("is_query"), "query_blocks"))
         .withColumn("data_block", blocks(~F.col("is_query"), "data_blocks"))
-        .drop("query_blocks", "data_blocks")
+        .drop("cell", "distance", "query_blocks", "data_blocks")
     )
 
 
@@ -213,7 +213,7 @@ def _summaries(located: DataFrame, k: int) -> pa.Table:
 
 
 def _gather_cells(between: np.ndarray, n_queries: np.ndarray, queries_per_block: int) -> np.ndarray:
-    """Groups of neighbouring cells: walk on to the nearest cell left, and begin a new group whenever a block is full."""
+    """Groups of neighbouring cells: walk on to the nearest cell left, and begin a new group when a block is full."""
     groups = np.full(len(between), -1)
     cell = group = load = 0
     for _ in groups:

@@ -127,7 +127,7 @@ class _PageTrees:
         return np.select([held == 0, self.forest.subtree_sums(has_all) > 1], [CLUTTER, FRAME], CONTENT)
 
     def features(self) -> np.ndarray:
-        """One column per node: its kind and names, what text lies below it, and how it stands to the rest of the page."""
+        """One column per node: its kind and names, the text below it, and how it stands to the rest of the page."""
         nodes, below = self._nodes, self.forest.subtree_sums
         chars, n_runs = below(nodes.chars), below(self.are("text"))
         prose = below(nodes.chars - nodes.link_chars)

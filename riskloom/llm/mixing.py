@@ -90,8 +90,8 @@ def mix_sources(
     schema = ", ".join(f"{name} {kind}" for name, kind in [*budgeted.dtypes, ("n_extra", "bigint")])
     ranked = order.ranked(budgeted.groupBy("source").applyInArrow(fit, schema))
     copies = F.col("repeats") + (F.col("rank") < F.col("n_extra")).cast("bigint")
-    taken = copies * F.col("size")
-    return ranked.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"), taken.alias("taken"))
+    taken = (copies * F.col("size")).alias("taken")
+    return ranked.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"), taken)
 
 
 def mixed_rows(mix: DataFrame) -> DataFrame:

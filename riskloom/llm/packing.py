@@ -28,6 +28,7 @@ SEQUENCE_LENGTH = 2048
 CELLS = 512
 
 _TOKENIZED_BYTES = 2**23
+_ASSEMBLED_IDS = 2**20
 
 
 def cut_pieces(
@@ -37,12 +38,16 @@ def cut_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
     sequence_length: int = SEQUENCE_LENGTH,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Tokenize each whole text, append `end_id`, and cut only what is longer than a sequence.
 
     One row per piece: the document's id, `start` (its ids before the piece), `length`, `doc_tokens`, and `ids` as
-    little-endian unsigned 32-bit numbers. A null or empty text is just the end id. Every row is a document of its own,
-    with a null or repeated id too. Other columns are ignored. The tokenizer file is sent to the executors.
+    little-endian unsigned numbers of `id_bytes` each; 2 halves all later shuffles if the vocabulary allows it. The
+    tokenizer file is sent to the executors.
+
+    A null or empty text is just the end id. Every row is a document of its own, with a null or repeated id too. Other
+    columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
 
@@ -52,7 +57,9 @@ def cut_pieces(
             tokenizer, done = tokenizer or BatchTokenizer(definition), 0
             for texts in text_slices(batch["text"], _TOKENIZED_BYTES):
                 ids, lengths = tokenizer.encode(texts)
-                ended = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
+                if int(ids.max(initial=end_id)) >= 256**id_bytes:
+                    raise ValueError(f"the tokenizer's ids do not fit into {id_bytes} bytes")
+                ended = np.insert(ids.astype(f"<u{id_bytes}", copy=False), np.cumsum(lengths), end_id)
                 yield _pieces(batch["id"][done : done + len(texts)], ended, lengths + 1, sequence_length)
                 done += len(texts)
 
@@ -83,28 +90,39 @@ def pack_pieces(
     places = F.broadcast(_places(pieces.sparkSession, cutting_plan(histogram, capacity)))
     placed = order.ranked().join(places, "cells").where("rank >= first_rank AND rank < end_rank")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("cells"), "rank").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.sum("piece.length").over(so_far) - F.col("piece.length")
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("cells"), "rank")
+    offset = F.sum("piece.length").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("piece.length")
     return placed.select("piece.*", "sequence_id", offset.alias("offset"))
 
 
-def assemble_sequences(packed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """One row per sequence: `sequence_id`, `n_tokens`, the `offsets` at which its pieces begin, and `input_ids`.
+def assemble_sequences(
+    packed: DataFrame, pad_id: int, id_column: str = "doc_id", sequence_length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """One row per `sequence_id`, with its `n_tokens` and `input_ids`. After `pack_pieces` this needs no shuffle.
 
-    The ids are padded to `sequence_length`, unless their number is a power of two.
+    The ids are padded to `sequence_length`, unless their number is a power of two. For each piece in turn, `doc_ids`
+    names its document, `starts` its place in that document, and `offsets` its place in the sequence.
     """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", F.col(id_column).alias("id"), "start", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
+    sequences = sequences.selectExpr(
+        "sequence_id", "n_tokens", "pieces.id doc_ids", "pieces.start starts", "pieces.offset offsets", "pieces.ids"
+    )
+
+    def padded(parts: list[bytes], n_tokens: int) -> np.ndarray:
+        joined = b"".join(parts)
+        ids = np.full(n_tokens if n_tokens.bit_count() == 1 else sequence_length, pad_id, np.int32)
+        ids[:n_tokens] = np.frombuffer(joined, f"<u{len(joined) // n_tokens}")
+        return ids
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for few in pa.Table.from_batches([batch]).to_batches(_ASSEMBLED_IDS // sequence_length + 1):
+                ids = list(map(padded, few["ids"].to_pylist(), few["n_tokens"].to_pylist()))
+                yield few.drop_columns("ids").append_column("input_ids", pa.array(ids, pa.list_(pa.int32())))
 
-    @F.arrow_udf("array<int>")
-    def padded(joined: pa.Array) -> pa.Array:
-        sequences = [np.frombuffer(raw, "<i4") for raw in joined.to_pylist()]
-        gaps = [0 if len(ids).bit_count() == 1 else sequence_length - len(ids) for ids in sequences]
-        filled = [np.append(ids, np.full(gap, pad_id, np.int32)) for ids, gap in zip(sequences, gaps, strict=True)]
-        return pa.array(filled, pa.list_(pa.int32()))
-
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
-    ids = padded(F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece)))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("input_ids"))
+    columns = [*sequences.drop("ids").dtypes, ("input_ids", "array<int>")]
+    return sequences.mapInArrow(pad, ", ".join(map(" ".join, columns)))
 
 
 def _pieces(documents: pa.Array, ids: np.ndarray, lengths: np.ndarray, sequence_length: int) -> pa.RecordBatch:

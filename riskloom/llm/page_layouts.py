@@ -52,7 +52,8 @@ class _PageWriter:
             if self._sometimes(0.15):
                 columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
             top = self._some(self._notice, self._header, self._menu, self._advert, each=0.55)
-            body = top + self._wrapped("".join(columns)) + self._some(self._footer, each=0.85) + self._some(self._notice)
+            bottom = self._some(self._footer, each=0.85) + self._some(self._notice)
+            body = top + self._wrapped("".join(columns)) + bottom
         body = f"<form>{body}</form>" if self._sometimes(0.03) else body
         return f"<html><body>{body}</body></html>", "\n".join(self._main_text)
 
@@ -108,7 +109,8 @@ class _PageWriter:
 
     def _sidebar(self) -> str:
         prose = self._prose(90) if self._sometimes(0.6) else ""
-        return self._part("sidebar", self._heading() + prose + ("" if prose and self._sometimes(0.5) else self._links(9)))
+        links = "" if prose and self._sometimes(0.5) else self._links(9)
+        return self._part("sidebar", self._heading() + prose + links)
 
     def _notice(self) -> str:
         return self._part("notice", self._prose(45) + (f"<a>{self._words(2)}</a>" if self._sometimes(0.5) else ""))
@@ -165,9 +167,8 @@ class _PageWriter:
 
     def _words(self, longest: int) -> str:
         n_words = self._chance.randint(1, min(longest, 4) if self._sometimes(0.15) else longest)
-        vocabulary = ["".join(self._chance.choices(string.ascii_lowercase, k=size)) for size in (3, 5, 7)]
-        endings = [word + mark for word in vocabulary for mark in ("", "", "", "", "", "", "", "", ",", ".")]
-        return " ".join(self._chance.choices(endings if longest > 14 and self._sometimes(0.9) else vocabulary, k=n_words))
+        vocabulary = ["".join(self._chance.choices(string.ascii_lowercase, k=size)) for size in (4, 5, 6)]
+        return " ".join(self._chance.choices(vocabulary, k=n_words))
 
     def _some(self, *parts: Callable[[], str], each: float = 0.4) -> str:
         return "".join(part() for part in parts if self._sometimes(each))

@@ -73,8 +73,8 @@ def near_duplicate_groups(
     )
     components = connected_components(fingerprint_links(classes, n_classes, max_distance))
     labelled = classes.join(components.hint("merge"), "node", "left")
-    labelled = checkpoint(labelled.selectExpr("fingerprint", "n_documents", "coalesce(component, node) AS component_id"))
-    grouped = salted_join(documents, labelled, "fingerprint", "n_documents", n_documents, "id")
+    labelled = labelled.selectExpr("fingerprint", "n_documents", "coalesce(component, node) AS component_id")
+    grouped = salted_join(documents, checkpoint(labelled), "fingerprint", "n_documents", n_documents, "id")
     return grouped.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 

@@ -28,7 +28,8 @@ def shingles(text: str) -> set[tuple[str, ...]]:
 def estimates(spark, pairs) -> list[tuple]:
     sketches = small_table(spark, pairs, "a string, b string").select(*(sketch(F.col(x)).alias(x) for x in "ab"))
     a, b = F.col("a"), F.col("b")
-    return sketches.select(bottom_k.resemblance(a, b), bottom_k.containment(a, b), bottom_k.distinct_shingles(a)).collect()
+    figures = bottom_k.resemblance(a, b), bottom_k.containment(a, b), bottom_k.distinct_shingles(a)
+    return sketches.select(*figures).collect()
 
 
 @pytest.mark.parametrize(("size", "error"), [(60, 1e-12), (3000, 0.15), (30_000, 0.15)])
@@ -50,8 +51,8 @@ def test_odd_texts(spark):
 
 
 def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
-    whole, first, second = passage(0, 2000), passage(0, 704), passage(700, 2000)
-    (expected, merged), = spark.range(1).select(sketch(F.lit(whole)), merge(sketch(F.lit(first)), sketch(F.lit(second)))).collect()
+    whole, first, second = (sketch(F.lit(passage(*span))) for span in ((0, 2000), (0, 704), (700, 2000)))
+    expected, merged = spark.range(1).select(whole, merge(first, second)).first()
     assert merged == expected == sorted(set(expected)) and len(expected) == bottom_k.SKETCH_SIZE
 
     parts = [("book", passage(start, min(start + 24, 2000))) for start in range(0, 1990, 20)] * 2 + [(None, None)]

@@ -71,9 +71,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 
 def test_equal_languages_tie_to_the_first_and_none_leave_all_undetermined(spark):
     twins = documents_table(spark, [(1, "same words", "b", None), (2, "same words", "a", None)])
-    assert {(row.lang_pred, row.score < 0.5) for row in identify_languages(twins, learn_languages(twins)).collect()} == {
-        ("a", True)
-    }
+    found = identify_languages(twins, learn_languages(twins)).collect()
+    assert [(row.lang_pred, row.score < 0.5) for row in found] == [("a", True)] * 2
     assert learn_languages(twins.limit(0)) == []
     assert identify_languages(twins, []).first()[-3:] == ("und", 0.0, None)
     assert identify_languages(twins.limit(0), []).collect() == []

@@ -17,8 +17,8 @@ from riskloom.llm.secret_scan import LITERAL, find_secrets, mask_secrets, masked
 from tests.llm.corpus import data_folder, prose, texts_table
 
 VALUE = "q7!Zr#2mKx9"
-PIECES = """password|PASSWD|Secret|to\u212aen|token|api_key|APIKEY|dbPass|"|'| |=|:|\n|abc|x1.Y/z|AKIA|ABCDEFGH2345|0123456789ab|é|😀|+|<|>"""
-SOUP = st.lists(st.sampled_from([*PIECES.split("|"), VALUE]), max_size=25).map("".join)
+PIECES = "password PASSWD Secret to\u212aen token api_key APIKEY dbPass abc x1.Y/z AKIA ABCDEFGH2345 0123456789ab"
+SOUP = st.lists(st.sampled_from([*PIECES.split(), *"\"' =:\né😀+<>", VALUE]), max_size=25).map("".join)
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -88,7 +88,9 @@ def test_clean_texts_are_left_alone(text):
     assert find_secrets(text) == [] and mask_secrets(text) == text
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a" * 9, "a='''b", "token ", "a=`b` + ", "a=b(", "a:b"])
+@pytest.mark.parametrize(
+    "unit", ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a" * 9, "a='''b", "token ", "a=`b` + ", "a=b(", "a:b"]
+)
 def test_hostile_texts_take_linear_time(unit):
     start = time.process_time()
     find_secrets(unit * 30_000 + "(")
