@@ -7,19 +7,30 @@ without links cut nothing wherever they lie, so they fill the room that is left
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.grouping import SEED, SeededOrder, one_per_id, salted_join
-from riskloom.operators.frames import small_table
 from riskloom.operators.running import numbered
-from riskloom.storage import checkpoint, checkpoint_counted
+from riskloom.storage import checkpoint, checkpoint_counted, checkpoint_measured
 
 # The quotas are a table of shards by shards, which is collected and broadcast.
 MAX_SHARDS = 2048
 
 
+class _Graph(NamedTuple):
+    """Each link once in either direction, as `node` and `neighbour`, and the `degree` of each linked `node`."""
+
+    edges: DataFrame
+    n_edges: int
+    degrees: DataFrame
+    n_nodes: int
+
+
 def equal_value_links(rows: DataFrame, id_column: str, value: Column) -> DataFrame:
     """Links from each row to the smallest id with its value: n - 1 for a group of n. Null values link nothing."""
     keyed, n_rows = checkpoint_counted(rows.select(F.col(id_column).alias("node"), value.alias("value")).dropna())
@@ -44,9 +55,9 @@ def assign_shards(
         raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}")
     documents = rows.drop("shard", "slot").select(F.col(id_column).alias("node"), F.struct("*").alias("row"))
     documents, n_rows = checkpoint_counted(one_per_id(documents, "node", F.xxhash64(F.col("row").cast("string"))))
-    capacity = n_rows // n_shards + (np.arange(n_shards) < n_rows % n_shards)
+    capacity = _even_shares(n_rows, n_shards)
 
-    labels, load = _propagate(*_edges(links, documents.select("node")), capacity, max_passes, seed)
+    labels, load = _propagate(_graph(links, documents.select("node")), capacity, max_passes, seed)
     labelled = documents.join(labels.select("node", "shard").hint("merge"), "node", "left").fillna({"shard": -1})
     ranked = SeededOrder(checkpoint(labelled), ["shard"], ["node"], seed).ranked()
 
@@ -76,32 +87,38 @@ def move_quotas(wishes: np.ndarray, room: np.ndarray) -> np.ndarray:
     return quotas
 
 
-def _edges(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
-    """Each link between two known nodes once in either direction, and how many rows that makes."""
-    pairs = links.toDF("node", "neighbour").where("node != neighbour")
-    edges, n_edges = checkpoint_counted(pairs.union(pairs.select("neighbour", "node")).distinct())
-    known = checkpoint(edges.groupBy("node").count().join(nodes.hint("merge"), "node", "left_semi"))
-    for _ in ("one end", "the other"):
-        edges = salted_join(edges, known, "node", "count", n_edges, "neighbour")
-        edges = edges.selectExpr("neighbour AS node", "node AS neighbour")
-    return checkpoint_counted(edges)
+def _even_shares(total: int, n_shards: int) -> np.ndarray:
+    return total // n_shards + (np.arange(n_shards) < total % n_shards)
 
 
-def _propagate(
-    edges: DataFrame, n_edges: int, capacity: np.ndarray, max_passes: int, seed: int
-) -> tuple[DataFrame, np.ndarray]:
+def _graph(links: DataFrame, nodes: DataFrame) -> _Graph:
+    """The links between known nodes."""
+    pairs = links.toDF("node", "neighbour").where("node != neighbour")
+    edges = pairs.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
+    known = nodes.withColumn("is_known", F.lit(True)).hint("merge")
+    while True:
+        edges, n_edges = checkpoint_counted(edges)
+        degrees = edges.groupBy("node").agg(F.count("*").alias("degree")).join(known, "node", "left")
+        degrees, totals = checkpoint_measured(degrees, n_nodes="count(1)", n_known="count(is_known)")
+        if totals["n_known"] == totals["n_nodes"]:
+            return _Graph(edges, n_edges, degrees.drop("is_known"), totals["n_nodes"])
+        for _ in ("one end", "the other"):
+            edges = salted_join(edges, degrees.where("is_known"), "node", "degree", n_edges, "neighbour")
+            edges = edges.selectExpr("neighbour AS node", "node AS neighbour")
+
+
+def _propagate(graph: _Graph, capacity: np.ndarray, max_passes: int, seed: int) -> tuple[DataFrame, np.ndarray]:
     """The `shard` of every linked `node`, and how many of them each shard holds."""
     n_shards = len(capacity)
-    degrees, n_linked = checkpoint_counted(edges.groupBy("node").agg(F.count("*").alias("degree")))
-    dealt = SeededOrder(degrees, [], ["node"], seed).ranked()
+    dealt = SeededOrder(graph.degrees.withColumn("all", F.lit(0)), ["all"], ["node"], seed).ranked()
     labels = checkpoint(dealt.select("node", "degree", (F.col("rank") % n_shards).cast("int").alias("shard")))
-    load = n_linked // n_shards + (np.arange(n_shards) < n_linked % n_shards)
+    load = _even_shares(graph.n_nodes, n_shards)
 
     # Neighbours that moved at once would only trade places, so those that follow and those that lead take turns.
     followers_move, wishes = True, None
     for _ in range(max_passes):
         is_retry = wishes is not None
-        wishes = wishes if is_retry else checkpoint(_wishes(edges, n_edges, labels, seed))
+        wishes = wishes if is_retry else checkpoint(_wishes(graph, labels, seed))
         asking = wishes.where(F.col("follows") == followers_move)
         followers_move = not followers_move
         wished = np.zeros((n_shards, n_shards), np.int64)
@@ -117,14 +134,14 @@ def _propagate(
     return labels, load
 
 
-def _wishes(edges: DataFrame, n_edges: int, labels: DataFrame, seed: int) -> DataFrame:
+def _wishes(graph: _Graph, labels: DataFrame, seed: int) -> DataFrame:
     """The nodes that have more neighbours in a `target` shard than in their own, with that `gain`.
 
     Nodes have a standing: their degree, then a random draw. Ties between shards go to the one with the neighbour of
     the highest standing, the `leader`. A node `follows` if that one stands above it.
     """
     standing = F.struct("degree", F.xxhash64(F.lit(seed), "node").alias("draw")).alias("standing")
-    told = salted_join(edges, labels, "node", "degree", n_edges, "neighbour").select("neighbour", "shard", standing)
+    told = salted_join(graph.edges, labels, "node", "degree", graph.n_edges, "neighbour").select("*", standing)
     votes = told.groupBy(F.col("neighbour").alias("node"), F.col("shard").alias("target")).agg(
         F.count("*").alias("votes"), F.max("standing").alias("leader")
     )
@@ -140,9 +157,9 @@ def _wishes(edges: DataFrame, n_edges: int, labels: DataFrame, seed: int) -> Dat
 
 def _admitted(asking: DataFrame, wished: np.ndarray, quotas: np.ndarray) -> DataFrame:
     """The moves within the quotas: the largest gains first, then those towards small groups, which can stay whole."""
-    routes = [(*map(int, route), int(quotas[route]), bool(quotas[route] < wished[route])) for route in zip(*quotas.nonzero())]
-    limits = small_table(asking.sparkSession, routes, "shard int, target int, quota bigint, is_scarce boolean")
-    asking = asking.join(F.broadcast(limits), ["shard", "target"])
+    routes = quotas.nonzero()
+    limits = pa.table([*routes, quotas[routes], (quotas < wished)[routes]], ["shard", "target", "quota", "is_scarce"])
+    asking = asking.join(F.broadcast(asking.sparkSession.createDataFrame(limits)), ["shard", "target"])
     order = [F.desc("gain"), "leader", "node"]
     n_competing = int(wished[(quotas > 0) & (quotas < wished)].sum())
     competing = numbered(asking.where("is_scarce"), ["shard", "target"], order, "place", n_competing)
