@@ -10,6 +10,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import batched
 from typing import NamedTuple
 
 # The block elements by the part that they play. Everything else is inline.
@@ -51,8 +52,8 @@ _TAG_OF_ROLE = {
     "search": "search",
 }
 
-# What words in an element's class or id suggest about it, as bits.
-CONTENT_HINT, CLUTTER_HINT, HEADER_HINT = 1, 2, 4
+# As bits, what the words in an element's class or id suggest, and that a run of text repeats the page's title.
+CONTENT_HINT, CLUTTER_HINT, HEADER_HINT, TITLE_HINT = 1, 2, 4, 8
 _HINT_WORDS = {
     CONTENT_HINT: "article body content entry main post prose story text",
     CLUTTER_HINT: """ad ads adsense advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment
@@ -79,10 +80,13 @@ _ENDED_BY = {
 # Elements that are nested deeper become siblings, which bounds the levels of message passing. No text is lost.
 _MAX_DEPTH = 256
 
+# Titles are often cut short or followed by the site's name.
+_COMPARED_WITH_TITLE = 30
+
 _MARKUP = re.compile(
     r"""<(?:
       !--.*?(?:-->|\Z)
-    | (script|style|title|textarea|noscript|noframes|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
+    | (script|style|title|textarea|noscript|noframes|iframe)(?=[\s/>])[^>]*+>?(.*?)(?:</\1[^>]*+>?|\Z)
     | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     | [!?/][^>]*+>?
     )""",
@@ -90,6 +94,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A name such as `has-sidebar` says what an element contains, not what it is.
+_LAYOUT_SWITCH = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -124,6 +130,7 @@ class Blocks:
         self._n_open: Counter[str] = Counter()
         self._run: list[str] = []
         self._link_chars = 0
+        self._title = ""
         self._known_attributes: dict[str, tuple[int | None, int, bool]] = {}
         for page in pages:
             self._read(page)
@@ -132,13 +139,16 @@ class Blocks:
         self._open = [_Open("", len(self.nodes), False, False)]
         self._n_open.clear()
         self.nodes.append(Node(-1, 0, _PAGE))
-        pieces = _MARKUP.split(page)
-        self._add_text(pieces[0])
-        for slash, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5], strict=True):
+        self._title = ""
+        opening, *pieces = _MARKUP.split(page.removeprefix("\ufeff"))
+        self._add_text(opening)
+        for raw_tag, raw_text, slash, tag, attributes, text in batched(pieces, _MARKUP.groups + 1):
             if slash:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw_tag and raw_tag.lower() == "title":
+                self._title = self._title or " ".join(_unescaped(raw_text).split())[:_COMPARED_WITH_TITLE]
             if text:
                 self._add_text(text)
         self._end_run()
@@ -179,12 +189,13 @@ class Blocks:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_unshown:
-            self._run.append(html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
+            self._run.append(_unescaped(text))
             self._link_chars += self._open[-1].is_link * len(text)
 
     def _end_run(self) -> None:
         if text := self._run and " ".join("".join(self._run).split()):
-            self._add_node(_TEXT, 0, len(text), min(self._link_chars, len(text)))
+            is_title = 0 < len(self._title) <= 2 * len(text) and self._title.startswith(text[:_COMPARED_WITH_TITLE])
+            self._add_node(_TEXT, TITLE_HINT * is_title, len(text), min(self._link_chars, len(text)))
             self.texts.append(text)
         self._run, self._link_chars = [], 0
 
@@ -194,10 +205,15 @@ class Blocks:
         return len(self.nodes) - 1
 
 
+def _unescaped(text: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _meaning(attributes: str) -> tuple[int | None, int, bool]:
     """The kind that an element's role gives it, the hints in its names, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')} {values.get('itemprop', '')}")
+    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "itemprop"))
+    words = _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))
     hints = sum({_HINT_OF_WORD.get(word.lower(), 0) for word in words})
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import decoded, text_slices
 from riskloom.llm.grouping import SEED, seeded_sample
-from riskloom.llm.html_blocks import CLUTTER_HINT, CONTENT_HINT, HEADER_HINT, KINDS, Blocks, Node
+from riskloom.llm.html_blocks import CLUTTER_HINT, CONTENT_HINT, HEADER_HINT, KINDS, TITLE_HINT, Blocks, Node
 from riskloom.llm.page_layouts import labelled_pages
 from riskloom.llm.tree_crf import Forest, fit_weights, state_marginals
 
@@ -135,6 +135,7 @@ class _PageTrees:
         has_headline = below(self.are("headline") & (link_share < 0.5)) > 0
         is_marked = self.are("menu", "aside", "footer", "form") | self.hinted(CLUTTER_HINT)
         is_unmarked = ~self.forest.inherited(is_marked & ~has_headline)
+        has_title = below(self.hinted(TITLE_HINT) & (link_share < 0.5) & is_unmarked) > 0
         unmarked_prose = below((nodes.chars - nodes.link_chars) * is_unmarked)
 
         # The core of a page is the container with the most unmarked prose in its own paragraphs.
@@ -176,6 +177,9 @@ class _PageTrees:
             is_beside_core & (np.arange(len(core)) > core),
             has_headline,
             has_headline & (own_prose > 0),
+            has_title,
+            has_title & has_headline,
+            has_headline & ~has_title & self._of_page(has_title),
             ~has_headline & self._of_page(has_headline),
             below(self.are("article") & is_unmarked) > self.are("article"),
             below(self.are("form")) > 0,

@@ -13,7 +13,7 @@ from collections.abc import Callable
 # For each part of a page, its own element if it has one, and usual class names.
 _PARTS = {
     "article": ("article", "post entry-content story article-body content main-text"),
-    "main": ("main", "main content page-body container wrapper page has-sidebar"),
+    "main": ("main", "main content page-body container wrapper page inner content-sidebar-wrap"),
     "title": ("header", "entry-header post-title article-head"),
     "header": ("header", "header masthead site-header topbar"),
     "menu": ("nav", "menu navbar breadcrumbs main-nav pagination"),
@@ -52,16 +52,17 @@ class _PageWriter:
             if self._sometimes(0.15):
                 columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
             top = self._some(self._notice, self._header, self._menu, self._advert, each=0.55)
-            bottom = self._some(self._footer, each=0.85) + self._some(self._notice)
-            body = top + self._wrapped("".join(columns)) + bottom
+            bottom = self._some(self._comments, each=0.3) + self._some(self._footer, each=0.85)
+            body = top + self._wrapped("".join(columns)) + bottom + self._some(self._notice)
         body = f"<form>{body}</form>" if self._sometimes(0.03) else body
-        return f"<html><body>{body}</body></html>", "\n".join(self._main_text)
+        title = self._main_text[0] if self._main_text and self._sometimes(0.6) else "Site"
+        return f"<html><title>{title}</title><body>{body}</body></html>", "\n".join(self._main_text)
 
     def _article(self) -> str:
         level = self._chance.choice("1111112")
         title = f"<h{level}>{self._main(14)}</h{level}>" if self._sometimes(0.9) else ""
         title = title and self._part("title", title, omitted=0.75)
-        longest = self._chance.choice((3, 8, 60, 150, 300, 1000) if self._style != _UNMARKED else (100, 150, 300))
+        longest = self._chance.choice((3, 8, 60, 150, 300, 1000) if self._style != _UNMARKED else (30, 100, 150, 300))
         # Verse and the like have many short lines.
         blocks = [self._paragraph(longest) for _ in range(40 if longest < 10 and self._sometimes(0.3) else 1)]
         for _ in range(self._chance.choice((0, 1, 2, 3, 5, 8, 14))):
@@ -119,9 +120,12 @@ class _PageWriter:
         return self._part("advert", f"<a>{self._words(12)}</a>" if self._sometimes(0.3) else self._prose(40))
 
     def _comments(self) -> str:
+        are_marked = self._sometimes(0.5)
+
         def comment() -> str:
             author = self._chance.choice(("<b>{}</b>", "<a>{}</a>", "<h4>{}</h4>", "")).format(self._words(3))
-            return self._part("comment", author + self._prose(120), omitted=0.15)
+            said = author + self._prose(120)
+            return self._part("comment", said, omitted=0.15) if are_marked else f"<div>{said}</div>"
 
         return self._part("comments", self._heading() + self._several(comment) + self._some(self._form))
 
