@@ -118,14 +118,10 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
-    """The documents in shards of equal row counts, with equal texts together as far as there is room."""
-    documents = read_corpus(spark, data_dir, "documents", "doc_id", "text").selectExpr(
-        "doc_id",
-        "coalesce(octet_length(text), 0) + 8L AS size",
-        "coalesce(crc32(text), 0) AS text_crc32",
-        "unhex(md5(text)) AS digest",
-    )
-    documents = store(documents)
+    """The documents in shards of equal row counts, with equal texts together as far as there is room. Null is empty."""
+    texts = read_corpus(spark, data_dir, "documents", "doc_id", "text").fillna({"text": ""})
+    facts = ["octet_length(text) + 8L AS size", "crc32(text) AS text_crc32", "unhex(md5(text)) AS digest"]
+    documents = store(texts.selectExpr("doc_id", *facts))
     sharded = assign_shards(documents.drop("digest"), equal_value_links(documents, "doc_id", F.col("digest")), n_shards)
     return sharded.selectExpr("* EXCEPT (shard, slot)", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 

@@ -23,7 +23,7 @@ MAX_SHARDS = 2048
 
 
 class _Graph(NamedTuple):
-    """Each link once in either direction, as `node` and `neighbour`, and the `degree` of each linked `node`."""
+    """Each link in both directions, as `node` and `neighbour`, and the `degree` of each `node` that `is_known`."""
 
     edges: DataFrame
     n_edges: int
@@ -101,7 +101,7 @@ def _graph(links: DataFrame, nodes: DataFrame) -> _Graph:
         degrees = edges.groupBy("node").agg(F.count("*").alias("degree")).join(known, "node", "left")
         degrees, totals = checkpoint_measured(degrees, n_nodes="count(1)", n_known="count(is_known)")
         if totals["n_known"] == totals["n_nodes"]:
-            return _Graph(edges, n_edges, degrees.drop("is_known"), totals["n_nodes"])
+            return _Graph(edges, n_edges, degrees, totals["n_nodes"])
         for _ in ("one end", "the other"):
             edges = salted_join(edges, degrees.where("is_known"), "node", "degree", n_edges, "neighbour")
             edges = edges.selectExpr("neighbour AS node", "node AS neighbour")
@@ -110,7 +110,7 @@ def _graph(links: DataFrame, nodes: DataFrame) -> _Graph:
 def _propagate(graph: _Graph, capacity: np.ndarray, max_passes: int, seed: int) -> tuple[DataFrame, np.ndarray]:
     """The `shard` of every linked `node`, and how many of them each shard holds."""
     n_shards = len(capacity)
-    dealt = SeededOrder(graph.degrees.withColumn("all", F.lit(0)), ["all"], ["node"], seed).ranked()
+    dealt = SeededOrder(graph.degrees, ["is_known"], ["node"], seed).ranked()
     labels = checkpoint(dealt.select("node", "degree", (F.col("rank") % n_shards).cast("int").alias("shard")))
     load = _even_shares(graph.n_nodes, n_shards)
 
