@@ -11,6 +11,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.bottom_k import distinct_shingles, fingerprint_documents
 from riskloom.llm.knn import is_finite_vector, top_k_neighbours
 from riskloom.llm.language import identify_languages, learn_languages
 from riskloom.llm.main_text import extract_main_text, learn_content_model
@@ -130,3 +131,9 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(read_corpus(spark, data_dir, "documents", "doc_id", "text"), END_OF_DOCUMENT, tokenizer_path)
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch, and the number of distinct shingles that it estimates."""
+    sketched = fingerprint_documents(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
+    return sketched.select("doc_id", "sketch", distinct_shingles(F.col("sketch")).alias("distinct_shingles"))

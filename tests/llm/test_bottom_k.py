@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import bottom_k
 from riskloom.llm.bottom_k import fingerprint_documents, merge, merge_parts, sketch, to_hex
+from riskloom.llm.jobs import document_fingerprints
 from riskloom.operators.frames import small_table
-from tests.llm.corpus import prose, texts_table
+from tests.llm.corpus import data_folder, prose, texts_table
 from tests.support import executed_plan
 
 WORDS = prose(0, 60_000).split()
@@ -67,3 +68,11 @@ def test_repeated_rows_a_clashing_column_no_rows_and_no_python(spark):
     assert one == other and re.fullmatch("[0-9a-f]{80}", one)
     assert not re.search("Python|Arrow|Pandas", executed_plan(printed))
     assert fingerprint_documents(table.limit(0)).collect() == []
+
+
+def test_job_counts_the_shingles_of_each_document(spark, tmp_path):
+    found = document_fingerprints(spark, data_folder(tmp_path, documents=texts_table(spark, [None, passage(0, 24)])))
+    assert sorted((row.doc_id, len(row.sketch), row.distinct_shingles) for row in found.collect()) == [
+        (0, 0, 0),
+        (1, 20, 20),
+    ]
