@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import shuffle_width
-from riskloom.storage import checkpoint
+from riskloom.storage import checkpoint_measured
 
 SEED = 42
 
@@ -25,12 +27,12 @@ def salted_join(
     The lookup's column `key_rows` says how many of the `total_rows` have each key. A key is hot if it would fill a
     quarter of a task, so the list of hot keys, which alone is broadcast, has fewer than four entries per task.
     """
-    share = max(total_rows / (4 * shuffle_width(rows.sparkSession)), _LEAST_HOT_ROWS)
+    share = _rows_per_salt(rows, total_rows)
     salts = F.greatest(F.ceil(F.col(key_rows) / share), F.lit(1))
     hot = lookup.where(F.col(key_rows) > share).select(key, salts.alias("_salts"))
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
     dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = lookup.withColumn("_salt", _each_salt(salts))
     return dealt.join(copies.hint("merge"), [key, "_salt"]).drop("_salt", "_salts")
 
 
@@ -42,7 +44,7 @@ def one_per_id(rows: DataFrame, id_column: str, *preference: Column | str) -> Da
 
 
 def seeded_sample(rows: DataFrame, size: int, n_rows: int, seed: int = SEED) -> DataFrame:
-    """At most `size` different rows of about `n_rows`, chosen by their hashes. Only about twice as many are shuffled."""
+    """At most `size` different rows of about `n_rows`, chosen by their hashes. Few more are shuffled."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**53)) / 2**53
     return rows.where(draw * n_rows < 2 * size + 100).distinct().orderBy(draw).limit(size)
 
@@ -50,28 +52,56 @@ def seeded_sample(rows: DataFrame, size: int, n_rows: int, seed: int = SEED) ->
 class SeededOrder:
     """The rows of each group in a random order that follows from the seed and the `identity` columns alone.
 
-    No task sees a whole group. The range of the random draws is cut into buckets, the rows of each group and bucket
-    are counted, and a row's rank is its place in its bucket plus the rows in the buckets before. The columns `by`
-    must not be null; a struct with null fields will do.
+    No task sees a whole hot group. Its range of random draws is cut into as many parts as it needs tasks, and a row's
+    rank is its place in its part plus the rows in the parts before. The columns `by` must not be null; a struct with
+    null fields will do.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], identity: Sequence[str], seed: int = SEED) -> None:
         self._by, self._identity = list(by), list(identity)
-        bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
+        self._slot_bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
         drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
-        self._rows = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bits))
-        self._buckets = checkpoint(self._rows.groupBy(*by, "_bucket").agg(F.count("*").alias("_rows")))
+        self._rows = drawn.withColumn("_slot", F.shiftright("_draw", 64 - self._slot_bits) + 2 ** (self._slot_bits - 1))
+        slots = self._rows.groupBy(*by, "_slot").agg(F.count("*").alias("n_rows"))
+        self._slots, totals = checkpoint_measured(slots, n_rows="coalesce(sum(n_rows), 0)")
+        self._share = _rows_per_salt(rows, totals["n_rows"])
 
     def sizes(self) -> DataFrame:
         """The `n_rows` of each group."""
-        return self._buckets.groupBy(*self._by).agg(F.zeroifnull(F.sum("_rows")).alias("n_rows"))
+        return self._slots.groupBy(*self._by).agg(F.sum("n_rows").alias("n_rows"))
 
     def ranked(self, per_group: DataFrame | None = None) -> DataFrame:
         """The rows with their `rank`, from 0 and without gaps, and with the columns of a table of one row per group."""
-        earlier = Window.partitionBy(*self._by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-        buckets = self._buckets if per_group is None else self._buckets.join(per_group.hint("merge"), self._by)
-        buckets = buckets.withColumn("_before", F.sum("_rows").over(earlier) - F.col("_rows"))
-        bucket = [*self._by, "_bucket"]
-        place = F.row_number().over(Window.partitionBy(*bucket).orderBy("_draw", *self._identity))
-        ranked = self._rows.join(buckets.hint("merge"), bucket).withColumn("rank", F.col("_before") + place - 1)
-        return ranked.drop("_draw", "_bucket", "_rows", "_before")
+        hot, part = F.broadcast(self._hot_starts()), [*self._by, "_salt"]
+        salts = F.coalesce(F.array_size("_starts"), F.lit(1))
+        dealt = self._rows.join(hot, self._by, "left").withColumn("_salt", self._salt(salts))
+        dealt = dealt.withColumn("_before", F.zeroifnull(F.get("_starts", "_salt"))).drop("_starts", "_slot")
+        if per_group is not None:
+            copies = per_group.join(hot, self._by, "left").withColumn("_salt", _each_salt(salts))
+            dealt = dealt.join(copies.drop("_starts").hint("merge"), part)
+        place = F.row_number().over(Window.partitionBy(*part).orderBy("_draw", *self._identity))
+        return dealt.withColumn("rank", F.col("_before") + place - 1).drop("_draw", "_salt", "_before")
+
+    def _salt(self, salts: Column) -> Column:
+        return F.shiftright(F.col("_slot") * salts, self._slot_bits).cast("int")
+
+    def _hot_starts(self) -> DataFrame:
+        """Per hot group, the first rank of each of its parts. In all, these are fewer than eight numbers per task."""
+        hot = self.sizes().select(*self._by, F.ceil(F.col("n_rows") / self._share).alias("salts")).where("salts > 1")
+        parts = self._slots.join(F.broadcast(hot), self._by).withColumn("salt", self._salt(F.col("salts")))
+        parts = parts.groupBy(*self._by, "salts", "salt").agg(F.sum("n_rows").alias("n_rows"))
+        groups = parts.groupBy(*self._by, "salts").agg(F.collect_list(F.array("salt", "n_rows"))).toArrow()
+        starts = []
+        for salts, filled in zip(groups["salts"].to_pylist(), groups.columns[-1].to_pylist(), strict=True):
+            sizes = dict(filled)
+            starts.append(list(accumulate((sizes.get(salt, 0) for salt in range(salts - 1)), initial=0)))
+        table = groups.select(self._by).append_column("_starts", pa.array(starts, pa.list_(pa.int64())))
+        return self._rows.sparkSession.createDataFrame(table)
+
+
+def _each_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
+def _rows_per_salt(rows: DataFrame, total_rows: int) -> float:
+    return max(total_rows / (4 * shuffle_width(rows.sparkSession)), _LEAST_HOT_ROWS)
