@@ -2,7 +2,7 @@
 
 How a lookup is joined follows from its measured size. A handful of entries become a literal map. A table within
 `spark.riskloom.broadcastBytes` is broadcast. Beyond that both sides are shuffled, and the rows of every hot key are
-dealt over several tasks that each get a copy of its entry. For any number of keys, rows are shuffled at most twice.
+dealt over several tasks that each get a copy of its entry. Where there are many such keys, they share a single join.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ MAX_LITERAL_ENTRIES = 24
 
 _HASH_ENTRY_BYTES = 48
 
+# Up to about this many keys, a join per key shuffles fewer bytes than stacking them into one.
+_MAX_CHAINED_KEYS = 8
+
 # How much generated code a lookup and each of its columns take, and how much one function may hold, roughly in bytes.
 _CODE_PER_LOOKUP, _CODE_PER_COLUMN, _CODE_PER_FUNCTION = 350, 120, 5700
 
@@ -140,8 +143,9 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str])
     for lookup in lookups:
         if lookup.method == "shuffle":
             shuffled[tuple(lookup.key)].append(lookup)
-    if len(shuffled) > 2:
-        return _stacked_join(joined, [lookup for lookup in lookups if lookup.method == "shuffle"], spread_by)
+    single = [columns for columns, same_key in shuffled.items() if len(same_key) == 1]
+    if len(single) > _MAX_CHAINED_KEYS:
+        joined = _stacked_join(joined, [shuffled.pop(columns)[0] for columns in single], spread_by)
     for columns, same_key in shuffled.items():
         key = key_text(rows.schema, columns)
         known = [lookup.hot_keys for lookup in same_key if lookup.hot_keys is not None]

@@ -75,10 +75,10 @@ def test_rows_are_shuffled_once_per_key_however_many_statistics_it_has(spark, sk
     assert plan.count("Exchange hashpartitioning") == 3
 
 
-def test_rows_are_shuffled_twice_however_many_keys_they_look_up(spark, skewed):
-    for n_keys in (3, 10):
+def test_rows_that_look_up_many_keys_are_shuffled_twice_however_many(spark, skewed):
+    for n_keys in (9, 12):
         keys = {f"key{number}": F.col("card") + number for number in range(n_keys)}
-        with configured(spark, NO_HELP_FROM_SPARK):
+        with configured(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": "4"}):
             counted = build_features(skewed.where("transactionid < 900").withColumns(keys), each(keys, Frequency()))
             plan = executed_plan(counted)
         # The rows before and after the join, and the entries of all lookups.
