@@ -14,7 +14,7 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-# The program counts as solved once it is provably within this share of its optimum.
+# The program counts as solved once it is provably within one bin of its optimum, or this share of it.
 _OPTIMALITY_GAP = 1e-4
 _PIVOTS_PER_LENGTH = 30
 _PIVOTS_PER_PRICING = 40
@@ -60,7 +60,7 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
         prices = inverse.sum(axis=0)
         offers = _best_patterns(lengths, prices, capacity)
         lower_bound = max(lower_bound, prices @ demand / (offers @ prices).max())
-        if uses.sum() <= (1 + _OPTIMALITY_GAP) * lower_bound:
+        if uses.sum() - lower_bound <= max(_OPTIMALITY_GAP * lower_bound, 1):
             break
         for _ in range(_PIVOTS_PER_PRICING):
             worth = offers @ prices
