@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger, smaller = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("neighbour")
     edges, n_edges = checkpoint_counted(links.select(larger, smaller).where("node > neighbour").distinct())
     while True:
-        both_ways = edges.union(edges.select("neighbour", "node"))
+        both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
         neither_centre_nor_leaf = "count_if(lowest < node AND degree > 1)"
         nodes, totals = checkpoint_measured(_neighbourhoods(both_ways), unsettled=neither_centre_nor_leaf)
         if not totals["unsettled"]:
