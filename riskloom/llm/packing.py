@@ -27,7 +27,7 @@ SEQUENCE_LENGTH = 2048
 # The rows of the linear program. Lengths are rounded up to whole cells of a sequence that is cut into this many.
 CELLS = 512
 
-_TOKENIZED_BYTES = 2**23
+_TOKENIZED_BYTES = 2**21
 _ASSEMBLED_IDS = 2**20
 
 

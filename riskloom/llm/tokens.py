@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import decoded, ranges, text_slices
@@ -17,9 +19,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # An encoding takes about a hundred bytes per token, so the library gets this much text at a time.
 _ENCODED_BYTES = 2**18
 _WORDS_PER_TEXT = 500
+_REMEMBERED_BYTES = 2**24
 
 # The bytes with which a white space or control character may begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def default_tokenizer_path() -> str:
@@ -32,8 +36,8 @@ def default_tokenizer_path() -> str:
 class BatchTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for whole Arrow arrays of valid UTF-8.
 
-    A plain byte-level vocabulary never merges across the space before a word. For one of those, texts are cut there,
-    each distinct word of a batch is encoded once, and the ids are gathered, which is several times faster.
+    A plain byte-level vocabulary never merges across the space before a word or the punctuation after it. For one of
+    those, texts are cut there, only words not seen lately are encoded, and the ids are gathered, which is much faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -42,6 +46,9 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        in_added_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = np.isin(np.arange(256), [*map(ord, set(string.punctuation) - set(in_added_tokens))])
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's number of them. Null is empty."""
@@ -51,14 +58,34 @@ class BatchTokenizer:
         data, text_bounds = _bytes_and_bounds(texts)
         is_cut = np.append(_opens_word(data), True)
         is_cut[text_bounds[text_bounds > 0] - 1] = False
+        marks = np.flatnonzero(self._ends_word[data])
+        is_cut[marks] = _IS_ASCII_LETTER[data[marks - 1]]
         is_cut[text_bounds] = True
         word_bounds = np.flatnonzero(is_cut)
-        words = _cut(data, word_bounds).dictionary_encode()
-        ids, id_bounds = self._encode_words(words.dictionary)
-        word = words.indices.to_numpy()
-        lengths = np.diff(id_bounds)[word]
+        word = self._numbered(_cut(data, word_bounds))
+        lengths = np.diff(self._id_bounds)[word]
         ids_before = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(word_bounds, text_bounds)]
-        return ids[ranges(id_bounds[word], lengths)], np.diff(ids_before)
+        return self._ids[ranges(self._id_bounds[word], lengths)], np.diff(ids_before)
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._id_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _numbered(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among those remembered, to which the new ones and their ids are added."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget_words()
+        encoded = words.dictionary_encode()
+        met_again = pc.index_in(self._words, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1, np.int32)
+        places[met_again.drop_null()] = np.flatnonzero(met_again.is_valid())
+        new_words = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+
+        ids, id_bounds = self._encode_words(new_words)
+        self._id_bounds = np.append(self._id_bounds, len(self._ids) + id_bounds[1:])
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), np.append(self._ids, ids)
+        return places[encoded.indices]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and tell them apart again by the bytes that each token stands for."""
@@ -89,7 +116,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and "merges" in model
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in token["content"] for token in added)
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
     )
     if not is_plain:
         return None
