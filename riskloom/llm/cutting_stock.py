@@ -16,7 +16,7 @@ Pattern = tuple[int, ...]
 
 # The program counts as solved once it is provably within one bin of its optimum, or this share of it.
 _OPTIMALITY_GAP = 1e-4
-_PIVOTS_PER_LENGTH = 30
+_PRICINGS_PER_LENGTH = 2
 _PIVOTS_PER_PRICING = 40
 _EPSILON = 1e-9
 
@@ -52,47 +52,53 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
 
     `lengths` must descend. Every basis covers the demand exactly, so the limit on pivots can only cost some padding.
     """
-    patterns = _first_fit_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
-    uses = np.maximum(inverse @ demand, 0)
+    basis = _first_fit_basis(lengths, demand, capacity)
     lower_bound = lengths @ demand / capacity
-    for _ in range(_PIVOTS_PER_LENGTH * len(lengths) // _PIVOTS_PER_PRICING + len(lengths)):
-        prices = inverse.sum(axis=0)
-        offers = _best_patterns(lengths, prices, capacity)
-        lower_bound = max(lower_bound, prices @ demand / (offers @ prices).max())
-        if uses.sum() - lower_bound <= max(_OPTIMALITY_GAP * lower_bound, 1):
+    for _ in range(_PRICINGS_PER_LENGTH * len(lengths)):
+        offers = _best_patterns(lengths, basis.prices, capacity)
+        lower_bound = max(lower_bound, basis.prices @ demand / (offers @ basis.prices).max())
+        if basis.uses.sum() - lower_bound <= max(_OPTIMALITY_GAP * lower_bound, 1):
             break
         for _ in range(_PIVOTS_PER_PRICING):
-            worth = offers @ prices
+            worth = offers @ basis.prices
             if worth.max() <= 1 + _EPSILON:
                 break
-            entering = offers[worth.argmax()]
-            used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[((uses[shrinking] + _EPSILON) / direction[shrinking]).argmin()]
-            step, pivot_row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > 1e-13)
-            inverse[changed] -= np.outer(direction[changed], pivot_row)
-            uses = np.maximum(uses - step * direction, 0)
-            prices = prices - (worth.max() - 1) * pivot_row
-            inverse[leaving], uses[leaving], patterns[leaving] = pivot_row, step, entering
-    return patterns, np.maximum(np.linalg.solve(patterns.T, demand), 0)
-
-
-def _first_fit_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A starting basis: fill a bin with the longest items left, and repeat it until one of its lengths runs out."""
-    patterns = np.zeros((len(lengths), len(lengths)), np.int64)
-    left, is_open = demand.astype(float), np.ones(len(lengths), bool)
-    for pattern in patterns:
-        room = capacity
-        while len(fitting := np.flatnonzero(is_open & (lengths <= room))):
+            basis.enter(offers[worth.argmax()])
+    # Rounding errors would leave many items over if the demand is in the billions, so they are solved for once more.
+    uses = basis.uses + basis.inverse @ (demand - basis.uses @ basis.patterns)
+    return basis.patterns, np.maximum(uses, 0)
+
+
+class _Basis:
+    """As many patterns as there are lengths, the `uses` with which they cover the demand, and the dual `prices`."""
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self.patterns, self.inverse = np.eye(len(demand), dtype=np.int64), np.eye(len(demand))
+        self.uses, self.prices = demand.astype(float), np.ones(len(demand))
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Use the pattern more and more until another is not used at all. Returns the place that it takes over."""
+        direction = self.inverse[:, pattern > 0] @ pattern[pattern > 0]
+        shrinking = np.flatnonzero(direction > 1e-7)
+        place = shrinking[((self.uses[shrinking] + _EPSILON) / direction[shrinking]).argmin()]
+        step, pivot_row = self.uses[place] / direction[place], self.inverse[place] / direction[place]
+        changed = np.flatnonzero(np.abs(direction) > 1e-13)
+        self.inverse[changed] -= np.outer(direction[changed], pivot_row)
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.prices = self.prices - (direction.sum() - 1) * pivot_row
+        self.inverse[place], self.uses[place], self.patterns[place] = pivot_row, step, pattern
+        return place
+
+
+def _first_fit_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
+    """A good start: fill a bin with the longest items left, and repeat it until one of its lengths runs out."""
+    basis, is_left = _Basis(demand), np.ones(len(lengths), bool)
+    while is_left.any():
+        pattern, room = np.zeros(len(lengths), np.int64), capacity
+        while len(fitting := np.flatnonzero(is_left & (lengths <= room))):
             pattern[fitting[0]], room = divmod(room, lengths[fitting[0]])
-        used = np.flatnonzero(pattern)
-        scarcest = used[(left[used] / pattern[used]).argmin()]
-        left = np.maximum(left - pattern * left[scarcest] / pattern[scarcest], 0)
-        is_open[scarcest] = False
-    return patterns
+        is_left[basis.enter(pattern)] = False
+    return basis
 
 
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
