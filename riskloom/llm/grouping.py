@@ -53,18 +53,22 @@ class SeededOrder:
     """The rows of each group in a random order that follows from the seed and the `identity` columns alone.
 
     No task sees a whole hot group. Its range of random draws is cut into as many parts as it needs tasks, and a row's
-    rank is its place in its part plus the rows in the parts before. The columns `by` must not be null; a struct with
-    null fields will do.
+    rank is its place in its part plus the rows in the parts before. A group can be hot by its rows or by their
+    `bulk`, which says how large each is. The columns `by` must not be null; a struct with null fields will do.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], identity: Sequence[str], seed: int = SEED) -> None:
+    def __init__(
+        self, rows: DataFrame, by: Sequence[str], identity: Sequence[str], seed: int = SEED, bulk: str | None = None
+    ) -> None:
         self._by, self._identity = list(by), list(identity)
         self._slot_bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
         drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
         self._rows = drawn.withColumn("_slot", F.shiftright("_draw", 64 - self._slot_bits) + 2 ** (self._slot_bits - 1))
-        slots = self._rows.groupBy(*by, "_slot").agg(F.count("*").alias("n_rows"))
-        self._slots, totals = checkpoint_measured(slots, n_rows="coalesce(sum(n_rows), 0)")
-        self._share = _rows_per_salt(rows, totals["n_rows"])
+        slots = self._rows.groupBy(*by, "_slot")
+        slots = slots.agg(F.count("*").alias("n_rows"), F.sum(bulk or F.lit(1)).alias("bulk"))
+        self._slots, totals = checkpoint_measured(slots, n_rows="sum(n_rows)", mean_bulk="sum(bulk) / sum(n_rows)")
+        self._share = _rows_per_salt(rows, totals["n_rows"] or 0)
+        self._mean_bulk = totals["mean_bulk"] or 1
 
     def sizes(self) -> DataFrame:
         """The `n_rows` of each group."""
@@ -86,8 +90,9 @@ class SeededOrder:
         return F.shiftright(F.col("_slot") * salts, self._slot_bits).cast("int")
 
     def _hot_starts(self) -> DataFrame:
-        """Per hot group, the first rank of each of its parts. In all, these are fewer than eight numbers per task."""
-        hot = self.sizes().select(*self._by, F.ceil(F.col("n_rows") / self._share).alias("salts")).where("salts > 1")
+        """Per hot group, the first rank of each of its parts. In all, these are fewer than 16 numbers per task."""
+        load = F.greatest(F.sum("n_rows"), F.sum("bulk") / self._mean_bulk)
+        hot = self._slots.groupBy(*self._by).agg(F.ceil(load / self._share).alias("salts")).where("salts > 1")
         parts = self._slots.join(F.broadcast(hot), self._by).withColumn("salt", self._salt(F.col("salts")))
         parts = parts.groupBy(*self._by, "salts", "salt").agg(F.sum("n_rows").alias("n_rows"))
         groups = parts.groupBy(*self._by, "salts").agg(F.collect_list(F.array("salt", "n_rows"))).toArrow()

@@ -62,7 +62,7 @@ def mix_sources(
         F.struct(F.col(source_column).cast("string").alias("name")).alias("source"),
         F.zeroifnull(size).cast("bigint").alias("size"),
     )
-    order = SeededOrder(documents, ["source", "size"], ["id"], seed)
+    order = SeededOrder(documents, ["source", "size"], ["id"], seed, bulk="size")
     histogram = order.sizes()
 
     totals = histogram.groupBy("source.name").agg(F.sum(F.col("size") * F.col("n_rows"))).take(MAX_SOURCES + 1)

@@ -43,6 +43,13 @@ def test_a_hot_group_is_ranked_by_many_tasks_and_alike_by_any_number_of_them(spa
         assert largest_partition(ranked.where("rank >= 0")) < N_ROWS / 10
 
 
+def test_a_group_of_few_but_bulky_rows_is_divided_too(spark):
+    rows = spark.range(N_ROWS).selectExpr("id", "id % 300 AS key", "if(id % 300 = 0, 1000, 1) AS size")
+    with configured(spark, FIXED_PARTITIONS):
+        ranked = SeededOrder(rows, ["key"], ["id"], bulk="size").ranked()
+        assert largest_partition(ranked.where("size > 1 AND rank >= 0")) < 25
+
+
 def test_components_of_a_long_path_a_star_and_random_links(spark):
     chance = random.Random(1)
     path = chance.sample(range(-30, 30), 60)
