@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.jobs import END_OF_DOCUMENT, cycling_weights
 from riskloom.llm.language import language_of, learn_languages
-from riskloom.llm.mixing import mix_sources, mixed_rows, word_count
+from riskloom.llm.mixing import mix_documents, word_count
 from riskloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from riskloom.llm.secret_scan import masked
 from riskloom.llm.simhash import drop_near_duplicates
@@ -55,7 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document appears at most three times, always under its doc_id. Every input row counts as a document.
     """
-    return mixed_rows(mix_sources(docs, cycling_weights, word_count(F.col("text"))))
+    return mix_documents(docs, cycling_weights, word_count(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

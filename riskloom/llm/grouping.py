@@ -49,6 +49,11 @@ def seeded_sample(rows: DataFrame, size: int, n_rows: int, seed: int = SEED) ->
     return rows.where(draw * n_rows < 2 * size + 100).distinct().orderBy(draw).limit(size)
 
 
+def seeded_draw(identity: Sequence[Column | str], seed: int = SEED) -> Column:
+    """The random number by which `SeededOrder` sorts a row."""
+    return F.xxhash64(F.lit(seed), *identity)
+
+
 class SeededOrder:
     """The rows of each group in a random order that follows from the seed and the `identity` columns alone.
 
@@ -62,7 +67,7 @@ class SeededOrder:
     ) -> None:
         self._by, self._identity = list(by), list(identity)
         self._slot_bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
-        drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
+        drawn = rows.withColumn("_draw", seeded_draw(identity, seed))
         self._rows = drawn.withColumn("_slot", F.shiftright("_draw", 64 - self._slot_bits) + 2 ** (self._slot_bits - 1))
         slots = self._rows.groupBy(*by, "_slot")
         slots = slots.agg(F.count("*").alias("n_rows"), F.sum(bulk or F.lit(1)).alias("bulk"))

@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.grouping import SEED, SeededOrder
+from riskloom.llm.grouping import SEED, SeededOrder, seeded_draw
 from riskloom.operators.frames import small_table
+from riskloom.operators.lookup import KEY_ROWS, join_per_key
+from riskloom.storage import checkpoint_measured, store
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -99,6 +101,48 @@ def mixed_rows(mix: DataFrame) -> DataFrame:
     return mix.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
+def mix_documents(
+    rows: DataFrame,
+    weights: Weights | Callable[[Sequence[Source]], Weights],
+    size: Column,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    budget_share: float = 1.0,
+    max_repeats: int = MAX_REPEATS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The `mixed_rows` of `mix_sources`, for rows that are too bulky to shuffle. Odd rows fare just as they do there.
+
+    The mix is decided on ids and sizes alone. Within a source and size it favours the lowest seeded draws, so one
+    cut-off per such class holds the whole decision, and each row is judged where it is read. The cut-offs are
+    broadcast if their measured size allows it. Only where one falls between rows that share an id, which no draw can
+    tell apart, are the rows themselves ranked.
+    """
+    documents = rows.select(
+        F.struct("*").alias("row"),
+        F.col(id_column).alias("id"),
+        F.col(source_column).cast("string").alias("source"),
+        F.zeroifnull(size).cast("bigint").alias("size"),
+    )
+
+    def mix(table: DataFrame) -> DataFrame:
+        return mix_sources(table, weights, F.col("size"), "id", "source", budget_share, max_repeats, seed)
+
+    decision = F.struct("copies", seeded_draw(["row.id"], seed).alias("draw"))
+    classes = mix(store(documents.drop("row"))).groupBy(F.struct("row.source", "size").alias("size_class"))
+    cut_offs, totals = checkpoint_measured(
+        classes.agg(F.max(decision).alias("below"), F.min(decision).alias("above"), F.count("*").alias(KEY_ROWS)),
+        divided_ids="count_if(below.copies > above.copies AND below.draw = above.draw)",
+    )
+    if totals["divided_ids"]:
+        return mixed_rows(mix(documents).select("row.row", "copies"))
+
+    classed = documents.withColumn("size_class", F.struct("source", "size"))
+    judged = join_per_key(classed, cut_offs, "size_class", ["id"])
+    side = F.when(seeded_draw(["id"], seed) <= F.col("below.draw"), F.col("below")).otherwise(F.col("above"))
+    return mixed_rows(judged.withColumn("copies", side["copies"]))
+
+
 def source_targets(
     sizes: Mapping[Source, int], weights: Weights, budget: Fraction, max_repeats: int
 ) -> dict[Source, Fraction]:

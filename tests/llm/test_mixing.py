@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.llm.jobs import source_mix
-from riskloom.llm.mixing import fit_budget, mix_sources, mixed_rows, source_targets, word_count
+from riskloom.llm.mixing import fit_budget, mix_documents, mix_sources, mixed_rows, source_targets, word_count
+from riskloom.session import BROADCAST_BYTES
 from tests.llm.corpus import data_folder, documents_table
+from tests.support import configured, executed_plan
 
 
 @settings(deadline=None, database=None)
@@ -78,3 +80,24 @@ def test_rows_are_repeated_whole_with_null_ids_repeats_and_clashing_columns(spar
     mixed = mixed_rows(mix_sources(table, {None: 1}, word_count(F.col("text")), budget_share=2))
     assert mixed.dtypes == table.dtypes and Counter(mixed.collect()) == Counter(table.collect() * 2)
     assert mixed_rows(mix_sources(table.limit(0), {}, word_count(F.col("text")))).collect() == []
+
+
+def test_cut_offs_choose_the_same_documents_and_move_them_only_beyond_the_broadcast_limit(spark):
+    source = "element_at(array('a', '', NULL, 'unweighted'), int(id % 4) + 1) AS source"
+    rows = spark.range(2000).selectExpr("nullif(id, 7) AS doc_id", source, "nullif(if(id < 700, 7, id % 51), 9) AS n")
+    rows = rows.selectExpr("*", "'x' AS size_class", "'y' AS below", "'z' AS row", "0 AS id")
+    weights = {"a": 1, "": 2.5, None: 4}
+    expected = Counter(mixed_rows(mix_sources(rows, weights, F.col("n"))).collect())
+    assert set(expected.values()) == {1, 2, 3}
+
+    mixed = mix_documents(rows, weights, F.col("n"))
+    assert Counter(mixed.collect()) == expected and "Exchange hashpartitioning" not in executed_plan(mixed)
+    with configured(spark, {BROADCAST_BYTES: "0"}):
+        assert Counter(mix_documents(rows, weights, F.col("n")).collect()) == expected
+
+
+@pytest.mark.parametrize("count", [0, 10])
+def test_a_cut_off_among_rows_of_one_id_still_meets_the_target(spark, count):
+    table = documents_table(spark, [(1, "a b", None, None)] * count)
+    mixed = mix_documents(table, {None: 1}, word_count(F.col("text")), budget_share=1.5)
+    assert mixed.dtypes == table.dtypes and mixed.collect() == table.take(1) * 15
