@@ -82,7 +82,7 @@ def pack_pieces(
     length = F.col("length")
     n_cells = F.when(length.between(1, sequence_length), F.least(F.ceil(length / cell_length), F.lit(capacity)))
     sized = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), n_cells.alias("cells"))
-    order = SeededOrder(store(sized), ["cells"], ["piece"], seed)
+    order = SeededOrder(store(sized), ["cells"], ["piece"], seed, bulk="cells")
     histogram = dict(order.sizes().collect())
     if None in histogram:
         raise ValueError(f"the length of a piece must be from 1 to {sequence_length}")
