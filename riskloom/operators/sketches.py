@@ -16,6 +16,10 @@ from riskloom.storage import checkpoint
 # 2^14 HyperLogLog registers: 8 KiB at most, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# A count-min sketch is broadcast in pages of 2^6 counters, at about 9 bytes for each: under 40 MB in all.
+MAX_COUNTERS = 2**22
+_PAGE_BITS = 6
+
 
 def fingerprint(*parts: Column) -> Column:
     """A 64-bit hash of several values that, unlike `xxhash64` alone, tells apart where the nulls stand."""
@@ -96,11 +100,13 @@ def with_estimated_counts(
     """Add, under each name of `keys`, an upper bound on the rows that agree with this one in those columns.
 
     The bound comes from a count-min sketch (Cormode and Muthukrishnan, 2005). With the default shape it exceeds the
-    true count by more than 1/10,000 of all rows with a probability below 0.4%. The sketch has at most
-    len(keys) * depth * 2^width_bits counters, so it is broadcast and the rows are never shuffled.
+    true count by more than 1/10,000 of all rows with a probability below 0.4%. The sketch has
+    len(keys) * depth * 2^width_bits counters, at most `MAX_COUNTERS`, so it is broadcast and no row is shuffled.
     """
     if depth * width_bits > 64:
         raise ValueError("the counters of a key are chosen by disjoint bits of one 64-bit hash")
+    if len(keys) * depth * 2**width_bits > MAX_COUNTERS:
+        raise ValueError(f"a sketch can have at most {MAX_COUNTERS} counters; estimate fewer keys at a time")
     hashes = {f"_hash_{number}": fingerprint(*map(F.col, columns)) for number, columns in enumerate(keys.values())}
     counters = {
         f"_count_{number}_{level}": f"(shiftright({name}, {level * width_bits}) & {2**width_bits - 1})"
@@ -110,14 +116,23 @@ def with_estimated_counts(
     }
     hashed = rows.withColumns(hashes)
     touched = hashed.selectExpr(f"explode(array({', '.join(counters.values())})) AS _counter")
-    sketch = checkpoint(touched.groupBy("_counter").count())
+    pages = F.broadcast(checkpoint(_in_pages(touched.groupBy("_counter").count())))
 
     hashed = with_code_break(hashed)
     for name, counter in counters.items():
-        entries = F.broadcast(sketch.withColumnRenamed("count", name))
-        hashed = hashed.join(entries, F.expr(f"{counter} = _counter"), "left").drop("_counter")
+        hashed = hashed.join(pages, F.expr(f"shiftright({counter}, {_PAGE_BITS}) = _page"), "left")
+        hashed = hashed.selectExpr("* EXCEPT (_page, _counts)", f"_counts[({counter}) % {2**_PAGE_BITS}] AS {name}")
     estimates = {
         name: F.array_min(F.array(*[f"_count_{number}_{level}" for level in range(depth)]))
         for number, name in enumerate(keys)
     }
     return hashed.withColumns(estimates).drop(*hashes, *counters)
+
+
+def _in_pages(counts: DataFrame) -> DataFrame:
+    """The `_counts` of each `_page` of consecutive counters as one array, with 0 for those that were never touched."""
+    entry = F.struct(F.col("_counter") % 2**_PAGE_BITS, "count")
+    pages = counts.groupBy(F.shiftright("_counter", _PAGE_BITS).alias("_page"))
+    pages = pages.agg(F.map_from_entries(F.collect_list(entry)).alias("touched"))
+    filled = f"transform(sequence(0L, {2**_PAGE_BITS - 1}), place -> coalesce(touched[place], 0))"
+    return pages.selectExpr("_page", f"{filled} AS _counts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.cells import cells_of
@@ -105,3 +106,8 @@ def test_bounds_hold_when_the_sketches_overflow(spark):
     excess = with_estimated_counts(rows, {"n": ["value"]}).select((F.col("n") - true_count).alias("excess"))
     lowest, loose = excess.agg(F.min("excess"), F.count_if(F.col("excess") > n_rows / 10_000)).first()
     assert lowest >= 0 and loose <= n_rows / 100
+
+
+def test_a_sketch_that_is_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="at most 4194304 counters"):
+        with_estimated_counts(spark.range(1), {"n": ["id"]}, width_bits=21)
