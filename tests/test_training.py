@@ -67,6 +67,7 @@ def test_run_predicts_held_out_rows_and_writes_its_submission(
     folds = assign_folds(spark, sample_dir).toPandas().set_index(ID).fold
     assert train.fold.to_dict() == folds.to_dict() and train.fold_scores.isna().all()
     assert scores.score.between(0, 1).all()
+    assert train.score.mean() == pytest.approx(train.label.mean(), abs=0.01)
 
     aucs = [pairwise_auc(rows.label, rows.score) for _, rows in train.groupby("fold")]
     report = json.loads((tmp_path / "fold_auc.json").read_text())
@@ -147,6 +148,25 @@ def test_out_of_fold_scores_have_not_seen_their_own_label(payments):
     assert pairwise_auc(scores[LABEL], scores.score) < 0.58
 
 
+def test_a_few_trees_already_give_probabilities_at_a_low_label_rate(payments):
+    rare = payments.withColumn(LABEL, F.expr(f"bigint(coalesce(signal > 90, false) AND {ID} % 2 = 0)"))
+    trained = cross_validate(rare, with_shuffled_folds(rare, 2), INPUTS, replace(QUICK, learning_rate=0.01))
+    scores = trained.train_scores().toPandas().set_index(ID).sort_index()
+    trees_alone = FoldModels(INPUTS, trained.models.models).score(rare, [ID]).toPandas().set_index(ID).sort_index()
+    for fold in range(2):
+        shifted, plain = (np.stack(rows.fold_scores)[:, fold] for rows in (scores, trees_alone))
+        learned = scores.fold != fold
+        assert shifted[learned].mean() == pytest.approx(scores[LABEL][learned].mean(), abs=0.002)
+        assert shifted.min() < 0.05 < 0.1 < plain.min()
+        assert pairwise_auc(scores[LABEL], shifted) == pytest.approx(pairwise_auc(scores[LABEL], plain), abs=0.01)
+
+
+def test_rows_of_one_class_give_probabilities_near_but_not_at_zero(payments):
+    negatives = payments.withColumn(LABEL, F.lit(0))
+    trained = cross_validate(negatives, with_shuffled_folds(negatives, 2), INPUTS, replace(QUICK, max_trees=1))
+    assert all(0 < row.score < 0.01 for row in trained.train_scores().collect())
+
+
 def test_one_split_separates_scattered_categories(spark, payments, tmp_path):
     rows = payments.withColumn(LABEL, F.col(ID) % 2)
     inputs = ModelInput(["shop", "noise"], categories=small_domains(rows, ["shop"], bins=32))
