@@ -50,11 +50,14 @@ def cut_pieces(
     columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
+    # A worker keeps a broadcast from task to task, and with it the words that its tokenizer has already encoded.
+    per_worker = rows.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in batches:
-            tokenizer, done = tokenizer or BatchTokenizer(definition), 0
+            if "tokenizer" not in per_worker.value:
+                per_worker.value["tokenizer"] = BatchTokenizer(per_worker.value["definition"])
+            tokenizer, done = per_worker.value["tokenizer"], 0
             for texts in text_slices(batch["text"], _TOKENIZED_BYTES):
                 ids, lengths = tokenizer.encode(texts)
                 if int(ids.max(initial=end_id)) >= 256**id_bytes:

@@ -20,6 +20,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _ENCODED_BYTES = 2**18
 _WORDS_PER_TEXT = 500
 _REMEMBERED_BYTES = 2**24
+_SLOT_BITS = 22
+
+# 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # The bytes with which a white space or control character may begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -68,19 +72,23 @@ class BatchTokenizer:
         return self._ids[ranges(self._id_bounds[word], lengths)], np.diff(ids_before)
 
     def _forget_words(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._id_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        """Keep only the empty word, which no text holds and to which every free slot points."""
+        self._words, self._place_by_slot = pa.array([b""], pa.large_binary()), np.zeros(2**_SLOT_BITS, np.int32)
+        self._ids, self._id_bounds = np.empty(0, np.uint32), np.zeros(2, np.int64)
 
     def _numbered(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among those remembered, to which the new ones and their ids are added."""
+        """The place of each word among those remembered, to which the new ones and their ids are added.
+
+        A slot holds the latest word that hashed to it. One that lost its slot counts as new and is encoded again.
+        """
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget_words()
         encoded = words.dictionary_encode()
-        met_again = pc.index_in(self._words, encoded.dictionary)
-        places = np.full(len(encoded.dictionary), -1, np.int32)
-        places[met_again.drop_null()] = np.flatnonzero(met_again.is_valid())
-        new_words = encoded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        slots = _slots(encoded.dictionary)
+        places = self._place_by_slot[slots]
+        is_new = pc.not_equal(self._words.take(places), encoded.dictionary).to_numpy(zero_copy_only=False)
+        new_words = encoded.dictionary.filter(is_new)
+        places[is_new] = self._place_by_slot[slots[is_new]] = len(self._words) + np.arange(len(new_words))
 
         ids, id_bounds = self._encode_words(new_words)
         self._id_bounds = np.append(self._id_bounds, len(self._ids) + id_bounds[1:])
@@ -126,6 +134,17 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
+def _slots(words: pa.Array) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each word."""
+    data, bounds = _bytes_and_bounds(words)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    beyond_word = 8 * np.maximum(8 - np.diff(bounds), 0).astype(np.uint64)
+    mixed = np.zeros(len(words), np.uint64)
+    for starts in (bounds[:-1], np.maximum(bounds[1:] - 8, bounds[:-1])):
+        mixed = (mixed + (mixed >> 32) + (eight_from[starts] << beyond_word)) * _HASH_FACTOR
+    return (mixed >> (64 - _SLOT_BITS)).astype(np.intp)
+
+
 def _opens_word(data: np.ndarray) -> np.ndarray:
     """Which bytes are a space that is followed by something other than white space."""
     is_opening = np.zeros(len(data), bool)
