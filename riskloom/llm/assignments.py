@@ -1,8 +1,7 @@
 """Finding the literals in source code and configuration that end up in a name such as `db_password`.
 
-A tolerant lexer reads assignments as most languages and formats write them: `a = "x"`, `a: str = 'x'`, `"a": "x"`,
-`a := b + "x"`, `conf["a"] => x`, `export A=x`, `#define A "x"` and `<a>x</a>`. Constants are carried through copies,
-concatenation and interpolation, so a literal is judged by every name that it reaches.
+Constants are carried through copies, concatenation and interpolation, so a literal is judged by every name that it
+reaches. A placeholder such as `${a}`, or a name in capitals, may also refer to a constant that is defined further down.
 """
 
 from __future__ import annotations
@@ -10,9 +9,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 from typing import NamedTuple
 
+from riskloom.llm.assignment_lexer import Term, assignments
+
 # Words in a name that mark its value as confidential, each with the certainty that it gives.
 SENSITIVE_WORDS = {
     "password": 1.0,
@@ -38,26 +38,6 @@ SENSITIVE_WORDS = {
 _DESCRIBING_WORDS = frozenset("count dir endpoint field file id label length name path size type url".split())
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|placeholder|redacted|your[_ -]|xxxx|^[<\[].*[>\]]$", re.IGNORECASE)
 
-_NAME = r"[A-Za-z_$][\w.$-]*+"
-_TARGET = re.compile(
-    rf"""
-      \#define[ \t]++(?P<macro>{_NAME})[ \t]++
-    | <(?P<element>{_NAME})>(?=[^<>\s]++</)
-    | (?<![\w.$-])-{{0,2}}(?P<variable>{_NAME})["']?\]?[ \t]*+
-      (?::[ \t]*+[A-Za-z&][\w\[\]]{{0,30}}+[ \t]++=|:=|=>|[:=])(?![=:]|//)[ \t]*+
-    """,
-    re.VERBOSE,
-)
-_TERM = re.compile(
-    r"""
-      [bfru@]{0,2}(?P<quote>"{3}|'{3}|`)(?P<long>(?s:.){0,8192}?)(?P=quote)
-    | [bfru@]{0,2}"(?P<double>(?:[^"\\\n]|\\.)*+)"
-    | [bfru@]{0,2}'(?P<single>(?:[^'\\\n]|\\.)*+)'
-    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&<>()\[\]{}])++)(?P<call>[(\[])?
-    """,
-    re.VERBOSE,
-)
-_JOINER = re.compile(r"[ \t]*+(?:\+|\.\.|\|\|)\s*+")
 _INTERPOLATED = re.compile(r"\$?\{\{? ?([A-Za-z_][\w.]*+) ?\}\}?|\$([A-Za-z_]\w*+)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"\$?[^\W\d]+(?:[.-][^\W\d]+)*+[.:!?]*+")
@@ -78,11 +58,12 @@ class Literal(NamedTuple):
 
 
 class _Constant(NamedTuple):
-    """A known value: its text, the literals written in its own assignment, and the constants that it was built from."""
+    """A value: its text, the literals in its own assignment, the constants in it, and the names that it `awaits`."""
 
     text: str
     spans: list[tuple[int, int]]
     sources: list[int]
+    awaits: list[str]
 
 
 def secret_literals(text: str, min_score: float) -> list[Literal]:
@@ -90,11 +71,15 @@ def secret_literals(text: str, min_score: float) -> list[Literal]:
     constants: list[_Constant] = []
     scores: list[float] = []
     bound: dict[str, int] = {}
-    for name, terms in _assignments(text):
-        constant = _evaluate(terms, bound, constants)
-        bound[name.lstrip("$")] = len(constants)
-        constants.append(constant)
+    awaited: dict[str, float] = {}
+    for assignment in assignments(text):
+        constant, name = _evaluate(text, assignment.terms, bound, constants), assignment.name.lstrip("$")
         sensitivity = name_sensitivity(name)
+        if assignment.binds:
+            bound[name] = len(constants)
+            sensitivity = max(sensitivity, awaited.pop(name, 0.0))
+        awaited |= {later: max(sensitivity, awaited.get(later, 0.0)) for later in constant.awaits}
+        constants.append(constant)
         scores.append(sensitivity and sensitivity * value_plausibility(constant.text))
 
     # A constant is built from earlier ones only, so one backward pass hands every score down to its literals.
@@ -123,48 +108,32 @@ def value_plausibility(value: str) -> float:
     return (0.4 if is_sentence else 1.0) * (0.5 + 0.5 * min(bits / _RANDOM_BITS, 1.0))
 
 
-def _assignments(text: str) -> Iterator[tuple[str, list[re.Match[str]]]]:
-    """Each assigned name with the terms that are joined to give its value. Strings may hold further assignments."""
-    position = 0
-    while target := _TARGET.search(text, position):
-        position = target.end()
-        terms, term = [], _TERM.match(text, position)
-        while term:
-            terms.append(term)
-            joiner = _JOINER.match(text, term.end())
-            term = joiner and _TERM.match(text, joiner.end())
-        if terms:
-            position = terms[-1].end() if terms[-1]["bare"] else terms[-1].start()
-        yield target[target.lastgroup], terms
-
-
-def _evaluate(terms: list[re.Match[str]], bound: dict[str, int], constants: list[_Constant]) -> _Constant:
-    """Join the terms, putting in the constants that they name. Unknown names and calls add nothing."""
+def _evaluate(text: str, terms: list[Term], bound: dict[str, int], constants: list[_Constant]) -> _Constant:
+    """Join the terms, putting in the constants that they name. Unknown names add nothing."""
     pieces: list[str] = []
-    spans: list[tuple[int, int]] = []
-    sources: list[int] = []
+    value = _Constant("", [], [], [])
 
-    def add_literal(text: str, start: int, end: int) -> None:
+    def add_literal(start: int, end: int) -> None:
         if start < end:
             pieces.append(text[start:end])
-            spans.append((start, end))
+            value.spans.append((start, end))
 
-    def add_constant(name: str) -> None:
+    def add_constant(name: str, may_follow: bool) -> None:
         if name in bound:
             pieces.append(constants[bound[name]].text)
-            sources.append(bound[name])
-
-    for term in terms:
-        if term["call"]:
-            continue
-        if term["bare"] and (term["bare"].lstrip("$") in bound or _IDENTIFIER.fullmatch(term["bare"])):
-            add_constant(term["bare"].lstrip("$"))
+            value.sources.append(bound[name])
+        elif may_follow:
+            value.awaits.append(name)
+
+    for start, end, is_quoted, may_be_code in terms:
+        written = text[start:end]
+        if (not is_quoted and written.lstrip("$") in bound) or (may_be_code and _IDENTIFIER.fullmatch(written)):
+            add_constant(written.lstrip("$"), may_follow=written.isupper())
             continue
-        start, end = term.span(term.lastgroup)
-        for slot in _INTERPOLATED.finditer(term.string, start, end):
-            if slot[1] or slot[2] in bound or slot[0] == term[term.lastgroup]:
-                add_literal(term.string, start, slot.start())
-                add_constant(slot[1] or slot[2])
+        for slot in _INTERPOLATED.finditer(text, start, end):
+            if slot[1] or slot[2] in bound or slot[0] == written:
+                add_literal(start, slot.start())
+                add_constant(slot[1] or slot[2], may_follow=True)
                 start = slot.end()
-        add_literal(term.string, start, end)
-    return _Constant("".join(pieces)[:_JUDGED_CHARACTERS], spans, sources)
+        add_literal(start, end)
+    return value._replace(text="".join(pieces)[:_JUDGED_CHARACTERS])

@@ -33,7 +33,10 @@ _SHORTEST_VALUE = 6
 
 _ANY_SENSITIVE_WORD = "|".join(map("(?-i:[^A-Za-z]*)".join, SENSITIVE_WORDS))
 # Every finding needs one of these, and Arrow rules them out for a whole batch much faster than Python could.
-_ANY_SIGN = rf"(?i:{_ANY_SENSITIVE_WORD}).*[:=>]|#define|AKIA|[0-9a-f]{{24}}"
+_ANY_SIGN = (
+    rf"""(?i:(?:{_ANY_SENSITIVE_WORD})(?:.*[:=>]|\S*[("']|\S*[,\s]+["']?value)|--\S*(?:{_ANY_SENSITIVE_WORD}))"""
+    r"|#define|ENV[ \t]|://\S*@|AKIA|[0-9a-f]{24}"
+)
 
 _FINDINGS = pa.list_(
     pa.struct(

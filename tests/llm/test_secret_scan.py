@@ -18,7 +18,8 @@ from tests.llm.corpus import data_folder, prose, texts_table
 
 VALUE = "q7!Zr#2mKx9"
 PIECES = "password PASSWD Secret to\u212aen token api_key APIKEY dbPass abc x1.Y/z AKIA ABCDEFGH2345 0123456789ab"
-SOUP = st.lists(st.sampled_from([*PIECES.split(), *"\"' =:\né😀+<>", VALUE]), max_size=25).map("".join)
+SYNTAX = ["set_", "put(", "ENV ", "name: ", "value: ", "--", "://", *"\"' =:\né😀+<>(),|@"]
+SOUP = st.lists(st.sampled_from([*PIECES.split(), *SYNTAX, VALUE]), max_size=25).map("".join)
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -57,6 +58,21 @@ def test_shapes_are_found_as_defined_and_the_quick_look_misses_nothing(text):
         'a = "{}"\nb = a\nc := b\ncredentials = c',
         'part = "{}"\npassphrase = f"{{part}}"',
         "PART={}\nDB_PASS=${{PART}}",
+        'client.setPassword("{}")',
+        'props.setProperty("db.pass", "{}")',
+        "define('DB_PWD', '{}');",
+        'value = os.getenv("DB_PWD", "{}")',
+        'a = "{}"\nheaders.put("Authorization", a)',
+        '<add key="DbPass" value="{}"/>',
+        "- name: DB_PASS\n  value: {}",
+        '{{"name":"DB_PASS","value":"{}"}}',
+        "ENV DB_PASS {}",
+        "tool --verbose --db-pass {} run",
+        "Authorization: Bearer {}",
+        'passphrase =\n    "{}"',
+        "script: |\n  export DB_PASS={}\n  run",
+        "pwd: ${{shared}}\nshared: ${{base}}\nbase: {}",
+        'def login():\n    connect(pwd=MAGIC)\nMAGIC = "{}"',
     ],
 )
 def test_literals_that_reach_a_sensitive_name(line):
@@ -69,6 +85,21 @@ def test_concatenation_joins_pieces_and_a_new_value_replaces_the_old():
     assert literals(f'a = "{VALUE}"\na = read()\npwd = a') == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("url = postgres://admin:q7Zr2mKx9@db.example.org/x", ["q7Zr2mKx9"]),
+        ('a = "q7Zr2mKx9"\nurl = f"redis://:{a}@cache"', ["q7Zr2mKx9"]),
+        ('pwd = (\n    "q7!Z"\n    "r#2mKx9"\n)', ["q7!Z", "r#2mKx9"]),
+        ("signing_key: |\r\n  MIIEvQIBADAN\r\n  hkiG9w0BAQEF\r\nother: 12345678", ["MIIEvQIBADAN", "hkiG9w0BAQEF"]),
+        ("HOST=db\nDB_PASS=plumhorsebattery\n", ["plumhorsebattery"]),
+    ],
+)
+def test_values_in_urls_over_several_lines_and_of_letters_only(text, expected):
+    assert literals(text) == expected and may_hold_secrets(pa.array([text]))[0].as_py()
+    assert find_secrets(mask_secrets(text)) == []
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -81,15 +112,25 @@ def test_concatenation_joins_pieces_and_a_new_value_replaces_the_old():
         'The key: "patience is what it takes".',
         "The key: understanding.",
         prose(1, 500),
+        'secret_fields = ("password1", "password2")',
+        'select("password", "user_name_1")',
+        "user.set_password(raw_password)",
+        "https://example.org:8443/a@b and https://example.org:443?to=someone@example.org",
+        "postgres://user:${DB_PASS}@db",
+        "tool --password --verbose1",
+        'credentials:\n  "user_name_1": 1',
+        f'pwd = given\ngiven = "{VALUE}"',
     ],
-    ids=range(9),
+    ids=range(17),
 )
 def test_clean_texts_are_left_alone(text):
     assert find_secrets(text) == [] and mask_secrets(text) == text
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a" * 9, "a='''b", "token ", "a=`b` + ", "a=b(", "a:b"]
+    "unit",
+    ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a" * 9, "a='''b", "token ", "a=`b` + ", "a=b(", "a:b"]
+    + ["set.", "setA(", 'a=("b" ', "://a:", " a: |\n", "--a ", "name=", "a=\n", "A=B", "a=${b}\n"],
 )
 def test_hostile_texts_take_linear_time(unit):
     start = time.process_time()
