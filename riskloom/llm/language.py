@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import decoded, starts_of, text_slices
-from riskloom.llm.suffix_automaton import PADDING, count_phrases, parsing_table
+from riskloom.llm.suffix_automaton import PADDING, parsing_table, phrase_starts
 from riskloom.storage import checkpoint_counted
 
 UNDETERMINED = "und"
@@ -26,10 +26,6 @@ _GAP, _UNSEEN_LETTER, _FIRST_LETTER = 1, 2, 3
 # Beyond this many letters, those of a language share symbols, which bounds its table.
 _MAX_LETTER_SYMBOLS = 61
 
-# A text is parsed in windows of this many symbols side by side, so a long text costs no more per symbol than many
-# short ones. A phrase ends with its window, in every language alike.
-WINDOW = 256
-
 _EXCERPT_CHARS = 128
 _SLICE_BYTES = 2**21
 _HASH_RANGE = 2**32
@@ -162,15 +158,10 @@ class _CrossParser:
 
     def _count_phrases(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The phrases by language and text."""
-        n_windows = -(-lengths // WINDOW)
-        filled = np.full(n_windows.sum(), WINDOW)
-        filled[np.cumsum(n_windows) - 1] = lengths - (n_windows - 1) * WINDOW
-        windows = np.full((len(filled), WINDOW), PADDING, codes.dtype)
-        windows[np.arange(WINDOW) < filled[:, None]] = codes
-        lanes = windows.T.astype(np.intp, order="C")
+        parted, starts = np.insert(codes, np.cumsum(lengths), PADDING), starts_of(lengths + 1)
         pairs = zip(self._languages, self._symbols, strict=True)
-        per_window = np.array([count_phrases(language.table, symbols.take(lanes)) for language, symbols in pairs])
-        return np.add.reduceat(per_window, starts_of(n_windows), axis=1)
+        parses = (phrase_starts(language.table, symbols[parted]) for language, symbols in pairs)
+        return np.array([np.add.reduceat(is_start, starts, dtype=np.int64) for is_start in parses])
 
 
 def _letter_points() -> np.ndarray:

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Fills up a text that is shorter than the others read beside it. It is no part of any phrase.
+# Stands between texts. It ends a phrase and is no part of any.
 PADDING = 0
 
+_LANE_LENGTH = 256
+
 
 def suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
     """The transitions of the smallest automaton whose paths from state 0 spell the substrings (Blumer et al., 1985)."""
@@ -40,15 +42,15 @@ def suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
 
 
 def parsing_table(symbols: Sequence[int], n_symbols: int) -> np.ndarray:
-    """The suffix automaton as a table of state by symbol that never fails, for `count_phrases`.
+    """The suffix automaton as a table of state by symbol that never fails, for `phrase_starts`.
 
     Where the longest match ends, the table goes straight on to the phrase that starts with the offending symbol. Those
     first states of a phrase are rows of their own, numbered like their symbols, so a phrase begins exactly where a
     state from 1 to `n_symbols - 1` is entered. Row 0 is the start, to which padding leads.
     """
     edges = suffix_automaton(symbols)
-    phrase_starts = [edges[edges[0][symbol]] if symbol in edges[0] else {} for symbol in range(n_symbols)]
-    rows = [*phrase_starts, *edges]
+    first_states = [edges[edges[0][symbol]] if symbol in edges[0] else {} for symbol in range(n_symbols)]
+    rows = [*first_states, *edges]
     table = np.tile(np.arange(n_symbols, dtype=np.min_scalar_type(len(rows))), (len(rows), 1))
     for state, transitions in enumerate(rows):
         for symbol, target in transitions.items():
@@ -56,11 +58,41 @@ def parsing_table(symbols: Sequence[int], n_symbols: int) -> np.ndarray:
     return table
 
 
-def count_phrases(table: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """The number of longest matches that each column of symbols falls into. All columns advance together."""
-    n_symbols, flat = table.shape[1], table.ravel()
+def phrase_starts(table: np.ndarray, symbols: np.ndarray, lane_length: int = _LANE_LENGTH) -> np.ndarray:
+    """Which symbols begin a longest match when all are read from left to right. `lane_length` only sets the speed.
+
+    The symbols are cut into lanes that advance together, each as if a phrase began with it. Then every lane is read
+    again from the state in which the one before ended, until it meets its first reading, mostly within a few phrases.
+    """
+    n_symbols, flat = np.intp(table.shape[1]), table.ravel()
+    padded = np.pad(symbols, (0, -len(symbols) % lane_length), constant_values=PADDING)
+    lanes = np.ascontiguousarray(padded.reshape(-1, lane_length).T)
     visited = np.empty(lanes.shape, table.dtype)
     state = np.zeros(lanes.shape[1], table.dtype)
-    for position, symbols in enumerate(lanes):
-        state = visited[position] = flat.take(state * np.intp(n_symbols) + symbols)
-    return ((visited != PADDING) & (visited < n_symbols)).sum(axis=0)
+    for position, read in enumerate(lanes):
+        state = visited[position] = flat.take(state * n_symbols + read)
+
+    unsettled, state = np.arange(1, len(state)), state[:-1]
+    for position, read in enumerate(lanes):
+        state = flat.take(state * n_symbols + read[unsettled])
+        differs = state != visited[position, unsettled]
+        unsettled, state = unsettled[differs], state[differs]
+        if not len(unsettled):
+            break
+        visited[position, unsettled] = state
+
+    states = visited.T.ravel()[: len(symbols)]
+    _read_on(table, padded, states, (unsettled + 1) * lane_length)
+    return (states != PADDING) & (states < n_symbols)
+
+
+def _read_on(table: np.ndarray, symbols: np.ndarray, states: np.ndarray, starts: np.ndarray) -> None:
+    """Correct the states from each of the ascending starts until they agree. Periodic text needs this; it is linear."""
+    following, symbol_at, state_at = map(memoryview, (table, symbols, states))
+    for start in starts[starts < len(states)].tolist():
+        state = state_at[start - 1]
+        for place in range(start, len(states)):
+            state = following[state, symbol_at[place]]
+            if state == state_at[place]:
+                break
+            state_at[place] = state

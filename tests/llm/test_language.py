@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from riskloom.llm.jobs import document_languages
 from riskloom.llm.language import identify_languages, learn_languages
-from riskloom.llm.suffix_automaton import PADDING, count_phrases, parsing_table, suffix_automaton
+from riskloom.llm.suffix_automaton import PADDING, parsing_table, phrase_starts, suffix_automaton
 from tests.llm.corpus import SYLLABLES, data_folder, documents_table, prose, texts_table
 
 
@@ -23,19 +23,31 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), max_size=60))
-def test_the_automaton_finds_the_longest_matches(known, text):
-    phrases, start = 0, 0
+def plain_phrase_starts(known: bytes, text: bytes) -> list[int]:
+    starts, start = [], 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and bytes(text[start : end + 1]) in bytes(known):
+        while end < len(text) and text[start : end + 1] in known:
             end += 1
-        phrases, start = phrases + 1, end
-    assert count_phrases(parsing_table(known, 5), np.array([[*text, PADDING, PADDING]], np.uint8).T) == [phrases]
+        starts += [start] * (text[start] != PADDING)
+        start = end
+    return starts
+
+
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(0, 4), max_size=120), st.integers(1, 9))
+def test_the_automaton_finds_the_longest_matches_whatever_the_lanes(known, text, lane_length):
+    found = phrase_starts(parsing_table(known, 5), np.array(text, np.uint8), lane_length)
+    assert np.flatnonzero(found).tolist() == plain_phrase_starts(bytes(known), bytes(text))
     assert len(suffix_automaton(known)) <= 2 * len(known) + 1
 
 
+def test_periodic_text_and_phrases_that_span_several_lanes():
+    for period in (3, 1000):
+        found = phrase_starts(parsing_table([1] * period, 2), np.ones(1_000_000, np.uint8))
+        assert np.array_equal(np.flatnonzero(found), np.arange(0, 1_000_000, period))
+
+
 def test_held_out_documents_are_recognised_although_their_labels_are_wrong(spark, tmp_path):
     rows = labelled_rows(300)
     mislabelled = [(key, text, "wrong" if is_held_out(key) else lang, source) for key, text, lang, source in rows]
