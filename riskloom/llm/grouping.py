@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.session import shuffle_width
-from riskloom.storage import checkpoint_measured
+from riskloom.operators.running import numbered
+from riskloom.session import rows_per_task, shuffle_width
+from riskloom.storage import checkpoint_counted, checkpoint_measured
 
 SEED = 42
 
@@ -43,6 +44,11 @@ def one_per_id(rows: DataFrame, id_column: str, *preference: Column | str) -> Da
     return rows.where(F.col(id_column).isNotNull()).withColumn(unused, place).where(F.col(unused) == 1).drop(unused)
 
 
+def with_serials(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows with a number that tells even equal ones apart, and their count. A checkpoint pins it over retries."""
+    return checkpoint_counted(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def seeded_sample(rows: DataFrame, size: int, n_rows: int, seed: int = SEED) -> DataFrame:
     """At most `size` different rows of about `n_rows`, chosen by their hashes. Few more are shuffled."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**53)) / 2**53
@@ -60,6 +66,9 @@ class SeededOrder:
     No task sees a whole hot group. Its range of random draws is cut into as many parts as it needs tasks, and a row's
     rank is its place in its part plus the rows in the parts before. A group can be hot by its rows or by their
     `bulk`, which says how large each is. The columns `by` must not be null; a struct with null fields will do.
+
+    Rows of equal identity share a draw and follow each other in any order. If they are too many for one task, all rows
+    get serial numbers and are ranked in sorted ranges instead, which costs another shuffle.
     """
 
     def __init__(
@@ -71,9 +80,12 @@ class SeededOrder:
         self._rows = drawn.withColumn("_slot", F.shiftright("_draw", 64 - self._slot_bits) + 2 ** (self._slot_bits - 1))
         slots = self._rows.groupBy(*by, "_slot")
         slots = slots.agg(F.count("*").alias("n_rows"), F.sum(bulk or F.lit(1)).alias("bulk"))
-        self._slots, totals = checkpoint_measured(slots, n_rows="sum(n_rows)", mean_bulk="sum(bulk) / sum(n_rows)")
+        self._slots, totals = checkpoint_measured(
+            slots, n_rows="sum(n_rows)", mean_bulk="sum(bulk) / sum(n_rows)", fullest="coalesce(max(n_rows), 0)"
+        )
         self._share = _rows_per_salt(rows, totals["n_rows"] or 0)
         self._mean_bulk = totals["mean_bulk"] or 1
+        self._has_hot_draw = totals["fullest"] > max(2 * self._share, rows_per_task(rows.sparkSession))
 
     def sizes(self) -> DataFrame:
         """The `n_rows` of each group."""
@@ -83,13 +95,23 @@ class SeededOrder:
         """The rows with their `rank`, from 0 and without gaps, and with the columns of a table of one row per group."""
         hot, part = F.broadcast(self._hot_starts()), [*self._by, "_salt"]
         salts = F.coalesce(F.array_size("_starts"), F.lit(1))
-        dealt = self._rows.join(hot, self._by, "left").withColumn("_salt", self._salt(salts))
-        dealt = dealt.withColumn("_before", F.zeroifnull(F.get("_starts", "_salt"))).drop("_starts", "_slot")
-        if per_group is not None:
+
+        def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+            rows = rows.join(hot, self._by, "left").withColumn("_salt", salt)
+            rows = rows.withColumn("_before", F.zeroifnull(F.get("_starts", "_salt"))).drop("_starts", "_slot")
+            if per_group is None:
+                return rows
             copies = per_group.join(hot, self._by, "left").withColumn("_salt", _each_salt(salts))
-            dealt = dealt.join(copies.drop("_starts").hint("merge"), part)
-        place = F.row_number().over(Window.partitionBy(*part).orderBy("_draw", *self._identity))
-        return dealt.withColumn("rank", F.col("_before") + place - 1).drop("_draw", "_salt", "_before")
+            return rows.join(copies.drop("_starts").hint("merge"), part)
+
+        order = ["_draw", *self._identity]
+        if self._has_hot_draw:
+            rows = dealt(with_serials(self._rows, "_serial")[0], F.pmod(F.hash("_serial"), salts))
+            ranked = numbered(rows, self._by, [*order, "_serial"], "rank")
+        else:
+            place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+            ranked = dealt(self._rows, self._salt(salts)).withColumn("rank", F.col("_before") + place - 1)
+        return ranked.drop("_draw", "_salt", "_before", "_serial")
 
     def _salt(self, salts: Column) -> Column:
         return F.shiftright(F.col("_slot") * salts, self._slot_bits).cast("int")

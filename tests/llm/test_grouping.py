@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import DisjointSets, connected_components
 from riskloom.llm.grouping import SeededOrder, salted_join
 from riskloom.operators.frames import small_table
+from riskloom.session import ROWS_PER_TASK
 from tests.llm.corpus import smallest_reachable
 from tests.support import configured
 
@@ -43,6 +45,16 @@ def test_a_hot_group_is_ranked_by_many_tasks_and_alike_by_any_number_of_them(spa
         assert largest_partition(ranked.where("rank >= 0")) < N_ROWS / 10
 
 
+def test_a_row_that_is_repeated_very_often_is_ranked_by_many_tasks(spark):
+    rows = skewed(spark).selectExpr("if(key < 0, NULL, id) AS id", "key")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY xxhash64(42, id)) - 1")
+    with configured(spark, FIXED_PARTITIONS | {ROWS_PER_TASK: "2000"}):
+        order = SeededOrder(rows, ["key"], ["id"])
+        ranked = order.ranked(order.sizes()).where("rank < n_rows").select("id", "key", "rank")
+        assert Counter(ranked.collect()) == Counter(expected.collect())
+        assert largest_partition(ranked) < N_ROWS / 10
+
+
 def test_a_group_of_few_but_bulky_rows_is_divided_too(spark):
     rows = spark.range(N_ROWS).selectExpr("id", "id % 300 AS key", "if(id % 300 = 0, 1000, 1) AS size")
     with configured(spark, FIXED_PARTITIONS):
