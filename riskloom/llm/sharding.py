@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.grouping import SEED, SeededOrder, one_per_id, salted_join
+from riskloom.llm.grouping import SEED, SeededOrder, one_per_id, salted_join, with_serials
 from riskloom.operators.running import numbered
 from riskloom.storage import checkpoint, checkpoint_counted, checkpoint_measured
 
@@ -48,18 +48,20 @@ def assign_shards(
     A group that is larger than a shard is divided. Propagation ends when two passes in a row move nothing, or after
     `max_passes`. The result follows from the seed and the ids, not from the partitioning.
 
-    Rows without an id are left out, and of rows that repeat one, a single row is kept. Columns named `shard` or `slot`
-    are replaced, and no rows give no rows.
+    Every row gets a place of its own, with a null or repeated id too. Links hold for one row per id, the one with the
+    smallest hash. Columns named `shard` or `slot` are replaced, and no rows give no rows.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}")
     documents = rows.drop("shard", "slot").select(F.col(id_column).alias("node"), F.struct("*").alias("row"))
-    documents, n_rows = checkpoint_counted(one_per_id(documents, "node", F.xxhash64(F.col("row").cast("string"))))
+    documents, n_rows = with_serials(documents.withColumn("version", F.xxhash64(F.col("row").cast("string"))), "serial")
     capacity = _even_shares(n_rows, n_shards)
 
-    labels, load = _propagate(_graph(links, documents.select("node")), capacity, max_passes, seed)
-    labelled = documents.join(labels.select("node", "shard").hint("merge"), "node", "left").fillna({"shard": -1})
-    ranked = SeededOrder(checkpoint(labelled), ["shard"], ["node"], seed).ranked()
+    nodes = checkpoint(one_per_id(documents.drop("row"), "node", "version", "serial").drop("version"))
+    labels, load = _propagate(_graph(links, nodes.select("node")), capacity, max_passes, seed)
+    placed = nodes.join(labels.hint("merge"), "node").select("serial", "shard")
+    labelled = documents.join(placed.hint("merge"), "serial", "left").drop("serial").fillna({"shard": -1})
+    ranked = SeededOrder(checkpoint(labelled), ["shard"], ["node", "version"], seed).ranked()
 
     # The documents without links form one queue, from which each shard in turn takes what it has room for.
     room_ends = F.lit(np.cumsum(capacity - load).tolist()).cast("array<bigint>")

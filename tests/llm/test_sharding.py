@@ -56,14 +56,18 @@ def test_communities_are_found_when_every_document_is_linked(spark, either_size)
 
 
 def test_odd_rows_and_links_and_any_partitioning(spark):
-    rows = [(key, "old", 0) for key in (*range(20), 3, None)]
+    rows = [(key, "old", 0) for key in (*range(20), 3, 5, None, None)]
     table = small_table(spark, rows, "doc_id bigint, shard string, rank int")
     links = small_table(spark, [(1, 2), (2, 1), (2, 2), (2, 99), (None, 4), (5, 6), (6, 7)], LINKS)
-    shards = assign_shards(table, links, 3).toPandas().set_index("doc_id").sort_index()
-    assert shards.index.tolist() == list(range(20)) and shards.columns.tolist() == ["rank", "shard", "slot"]
+    shards, again = (
+        assign_shards(rows, links, 3).fillna({"doc_id": -1}).orderBy("shard", "slot").toPandas().set_index("doc_id")
+        for rows in (table, table.repartition(5))
+    )
+    assert sorted(shards.index) == sorted([-1, -1, 3, 5, *range(20)])
+    assert shards.columns.tolist() == ["rank", "shard", "slot"]
     assert_even_and_gapless(shards, 3)
-    assert shards.shard[1] == shards.shard[2] and shards.shard[5] == shards.shard[6] == shards.shard[7]
-    assert shards.equals(assign_shards(table.repartition(5), links, 3).toPandas().set_index("doc_id").sort_index())
+    assert shards.shard[1] == shards.shard[2] and shards.shard[7] == shards.shard[6] in set(shards.shard[5])
+    assert shards.equals(again)
 
 
 @pytest.mark.parametrize("texts", [[], ["a", "b"]])
