@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import DisjointSets, connected_components
 from riskloom.llm.gray_index import GrayIndex
-from riskloom.llm.grouping import one_per_id, salted_join
+from riskloom.llm.grouping import one_per_id, salted_join, with_serials
 from riskloom.session import rows_per_task, shuffle_width
 from riskloom.storage import checkpoint, checkpoint_counted
 
@@ -53,29 +53,19 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """One row per document: its integer id, its `fingerprint`, and as `component_id` the smallest id in its reach.
+    """For every row its integer id, its `fingerprint`, and as `component_id` the smallest id in its reach.
 
-    Documents are linked if their fingerprints differ in at most `max_distance` bits, and no link is missed. Null and
-    blank texts share fingerprint 0. Rows without an id are left out. Rows that repeat an id are one document, whose
-    text is the one with the smallest hash. Other columns are ignored, and no rows give no rows.
+    Rows are linked if their fingerprints differ in at most `max_distance` bits, and no link is missed. Null and blank
+    texts share fingerprint 0. Every row is a document of its own, with a null or repeated id too; a group in which no
+    row has an id has a null `component_id`. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be from 0 to 63")
-    text = F.col(text_column)
-    versions = rows.select(
-        F.col(id_column).cast("bigint").alias("id"),
-        simhash(text, shingle_words).alias("fingerprint"),
-        F.xxhash64(text).alias("version"),
-    )
-    documents, n_documents = checkpoint_counted(one_per_id(versions, "id", "version").drop("version"))
-    classes, n_classes = checkpoint_counted(
-        documents.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("n_documents"))
-    )
-    components = connected_components(fingerprint_links(classes, n_classes, max_distance))
-    labelled = classes.join(components.hint("merge"), "node", "left")
-    labelled = labelled.selectExpr("fingerprint", "n_documents", "coalesce(component, node) AS component_id")
-    grouped = salted_join(documents, checkpoint(labelled), "fingerprint", "n_documents", n_documents, "id")
-    return grouped.select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    documents, n_documents = with_serials(_fingerprinted(rows, id_column, text_column, shingle_words), "serial")
+    classes, n_classes = checkpoint_counted(_linked_classes(documents, max_distance))
+    groups = classes.groupBy("component").agg(F.min("first.id").alias("component_id"), F.count("*").alias("n_classes"))
+    labelled = salted_join(classes, checkpoint(groups), "component", "n_classes", n_classes, "fingerprint")
+    labelled = checkpoint(labelled.select("fingerprint", "n_documents", "component_id"))
+    grouped = salted_join(documents, labelled, "fingerprint", "n_documents", n_documents, "serial")
+    return grouped.select(F.col("identity.id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -85,10 +75,17 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """One row, with all its columns, of each group of `near_duplicate_groups`: the one with the smallest id."""
-    groups = near_duplicate_groups(rows, id_column, text_column, shingle_words, max_distance)
-    firsts = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    return one_per_id(rows, id_column, F.xxhash64(text_column)).join(firsts.hint("merge"), id_column, "left_semi")
+    """One row, with all its columns, of each group of `near_duplicate_groups`: the smallest id, null last.
+
+    Ties go to the smaller hash. Only the text makes a row a duplicate, so one with a null or repeated id can stay.
+    """
+    fingerprints = checkpoint(_fingerprinted(rows, id_column, text_column, shingle_words))
+    firsts = _linked_classes(fingerprints, max_distance).groupBy("component").agg(F.min("first").alias("identity"))
+    documents = rows.select(F.struct("*").alias("row"), _identity(id_column, text_column))
+    # Repeated rows are thinned out before the shuffle. That sorts the texts, so it is done only if there are any.
+    if not fingerprints.groupBy("identity").count().where("count > 1").isEmpty():
+        documents = one_per_id(documents, "identity", F.xxhash64(F.col("row").cast("string")))
+    return documents.join(firsts.hint("merge"), "identity").select("row.*")
 
 
 def fingerprint_links(classes: DataFrame, n_classes: int, max_distance: int) -> DataFrame:
@@ -123,6 +120,31 @@ def fingerprint_links(classes: DataFrame, n_classes: int, max_distance: int) ->
     return ranged.mapInArrow(search_range, schema).union(meetings.applyInArrow(search_pieces, schema))
 
 
+def _identity(id_column: str, text_column: str) -> Column:
+    """What tells rows apart even if they share an id, in the order in which they are preferred."""
+    key = F.col(id_column).cast("bigint")
+    fields = [key.isNull().alias("lacks_id"), key.alias("id"), F.xxhash64(text_column).alias("text_hash")]
+    return F.struct(*fields).alias("identity")
+
+
+def _fingerprinted(rows: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
+    fingerprint = simhash(F.col(text_column), shingle_words).alias("fingerprint")
+    return rows.select(_identity(id_column, text_column), fingerprint)
+
+
+def _linked_classes(documents: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `first` document, its `n_documents`, and the `component` that it lies in."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be from 0 to 63")
+    classes, n_classes = checkpoint_counted(
+        documents.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("n_documents"))
+    )
+    links = fingerprint_links(classes.withColumn("node", F.col("fingerprint")), n_classes, max_distance)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = classes.join(components.hint("merge"), "fingerprint", "left")
+    return linked.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def _pieces_to_compare(ranged: DataFrame, max_distance: int, block_bits: int) -> DataFrame:
     """The entries of every run that is divided among ranges, once for each other piece that may hold a partner.
 
