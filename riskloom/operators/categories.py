@@ -7,12 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookup import KEY, PART, Lookup, attach, entry_bytes, key_text
+from riskloom.operators.lookup import KEY, MAX_LITERAL_ENTRIES, PART, Lookup, Method, attach, entry_bytes, key_text
 from riskloom.operators.numeric import narrowest_integer
 from riskloom.operators.running import numbered
 from riskloom.schema import ID, quoted
 from riskloom.session import broadcast_limit
-from riskloom.storage import checkpoint_measured
+from riskloom.storage import checkpoint
+
+# A literal map is part of the plan, which every task unpacks.
+_MAX_LITERAL_BYTES = 2**16
 
 
 def text_dictionary(rows: DataFrame) -> DataFrame:
@@ -56,10 +59,30 @@ def _translated(
     """Replace the dictionary's `known` side by its `wanted` side in each column of `types`."""
     part = F.array_position(F.lit(list(types)), F.col("column_name")).alias(PART)
     key = F.expr(key_text(dictionary.schema, [known])).alias(KEY)
-    entries = dictionary.select(part, key, wanted).where(F.col(PART) > 0)
-    entries, measures = checkpoint_measured(entries, size=f"coalesce(sum({entry_bytes(entries.schema)}), 0)")
-    method = "broadcast" if measures["size"] <= broadcast_limit(rows.sparkSession) else "shuffle"
+    entries = checkpoint(dictionary.select(part, key, wanted).where(F.col(PART) > 0))
     parts = {name: number for number, name in enumerate(types, start=1)}
-    lookups = [Lookup([name], entries, number, {wanted: f"_found_{number}"}, method) for name, number in parts.items()]
+    methods = dict.fromkeys(parts.values(), "literal") | _methods(entries, len(rows.columns))
+    tables = {
+        method: entries.where(F.col(PART).isin([number for number in methods if methods[number] == method]))
+        for method in set(methods.values())
+    }
+    lookups = [
+        Lookup([name], tables[methods[number]], number, {wanted: f"_found_{number}"}, methods[number])
+        for name, number in parts.items()
+    ]
     found = {name: f"cast(_found_{parts[name]} AS {kind}) AS {quoted(name)}" for name, kind in types.items()}
     return attach(rows, lookups, row_key).selectExpr(*[found.get(name, quoted(name)) for name in rows.columns])
+
+
+def _methods(entries: DataFrame, row_width: int) -> dict[int, Method]:
+    """How to look up each part that has entries. The smallest avoid a shuffle, as far as they fit the budget together.
+
+    A join copies every column of the row, so searching a map is cheaper while it has no more entries than that.
+    """
+    sizes = entries.groupBy(PART).agg(F.expr(f"sum({entry_bytes(entries.schema)}) AS size"), F.count("*"))
+    budget, methods = broadcast_limit(entries.sparkSession), {}
+    for part, size, n_entries in sorted(sizes.collect(), key=lambda row: (row.size, row[PART])):
+        budget -= size
+        is_short = n_entries <= max(MAX_LITERAL_ENTRIES, row_width) and size <= _MAX_LITERAL_BYTES
+        methods[part] = "shuffle" if budget < 0 else "literal" if is_short else "broadcast"
+    return methods
