@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from riskloom.features import Feature, GroupStat, build_features
 from riskloom.operators.categories import decode_text, encode_text, text_dictionary
 from riskloom.schema import ID
 from tests.support import executed_plan
@@ -17,3 +18,14 @@ def test_only_long_dictionaries_are_joined_to_wide_rows(spark):
     coded = encode_text(rows, dictionary)
     assert executed_plan(coded).count("BroadcastHashJoin") == 1
     assert sorted(decode_text(coded, dictionary, list(texts)).collect()) == sorted(rows.collect())
+
+
+def test_broadcast_statistics_are_neither_shuffled_nor_sorted_on_their_way_to_wide_rows(spark):
+    split = "if(id < 150, 'train', 'test') AS split"
+    rows = spark.range(200).selectExpr(split, f"id AS {ID}", "id % 100 AS card", *NUMBERS)
+    features = [Feature(rows.columns[3:]), Feature(("v0", "card"), GroupStat("mean"), "mean")]
+    found = build_features(rows, features)
+    plan = executed_plan(found)
+    above_the_lookup = plan[plan.index("Range (") : plan.index("BroadcastHashJoin")]
+    assert "Exchange" not in above_the_lookup and "Sort" not in above_the_lookup
+    assert sorted(found.select(ID, "mean").collect()) == [(row, row % 100 + 50) for row in range(200)]
