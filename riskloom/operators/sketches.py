@@ -20,6 +20,9 @@ _REGISTER_BITS = 14
 MAX_COUNTERS = 2**22
 _PAGE_BITS = 6
 
+# Reading more counters than this in one generated function makes it too large to be compiled.
+_COUNTERS_PER_FUNCTION = 8
+
 
 def fingerprint(*parts: Column) -> Column:
     """A 64-bit hash of several values that, unlike `xxhash64` alone, tells apart where the nulls stand."""
@@ -118,8 +121,8 @@ def with_estimated_counts(
     touched = hashed.selectExpr(f"explode(array({', '.join(counters.values())})) AS _counter")
     pages = F.broadcast(checkpoint(_in_pages(touched.groupBy("_counter").count())))
 
-    hashed = with_code_break(hashed)
-    for name, counter in counters.items():
+    for place, (name, counter) in enumerate(counters.items()):
+        hashed = hashed if place % _COUNTERS_PER_FUNCTION else with_code_break(hashed)
         hashed = hashed.join(pages, F.expr(f"shiftright({counter}, {_PAGE_BITS}) = _page"), "left")
         hashed = hashed.selectExpr("* EXCEPT (_page, _counts)", f"_counts[({counter}) % {2**_PAGE_BITS}] AS {name}")
     estimates = {
