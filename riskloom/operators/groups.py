client_distinct_counts: shuffle each row once to count it

Symptom: Twelve distinct counts per client shuffled 170 MB for 0.07 GB of input.
Evidence: 500,000 rows were stacked first and shuffled as 4.2 million cells (95 MB), then again as partial counts (36 MB); every pass over the rows also repeated the identity join (27 and 12 MB).
Fix: Shuffle the rows by client before stacking them, so both aggregations share one exchange. Hot clients are still spread by value, and the task count follows the number of cells. Finding hot clients takes extra passes, so the job reads its merged rows from one stored Parquet copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 712 s, shuffle 2.08 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.54 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 659 -> 143 MB; at 6 GB of input CPU 2811 -> 1760 s, shuffle 13.80 -> 3.95 GB, spill 5.50 -> 0.00 GB, read 1.62 -> 3.30 GB, longest task 74 -> 21 s, peak JVM execution memory of a task 1162 -> 369 MB; with hot keys, at 1 GB of input CPU 706 -> 706 s, shuffle 2.09 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.53 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 659 -> 152 MB.

@@ -26,6 +26,7 @@ from riskloom.operators.lookup import (
     key_text,
     measured_lookup,
 )
+from riskloom.operators.partitions import stacked_in_parts
 from riskloom.operators.running import numbered
 from riskloom.schema import NUMERIC_TYPES, quoted
 from riskloom.session import broadcast_limit, in_parallel
@@ -115,34 +116,41 @@ class _DistinctCounts:
     """The distinct counts of several columns per group.
 
     For each `count(DISTINCT ...)` Spark would shuffle a copy of the row as wide as all counted columns together.
-    Stacking the columns first leaves one field per data type.
+    Here the rows are shuffled once, by group, and only then stacked into cells with one field per data type.
+    A group too large for one task is stacked where it lies instead, and its cells are spread by their values.
     """
 
     keys: Keys
     names: dict[str, str] = field(default_factory=dict)
 
     def fit(self, rows: DataFrame) -> list[Lookup]:
+        keyed = rows.selectExpr(f"{key_text(rows.schema, self.keys)} AS {KEY}", *map(quoted, self.names))
+        table = stacked_in_parts(keyed, [KEY], self._counted, cells_per_row=len(self.names))
+        columns = {f"count_{place}": name for place, name in enumerate(self.names.values())}
+        return [measured_lookup(self.keys, table, columns)]
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        """Per `_key`, its number of rows and the distinct values of each column as `count_0`, `count_1` and so on."""
         types = {column: rows.schema[column].dataType for column in self.names}
         slots = {kind: f"value_{place}" for place, kind in enumerate(dict.fromkeys(types.values()))}
         cells = [
             ", ".join([str(place), *[quoted(column) if kind == slot else "NULL" for slot in slots]])
             for place, (column, kind) in enumerate(types.items())
         ]
-        stacked = rows.selectExpr(f"{key_text(rows.schema, self.keys)} AS {KEY}", *map(quoted, types)).selectExpr(
+        stacked = rows.selectExpr(
             KEY, f"stack({len(cells)}, {', '.join(cells)}) AS (place, {', '.join(slots.values())})"
         )
         is_filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
         counts = {f"count_{place}": f"count_if(place = {place} AND ({is_filled}))" for place in range(len(cells))}
         # The first column's nulls stay, so that its cells count the rows, and a group without values gets its zeros.
         figures = counts | {KEY_ROWS: "sum(if(place = 0, count, 0))"}
-        table = (
+        return (
             stacked.where(f"place = 0 OR {is_filled}")
             .groupBy(*stacked.columns)
             .count()
             .groupBy(KEY)
             .agg(*[F.expr(f"{figure} AS {name}") for name, figure in figures.items()])
         )
-        return [measured_lookup(self.keys, table, dict(zip(counts, self.names.values(), strict=True)))]
 
 
 @dataclass

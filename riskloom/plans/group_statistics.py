@@ -22,6 +22,7 @@ from riskloom.functions.keys import CLIENT_SOURCES, client_uid, opening_day
 from riskloom.functions.missing import far_apart
 from riskloom.schema import AMOUNT, MERGED, SECONDS, SPLIT
 from riskloom.sources.tables import read_merged, read_transactions
+from riskloom.storage import store
 
 
 def client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def client_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         *recipes.client_variety(),
     ]
     stored = [name for name in recipes.CLIENT_DISTINCT if name in MERGED]
-    return build_features(read_merged(spark, data_dir, *CLIENT_SOURCES, AMOUNT, *stored), features)
+    # The rows are read several times. Storing them joins the identity records only once.
+    return build_features(store(read_merged(spark, data_dir, *CLIENT_SOURCES, AMOUNT, *stored)), features)
 
 
 def group_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
