label_encode: join the identity records only once

Symptom: Coding the 31 text columns shuffled 102 MB for 0.07 GB of input.
Evidence: The join of transactions and identity ran once to fit the codes and again to apply them, moving all text columns (51 MB) each time; the dictionaries themselves shuffle 1 MB.
Fix: Store the merged rows as Parquet in the shared folder, and fit and apply the codes from that copy.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 615 -> 451 s, shuffle 1.02 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.24 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 391 -> 202 MB; at 6 GB of input CPU 1794 -> 1255 s, shuffle 6.13 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.46 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 462 -> 260 MB; with hot keys, at 1 GB of input CPU 572 -> 456 s, shuffle 1.02 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.24 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 391 -> 202 MB.

@@ -24,7 +24,7 @@ from riskloom.functions.keys import CLIENT_SOURCES, client_key
 from riskloom.operators.sketches import with_estimated_counts
 from riskloom.schema import ID, LABEL, ROW_KEY, SECONDS, TEST, TEXT_COLUMNS, TRAIN
 from riskloom.sources.tables import read_merged, read_merged_split, read_transactions
-from riskloom.storage import new_folder
+from riskloom.storage import new_folder, store
 
 FREQUENCY_COLUMNS = ("card1", "card2", "card3", "addr1", "p_emaildomain", "id_31", "deviceinfo")
 LONG_TAIL_COLUMNS = ("p_emaildomain", "r_emaildomain", "id_30", "id_31", "id_33", "deviceinfo")
@@ -36,7 +36,8 @@ _PAIR_COLUMNS = sorted({name for pair in recipes.COLUMN_PAIRS for name in pair})
 
 def label_encode(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(TEXT_COLUMNS)) -> DataFrame:
     """Every text column as dense codes by first appearance, the same in both splits."""
-    return build_features(read_merged(spark, data_dir, *columns), each(columns, LabelCode()))
+    # The rows are read to fit the codes and again to apply them. Storing them joins the identity records only once.
+    return build_features(store(read_merged(spark, data_dir, *columns)), each(columns, LabelCode()))
 
 
 def card_key_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def test_reports_name_every_column(spark, empty_dir, job, n_columns, figures):
 @pytest.mark.parametrize(
     "job",
     [
+        encoding.label_encode,
         encoding.frequency_encode,
         group_statistics.client_distinct_counts,
         blending.prediction_matrix,

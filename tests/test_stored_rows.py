@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from riskloom.plans import group_statistics
+from riskloom.plans import encoding, group_statistics
 from riskloom.schema import ID, LABEL, ROW_KEY, SECONDS
 from tests.awkward_tables import write_table
 from tests.support import configured, executed_plan
@@ -34,7 +34,7 @@ def row_counts(result, *columns):
     return Counter(tuple(row) for row in result.select(*ROW_KEY, *columns).collect())
 
 
-@pytest.mark.parametrize("job", [group_statistics.client_distinct_counts])
+@pytest.mark.parametrize("job", [group_statistics.client_distinct_counts, encoding.label_encode])
 def test_identity_is_not_joined_again_after_fitting(spark, awkward_dir, job):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = job(spark, awkward_dir)
@@ -52,3 +52,15 @@ def test_distinct_counts_of_odd_rows(spark, odd_dir):
         ("test", 1, 3, 2): 1,
         ("test", 3, 0, 0): 1,
     }
+
+
+@pytest.mark.usefixtures("either_size")
+def test_label_codes_of_odd_rows(spark, odd_dir):
+    columns = ["p_emaildomain", "deviceinfo"]
+    assert row_counts(encoding.label_encode(spark, odd_dir, columns), *columns) == {
+        ("train", 1, 0, None): 2,
+        ("train", 2, 1, 0): 2,
+        ("train", None, None, None): 1,
+        ("test", 1, 2, 1): 1,
+        ("test", 3, None, None): 1,
+    }
