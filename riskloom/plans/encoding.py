@@ -24,7 +24,7 @@ from riskloom.functions.keys import CLIENT_SOURCES, client_key
 from riskloom.operators.sketches import with_estimated_counts
 from riskloom.schema import ID, LABEL, ROW_KEY, SECONDS, TEST, TEXT_COLUMNS, TRAIN
 from riskloom.sources.tables import read_merged, read_merged_split, read_transactions
-from riskloom.storage import new_folder, store
+from riskloom.storage import checkpoint, new_folder, store
 
 FREQUENCY_COLUMNS = ("card1", "card2", "card3", "addr1", "p_emaildomain", "id_31", "deviceinfo")
 LONG_TAIL_COLUMNS = ("p_emaildomain", "r_emaildomain", "id_30", "id_31", "id_33", "deviceinfo")
@@ -81,7 +81,9 @@ def approx_pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """For ten pairs of columns, the label rate in train of each transaction's combination of values."""
     rows = read_merged(spark, data_dir, LABEL, *_PAIR_COLUMNS)
-    return build_features(rows, recipes.pair_features(TargetMean(), "target"))
+    # The rows are read to fit the rates and again to apply them. Storing them joins the identity records only once.
+    # Read back from Parquet, a task would get several times as many rows, and hold all their pairs in memory.
+    return build_features(checkpoint(rows), recipes.pair_features(TargetMean(), "target"))
 
 
 def out_of_month_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ def test_reports_name_every_column(spark, empty_dir, job, n_columns, figures):
     [
         encoding.label_encode,
         encoding.frequency_encode,
+        encoding.pair_target_mean,
         group_statistics.client_distinct_counts,
         blending.prediction_matrix,
         blending.blend_optimal_weights,

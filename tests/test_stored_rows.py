@@ -8,6 +8,7 @@ import pytest
 
 from riskloom.plans import encoding, group_statistics
 from riskloom.schema import ID, LABEL, ROW_KEY, SECONDS
+from riskloom.session import BROADCAST_BYTES
 from tests.awkward_tables import write_table
 from tests.support import configured, executed_plan
 
@@ -34,7 +35,9 @@ def row_counts(result, *columns):
     return Counter(tuple(row) for row in result.select(*ROW_KEY, *columns).collect())
 
 
-@pytest.mark.parametrize("job", [group_statistics.client_distinct_counts, encoding.label_encode])
+@pytest.mark.parametrize(
+    "job", [group_statistics.client_distinct_counts, encoding.label_encode, encoding.pair_target_mean]
+)
 def test_identity_is_not_joined_again_after_fitting(spark, awkward_dir, job):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = job(spark, awkward_dir)
@@ -64,3 +67,18 @@ def test_label_codes_of_odd_rows(spark, odd_dir):
         ("test", 1, 2, 1): 1,
         ("test", 3, None, None): 1,
     }
+
+
+def test_pair_rates_of_odd_rows(spark, odd_dir):
+    columns = ["addr1__card1_target", "id_02__id_20_target"]
+    expected = {
+        ("train", 1, 0.5, 2 / 3): 2,
+        ("train", 2, 0.5, 0): 2,
+        ("train", None, 0, 2 / 3): 1,
+        ("test", 1, 0.5, None): 1,
+        ("test", 3, 0, 2 / 3): 1,
+    }
+    assert row_counts(encoding.pair_target_mean(spark, odd_dir), *columns) == expected
+    # The join that many large lookups share regroups by the row key, so there a repeated id gives one row.
+    with configured(spark, {BROADCAST_BYTES: "0"}):
+        assert row_counts(encoding.pair_target_mean(spark, odd_dir), *columns) == dict.fromkeys(expected, 1)
