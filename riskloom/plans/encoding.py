@@ -83,7 +83,7 @@ def pair_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_merged(spark, data_dir, LABEL, *_PAIR_COLUMNS)
     # The rows are read to fit the rates and again to apply them. Storing them joins the identity records only once.
     # Read back from Parquet, a task would get several times as many rows, and hold all their pairs in memory.
-    return build_features(checkpoint(rows), recipes.pair_features(TargetMean(), "target"))
+    return build_features(checkpoint(rows), recipes.pair_features(TargetMean(), "target"), is_stored=True)
 
 
 def out_of_month_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
